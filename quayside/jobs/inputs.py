@@ -1,0 +1,130 @@
+"""The input tables of the jobs, and the places where the jobs work."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.config import SourceConfig, Target
+from quayside.frames import as_schema, empty
+from quayside.functions.columns import POSITION, landed_by
+from quayside.operators.schema import conform
+from quayside.plans.load import write
+from quayside.sources.archive import unpack_archive
+from quayside.sources.registry import Sources
+from quayside.storage.paths import SharedPath, literal_glob
+from quayside.storage.scratch import new_folder
+from quayside.storage.table import Table
+from quayside.storage.warehouse import Warehouse
+
+# Feeds carry the day of their delivery and a number that rises in landing order.
+DAY = "landed_on"
+LANDING_ORDER = (DAY, "arrival_no")
+
+# The stored transactions reach up to this day; the feeds begin after it.
+FIRST_MARK = date(2024, 3, 31)
+FIRST_TIME_MARK = f"{FIRST_MARK} 23:59:59"
+# Jobs that load in two runs give the second run what landed on or after this day.
+SECOND_RUN = date(2024, 4, 6)
+
+TRANSACTION_COLUMNS = "txn_id customer_id product_id amount txn_date status updated_at".split()
+MERGE_TRANSACTIONS = SourceConfig(
+    Target("transactions"), config_id=1, load_type="incremental", key=("txn_id",)
+)
+
+# Declared columns of the landing folders.
+ACCOUNTS = (
+    "account_id BIGINT, customer_id BIGINT, balance DOUBLE, tier STRING, currency STRING,"
+    " closed_on DATE"
+)
+BRANCHES = "branch_code STRING, branch_name STRING, postcode STRING, opened_on STRING"
+CUSTOMERS = "customer_id BIGINT, name STRING, city STRING, signup_date DATE"
+PAYMENTS = "payment_id BIGINT, customer_id BIGINT, amount DOUBLE, paid_on DATE, method STRING"
+PRODUCTS = "product_id STRING, product_name STRING, category STRING, price DOUBLE"
+READINGS = "_c0 STRING, _c1 TIMESTAMP_NTZ, _c2 DOUBLE, _c3 BIGINT"
+TRANSACTIONS = "txn_id BIGINT, customer_id BIGINT, amount DOUBLE, txn_date DATE, status STRING"
+TICKET_PAGE = (
+    "page BIGINT, data ARRAY<STRUCT<ticket_id: BIGINT, customer_id: BIGINT, state: STRING,"
+    " updated_at: TIMESTAMP_NTZ>>"
+)
+TICKETS = (
+    "ticket_id BIGINT, customer_id BIGINT, state STRING, updated_at TIMESTAMP_NTZ, page BIGINT"
+)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str = "txn_feed") -> DataFrame:
+    """A feed with its landing order declared."""
+    return landed_by(read_table(spark, data_dir, name), *LANDING_ORDER)
+
+
+def transactions_of(feed: DataFrame) -> DataFrame:
+    """The columns of the transaction feed that its target stores."""
+    return feed.select(*TRANSACTION_COLUMNS, POSITION)
+
+
+def in_two_runs(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_early = F.col(DAY) < F.lit(SECOND_RUN)
+    return feed.where(is_early), feed.where(~is_early)
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_folder(spark, "warehouse"))
+
+
+def warehouse_with(
+    rows: DataFrame, config: SourceConfig = MERGE_TRANSACTIONS
+) -> tuple[Warehouse, Table]:
+    """A new warehouse whose target starts as the given rows; a row with marks is stored too."""
+    warehouse = new_warehouse(rows.sparkSession)
+    if config.marks:
+        warehouse.control.add(config)
+    table = warehouse.table(config.target)
+    write(rows, table, SourceConfig(config.target, partition_column=config.partition_column))
+    return warehouse, table
+
+
+def landing_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+    """The archived lines of the given landing folders, or of all."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    return lines.where(F.col("folder").isin(*folders)) if folders else lines
+
+
+def land(lines: DataFrame) -> Sources:
+    """Unpack archived lines into a new landing area."""
+    root = new_folder(lines.sparkSession, "landing")
+    unpack_archive(lines, root)
+    return Sources(lines.sparkSession, str(root))
+
+
+def land_apart(lines: DataFrame, area: Column) -> dict[str, Sources]:
+    """Unpack into one landing area per value of `area`; the areas come in order of that name."""
+    areas = land(lines.withColumn("folder", F.concat_ws("/", F.hex(area), "folder")))
+    found = (SharedPath(areas.spark, literal_glob(areas.root)) / "*").matches()
+    return {bytes.fromhex(e.name).decode(): Sources(areas.spark, e.path) for e in found}
+
+
+def land_in_two_runs(lines: DataFrame) -> list[Sources]:
+    """The landing area as the first run finds it, and with only the files that came later."""
+    which = F.when(F.col("file_name") < str(SECOND_RUN), "first").otherwise("second")
+    areas = land(lines.withColumn("folder", F.concat_ws("/", which, "folder")))
+    return [Sources(areas.spark, f"{areas.root}/{name}") for name in ("first", "second")]
+
+
+def read_back(table: Table, columns: StructType | str) -> DataFrame:
+    """The given columns of a target; no rows if no load has created it."""
+    if not table.exists():
+        return empty(table.spark, columns)
+    return conform(table.read(), as_schema(columns))
+
+
+def labelled_rows(table: Table, **labels: int | str) -> DataFrame:
+    """One row of labels per stored row, so that many targets can be counted in a single job."""
+    rows = table.read() if table.exists() else table.spark.range(0)
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()))

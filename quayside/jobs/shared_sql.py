@@ -1,0 +1,95 @@
+"""DuckDB subqueries that the statements beside the jobs have in common."""
+
+from __future__ import annotations
+
+from quayside.jobs.inputs import TRANSACTION_COLUMNS
+
+TRANSACTION_LIST = ", ".join(TRANSACTION_COLUMNS)
+
+AUDIT_RECORDS = "(SELECT DISTINCT * FROM ingest_audit)"
+AUDIT_RUNS = """(
+    SELECT run_id, min(config_id) AS config_id, min(start_time) AS start_time,
+           CASE WHEN bool_or(status = 'failed') THEN 'failed'
+                WHEN bool_or(status = 'success') THEN 'success' ELSE 'unfinished' END AS outcome
+    FROM ingest_audit GROUP BY run_id)"""
+ACTIVE_IDS = """(
+    SELECT DISTINCT config_id FROM fleet_config WHERE is_active = 'Y' AND config_id IS NOT NULL)"""
+
+# The written form that CSV text must have to count as a value of each type.
+_FORMS = {
+    "BIGINT": r"[+-]?\d+",
+    "DOUBLE": r"[+-]?(\d+\.?\d*|\.\d+)",
+    "DATE": r"\d{4}-\d\d-\d\d",
+    "TIMESTAMP": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+}
+
+
+def last_per(rows: str, key: str, order: str = "landed_on DESC, arrival_no DESC") -> str:
+    """The first row in `order` of each key that has no null."""
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in key.split(","))
+    return f"""(
+        SELECT * FROM {rows} WHERE {has_key}
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"""
+
+
+LAST_TRANSACTIONS = last_per("txn_feed", "txn_id")
+
+
+def merged_into_stored(batch: str) -> str:
+    """The stored transactions after a batch has replaced or added its keys."""
+    return f"""(
+        SELECT {TRANSACTION_LIST} FROM {batch}
+        UNION ALL
+        SELECT {TRANSACTION_LIST} FROM bronze_txn ANTI JOIN {batch} USING (txn_id))"""
+
+
+def with_default(name: str, default: str = "NULL") -> str:
+    return f"CASE WHEN lower({name}) <> 'null' THEN {name} ELSE {default} END"
+
+
+def seconds(start: str, end: str) -> str:
+    return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
+
+
+def csv_records(folder: str, columns: str, delimiter: str = ",", header: bool = True) -> str:
+    """The records of a landing folder: file_name, record_no, header, fields and typed columns."""
+    values = []
+    for place, column in enumerate(columns.split(", "), start=1):
+        name, data_type = column.removesuffix("_NTZ").split()
+        text = f"fields[list_position(header, '{name}')]" if header else f"fields[{place}]"
+        if data_type in _FORMS:
+            fits = f"regexp_full_match({text}, '{_FORMS[data_type]}')"
+            text = f"CASE WHEN {fits} THEN TRY_CAST({text} AS {data_type}) END"
+        values.append(f"{text} AS {name}")
+    field = rf'("(?:[^"\\]|\\.)*"|[^{delimiter}]*)[{delimiter}]'
+    return rf"""(
+        WITH counted AS (
+            SELECT *, length(regexp_replace(line_text, '\\.|[^"]', '', 'g')) AS quotes
+            FROM landing_lines WHERE folder = '{folder}'),
+        flagged AS (
+            SELECT *, ((sum(quotes) OVER in_file - quotes) & 1) = 0 AS begins
+            FROM counted WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)),
+        numbered AS (
+            SELECT *, sum(begins::INT) OVER (PARTITION BY file_name ORDER BY line_no) AS record_no
+            FROM flagged),
+        texts AS (
+            SELECT file_name, record_no,
+                   regexp_replace(string_agg(line_text, chr(10) ORDER BY line_no), '\r$', '') AS text
+            FROM numbered GROUP BY file_name, record_no),
+        cut AS (
+            SELECT file_name, record_no, list_transform(
+                regexp_extract_all(text || '{delimiter}', '{field}', 1),
+                lambda f: CASE WHEN f IN ('', 'null') THEN NULL
+                               WHEN starts_with(f, '"') THEN replace(f[2:-2], '\"', '"')
+                               ELSE f END) AS fields
+            FROM texts WHERE text <> ''),
+        headed AS (
+            SELECT *, first(fields) OVER in_file AS header
+            FROM cut WINDOW in_file AS (PARTITION BY file_name ORDER BY record_no)
+            QUALIFY row_number() OVER in_file > {int(header)})
+        SELECT *, {", ".join(values)} FROM headed)"""
+
+
+def last_records(records: str, key: str) -> str:
+    """The last record of each key among records from files."""
+    return last_per(records, key, "file_name DESC, record_no DESC")

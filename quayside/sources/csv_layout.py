@@ -1,0 +1,220 @@
+"""Sorting the files of a CSV folder by header, and cutting large files into records in parallel.
+
+Spark binds all files of a read to one header by position, and hands a whole file to one task as
+soon as a quoted field may span lines. This module removes both limits.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass
+from enum import Enum, auto
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quayside.functions.columns import FILE, POSITION, file_bookkeeping, quoted
+from quayside.sources.files import first_entries
+from quayside.storage.paths import SharedPath, literal_glob
+
+RECORD = "__record"
+
+_PATH, _SIZE, _BLOCK, _ROW, _LINE = "__path", "__size", "__block", "__row", "__line"
+_FEW_FILES = 32
+_PEEK_BYTES = 1 << 14
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+
+
+class Cut(Enum):
+    """How the files of a group are divided among tasks."""
+
+    WHOLE = auto()  # small enough for one task each
+    LINES = auto()  # large, and every line is one record
+    STITCHED = auto()  # large, with records that span lines
+
+
+@dataclass(frozen=True)
+class FileGroup:
+    """Files that share a header and can be read in one scan, in name order."""
+
+    paths: tuple[str, ...]
+    cut: Cut
+    # The folder above any column=value folders, if the files lie in such.
+    partition_root: str | None = None
+
+    def load(self, reader: DataFrameReader) -> DataFrame:
+        if self.partition_root:
+            reader = reader.option("basePath", self.partition_root)
+        return reader.load([literal_glob(path) for path in self.paths])
+
+
+def group_files(
+    spark: SparkSession, path: str, delimiter: str, header: bool, whole_file_bytes: int
+) -> list[FileGroup]:
+    """The files that hold anything, grouped; the group of the first file by name comes first."""
+    partition_root = None
+    files = _peek(spark, path, whole_file_bytes)
+    if files is None:
+        text = spark.read.text(path, lineSep="\n")
+        partition_root = path if len(text.columns) > 1 else None
+        files = _scan(text, delimiter, whole_file_bytes)
+    groups = defaultdict(list)
+    for file, first_line, cut in sorted(files, key=lambda f: (f[0].rpartition("/")[2], f[0])):
+        groups[first_line if header else None, cut].append(file)
+    return [FileGroup(tuple(paths), cut, partition_root) for (_, cut), paths in groups.items()]
+
+
+def stitched_records(spark: SparkSession, group: FileGroup, delimiter: str, header: bool):
+    """The text of every record as RECORD, from files that are split between tasks at any line.
+
+    A task cannot know whether its block begins inside a quoted field. So a first pass sums up
+    what each block does to that state, and a second gives each line its record from there. No
+    task sees more than one block, or one summary row per block of a file.
+    """
+    text = group.load(spark.read.format("text").option("lineSep", "\n"))
+    from_outside = _ends_inside_quotes(F.col(_LINE), delimiter)
+    from_inside = _ends_inside_quotes(F.concat(F.lit('"'), _LINE), delimiter)
+    has_quote = F.col(_LINE).contains('"')
+    # A line leaves the state alone, flips it, or sets it whatever it was before.
+    lines = _lines(text).withColumns(
+        {
+            "__flips": (from_outside & ~from_inside).cast("long"),
+            "__sets": F.when(has_quote & (from_outside == from_inside), from_outside.cast("long")),
+        }
+    )
+    block = [_PATH, _BLOCK]
+    in_block = Window.partitionBy(*block).orderBy(_ROW)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum("__flips").over(before), F.lit(0))
+    placed = (
+        lines.join(_block_starts(lines), block)
+        .withColumn("__flipped", flips)
+        .withColumn("__base", F.last(F.col("__sets") + F.col("__flipped"), True).over(before))
+        .withColumn("__inside", F.expr("(coalesce(__base, __starts_inside) + __flipped) & 1 = 1"))
+    )
+    # Lines are numbered by the record they belong to; 0 is a record begun in an earlier block.
+    begins = (~F.col("__inside")).cast("long")
+    numbered = placed.withColumn("__number", F.sum(begins).over(in_block))
+    folders = [quoted(name) for name in text.columns[1:]]
+    pieces = numbered.groupBy(*block, FILE, *folders, "__number").agg(
+        _joined(_ROW, _LINE).alias(_LINE),
+        F.expr("max_by(coalesce(__sets, (CAST(__inside AS INT) + __flips) & 1), __row) = 1").alias(
+            "__open"
+        ),
+    )
+    pieces = pieces.where(f"__number = 0 OR {_LINE} NOT IN ('', '\\r')")
+    is_first = F.row_number().over(Window.partitionBy(*block).orderBy("__number")) == 1
+    pieces = pieces.withColumn("__header", is_first & (F.col(_BLOCK) == 0) & F.lit(header))
+    records = _join_across_blocks(pieces, [FILE, *folders]).where("NOT __header")
+    return records.select(
+        _without_cr(F.col(_LINE)).alias(RECORD),
+        FILE,
+        F.expr(f"struct({FILE} AS file, {_BLOCK} AS block, __number AS row)").alias(POSITION),
+        *folders,
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block, 1 if it starts inside a quoted field. Lines that change nothing fold into one."""
+    changing = F.when((F.col("__flips") == 1) | F.col("__sets").isNotNull(), F.col(_ROW))
+    changes = lines.select(_PATH, _BLOCK, changing.alias(_ROW), "__flips", "__sets").distinct()
+    in_block = Window.partitionBy(_PATH, _BLOCK).orderBy(_ROW)
+    blocks = (
+        changes.withColumn("__base", F.col("__sets") + F.sum("__flips").over(in_block))
+        .groupBy(_PATH, _BLOCK)
+        .agg(
+            F.sum("__flips").alias("__flips"),
+            F.expr(f"max_by(__base, IF(__base IS NULL, NULL, {_ROW}))").alias("__base"),
+        )
+    )
+    before = Window.partitionBy(_PATH).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    flipped = blocks.withColumn("__flipped", F.coalesce(F.sum("__flips").over(before), F.lit(0)))
+    base = F.coalesce(F.last(F.col("__base") + F.col("__flipped"), True).over(before), F.lit(0))
+    return flipped.select(
+        _PATH, _BLOCK, (base + F.col("__flipped")).bitwiseAND(1).alias("__starts_inside")
+    )
+
+
+def _join_across_blocks(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Put together the records that a block boundary cut: at most two pieces per block."""
+    is_cut = F.col("__open") | (F.col("__number") == 0)
+    in_file = Window.partitionBy(_PATH).orderBy(_BLOCK, "__number")
+    mended = (
+        pieces.where(is_cut)
+        .withColumn("__cut", F.count_if(F.col("__number") > 0).over(in_file))
+        .groupBy(_PATH, *carried, "__cut")
+        .agg(
+            _joined(_BLOCK, _LINE).alias(_LINE),
+            F.min(_BLOCK).alias(_BLOCK),
+            F.max("__number").alias("__number"),
+            F.bool_or("__header").alias("__header"),
+        )
+    )
+    return pieces.where(~is_cut).drop("__open").unionByName(mended.drop("__cut"))
+
+
+def _joined(order: str, text: str) -> Column:
+    """Aggregate: the parts of one record, in order, with line breaks between them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+
+
+def _peek(spark: SparkSession, path: str, whole_file_bytes: int):
+    """First lines of a handful of small files, read without a Spark job; else None."""
+    entries = first_entries(spark, path, _FEW_FILES + 1)
+    if len(entries) > _FEW_FILES or any(
+        not entry.is_file or entry.size > whole_file_bytes or entry.name.endswith(_COMPRESSED)
+        for entry in entries
+    ):
+        return None
+    files: list[tuple[str, Hashable, Cut]] = []
+    for entry in entries:
+        start = SharedPath(spark, entry.path).read_bytes(min(entry.size, _PEEK_BYTES))
+        first_line, line_end, _ = start.lstrip(b"\r\n").partition(b"\n")
+        if not line_end and entry.size > _PEEK_BYTES:
+            return None
+        if first_line:
+            files.append((entry.path, first_line.removesuffix(b"\r"), Cut.WHOLE))
+    return files
+
+
+def _scan(text: DataFrame, delimiter: str, whole_file_bytes: int):
+    """A hash of each file's first line, and how to cut it: one small row per file."""
+    line = _without_cr(F.col(_LINE))
+    is_large = F.col(_SIZE) > whole_file_bytes
+    # Spark's line-wise CSV reader also splits at a lone CR, and drops lines of only blanks.
+    irregular = _ends_inside_quotes(line, delimiter) | line.rlike(r"\r|^[\x00- ]+\z")
+    place = F.when((F.col(_BLOCK) == 0) & (line != ""), F.col(_ROW))
+    files = _lines(text).groupBy(_PATH, is_large)
+    files = files.agg(F.min_by(F.xxhash64(line), place), F.bool_or(is_large & irregular))
+    return [
+        (unquote(path), first_line, (Cut.STITCHED if odd else Cut.LINES) if large else Cut.WHOLE)
+        for path, large, first_line, odd in files.collect()
+        if first_line is not None
+    ]
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        f"value AS {_LINE}",
+        f"_metadata.file_path AS {_PATH}",
+        f"_metadata.file_size AS {_SIZE}",
+        *file_bookkeeping(),
+        *map(quoted, text.columns[1:]),
+    ).selectExpr(
+        f"* EXCEPT ({POSITION})", f"{POSITION}.block AS {_BLOCK}", f"{POSITION}.row AS {_ROW}"
+    )
+
+
+def _without_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _ends_inside_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    separator = re.escape(delimiter)
+    quoted_text = r'"(?:[^"\\]++|\\.?)*+'
+    field = rf'(?:{quoted_text}"|(?!"))(?:(?!{separator}).)*+'
+    return line.contains('"') & line.rlike(rf"(?s)^(?:{field}{separator})*+{quoted_text}\z")

@@ -1,0 +1,108 @@
+"""Paths on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import islice
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def literal_glob(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder found by listing."""
+
+    path: str
+    size: int
+    is_file: bool
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+@dataclass(frozen=True)
+class SharedPath:
+    """Listing, renaming and small files, through Hadoop so that HDFS and object stores work."""
+
+    spark: SparkSession = field(repr=False)
+    location: str
+
+    def __str__(self) -> str:
+        return self.location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def matches(self, limit: int | None = None) -> list[Entry]:
+        """What this path matches as a pattern, in name order."""
+        return [_entry(status) for status in islice(self._glob(), limit)]
+
+    def last_match(self) -> Entry | None:
+        """The match with the greatest name, without fetching the others."""
+        found = self._glob()
+        return _entry(found[len(found) - 1]) if len(found) else None
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            io = self._java("org.apache.commons.io.IOUtils")
+            return bytes(io.toByteArray(stream) if limit is None else io.toByteArray(stream, limit))
+        finally:
+            stream.close()
+
+    def create(self, content: bytes) -> None:
+        """Make a new small file that appears whole or not at all; never replace one."""
+        draft = SharedPath(self.spark, self.location.rpartition("/")[0]) / f".{uuid4().hex}.draft"
+        stream = self._system.create(draft._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        try:
+            draft.move_to(self)
+        except FileExistsError:
+            draft.remove()
+            raise
+
+    def move_to(self, destination: SharedPath) -> None:
+        """Rename to a path that must not exist yet."""
+        if destination.exists():
+            raise FileExistsError(destination.location)
+        self._system.mkdirs(destination._path.getParent())
+        if not self._system.rename(self._path, destination._path):
+            error = FileExistsError if destination.exists() else OSError
+            raise error(f"could not rename {self} to {destination}")
+
+    def remove(self) -> None:
+        """Delete for good; only for drafts and staging folders that the caller has just made."""
+        self._system.delete(self._path, True)
+
+    def _glob(self):
+        return self._system.globStatus(self._path) or ()
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.location)
+
+    @cached_property
+    def _system(self):
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.isFile())

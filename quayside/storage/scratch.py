@@ -1,0 +1,46 @@
+"""Working space under `spark.checkpoint.dir`, which every executor sees and outlives."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.errors import ConfigError
+from quayside.storage.paths import SharedPath, literal_glob
+
+
+def new_folder(spark: SparkSession, label: str) -> SharedPath:
+    """A path in the shared working space that nothing has used before."""
+    return SharedPath(spark, _shared_root(spark)) / f"{label}-{uuid4().hex}"
+
+
+def materialised(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
+    """Compute rows once and read them back, cutting their lineage and giving Spark their size."""
+    path = str(folder or new_folder(rows.sparkSession, "rows"))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialised`, for rows that are not needed after the block."""
+    folder = new_folder(rows.sparkSession, "staged")
+    try:
+        yield materialised(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+    return context.getCheckpointDir()

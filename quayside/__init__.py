@@ -1 +1,30 @@
 """Loads files, databases and APIs into bronze tables, from one control table."""
+
+from quayside.config import Mark, SourceConfig, Target
+from quayside.errors import BatchFailed, LoadError
+from quayside.operators.validation import validate
+from quayside.plans.batch import resume_batch, run_batch
+from quayside.plans.load import load, write
+from quayside.plans.run import run, run_source
+from quayside.sources.registry import Sources, reader
+from quayside.storage.table import Table
+from quayside.storage.warehouse import Warehouse
+
+__all__ = [
+    "BatchFailed",
+    "LoadError",
+    "Mark",
+    "SourceConfig",
+    "Sources",
+    "Table",
+    "Target",
+    "Warehouse",
+    "load",
+    "reader",
+    "resume_batch",
+    "run",
+    "run_batch",
+    "run_source",
+    "validate",
+    "write",
+]

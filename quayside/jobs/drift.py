@@ -40,8 +40,8 @@ MERGE_ACCOUNTS = SourceConfig(
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the transaction feed's columns differ from those of its stored target."""
-    source = read_table(spark, data_dir, "txn_feed").drop(*LANDING_ORDER)
-    return quality.schema_drift(source, read_table(spark, data_dir, "bronze_txn"))
+    source = read_table(spark, data_dir, "txn_feed", declared=False).drop(*LANDING_ORDER)
+    return quality.schema_drift(source, read_table(spark, data_dir, "bronze_txn", declared=False))
 
 
 def _columns_sql(rows: str) -> str:

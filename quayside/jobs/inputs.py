@@ -13,6 +13,7 @@ from quayside.frames import as_schema, empty
 from quayside.functions.columns import POSITION, landed_by
 from quayside.operators.schema import conform
 from quayside.plans.load import write
+from quayside.schemas import AUDIT_SCHEMA, CONTROL_SCHEMA
 from quayside.sources.archive import unpack_archive
 from quayside.sources.registry import Sources
 from quayside.storage.paths import SharedPath, literal_glob
@@ -35,6 +36,34 @@ MERGE_TRANSACTIONS = SourceConfig(
     Target("transactions"), config_id=1, load_type="incremental", key=("txn_id",)
 )
 
+_ARRIVAL = "arrival_no BIGINT, landed_on DATE"
+_TRANSACTION = (
+    "txn_id BIGINT, customer_id BIGINT, product_id STRING, amount DOUBLE, txn_date DATE,"
+    " status STRING, updated_at TIMESTAMP_NTZ"
+)
+# Declared columns of the input tables.
+TABLES = {
+    "txn_feed": f"{_ARRIVAL}, {_TRANSACTION}, fee_micros BIGINT, channel STRING, memo STRING",
+    "bronze_txn": f"{_TRANSACTION}, fee_micros INT, branch_code STRING",
+    "customer_feed": f"{_ARRIVAL}, customer_id BIGINT, name STRING, city STRING, signup_date DATE",
+    "product_feed": (
+        f"{_ARRIVAL}, product_id STRING, product_name STRING, category STRING, price DOUBLE"
+    ),
+    "event_feed": (
+        "event_id BIGINT, landed_on DATE, customer_id BIGINT, event_time TIMESTAMP_NTZ,"
+        " event_type STRING, device STRUCT<os: STRING, version: STRING>, tags ARRAY<STRING>"
+    ),
+    "landing_lines": "folder STRING, file_name STRING, line_no BIGINT, line_text STRING",
+    "ingest_config": CONTROL_SCHEMA,
+    "fleet_config": CONTROL_SCHEMA,
+    "config_history": (
+        "change_no BIGINT, config_id BIGINT, changed_at TIMESTAMP_NTZ, operation STRING,"
+        " primary_key STRING, load_type STRING, incremental_key_1 STRING,"
+        " incremental_value_1 STRING, is_active STRING"
+    ),
+    "ingest_audit": AUDIT_SCHEMA,
+}
+
 # Declared columns of the landing folders.
 ACCOUNTS = (
     "account_id BIGINT, customer_id BIGINT, balance DOUBLE, tier STRING, currency STRING,"
@@ -55,8 +84,10 @@ TICKETS = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """An input table, with its declared columns if it has any and else with the stored ones."""
+    reader = spark.read.schema(TABLES[name]) if declared and name in TABLES else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str = "txn_feed") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +11,29 @@ from quayside.functions.columns import packed, quoted
 
 
 def keep_last(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], copies: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    *,
+    copies: str | None = None,
+    drop: Collection[str] = (),
 ) -> DataFrame:
     """The whole row with the greatest `order` of each key; null sorts lowest, and is a key too.
 
-    `copies` names an extra column for the number of rows that the key had. This is an aggregate,
-    not a window: every task keeps one candidate per key before the shuffle, so a key that holds
-    a third of the input sends one row per task.
+    `copies` names an extra column for the number of rows that the key had, and the columns in
+    `drop` are not carried along. This is an aggregate, not a window: every task keeps one
+    candidate per key before the shuffle, so a key with a third of the rows sends one per task.
     """
-    winner = F.max_by(packed(rows.columns), packed(order)).alias("__winner")
-    grouped = rows.groupBy(*map(quoted, key))
-    if copies is None:
-        return grouped.agg(winner).select("__winner.*")
-    return grouped.agg(winner, F.count("*").alias(copies)).select("__winner.*", copies)
+    values = [name for name in rows.columns if name not in key and name not in drop]
+    winner = F.max_by(packed(values), packed(order)).alias("__winner")
+    # The key stays outside the struct, so that a join on it can reuse this shuffle.
+    columns = [
+        quoted(name) if name in key else f"__winner.{quoted(name)}"
+        for name in rows.columns
+        if name not in drop
+    ]
+    grouped = rows.groupBy(*map(quoted, key)).agg(winner, F.count("*").alias("__rows"))
+    return grouped.selectExpr(*columns, *([f"__rows AS {quoted(copies)}"] if copies else []))
 
 
 def collapse_copies(rows: DataFrame, first_seen: str, copies: str = "copies") -> DataFrame:

@@ -19,6 +19,7 @@ def merge_rows(
     *,
     order_by: Sequence[str] = (),
     nulls_match: bool = False,
+    small_target: bool = False,
 ) -> DataFrame:
     """Update the stored rows whose key is in the batch, and insert the batch's other rows.
 
@@ -26,23 +27,27 @@ def merge_rows(
     row takes every column of the batch, nulls included, and keeps the columns the batch lacks.
     With `order_by`, a stored row that is strictly newer stays as it is. The schema widens.
 
-    A left join plus an anti join stands in for one full outer join, which Spark can neither
-    broadcast for a small batch nor split when one stored key is hot.
+    A `small_target` is merged by one full outer join, which reads each side once. Spark can
+    neither broadcast such a join for a small batch nor split it when a stored key is hot, so any
+    other target is merged by a left join plus an anti join.
     """
     matches = same_key(key, nulls_match)
     schema = widen(stored.schema, batch.schema)
-    old = conform(stored, schema).alias("old")
+    old = conform(stored, schema).withColumn("__stored", F.lit(True)).alias("old")
     new = conform(batch, schema).withColumn("__matched", F.lit(True)).alias("new")
 
     wins = "new.__matched"
     if order_by:
         wins += f" AND {_fields('new', order_by)} >= {_fields('old', order_by)}"
     values = [
-        f"IF({wins}, new.{quoted(name)}, old.{quoted(name)}) AS {quoted(name)}"
-        if find_field(batch.schema, name)
-        else f"old.{quoted(name)}"
-        for name in schema.names
+        f"IF({wins} OR old.__stored IS NULL, new.{name}, old.{name}) AS {name}"
+        if find_field(batch.schema, plain_name)
+        else f"old.{name}"
+        for plain_name, name in zip(schema.names, map(quoted, schema.names))
     ]
+    if small_target:
+        # The batch comes first: the join then runs in its session, where it may be observed.
+        return new.join(old, matches, "full").selectExpr(*values)
     updated = old.join(new, matches, "left").selectExpr(*values)
     stored_keys = old.select(*map(quoted, key)).distinct().alias("old")
     inserted = new.join(stored_keys, matches, "left_anti").drop("__matched")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from quayside.operators.schema import Drift, find_drift, find_field
 
 _REJECTED = "__rejected"
 _COPIES = "__copies"
+_OBSERVATION_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,9 @@ class Validation:
 
     def kept(self) -> DataFrame:
         """The rows to write."""
-        rows = self.accepted()
-        return (keep_last(rows, self.key, self.order) if self.key else rows).drop(*BOOKKEEPING)
+        if not self.key:
+            return self.accepted().drop(*BOOKKEEPING)
+        return keep_last(self.accepted(), self.key, self.order, drop=BOOKKEEPING)
 
     def accepted(self) -> DataFrame:
         """The sound rows with a key, repeats included."""
@@ -87,7 +90,12 @@ class Validation:
             .where(f"NOT {_REJECTED}")
             .drop(_REJECTED, _COPIES, *BOOKKEEPING)
         )
-        return rows, lambda: self._metrics(observation.get)
+
+        def metrics() -> Metrics:
+            values = _wait_for(observation)
+            return self._metrics(values) if values else self.measure()
+
+        return rows, metrics
 
     @property
     def _is_rejected(self) -> str:
@@ -98,10 +106,14 @@ class Validation:
 
     def _tally(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Kept rows and stand-ins for the rejected, each with the number of rows it stands for."""
-        rows = rows.withColumn(_REJECTED, F.expr(self._is_rejected))
         if not self.key:
-            return rows.withColumn(_COPIES, F.lit(1))
-        return keep_last(rows, [*by, *self.key, _REJECTED], self.order, _COPIES)
+            return rows.withColumns({_REJECTED: F.expr(self._is_rejected), _COPIES: F.lit(1)})
+        # All rejected rows lose their key, and so fold into one.
+        key = {n: F.expr(f"IF({self._is_rejected}, NULL, {quoted(n)})") for n in self.key}
+        tally = keep_last(
+            rows.withColumns(key), [*by, *key], self.order, copies=_COPIES, drop=BOOKKEEPING
+        )
+        return tally.withColumn(_REJECTED, F.isnull(quoted(self.key[0])))
 
     def _aggregates(self) -> list[Column]:
         source = f"coalesce(sum({_COPIES}), 0)"
@@ -159,3 +171,12 @@ def validate(
         marks=tuple(Mark(resolve(mark.column), mark.value, mark.slot) for mark in marks),
         drift=find_drift(data_schema(rows), stored_schema),
     )
+
+
+def _wait_for(observation: Observation) -> dict:
+    """The observed values, or none: they come as an event, which a very busy Spark may drop."""
+    values: dict = {}
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_SECONDS)
+    return values

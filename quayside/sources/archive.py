@@ -33,7 +33,8 @@ def unpack_archive(lines: DataFrame, root: SharedPath) -> None:
         SharedPath(spark, part.path).move_to(root / folder / name)
 
     try:
-        in_order = lines.repartition(*place).sortWithinPartitions(*place, "line_no")
+        by_file = lines.repartition(spark.sparkContext.defaultParallelism, *place)
+        in_order = by_file.sortWithinPartitions(*place, "line_no")
         writer = in_order.select(*place, "line_text").write.partitionBy(*place)
         writer.option("maxRecordsPerFile", 0).text(str(draft), compression="none", lineSep="\n")
         parts = (SharedPath(spark, literal_glob(str(draft))) / "*/*/part-*").matches()

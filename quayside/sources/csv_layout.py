@@ -24,7 +24,7 @@ RECORD = "__record"
 
 _PATH, _SIZE, _BLOCK, _ROW, _LINE = "__path", "__size", "__block", "__row", "__line"
 _FEW_FILES = 32
-_PEEK_BYTES = 1 << 14
+_PEEK_BYTES = 4096
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 

@@ -15,7 +15,9 @@ from quayside.frames import empty, from_records
 from quayside.functions.settings import is_active
 from quayside.functions.times import moment, utc_now
 from quayside.operators.control import normalise
+from quayside.operators.merge import merge_rows
 from quayside.operators.schema import conform
+from quayside.operators.validation import validate
 from quayside.schemas import CONTROL_SCHEMA
 from quayside.storage.table import Table
 
@@ -46,6 +48,19 @@ class ControlTable:
         with self._writing:
             self.table.append(from_records(self.table.spark, rows, schema).coalesce(1))
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, or change the given columns of the stored rows with the same config_id."""
+        schema = T.StructType([f for f in _schema_with(rows.columns) if f.name in rows.columns])
+        now = moment(utc_now())
+        changes = validate(conform(rows, schema), ["config_id"]).kept().withColumn("updated_at", now)
+
+        def apply(stored: DataFrame) -> DataFrame:
+            merged = merge_rows(stored, changes, ["config_id"], small_target=True)
+            return merged.withColumn("created_at", F.coalesce("created_at", "updated_at"))
+
+        with self._writing:
+            self.table.rewrite(apply, "configure")
+
     def active(self) -> list[SourceConfig]:
         """The settings that a batch runs, in run order."""
         return sorted(to_configs(self.read().where(is_active())), key=lambda c: c.config_id)

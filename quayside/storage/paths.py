@@ -45,6 +45,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """Bytes in all files at or under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def matches(self, limit: int | None = None) -> list[Entry]:
         """What this path matches as a pattern, in name order."""
         return [_entry(status) for status in islice(self._glob(), limit)]

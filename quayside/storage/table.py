@@ -14,11 +14,12 @@ write is invisible and every earlier state can be read or restored.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +64,8 @@ class Table:
     spark: SparkSession = field(repr=False)
     path: str
     stamp: tuple[str, int] | None = None
+    # Up to this size, one task could merge the whole table, so no key in it is too hot.
+    small_bytes: int = 64 << 20
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or the one with the given number."""
@@ -147,19 +150,27 @@ class Table:
     ) -> Version:
         """Upsert a batch with one row per key, as `merge_rows` describes; or create the table.
 
-        Only folders that hold a key of the batch are rewritten. The batch is staged first: it is
-        used several times, and from its true size Spark decides whether it can be broadcast.
+        A small table is simply rewritten. Of any other, only the folders that hold a key of the
+        batch are. The batch is then staged first: it is used several times, and from its true
+        size Spark decides whether it can be broadcast.
         """
         matches = same_key(key, nulls_match)
         base = self._widened(batch, partition_column)
-        if not base.folders:
+
+        def merge_into(folders: Collection[str], new: DataFrame, **how) -> list[str]:
+            old = self._scan(base, sorted(folders)).drop(_WRITE)
+            merged = merge_rows(old, new, key, order_by=order_by, nulls_match=nulls_match, **how)
+            return self._write(merged, base.partition_column)
+
+        touched = set(base.folders)
+        if not touched:
             written = self._write(conform(batch, base.schema), base.partition_column)
-            return self._publish(base, "merge", written)
-        with staged(batch) as new:
-            touched = self._folders_matching(base, new, matches)
-            old = self._scan(base, sorted(touched)).drop(_WRITE)
-            merged = merge_rows(old, new, key, order_by=order_by, nulls_match=nulls_match)
-            written = self._write(merged, base.partition_column)
+        elif self._is_small(base):
+            written = merge_into(touched, batch, small_target=True)
+        else:
+            with staged(batch) as new:
+                touched = self._folders_matching(base, new, matches)
+                written = merge_into(touched, new)
         untouched = [folder for folder in base.folders if folder not in touched]
         return self._publish(base, "merge", [*untouched, *written])
 
@@ -169,7 +180,7 @@ class Table:
         base = replace(earlier, number=current.number, progress=current.progress)
         return self._publish(base, f"restore {number}", earlier.folders)
 
-    def rewrite(self, change, operation: str = "rewrite") -> Version:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Version:
         """Replace the rows by `change(rows)`; fails if another writer got in between."""
         base = self.version()
         rows = change(self.read(base.number))
@@ -198,7 +209,11 @@ class Table:
         rows = reader.parquet(*(literal_glob(f"{self._data}/{folder}") for folder in folders))
         return rows.selectExpr(*map(quoted, schema.names)) if version.partition_column else rows
 
-    def _folders_matching(self, version: Version, batch: DataFrame, matches) -> set[str]:
+    def _is_small(self, version: Version) -> bool:
+        sizes = accumulate((self._data / folder).size() for folder in version.folders)
+        return not version.partition_column and all(size <= self.small_bytes for size in sizes)
+
+    def _folders_matching(self, version: Version, batch: DataFrame, matches: Column) -> set[str]:
         """The folders with a key of the batch, found by reading key columns only."""
         if len(version.folders) == 1 and not version.partition_column:
             return set(version.folders)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import KW_ONLY, dataclass
 from typing import Any
@@ -15,10 +16,10 @@ MARK_SLOTS = (1, 2)
 _VERBATIM = (
     "config_id source_system source_type datasource source_schema source_table source_path "
     "delimiter sheet_name load_type partition_column num_partitions declared_schema type_hints "
-    "records_field"
+    "records_field look_back"
 ).split()
 # Settings that are off unless their optional control column says 'true'.
-_SWITCHES = ("newer_wins", "filter_by_mark", "block_lost_columns", "quarantine")
+_SWITCHES = ("newer_wins", "filter_by_mark", "new_files_only", "block_lost_columns", "quarantine")
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,8 @@ class SourceConfig:
     newer_wins: bool = False
     marks: tuple[Mark, ...] = ()
     filter_by_mark: bool = False
+    look_back: str | None = None
+    new_files_only: bool = False
     block_lost_columns: bool = False
     quarantine: bool = False
 
@@ -129,6 +132,14 @@ class SourceConfig:
             return ()
         return tuple(mark for mark in self.marks if mark.value is not None)
 
+    @property
+    def look_back_days(self) -> int:
+        """How far before its mark a filtered read begins, from text such as '3 days'."""
+        days = re.fullmatch(r"([0-9]+) days?", self.look_back or "0 days")
+        if days is None:
+            raise ConfigError(f"look_back must read like '3 days', not {self.look_back!r}")
+        return int(days[1])
+
     def check(self) -> None:
         """Refuse settings that cannot work, before any data is read."""
         if self.load_type not in LOAD_TYPES:
@@ -137,8 +148,10 @@ class SourceConfig:
             raise ConfigError("an incremental load merges by key, but no primary_key is set")
         if self.newer_wins and not self.order_by:
             raise ConfigError("newer_wins needs an order_by that says which row is newer")
-        if self.load_type == "full" and self.filter_by_mark:
-            raise ConfigError("a full load filtered by a mark would drop all older rows")
+        if self.load_type == "full" and (self.filter_by_mark or self.new_files_only):
+            raise ConfigError("a full load of only what is new would drop all older rows")
+        if self.look_back_days and not (self.filter_by_mark and self.load_type == "incremental"):
+            raise ConfigError("look_back reads rows again, so it needs a merge filtered by a mark")
 
 
 def _names(text: str | None) -> tuple[str, ...]:

@@ -19,6 +19,10 @@ class SourceNotFound(NothingToLoad):
     """The source folder is missing or holds no file."""
 
 
+class NothingNew(NothingToLoad):
+    """The source holds only what earlier runs have loaded; an audited run counts it a success."""
+
+
 class SchemaConflict(LoadError):
     """The source's columns do not fit the stored target."""
 

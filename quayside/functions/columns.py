@@ -41,21 +41,3 @@ def data_schema(rows: DataFrame) -> StructType:
 def landed_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Declare which columns give the landing order of rows that did not come from files."""
     return rows.withColumn(POSITION, packed(columns))
-
-
-def file_bookkeeping(row_in_block: str = "monotonically_increasing_id()") -> list[str]:
-    """SQL for FILE and POSITION, to select straight from a file scan.
-
-    Rows are ordered by file name, then by their place in the file. The running id only orders
-    rows of one block, so neither file sizes nor the way Spark packs files decide who wins.
-    """
-    # Spark reports file names percent-encoded.
-    name = (
-        "IF(contains(_metadata.file_name, '%'),"
-        " url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
-    )
-    return [
-        f"{name} AS {FILE}",
-        f"struct({name} AS file, _metadata.file_block_start AS block, {row_in_block} AS row)"
-        f" AS {POSITION}",
-    ]

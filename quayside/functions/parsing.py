@@ -6,14 +6,10 @@ guess, so text converts only if it has the exact form of its type, and is null o
 
 from __future__ import annotations
 
-from enum import IntFlag
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.columns import quoted
-
 WHOLE_NUMBER = r"[+-]?\d+"
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 FLOATING_NUMBER = rf"{DECIMAL_NUMBER}(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity"
@@ -40,56 +36,3 @@ def parse(text: Column, data_type: T.DataType, *, plain_numbers: bool = False) -
     else:
         return text.try_cast(data_type)
     return F.when(text.rlike(rf"^(?:{form})\z"), text.try_cast(data_type))
-
-
-class Form(IntFlag):
-    """The narrowest type that a piece of text fits. A column's forms combine with bit_or."""
-
-    INT = 1
-    BIGINT = 2
-    DOUBLE = 4
-    DATE = 8
-    TIMESTAMP = 16
-    TEXT = 32
-
-
-# The types that inference may choose, narrowest first, and the forms that each can hold.
-_HOLDS = {
-    T.IntegerType(): Form.INT,
-    T.LongType(): Form.INT | Form.BIGINT,
-    T.DoubleType(): Form.INT | Form.BIGINT | Form.DOUBLE,
-    T.DateType(): Form.DATE,
-    T.TimestampNTZType(): Form.TIMESTAMP,
-    T.StringType(): ~Form(0),
-}
-
-
-def forms_seen(name: str) -> Column:
-    """Aggregate: every Form that occurs in a text column, as bits; 0 if it has no value."""
-    text = quoted(name)
-    return F.expr(rf"""
-        coalesce(bit_or(CASE
-            WHEN {text} IS NULL THEN 0
-            WHEN {text} RLIKE r'^{WHOLE_NUMBER}\z' THEN CASE
-                WHEN try_cast({text} AS BIGINT) BETWEEN {-2**31} AND {2**31 - 1} THEN {Form.INT}
-                WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {Form.BIGINT}
-                ELSE {Form.DOUBLE} END
-            WHEN {text} RLIKE r'^(?:{FLOATING_NUMBER})\z' THEN {Form.DOUBLE}
-            WHEN {text} RLIKE r'^{DATE}\z' AND try_cast({text} AS DATE) IS NOT NULL
-                THEN {Form.DATE}
-            WHEN {text} RLIKE r'^{DATE_TIME}\z' AND try_cast({text} AS TIMESTAMP_NTZ) IS NOT NULL
-                THEN {Form.TIMESTAMP}
-            ELSE {Form.TEXT} END), 0)
-    """)
-
-
-def narrowest_type(forms: int, stored: T.DataType | None = None) -> T.DataType:
-    """The first type that holds all the forms; a column without values is text.
-
-    The type already `stored` in the target is preferred where it fits, so that a quiet day with
-    only nulls, or only digits in a code column, does not retype the column.
-    """
-    fitting = [data_type for data_type, holds in _HOLDS.items() if Form(forms) in holds]
-    if stored in fitting:
-        return stored
-    return fitting[0] if forms else T.StringType()

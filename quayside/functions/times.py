@@ -31,7 +31,7 @@ def start_of_hour(name: str) -> Column:
     return F.expr(f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))")
 
 
-def minute_number(name: str) -> Column:
-    """A number that rises by one with every minute of a time column."""
+def time_slice(name: str) -> Column:
+    """A number that rises by one with every ten minutes of a time column."""
     time = quoted(name)
-    return F.expr(f"unix_date(to_date({time})) * 1440L + hour({time}) * 60 + minute({time})")
+    return F.expr(f"unix_date(to_date({time})) * 144L + hour({time}) * 6 + minute({time}) DIV 10")

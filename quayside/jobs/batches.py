@@ -12,7 +12,7 @@ from quayside.errors import BatchFailed
 from quayside.frames import empty, union_all
 from quayside.functions.columns import named
 from quayside.functions.settings import is_active
-from quayside.jobs.inputs import labelled_rows, land, landing_lines, new_warehouse, read_table
+from quayside.jobs.inputs import labelled_rows, land_for, new_warehouse, read_table
 from quayside.plans.batch import run_batch
 from quayside.plans.preview import describe_sources, dry_run, load_unaudited
 from quayside.plans.run import new_batch_id, run_source
@@ -22,11 +22,11 @@ from quayside.storage.control import to_configs
 from quayside.storage.warehouse import Warehouse
 
 
-def new_site(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Sources]:
-    """A freshly set up warehouse, and the landing area that its control rows describe."""
-    warehouse = new_warehouse(spark)
-    warehouse.bootstrap(read_table(spark, data_dir, "ingest_config"))
-    return warehouse, land(landing_lines(spark, data_dir))
+def new_site(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[SourceConfig], Sources]:
+    """A freshly set up warehouse, its active control rows and the landing area that they read."""
+    warehouse = _set_up(spark, data_dir)
+    configs = warehouse.control.active()
+    return warehouse, configs, land_for(spark, data_dir, configs)
 
 
 def target_sizes(warehouse: Warehouse, configs: list[SourceConfig], name: str) -> DataFrame:
@@ -39,10 +39,8 @@ def target_sizes(warehouse: Warehouse, configs: list[SourceConfig], name: str) -
 
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, twice over, and show that its control rows are there once."""
-    warehouse = new_warehouse(spark)
-    first_rows = read_table(spark, data_dir, "ingest_config")
-    warehouse.bootstrap(first_rows)
-    warehouse.bootstrap(first_rows)
+    warehouse = _set_up(spark, data_dir)
+    warehouse.bootstrap(read_table(spark, data_dir, "ingest_config"))
     audit_rows = warehouse.audit.read().agg(F.count("*")).scalar()
     return warehouse.control.read().withColumn("audit_rows", audit_rows)
 
@@ -51,8 +49,11 @@ BOOTSTRAP_TABLES_SQL = "SELECT *, 0::BIGINT AS audit_rows FROM ingest_config"
 
 
 def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly batch. Returns each run's closing audit record, the failed ones too."""
-    warehouse, sources = new_site(spark, data_dir)
+    """The nightly batch. Returns each run's closing audit record, the failed ones too.
+
+    The batch ends by raising BatchFailed with the failed ids; here the records tell of them.
+    """
+    warehouse, _, sources = new_site(spark, data_dir)
     with suppress(BatchFailed):
         run_batch(warehouse, sources)
     return (
@@ -74,17 +75,15 @@ def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_source_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run only the source of the transactions target, and return the audit records it leaves."""
-    warehouse, sources = new_site(spark, data_dir)
-    row = warehouse.control.read().where("target_table = 'transactions'").select("config_id").first()
-    if row is not None:
-        run_source(warehouse, sources, row.config_id)
+    warehouse = _set_up(spark, data_dir)
+    for config in to_configs(warehouse.control.read().where("target_table = 'transactions'")):
+        run_source(warehouse, land_for(spark, data_dir, [config]), config.config_id)
     return warehouse.audit.read()
 
 
 def batch_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch twice on the same files: append targets double, all others stay the same."""
-    warehouse, sources = new_site(spark, data_dir)
-    configs = warehouse.control.active()
+    warehouse, configs, sources = new_site(spark, data_dir)
     sizes = []
     for name in ("rows_after_first", "rows_after_second"):
         batch_id = new_batch_id()
@@ -104,9 +103,8 @@ def batch_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_and_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every active source without audit or marks; count rows and nulls per stored column."""
-    warehouse = new_warehouse(spark)
-    configs = to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))
-    loaded = load_unaudited(warehouse, land(landing_lines(spark, data_dir)), configs)
+    warehouse, configs = new_warehouse(spark), _active(spark, data_dir)
+    loaded = load_unaudited(warehouse, land_for(spark, data_dir, configs), configs)
 
     def cells(config: SourceConfig) -> DataFrame:
         rows = warehouse.table(config.target).read()
@@ -127,14 +125,21 @@ def load_and_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the columns, inferred types and size of every active CSV source."""
-    return describe_sources(land(landing_lines(spark, data_dir)), _active_csv(spark, data_dir))
+    configs = [config for config in _active(spark, data_dir) if config.source_type == "csv"]
+    return describe_sources(land_for(spark, data_dir, configs), configs)
 
 
 def batch_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch would reject, drop and load from each active CSV source."""
-    return dry_run(land(landing_lines(spark, data_dir)), _active_csv(spark, data_dir))
+    configs = [config for config in _active(spark, data_dir) if config.source_type == "csv"]
+    return dry_run(land_for(spark, data_dir, configs), configs)
+
+
+def _set_up(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    warehouse.bootstrap(read_table(spark, data_dir, "ingest_config"))
+    return warehouse
 
 
-def _active_csv(spark: SparkSession, data_dir: str) -> list[SourceConfig]:
-    active = to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))
-    return [config for config in active if config.source_type == "csv"]
+def _active(spark: SparkSession, data_dir: str) -> list[SourceConfig]:
+    return to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))

@@ -20,12 +20,13 @@ from quayside.jobs.inputs import (
     new_warehouse,
     read_feed,
     read_table,
+    stored_transactions,
     transactions_of,
     warehouse_with,
 )
-from quayside.jobs.quality import NEWEST_FIRST
 from quayside.jobs.shared_sql import (
     LAST_TRANSACTIONS,
+    NEWEST_FIRST,
     TRANSACTION_LIST,
     last_per,
     merged_into_stored,
@@ -33,13 +34,15 @@ from quayside.jobs.shared_sql import (
 from quayside.plans.backlog import append_backlog
 from quayside.plans.run import run
 from quayside.reports import deliveries
-from quayside.storage.table import Table, day_of
+from quayside.storage.data_files import day_of
+from quayside.storage.table import Table
 
 
 def full_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each weekly export added, removed or changed."""
     exports = read_feed(spark, data_dir, "customer_feed")
-    return deliveries.full_load_changes(exports, DAY, "customer_id", ["name", "city", "signup_date"])
+    compared = ["name", "city", "signup_date"]
+    return deliveries.full_load_changes(exports, DAY, "customer_id", compared)
 
 
 FULL_LOAD_CHANGES_SQL = f"""
@@ -150,9 +153,8 @@ GROUP BY d.landed_on
 
 def upsert_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge by change time, so that an old version never overwrites a newer stored row."""
-    stored = read_table(spark, data_dir, "bronze_txn").select(*TRANSACTION_COLUMNS)
     return _load_into(
-        stored.withColumn("origin", F.lit("target")),
+        stored_transactions(spark, data_dir).withColumn("origin", F.lit("target")),
         transactions_of(read_feed(spark, data_dir)).withColumn("origin", F.lit("feed")),
         replace(MERGE_TRANSACTIONS, order_by=("updated_at",), newer_wins=True),
     ).read()
@@ -169,7 +171,8 @@ QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC NULLS LA
 def upsert_dirty_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into a target that keyless appends have left with null and repeated keys."""
     appended, batch = in_two_runs(read_feed(spark, data_dir))
-    return _load_into(appended.select(*TRANSACTION_COLUMNS), transactions_of(batch)).read()
+    stored = appended.select(*TRANSACTION_COLUMNS)
+    return _load_into(stored, transactions_of(batch), unique=False).read()
 
 
 UPSERT_DIRTY_TARGET_SQL = f"""
@@ -182,11 +185,11 @@ UNION ALL SELECT b.* FROM batch b LEFT JOIN target t ON t.txn_id = b.txn_id
 
 
 def upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge into transactions stored by date. `touched` tells if the merge wrote to a row's date."""
-    stored = read_table(spark, data_dir, "bronze_txn").select(*TRANSACTION_COLUMNS)
+    """Merge into transactions stored by date; `touched` tells if a row's date was written to."""
+    stored = stored_transactions(spark, data_dir)
     config = replace(MERGE_TRANSACTIONS, partition_column="txn_date")
     table = _load_into(stored, transactions_of(read_feed(spark, data_dir)), config)
-    changed = {day_of(f) for f in set(table.version(1).folders) ^ set(table.version().folders)}
+    changed = {day_of(part) for part in set(table.version(1).parts) ^ set(table.version().parts)}
     day = F.coalesce(F.col("txn_date").cast("string"), F.lit(""))
     return table.read().withColumn("touched", day.isin([name or "" for name in changed]))
 
@@ -200,9 +203,25 @@ FROM {merged_into_stored("batch")} m
 """
 
 
+def upsert_sorted_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the stored transactions by key, then merge; files without a delivered key stay."""
+    warehouse, table = warehouse_with(stored_transactions(spark, data_dir))
+    table.compact(sort_by_key=True)
+    batch = transactions_of(read_feed(spark, data_dir))
+    run(warehouse, batch, MERGE_TRANSACTIONS).raise_unless_empty()
+    return table.read()
+
+
+UPSERT_SORTED_TARGET_SQL = f"SELECT * FROM {merged_into_stored(LAST_TRANSACTIONS)}"
+
+
 def _load_into(
-    stored: DataFrame, batch: DataFrame, config: SourceConfig = MERGE_TRANSACTIONS
+    stored: DataFrame,
+    batch: DataFrame,
+    config: SourceConfig = MERGE_TRANSACTIONS,
+    *,
+    unique: bool = True,
 ) -> Table:
-    warehouse, table = warehouse_with(stored, config)
+    warehouse, table = warehouse_with(stored, config, unique=unique)
     run(warehouse, batch, config).raise_unless_empty()
     return table

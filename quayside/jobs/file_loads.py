@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import Mark, SourceConfig, Target
 from quayside.jobs.inputs import (
     CUSTOMERS,
     FIRST_MARK,
     MERGE_TRANSACTIONS,
+    PAYMENTS,
     PRODUCTS,
     READINGS,
     SECOND_RUN,
@@ -19,20 +21,33 @@ from quayside.jobs.inputs import (
     TICKETS,
     TRANSACTIONS,
     land,
+    land_for,
     land_in_two_runs,
     landing_lines,
     new_warehouse,
     read_back,
 )
-from quayside.jobs.shared_sql import csv_records, last_records
+from quayside.jobs.shared_sql import IS_MALFORMED_PAYMENT, csv_records, last_records
 from quayside.plans.run import run
+from quayside.reports.targets import rejections
+from quayside.sources.archive import unpack_archive
 from quayside.sources.registry import Sources
+from quayside.storage.paths import SharedPath
 from quayside.storage.warehouse import Warehouse
 
 APP_LOG = (
     "event_id BIGINT, customer_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING,"
     " device STRUCT<os: STRING, version: STRING>, tags ARRAY<STRING>, screen STRING"
 )
+APPEND_READINGS = SourceConfig(
+    Target("readings"),
+    load_type="append",
+    source_type="csv",
+    source_path="landing/readings",
+    delimiter="\t",
+    header=False,
+    declared_schema=READINGS,
+)
 
 
 def products_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,23 +104,31 @@ FROM {last_records("records", "txn_id")}
 
 def readings_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append headerless, tab-separated sensor files in two runs. Without a key, every row stays."""
-    config = SourceConfig(
-        Target("readings"),
-        load_type="append",
-        source_type="csv",
-        source_path="landing/readings",
-        delimiter="\t",
-        header=False,
-        declared_schema=READINGS,
-    )
-    landings = land_in_two_runs(landing_lines(spark, data_dir, config.source_path))
-    return _run_each(new_warehouse(spark), landings, config, READINGS)
+    landings = land_in_two_runs(landing_lines(spark, data_dir, APPEND_READINGS.source_path))
+    return _run_each(new_warehouse(spark), landings, APPEND_READINGS, READINGS)
 
 
 _READING_RECORDS = csv_records("landing/readings", READINGS, "\t", header=False)
 READINGS_APPEND_LOAD_SQL = f"SELECT _c0, _c1, _c2, _c3 FROM {_READING_RECORDS}"
 
 
+def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append from a sensor folder that is never cleared, reading each file in one run only.
+
+    The second run finds new files beside the old ones, and a third finds nothing new.
+    """
+    config = replace(APPEND_READINGS, new_files_only=True)
+    lines = landing_lines(spark, data_dir, config.source_path)
+    is_early = F.col("file_name") < str(SECOND_RUN)
+    warehouse, landing = new_warehouse(spark), land(lines.where(is_early))
+    run(warehouse, landing, config).raise_unless_empty()
+    unpack_archive(lines.where(~is_early), SharedPath(spark, landing.root))
+    return _run_each(warehouse, [landing, landing], config, READINGS)
+
+
+APPEND_NEW_FILES_SQL = READINGS_APPEND_LOAD_SQL
+
+
 def json_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the app's JSON log with its nested fields, and quarantine the broken lines."""
     config = SourceConfig(
@@ -117,7 +140,7 @@ def json_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
         declared_schema=APP_LOG,
         quarantine=True,
     )
-    landing = land(landing_lines(spark, data_dir, config.source_path))
+    landing = land_for(spark, data_dir, [config])
     return _run_each(new_warehouse(spark), [landing], config, APP_LOG).selectExpr(
         "* EXCEPT (device, tags, screen)",
         "device.os AS device_os",
@@ -166,7 +189,8 @@ WITH documents AS (
     FROM landing_lines WHERE folder = 'landing/tickets' GROUP BY file_name),
 listed AS (SELECT *, json_extract(d, '$.data[*]') AS items FROM documents),
 elements AS (
-    SELECT file_name, d, unnest(items) AS e, generate_subscripts(items, 1) AS record_no FROM listed),
+    SELECT file_name, d, unnest(items) AS e, generate_subscripts(items, 1) AS record_no
+    FROM listed),
 records AS (
     SELECT file_name, record_no,
            TRY_CAST(e ->> 'ticket_id' AS BIGINT) AS ticket_id,
@@ -178,6 +202,32 @@ SELECT * EXCLUDE (file_name, record_no) FROM {last_records("records", "ticket_id
 """
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the payments, then count what each file lost and why, to take it up with the sender."""
+    config = SourceConfig(
+        Target("payments"),
+        load_type="append",
+        key=("payment_id",),
+        source_type="csv",
+        source_path="landing/payments",
+        declared_schema=PAYMENTS,
+        quarantine=True,
+    )
+    warehouse = new_warehouse(spark)
+    run(warehouse, land_for(spark, data_dir, [config]), config).raise_unless_empty()
+    return rejections(warehouse.table(config.target)).select("file_name", "reason", "records")
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT file_name,
+       CASE WHEN {IS_MALFORMED_PAYMENT} THEN 'malformed'
+            WHEN payment_id IS NULL THEN 'null_key' END AS reason,
+       count(*) AS records
+FROM {csv_records("landing/payments", PAYMENTS)}
+WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
+
 def _full_load(spark: SparkSession, data_dir: str, name: str, columns: str, key: str) -> DataFrame:
     config = SourceConfig(
         Target(name),
@@ -186,8 +236,7 @@ def _full_load(spark: SparkSession, data_dir: str, name: str, columns: str, key:
         source_path=f"landing/{name}",
         declared_schema=columns,
     )
-    landing = land(landing_lines(spark, data_dir, config.source_path))
-    return _run_each(new_warehouse(spark), [landing], config, columns)
+    return _run_each(new_warehouse(spark), [land_for(spark, data_dir, [config])], config, columns)
 
 
 def _run_each(

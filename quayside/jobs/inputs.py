@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,10 @@ from quayside.config import SourceConfig, Target
 from quayside.frames import as_schema, empty
 from quayside.functions.columns import POSITION, landed_by
 from quayside.operators.schema import conform
-from quayside.plans.load import write
 from quayside.schemas import AUDIT_SCHEMA, CONTROL_SCHEMA
 from quayside.sources.archive import unpack_archive
 from quayside.sources.registry import Sources
-from quayside.storage.paths import SharedPath, literal_glob
+from quayside.storage.paths import SharedPath
 from quayside.storage.scratch import new_folder
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
@@ -100,24 +100,34 @@ def transactions_of(feed: DataFrame) -> DataFrame:
     return feed.select(*TRANSACTION_COLUMNS, POSITION)
 
 
+def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions before the first delivery, in the columns that the feed has too."""
+    return read_table(spark, data_dir, "bronze_txn").select(*TRANSACTION_COLUMNS)
+
+
 def in_two_runs(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries before SECOND_RUN, and the others."""
     is_early = F.col(DAY) < F.lit(SECOND_RUN)
     return feed.where(is_early), feed.where(~is_early)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared working space."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
 def warehouse_with(
-    rows: DataFrame, config: SourceConfig = MERGE_TRANSACTIONS
+    rows: DataFrame, config: SourceConfig = MERGE_TRANSACTIONS, *, unique: bool = True
 ) -> tuple[Warehouse, Table]:
-    """A new warehouse whose target starts as the given rows; a row with marks is stored too."""
+    """A new warehouse whose target starts as the given rows; a row with marks is stored too.
+
+    `unique` tells whether the rows hold each key once.
+    """
     warehouse = new_warehouse(rows.sparkSession)
     if config.marks:
         warehouse.control.add(config)
     table = warehouse.table(config.target)
-    write(rows, table, SourceConfig(config.target, partition_column=config.partition_column))
+    table.replace(rows, config.partition_column, config.key if unique else ())
     return warehouse, table
 
 
@@ -134,10 +144,16 @@ def land(lines: DataFrame) -> Sources:
     return Sources(lines.sparkSession, str(root))
 
 
+def land_for(spark: SparkSession, data_dir: str, configs: Iterable[SourceConfig]) -> Sources:
+    """A new landing area with the folders that the given control rows read."""
+    folders = {config.source_path or "" for config in configs}
+    return land(landing_lines(spark, data_dir, *folders))
+
+
 def land_apart(lines: DataFrame, area: Column) -> dict[str, Sources]:
     """Unpack into one landing area per value of `area`; the areas come in order of that name."""
     areas = land(lines.withColumn("folder", F.concat_ws("/", F.hex(area), "folder")))
-    found = (SharedPath(areas.spark, literal_glob(areas.root)) / "*").matches()
+    found = SharedPath(areas.spark, areas.root).children()
     return {bytes.fromhex(e.name).decode(): Sources(areas.spark, e.path) for e in found}
 
 

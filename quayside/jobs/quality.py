@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.config import Target
 from quayside.functions.columns import POSITION
 from quayside.jobs.inputs import DAY, new_warehouse, read_feed, read_table
-from quayside.jobs.shared_sql import LAST_TRANSACTIONS, last_per
+from quayside.jobs.shared_sql import LAST_TRANSACTIONS, NEWEST_FIRST, last_per
 from quayside.operators.dedupe import keep_last
 from quayside.operators.validation import validate
 from quayside.reports import quality
@@ -24,7 +24,7 @@ def reject_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = new_warehouse(spark).table(Target("transactions", schema="quarantine"))
     quarantine.append(checked.rejected().drop(POSITION))
     rejected = quarantine.read().withColumn("verdict", F.lit("rejected"))
-    log.warning("quarantined %d transactions without a key in %s", rejected.count(), quarantine.path)
+    log.warning("quarantined %d rows without a key in %s", rejected.count(), quarantine.path)
     accepted = checked.accepted().drop(POSITION).withColumn("verdict", F.lit("accepted"))
     return accepted.unionByName(rejected)
 
@@ -47,7 +47,6 @@ def dedupe_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(read_feed(spark, data_dir), ["customer_id"], order_by=["updated_at"]).kept()
 
 
-NEWEST_FIRST = "updated_at DESC NULLS LAST, landed_on DESC, arrival_no DESC"
 DEDUPE_ORDERED_SQL = f"SELECT * FROM {last_per('txn_feed', 'customer_id', NEWEST_FIRST)}"
 
 _LINE_KEY = ["l_orderkey", "l_linenumber"]

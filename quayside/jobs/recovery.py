@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Mark, SourceConfig, Target
-from quayside.errors import BatchFailed
+from quayside.errors import BatchFailed, NothingToLoad
 from quayside.frames import from_records, union_all
 from quayside.jobs.batches import new_site, target_sizes
 from quayside.jobs.inputs import (
@@ -26,33 +26,20 @@ from quayside.jobs.inputs import (
     new_warehouse,
     read_feed,
     read_table,
+    stored_transactions,
     transactions_of,
     warehouse_with,
 )
 from quayside.jobs.shared_sql import LAST_TRANSACTIONS, last_per, merged_into_stored
 from quayside.operators.dedupe import collapse_copies
 from quayside.plans.batch import resume_batch, run_configs
-from quayside.plans.run import new_batch_id, run
-from quayside.reports.audit import IS_CLOSING, unfinished_runs
-from quayside.storage.table import Table, Version
+from quayside.plans.load import load, prepare
+from quayside.plans.run import finish, new_batch_id, run
+from quayside.reports import audit, targets
+from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
 
 
-class _Stop(BaseException):
-    """Ends a run the way a killed process does: no error handler of the loader sees it."""
-
-
-class _StopsBeforePublishing(Table):
-    def _publish(self, *args) -> Version:
-        raise _Stop
-
-
-class _StopsAfterPublishing(Table):
-    def _publish(self, *args) -> Version:
-        super()._publish(*args)
-        raise _Stop
-
-
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a merge before its write completes, then before its mark is stored, then let it finish.
 
@@ -60,27 +47,38 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     ahead of the rows.
     """
     config = replace(MERGE_TRANSACTIONS, marks=(Mark("txn_date", str(FIRST_MARK)),))
-    stored = read_table(spark, data_dir, "bronze_txn").select(*TRANSACTION_COLUMNS)
-    warehouse, table = warehouse_with(stored, config)
+    root = warehouse_with(stored_transactions(spark, data_dir), config)[0].root
     batch = transactions_of(read_feed(spark, data_dir))
 
     found = []
-    for attempt, kind in enumerate((_StopsBeforePublishing, _StopsAfterPublishing, Table), 1):
-        restarted = Warehouse(spark, warehouse.root)
-        with suppress(_Stop):
-            settings = restarted.control.get(config.config_id)
-            run(restarted, batch, settings, table=kind(spark, table.path)).raise_unless_empty()
-        mark = warehouse.control.read().agg(F.max("incremental_value_1"))
-        unfinished = F.lit(unfinished_runs(warehouse.audit.read()).count()).cast("long")
-        found.append(
-            table.read()
-            .agg(F.count("*").alias("target_rows"), F.sum("amount").alias("amount_sum"))
-            .select(F.lit(attempt).alias("attempt"), "*")
-            .withColumns({"stored_mark": mark.scalar(), "unfinished_runs": unfinished})
-        )
+    # `prepare` leaves the new files unpublished, and `load` publishes them but stores no mark.
+    for attempt, stops_after in enumerate((prepare, load, None), start=1):
+        warehouse = Warehouse(spark, root)
+        settings = warehouse.control.get(config.config_id)
+        table = warehouse.table(settings.target)
+        started = warehouse.audit.started(settings, new_batch_id())
+        with suppress(NothingToLoad):
+            if stops_after:
+                stops_after(batch, table, settings)
+            else:
+                finish(warehouse, batch, settings, started).raise_unless_empty()
+        found.append(_what_a_reader_finds(warehouse, table, attempt))
     return union_all(found)
 
 
+def _what_a_reader_finds(warehouse: Warehouse, table: Table, attempt: int) -> DataFrame:
+    """Stored files never change, so this shows the state of now, whenever it is computed."""
+    mark = warehouse.control.read().select("incremental_value_1")
+    runs = audit.runs(warehouse.audit.read())
+    unfinished = runs.agg(F.count_if(F.col("outcome") == "unfinished"))
+    return (
+        table.read()
+        .agg(F.count("*").alias("target_rows"), F.sum("amount").alias("amount_sum"))
+        .select(F.lit(attempt).alias("attempt"), "*")
+        .withColumns({"stored_mark": mark.scalar(), "unfinished_runs": unfinished.scalar()})
+    )
+
+
 RESTART_AFTER_STOP_SQL = f"""
 SELECT 1 AS attempt, count(*) AS target_rows, sum(amount) AS amount_sum,
        '{FIRST_MARK}' AS stored_mark, 1::BIGINT AS unfinished_runs
@@ -99,9 +97,8 @@ def batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each source's last status, its number of audit records and the size of its target.
     """
-    warehouse, sources = new_site(spark, data_dir)
-    configs, batch_id = warehouse.control.active(), new_batch_id()
-    half = (len(configs) + 1) // 2
+    warehouse, configs, sources = new_site(spark, data_dir)
+    batch_id, half = new_batch_id(), (len(configs) + 1) // 2
     with suppress(BatchFailed):
         run_configs(warehouse, sources, configs[:half], batch_id)
     if half < len(configs):
@@ -116,7 +113,7 @@ def batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.max_by("status", "end_time").alias("status"),
             F.expr("count_if(status = 'started') AS started_records"),
-            F.expr(f"count_if({IS_CLOSING}) AS closing_records"),
+            F.expr(f"count_if({audit.IS_CLOSING}) AS closing_records"),
         )
         .join(target_sizes(warehouse, configs, "target_rows"), "config_id", "left")
     )
@@ -151,13 +148,8 @@ def failed_load_keeps_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two runs into the transactions, then roll the second one back."""
-    stored = read_table(spark, data_dir, "bronze_txn").select(*TRANSACTION_COLUMNS)
-    warehouse, table = warehouse_with(stored)
-    good, bad = map(transactions_of, in_two_runs(read_feed(spark, data_dir)))
-    run(warehouse, good, MERGE_TRANSACTIONS).raise_unless_empty()
-    last_good = table.version().number
-    run(warehouse, bad, MERGE_TRANSACTIONS).raise_unless_empty()
-    table.restore(last_good)
+    table, after_first = _merge_two_runs(spark, data_dir)
+    table.restore(after_first)
     return table.read()
 
 
@@ -165,6 +157,35 @@ _FIRST_RUN = last_per(f"(FROM txn_feed WHERE landed_on < '{SECOND_RUN}')", "txn_
 TARGET_RESTORE_SQL = f"SELECT * FROM {merged_into_stored(_FIRST_RUN)}"
 
 
+def target_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rolling back the second of two runs would undo: each key, and the columns it changed."""
+    table, after_first = _merge_two_runs(spark, data_dir)
+    return targets.version_changes(table, MERGE_TRANSACTIONS.key, after_first)
+
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN n.{name} IS DISTINCT FROM o.{name} THEN '{name}' END"
+    for name in TRANSACTION_COLUMNS[1:]
+)
+TARGET_VERSION_CHANGES_SQL = f"""
+SELECT n.txn_id, CASE WHEN o.txn_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       list_filter([{_DIFFERING}], lambda name: name IS NOT NULL) AS changed_columns
+FROM {merged_into_stored(LAST_TRANSACTIONS)} n
+LEFT JOIN {merged_into_stored(_FIRST_RUN)} o ON o.txn_id = n.txn_id
+WHERE o.txn_id IS NULL OR len(changed_columns) > 0
+"""
+
+
+def _merge_two_runs(spark: SparkSession, data_dir: str) -> tuple[Table, int]:
+    """The transactions after both runs, and the number of the version that the first one left."""
+    warehouse, table = warehouse_with(stored_transactions(spark, data_dir))
+    first, second = map(transactions_of, in_two_runs(read_feed(spark, data_dir)))
+    run(warehouse, first, MERGE_TRANSACTIONS).raise_unless_empty()
+    after_first = table.version().number
+    run(warehouse, second, MERGE_TRANSACTIONS).raise_unless_empty()
+    return table, after_first
+
+
 def append_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite an event target with each event once, keeping its first day and its copy count."""
     events = read_table(spark, data_dir, "event_feed")

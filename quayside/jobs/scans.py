@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.config import Target
 from quayside.errors import SourceNotFound
 from quayside.frames import as_schema, empty
-from quayside.functions.columns import FILE, MALFORMED
+from quayside.functions.columns import FILE, MALFORMED, POSITION
 from quayside.jobs.inputs import (
     ACCOUNTS,
     BRANCHES,
@@ -20,11 +20,13 @@ from quayside.jobs.inputs import (
     landing_lines,
     new_warehouse,
 )
-from quayside.jobs.shared_sql import csv_records
+from quayside.jobs.shared_sql import IS_MALFORMED_PAYMENT, csv_records
 from quayside.operators.schema import conform
+from quayside.operators.validation import validate
 from quayside.reports import landing
 from quayside.sources.csv import read_csv
 from quayside.sources.text_types import ColumnTypes
+from quayside.storage.scratch import staged
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +84,18 @@ def csv_typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     target = warehouse.table(Target("payments"))
     quarantine = warehouse.table(Target("payments", schema="quarantine"))
-    target.append_except(rows.withColumnRenamed(MALFORMED, "raw_text"), "raw_text", quarantine)
-    sound = target.read().withColumn("malformed", F.lit(False))
-    return sound.unionByName(quarantine.read().drop("raw_text").withColumn("malformed", F.lit(True)))
+    with staged(rows) as parsed:
+        checked = validate(parsed)
+        malformed = checked.rejected().drop(POSITION).withColumnRenamed(MALFORMED, "raw_text")
+        quarantine.append(malformed)
+        target.append(checked.kept())
+    set_aside = quarantine.read().drop("raw_text").withColumn("malformed", F.lit(True))
+    return target.read().withColumn("malformed", F.lit(False)).unionByName(set_aside)
 
 
 CSV_TYPED_QUARANTINE_SQL = f"""
 SELECT file_name, payment_id, customer_id, amount, paid_on, method,
-       len(fields) <> 5 OR list_count(fields) <> list_count(
-           [payment_id::VARCHAR, customer_id::VARCHAR, amount::VARCHAR, paid_on::VARCHAR, method]
-       ) AS malformed
+       {IS_MALFORMED_PAYMENT} AS malformed
 FROM {csv_records("landing/payments", PAYMENTS)}
 """
 
@@ -152,4 +156,5 @@ def _reader(
 
 
 def _with_file_name(rows: DataFrame, columns: str) -> DataFrame:
-    return conform(rows, as_schema(f"{FILE} STRING, {columns}")).withColumnRenamed(FILE, "file_name")
+    wanted = as_schema(f"{FILE} STRING, {columns}")
+    return conform(rows, wanted).withColumnRenamed(FILE, "file_name")

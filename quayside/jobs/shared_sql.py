@@ -14,6 +14,9 @@ AUDIT_RUNS = """(
     FROM ingest_audit GROUP BY run_id)"""
 ACTIVE_IDS = """(
     SELECT DISTINCT config_id FROM fleet_config WHERE is_active = 'Y' AND config_id IS NOT NULL)"""
+IS_MALFORMED_PAYMENT = """(
+    len(fields) <> 5 OR list_count(fields) <> list_count(
+        [payment_id::VARCHAR, customer_id::VARCHAR, amount::VARCHAR, paid_on::VARCHAR, method]))"""
 
 # The written form that CSV text must have to count as a value of each type.
 _FORMS = {
@@ -33,6 +36,7 @@ def last_per(rows: str, key: str, order: str = "landed_on DESC, arrival_no DESC"
 
 
 LAST_TRANSACTIONS = last_per("txn_feed", "txn_id")
+NEWEST_FIRST = "updated_at DESC NULLS LAST, landed_on DESC, arrival_no DESC"
 
 
 def merged_into_stored(batch: str) -> str:
@@ -73,8 +77,8 @@ def csv_records(folder: str, columns: str, delimiter: str = ",", header: bool =
             SELECT *, sum(begins::INT) OVER (PARTITION BY file_name ORDER BY line_no) AS record_no
             FROM flagged),
         texts AS (
-            SELECT file_name, record_no,
-                   regexp_replace(string_agg(line_text, chr(10) ORDER BY line_no), '\r$', '') AS text
+            SELECT file_name, record_no, regexp_replace(
+                string_agg(line_text, chr(10) ORDER BY line_no), '\r$', '') AS text
             FROM numbered GROUP BY file_name, record_no),
         cut AS (
             SELECT file_name, record_no, list_transform(

@@ -8,10 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import Target
 from quayside.functions.columns import FILE
 from quayside.jobs.inputs import (
+    DAY,
     LANDING_ORDER,
     MERGE_TRANSACTIONS,
     SECOND_RUN,
@@ -85,11 +87,15 @@ FROM {merged_into_stored(LAST_TRANSACTIONS)} m LEFT JOIN bronze_txn t ON t.txn_i
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each app event once, even when it is sent again days later."""
-    events = read_table(spark, data_dir, "event_feed")
-    events = events.select("event_id", "customer_id", "event_time", "event_type")
+    feed = read_table(spark, data_dir, "event_feed")
+    feed = feed.select(DAY, "event_id", "customer_id", "event_time", "event_type")
     table = new_warehouse(spark).table(Target("events"))
-    replay(events, partial(append_new_events, table=table, key="event_id"))
-    return read_back(table, events.schema)
+
+    def start(deliveries: DataFrame, checkpoint: str) -> StreamingQuery:
+        return append_new_events(deliveries.drop(DAY), checkpoint, table, "event_id")
+
+    replay(feed, start)
+    return read_back(table, feed.drop(DAY).schema)
 
 
 STREAM_DEDUPE_EVENTS_SQL = """

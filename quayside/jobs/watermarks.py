@@ -20,22 +20,26 @@ from quayside.jobs.inputs import (
     new_warehouse,
     read_feed,
     read_table,
+    stored_transactions,
     transactions_of,
     warehouse_with,
 )
-from quayside.jobs.shared_sql import TRANSACTION_LIST, last_per
+from quayside.jobs.shared_sql import TRANSACTION_LIST, last_per, merged_into_stored
 from quayside.operators.marks import beyond
 from quayside.operators.validation import validate
 from quayside.plans.backlog import merge_backlog
 from quayside.plans.run import run
 from quayside.reports import control, deliveries
 
+LOOK_BACK_DAYS = 14
+
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's highest kept date in every incremental control row that tracks txn_date."""
     stored = new_warehouse(spark).control
     stored.create(read_table(spark, data_dir, "ingest_config"))
-    marks = validate(read_feed(spark, data_dir), ["txn_id"], marks=[Mark("txn_date")]).measure().marks
+    checked = validate(read_feed(spark, data_dir), ["txn_id"], marks=[Mark("txn_date")])
+    marks = checked.measure().marks
     tracks_date = is_set("incremental_value_1") & F.expr(
         "lower(load_type) <=> 'incremental' AND incremental_key_1 <=> 'txn_date'"
     )
@@ -100,8 +104,7 @@ FROM {last_per("selected", "txn_id")}
 def watermark_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all deliveries, each filtered by the mark that the one before it leaves."""
     config = replace(MERGE_TRANSACTIONS, marks=(Mark("txn_date", str(FIRST_MARK)),))
-    stored = read_table(spark, data_dir, "bronze_txn").select(*TRANSACTION_COLUMNS)
-    warehouse, _ = warehouse_with(stored, config)
+    warehouse, _ = warehouse_with(stored_transactions(spark, data_dir), config)
     feed = read_feed(spark, data_dir).select(DAY, *TRANSACTION_COLUMNS, POSITION)
     return merge_backlog(warehouse, feed, config, DAY)
 
@@ -125,6 +128,28 @@ FROM dated JOIN marks USING (landed_on) WHERE txn_date <= mark GROUP BY days_beh
 """
 
 
+def watermark_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge what lies beyond the mark or up to two weeks behind it, so late updates get in."""
+    config = replace(
+        MERGE_TRANSACTIONS,
+        marks=(Mark("txn_date", str(FIRST_MARK)),),
+        filter_by_mark=True,
+        look_back=f"{LOOK_BACK_DAYS} days",
+    )
+    warehouse, table = warehouse_with(stored_transactions(spark, data_dir), config)
+    run(warehouse, transactions_of(read_feed(spark, data_dir)), config).raise_unless_empty()
+    mark = warehouse.control.read().select("incremental_value_1")
+    return table.read().withColumn("stored_mark", mark.scalar())
+
+
+_LOOKED_AT = f"(FROM txn_feed WHERE txn_date > DATE '{FIRST_MARK}' - {LOOK_BACK_DAYS})"
+WATERMARK_LOOK_BACK_SQL = f"""
+WITH batch AS {last_per(_LOOKED_AT, "txn_id")}
+SELECT *, greatest(DATE '{FIRST_MARK}', (SELECT max(txn_date) FROM batch))::VARCHAR AS stored_mark
+FROM {merged_into_stored("batch")}
+"""
+
+
 def watermark_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored marks that moved backwards, a sign of old data loaded over newer data."""
     return control.mark_regressions(read_table(spark, data_dir, "config_history"))

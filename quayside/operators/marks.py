@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from quayside.config import Mark
 from quayside.errors import ConfigError
@@ -16,28 +16,37 @@ from quayside.functions.columns import named
 from quayside.functions.parsing import parse
 from quayside.operators.schema import find_field
 
+_CALENDAR_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
-def beyond(rows: DataFrame, marks: Sequence[Mark]) -> DataFrame:
+
+def beyond(rows: DataFrame, marks: Sequence[Mark], look_back_days: int = 0) -> DataFrame:
     """The rows that lie strictly after at least one mark.
 
-    A mark that is unset, or no value of its column's type, holds nothing back. The condition
+    A mark that is unset, or no value of its column's type, holds nothing back. Date and time
+    marks are first moved back by `look_back_days`, to catch rows that land late. The condition
     folds to plain comparisons, which Spark pushes into Parquet and JDBC scans.
     """
     conditions = []
     for mark in marks:
-        value = _typed(rows.schema, mark)
+        value = _value(rows.schema, mark)
+        if look_back_days and isinstance(_type(rows.schema, mark), _CALENDAR_TYPES):
+            value -= F.expr(f"INTERVAL '{look_back_days:d}' DAY")
         conditions.append(value.isNull() | (named(mark.column) > value))
     return rows.where(reduce(or_, conditions)) if conditions else rows
 
 
-def next_mark(schema: StructType, mark: Mark, counts: Column) -> Column:
+def next_mark(schema: T.StructType, mark: Mark, counts: Column) -> Column:
     """Aggregate: the greatest of the mark and its column where `counts` holds, as text."""
     highest = F.max(F.when(counts, named(mark.column)))
-    return F.greatest(highest, _typed(schema, mark)).cast("string")
+    return F.greatest(highest, _value(schema, mark)).cast("string")
+
+
+def _value(schema: T.StructType, mark: Mark) -> Column:
+    return parse(F.lit(mark.value).cast("string"), _type(schema, mark))
 
 
-def _typed(schema: StructType, mark: Mark) -> Column:
+def _type(schema: T.StructType, mark: Mark) -> T.DataType:
     field = find_field(schema, mark.column)
     if field is None:
         raise ConfigError(f"the source has no column {mark.column!r} to hold the mark against")
-    return parse(F.lit(mark.value).cast("string"), field.dataType)
+    return field.dataType

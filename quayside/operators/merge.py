@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.errors import ConfigError
 from quayside.functions.columns import quoted
 from quayside.operators.schema import conform, find_field, widen
+from quayside.operators.skew import SALT, salted
 
 
 def merge_rows(
@@ -19,7 +20,7 @@ def merge_rows(
     *,
     order_by: Sequence[str] = (),
     nulls_match: bool = False,
-    small_target: bool = False,
+    stored_is_unique: bool = False,
 ) -> DataFrame:
     """Update the stored rows whose key is in the batch, and insert the batch's other rows.
 
@@ -27,31 +28,34 @@ def merge_rows(
     row takes every column of the batch, nulls included, and keeps the columns the batch lacks.
     With `order_by`, a stored row that is strictly newer stays as it is. The schema widens.
 
-    A `small_target` is merged by one full outer join, which reads each side once. Spark can
-    neither broadcast such a join for a small batch nor split it when a stored key is hot, so any
-    other target is merged by a left join plus an anti join.
+    If `stored_is_unique`, no key is hot, and one full outer join reads each side once. Such a
+    join cannot be salted, so otherwise a salted left join updates and an anti join inserts.
     """
     matches = same_key(key, nulls_match)
     schema = widen(stored.schema, batch.schema)
-    old = conform(stored, schema).withColumn("__stored", F.lit(True)).alias("old")
-    new = conform(batch, schema).withColumn("__matched", F.lit(True)).alias("new")
+    old = conform(stored, schema).withColumn("__stored", F.lit(True))
+    new = conform(batch, schema).withColumn("__matched", F.lit(True))
 
     wins = "new.__matched"
     if order_by:
         wins += f" AND {_fields('new', order_by)} >= {_fields('old', order_by)}"
-    values = [
-        f"IF({wins} OR old.__stored IS NULL, new.{name}, old.{name}) AS {name}"
-        if find_field(batch.schema, plain_name)
-        else f"old.{name}"
-        for plain_name, name in zip(schema.names, map(quoted, schema.names))
-    ]
-    if small_target:
+
+    def value(name: str) -> str:
+        column = quoted(name)
+        if find_field(batch.schema, name) is None:
+            return f"old.{column}"
+        return f"IF({wins} OR old.__stored IS NULL, new.{column}, old.{column}) AS {column}"
+
+    values = [value(name) for name in schema.names]
+    if stored_is_unique:
         # The batch comes first: the join then runs in its session, where it may be observed.
-        return new.join(old, matches, "full").selectExpr(*values)
-    updated = old.join(new, matches, "left").selectExpr(*values)
-    stored_keys = old.select(*map(quoted, key)).distinct().alias("old")
-    inserted = new.join(stored_keys, matches, "left_anti").drop("__matched")
-    return updated.union(inserted)
+        return new.alias("new").join(old.alias("old"), matches, "full").selectExpr(*values)
+
+    spread, copied = salted(old, new, key)
+    updated = spread.alias("old").join(copied.alias("new"), matches & same_key([SALT]), "left")
+    stored_keys = old.select(*map(quoted, key)).distinct()
+    inserted = new.alias("new").join(stored_keys.alias("old"), matches, "left_anti")
+    return updated.selectExpr(*values).union(inserted.drop("__matched"))
 
 
 def same_key(key: Sequence[str], nulls_match: bool = False) -> Column:

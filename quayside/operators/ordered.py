@@ -1,20 +1,22 @@
 """Running values along ordered groups, without putting a whole group into one task.
 
 A plain window sorts each key in a single task, which stalls when one source has written a third
-of the log. Here every key is cut into slices that rise with the order, such as minutes. Each
-slice is summed up in one row, the summaries are carried forward, and the window then runs
-within slices. A task sees one slice of a key, or one row per slice.
+of the log. Here every key is cut into slices that rise with the order, such as spans of time.
+Each slice is summed up in one row, the summaries are carried forward, and the window then runs
+within slices. A task sees one slice of a key, or a few rows per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import named, packed
-from quayside.functions.times import minute_number
+from quayside.functions.times import time_slice
 from quayside.operators.skew import look_up
 
 # F.sum, F.min or F.max, and the value to apply it to.
@@ -52,8 +54,10 @@ def with_running(
         .agg(*(combine(name).alias(name) for name, (combine, _) in folds.items()))
         .withColumns(folded(Window.partitionBy(*key).orderBy(direction(_SLICE))))
     )
+    # What the earlier slices add up to stands first in each slice, and is dropped afterwards.
     in_slice = Window.partitionBy(*key, _SLICE).orderBy(_IS_ROW, *map(direction, order))
-    return _after_carried(sliced, carried, folded(in_slice))
+    both = sliced.unionByName(carried, allowMissingColumns=True)
+    return both.withColumns(folded(in_slice)).where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
 
 def with_trailing(
@@ -65,23 +69,29 @@ def with_trailing(
     count: int,
     name: str,
 ) -> DataFrame:
-    """Add the list `name`: the `value` of up to `count` rows just before this one, oldest first."""
-    sliced = rows.withColumns({_SLICE: slices, _IS_ROW: F.lit(True), name: F.array(value)})
+    """Add the list `name`: the `value` of the `count` rows just before this one, newest first.
 
-    def trailing(window: Window) -> dict[str, Column]:
-        values = F.flatten(F.collect_list(name).over(window.rowsBetween(-count, -1)))
-        return {name: F.reverse(F.slice(F.reverse(values), 1, count))}
+    It ends in nulls where there are fewer. Most rows find them in their own slice. The first rows
+    of a slice do not, so they are looked at again among the first and last rows of all slices.
+    """
 
-    from_end = Window.partitionBy(*key, _SLICE).orderBy(*map(F.desc, order))
-    carried = (
-        sliced.withColumn("__from_end", F.row_number().over(from_end))
-        .where(F.col("__from_end") <= count)
-        .groupBy(*key, _SLICE)
-        .agg(F.sort_array(F.collect_list(packed(["__from_end", value])), False)[value].alias(name))
-        .withColumns(trailing(Window.partitionBy(*key).orderBy(_SLICE)))
+    def trailing(window: Window) -> Column:
+        return F.array(*(F.lag(value, back).over(window) for back in range(1, count + 1)))
+
+    in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
+    placed = rows.withColumn(_SLICE, slices).withColumns(
+        {
+            name: trailing(in_slice),
+            "__is_first": F.lag(F.lit(False), count, True).over(in_slice),
+            "__is_last": F.lead(F.lit(False), count, True).over(in_slice),
+        }
+    )
+    firsts = (
+        placed.where("__is_first OR __is_last")
+        .withColumn(name, trailing(Window.partitionBy(*key).orderBy(*order)))
+        .where("__is_first")
     )
-    in_slice = Window.partitionBy(*key, _SLICE).orderBy(_IS_ROW, *order)
-    return _after_carried(sliced, carried, trailing(in_slice))
+    return placed.where("NOT __is_first").unionByName(firsts).drop("__is_first", "__is_last")
 
 
 def join_as_of(
@@ -102,7 +112,7 @@ def join_as_of(
         allowMissingColumns=True,
     )
     known = with_running(
-        timeline, [key], ["__at", "__asks"], minute_number("__at"), {name: (F.max, F.col(name))}
+        timeline, [key], ["__at", "__asks"], time_slice("__at"), {name: (F.max, F.col(name))}
     )
     return known.where("__asks").drop("__at", "__asks")
 
@@ -110,25 +120,15 @@ def join_as_of(
 def with_rank(rows: DataFrame, column: str, name: str, slices: int = 256) -> DataFrame:
     """Add 1 plus the number of rows with a smaller number in `column`; null is smallest.
 
-    Equal values are counted first, and quantiles cut the distinct values into even slices.
+    Equal values are counted first, and quantiles cut the values into even slices.
     """
-    counts = rows.groupBy(named(column).alias("__value")).agg(F.count("*").alias("__rows"))
-    value = F.col("__value").cast("double")
-    cuts = counts.agg(F.percentile_approx(value, _steps(slices))).scalar()
-    place = F.when(value.isNull(), -1).otherwise(F.size(F.filter("__cuts", lambda c: c < value)))
-    placed = counts.withColumn("__cuts", cuts).withColumn("__place", place).drop("__cuts")
-    smaller = {"__smaller": (F.sum, F.col("__rows"))}
-    ranks = with_running(placed, [], ["__value"], F.col("__place"), smaller).select(
-        F.col("__value").alias(column), (F.coalesce("__smaller", F.lit(0)) + 1).alias(name)
+    value = named(column).cast("double")
+    shares = [step / slices for step in range(1, slices)]
+    cuts = rows.select(value.alias("value")).approxQuantile("value", shares, 0.25 / slices)
+    splits = sorted({-inf, 0.0, *cuts, inf})
+    counts = rows.groupBy(named(column)).agg(F.count("*").alias("__rows"))
+    placed = Bucketizer(splits=splits, inputCol="__value", outputCol="__place").transform(
+        counts.withColumn("__value", value)
     )
-    return look_up(rows, ranks, column)
-
-
-def _steps(count: int) -> Column:
-    return F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
-
-
-def _after_carried(sliced: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Compute window columns with each slice's carried row standing first, then drop that row."""
-    both = sliced.unionByName(carried, allowMissingColumns=True)
-    return both.withColumns(columns).where(_IS_ROW).drop(_SLICE, _IS_ROW)
+    ranks = with_running(placed, [], [column], F.col("__place"), {name: (F.sum, F.col("__rows"))})
+    return look_up(rows, ranks.select(column, (F.coalesce(name, F.lit(0)) + 1).alias(name)), column)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import named, quoted
 
+SALT = "__salt"
+
 _HOT_SHARE = 0.005
 _SALTS = 64
 
@@ -24,25 +27,34 @@ def frequent_values(name: str, share: float) -> Column:
     return F.expr(f"filter({top}, value -> value.count >= {share} * count(*))")
 
 
+def salted(
+    rows: DataFrame, unique: DataFrame, key: Sequence[str], *, like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with the column SALT, to be joined on together with `key`.
+
+    Rows with a hot key get many salts, and only those keys' rows of `unique` are copied for each.
+    The hot keys, 400 at most, come from one scan of the key in `rows`, or in `like` if that is
+    cheaper to scan. A row's salt follows from its partition, so a retried task gives the same.
+    """
+    names = [quoted(name) for name in key]
+    own, other = ([kind for _, kind in side.select(*names).dtypes] for side in (rows, unique))
+    if own != other:
+        raise TypeError(f"the key {', '.join(key)} is {own} on one side and {other} on the other")
+
+    hashed = f"xxhash64({', '.join(names)})"
+    hashes = (rows if like is None else like).selectExpr(f"{hashed} AS hash")
+    (hot,) = hashes.agg(frequent_values("hash", _HOT_SHARE)["item"]).first()
+    is_hot = f"{hashed} IN ({', '.join(map(str, hot))})" if hot else "false"
+    spread = F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {_SALTS}), 0)")
+    copied = F.expr(f"explode(sequence(0, IF({is_hot}, {_SALTS - 1}, 0)))")
+    return rows.withColumn(SALT, spread), unique.withColumn(SALT, copied)
+
+
 def look_up(
     rows: DataFrame, unique: DataFrame, key: str, *, like: DataFrame | None = None
 ) -> DataFrame:
-    """Left join to a side with one row per `key`, where null matches null.
-
-    Rows with a hot key are spread over many tasks, and only those keys' rows of `unique` are
-    copied to each. Spark's own skew handling does not apply when `unique` is an aggregate.
-    Hot keys are taken from `like`, if that is cheaper to scan than `rows`.
-    """
-    hot = (rows if like is None else like).agg(frequent_values(key, _HOT_SHARE)["item"]).scalar()
-    is_hot = f"exists(__hot, value -> value <=> {quoted(key)})"
-    spread = rows.withColumn("__hot", hot).withColumn(
-        "__salt", F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {_SALTS}), 0)")
-    )
-    copied = (
-        unique.withColumn("__hot", hot)
-        .withColumn("__copy", F.expr(f"explode(sequence(0, IF({is_hot}, {_SALTS - 1}, 0)))"))
-        .withColumnRenamed(key, "__key")
-    )
-    matches = named(key).eqNullSafe(F.col("__key")) & (F.col("__salt") == F.col("__copy"))
-    joined = spread.drop("__hot").join(copied.drop("__hot"), matches, "left")
-    return joined.drop("__salt", "__copy", "__key")
+    """Salted left join to a side with one row per `key`, where null matches null."""
+    spread, copied = salted(rows, unique, [key], like=like)
+    copied = copied.withColumnsRenamed({key: "__key", SALT: "__copy"})
+    matches = named(key).eqNullSafe(F.col("__key")) & (F.col(SALT) == F.col("__copy"))
+    return spread.join(copied, matches, "left").drop(SALT, "__copy", "__key")

@@ -7,8 +7,9 @@ columns are reported. Bad rows never stop good ones: a batch fails only if nothi
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from threading import Thread
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ class Metrics:
     marks: Mapping[int, str] = field(default_factory=dict)
     drift: Drift = Drift()
 
+    def to_json(self) -> dict[str, Any]:
+        return asdict(self)
+
+    @classmethod
+    def from_json(cls, values: Mapping[str, Any]) -> Metrics:
+        marks = {int(slot): value for slot, value in values["marks"].items()}
+        drift = Drift(**{change: tuple(names) for change, names in values["drift"].items()})
+        return cls(**{**values, "marks": marks, "drift": drift})
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -70,7 +80,7 @@ class Validation:
     def summary(self, by: Sequence[str] = ()) -> DataFrame:
         """Counts and verdict as one row, or one per `by` group, each validated on its own."""
         needed = {*by, *self.key, *self.order, *(mark.column for mark in self.marks), MALFORMED}
-        narrow = self.source.select(*(quoted(c) for c in self.source.columns if c in needed))
+        narrow = self.source.select(*(quoted(n) for n in self.source.columns if n in needed))
         return self._tally(narrow, by).groupBy(*map(quoted, by)).agg(*self._aggregates())
 
     def measure(self) -> Metrics:

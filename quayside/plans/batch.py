@@ -8,6 +8,8 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from functools import partial
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import SourceConfig
@@ -28,13 +30,16 @@ def run_batch(
 ) -> list[RunResult]:
     """Run all active control rows in config_id order; then raise BatchFailed if any failed."""
     configs = warehouse.control.active()
-    return run_configs(warehouse, sources, configs, batch_id or new_batch_id(), workers)
+    return run_configs(warehouse, sources, configs, batch_id or new_batch_id(), workers=workers)
 
 
 def resume_batch(
     warehouse: Warehouse, sources: Sources, batch_id: str, *, workers: int = WORKERS
 ) -> list[RunResult]:
-    """Run the active rows that have no success record in a stopped or failed batch."""
+    """Run the active rows that have no success record in a stopped or failed batch.
+
+    A row that was stopped between its write and its closing record is not written twice.
+    """
     records = warehouse.audit.read().where(F.col("batch_id") == batch_id)
     outcomes = records.groupBy("config_id", "target_table")
     outcomes = outcomes.agg(F.bool_or(F.col("status") == "success")).collect()
@@ -42,7 +47,7 @@ def resume_batch(
         raise LookupError(f"the audit log has no batch {batch_id}")
     done = {(config_id, target) for config_id, target, succeeded in outcomes if succeeded}
     left = [c for c in warehouse.control.active() if (c.config_id, str(c.target)) not in done]
-    return run_configs(warehouse, sources, left, batch_id, workers)
+    return run_configs(warehouse, sources, left, batch_id, workers=workers, resuming=True)
 
 
 def run_configs(
@@ -50,18 +55,22 @@ def run_configs(
     sources: Sources,
     configs: Sequence[SourceConfig],
     batch_id: str,
+    *,
     workers: int = WORKERS,
+    resuming: bool = False,
 ) -> list[RunResult]:
     """Run the given settings as (part of) a batch; then raise BatchFailed if any failed."""
     if not configs:
         log.warning("batch %s has nothing to run", batch_id)
+        return []
+    log.info("batch %s starts with %d sources", batch_id, len(configs))
 
     def start(config: SourceConfig) -> Callable[[], RunResult]:
         started = warehouse.audit.started(config, batch_id)
-        return partial(finish, warehouse, sources, config, started)
+        return partial(finish, warehouse, sources, config, started, resuming=resuming)
 
     results = []
-    for config, outcome in zip(configs, start_in_order(configs, start, workers)):
+    for config, outcome in zip(configs, start_in_order(warehouse.spark, configs, start, workers)):
         # A run catches its own errors, so an error here is the audit log's.
         if error := outcome.exception():
             log.error("config %s could not be audited: %s", config.config_id, error)
@@ -74,14 +83,16 @@ def run_configs(
 
 
 def start_in_order(
+    spark: SparkSession,
     configs: Sequence[SourceConfig],
     start: Callable[[SourceConfig], Callable[[], Result]],
     workers: int = WORKERS,
 ) -> list[Future[Result]]:
     """Call `start` for each row in turn, do the work it returns in the background, and wait.
 
-    One load rarely fills a cluster, so up to `workers` overlap. A row does not start while an
-    earlier one is at work on a table they share, so the outcome is that of a plain loop.
+    One load rarely fills a cluster, so up to `workers` overlap, in the caller's job group and
+    scheduler pool. A row does not start while an earlier one is at work on a table they share,
+    so the outcome is that of a plain loop.
     """
     outcomes: list[Future[Result]] = []
     running: dict[Future[Result], SourceConfig] = {}
@@ -91,7 +102,7 @@ def start_in_order(
                 for finished in wait(running, return_when=FIRST_COMPLETED).done:
                     del running[finished]
             try:
-                outcome = pool.submit(start(config))
+                outcome = pool.submit(inheritable_thread_target(spark)(start(config)))
             except Exception as error:
                 outcome = Future()
                 outcome.set_exception(error)

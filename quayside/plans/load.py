@@ -6,61 +6,64 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from quayside.config import SourceConfig
-from quayside.errors import NothingToLoad, SchemaConflict
-from quayside.functions.columns import FILE, MALFORMED, data_schema, packed
-from quayside.functions.times import moment, utc_now
+from quayside.errors import NothingNew, NothingToLoad, SchemaConflict
+from quayside.functions.columns import data_schema
 from quayside.operators.marks import beyond
 from quayside.operators.schema import find_field
 from quayside.operators.validation import Metrics, Validation, validate
-from quayside.storage.table import Table, Version
+from quayside.storage.draft import Draft
+from quayside.storage.quarantine import set_aside
+from quayside.storage.table import Table
+from quayside.storage.versions import Version
 
 log = logging.getLogger(__name__)
 
-# JSON would otherwise cut times to milliseconds.
-_EXACT_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
 
 def load(rows: DataFrame, table: Table, config: SourceConfig) -> Metrics:
-    """Validate and write, reading the source once. On any error the target is as it was.
+    """Validate and write. On any error, as `prepare` lists them, the target is as it was."""
+    draft, metrics = prepare(rows, table, config)
+    draft.publish()
+    return metrics
+
+
+def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft, Metrics]:
+    """Do all of a load but the last step, which shows the new rows to readers.
 
-    A batch without an acceptable row raises NothingToLoad, unless a mark has filtered out all
-    that the source had: that is a quiet day, and succeeds without a write.
+    A batch without an acceptable row raises NothingToLoad before anything is written, or its
+    special case NothingNew if the marks hold back all that the source has. A source that does
+    not fit the target raises SchemaConflict.
     """
     config.check()
     if not data_schema(rows).names:
         raise NothingToLoad("the source's files hold no record")
-    stored = table.version()
-    checked = validate_source(rows, config, stored.schema)
+    draft = table.draft()
+    checked = validate_source(rows, config, draft.version.schema)
     if config.block_lost_columns and checked.drift.removed:
         raise SchemaConflict(f"the source lost the columns {', '.join(checked.drift.removed)}")
 
     if checked.is_empty():
+        if config.filter_by_mark and checked.source.isEmpty() and not rows.isEmpty():
+            raise NothingNew("no row lies beyond the mark")
         if config.quarantine:
-            quarantine(checked, table)
-        if config.filter_by_mark and not rows.isEmpty() and checked.source.isEmpty():
-            return Metrics()
+            set_aside(checked.rejected(), table)
         raise NothingToLoad("no row passed validation")
 
-    if _reshuffles(stored, _partition_column(rows, config), config):
+    if _shuffles_by_date(rows, draft.version, config):
         metrics = checked.measure()
-        write(checked.kept(), table, config)
+        _add(checked.kept(), draft, config)
     else:
         kept, counted = checked.kept_and_counted()
-        write(kept, table, config)
+        _add(kept, draft, config)
         metrics = counted()
 
     if config.quarantine and metrics.rejected_count:
-        quarantine(checked, table)
+        set_aside(checked.rejected(), table)
     level = logging.INFO if metrics.status == "passed" else logging.WARNING
-    log.log(level, "loaded %s: %s", config.target, metrics)
-    return metrics
+    log.log(level, "wrote %s: %s", config.target, metrics)
+    return draft, metrics
 
 
 def validate_source(
@@ -73,7 +76,7 @@ def validate_source(
     """
     marks = config.moving_marks
     if config.filter_by_mark:
-        rows = beyond(rows, marks)
+        rows = beyond(rows, marks, config.look_back_days)
     else:
         marks = [replace(mark, value=None) for mark in marks]
     return validate(
@@ -84,39 +87,17 @@ def validate_source(
 def write(rows: DataFrame, table: Table, config: SourceConfig) -> Version:
     """Store validated rows: replace the target, append to it, or merge into it by key."""
     config.check()
+    return _add(rows, table.draft(), config).publish()
+
+
+def _add(rows: DataFrame, draft: Draft, config: SourceConfig) -> Draft:
     partition_column = _partition_column(rows, config)
     if config.load_type == "full":
-        return table.replace(rows, partition_column)
+        return draft.replace(rows, partition_column, unique_key=config.key)
     if config.load_type == "append":
-        return table.append(rows, partition_column)
+        return draft.append(rows, partition_column)
     order_by = config.order_by if config.newer_wins else ()
-    return table.merge(rows, config.key, order_by=order_by, partition_column=partition_column)
-
-
-def quarantine_of(table: Table) -> Table:
-    """The table that keeps what the loads of a target rejected."""
-    return replace(table, path=f"{table.path}/_quarantine")
-
-
-def quarantine(checked: Validation, table: Table) -> None:
-    """Append the rejected rows as text: malformed ones as they came, keyless ones as JSON.
-
-    Text fits whatever the source's columns become, so the quarantine never refuses a row.
-    """
-    rows = checked.rejected()
-    file, raw = (
-        F.col(name) if name in rows.columns else F.lit(None).cast("string")
-        for name in (FILE, MALFORMED)
-    )
-    as_json = F.to_json(packed(data_schema(rows).names), _EXACT_TIMES)
-    quarantine_of(table).append(
-        rows.select(
-            file.alias("file_name"),
-            F.when(raw.isNull(), "null_key").otherwise("malformed").alias("reason"),
-            F.coalesce(raw, as_json).alias("record"),
-            moment(utc_now()).alias("rejected_at"),
-        ).hint("rebalance")
-    )
+    return draft.merge(rows, config.key, order_by=order_by, partition_column=partition_column)
 
 
 def _partition_column(rows: DataFrame, config: SourceConfig) -> str | None:
@@ -125,8 +106,8 @@ def _partition_column(rows: DataFrame, config: SourceConfig) -> str | None:
     return field.name if field and field.dataType == DateType() else None
 
 
-def _reshuffles(stored: Version, partition_column: str | None, config: SourceConfig) -> bool:
-    """Whether rows are shuffled by date on their way to storage, which would blur live counts."""
-    if config.load_type == "incremental" and stored.folders:
+def _shuffles_by_date(rows: DataFrame, stored: Version, config: SourceConfig) -> bool:
+    """Whether the write shuffles the kept rows once more, so that they cannot be counted in it."""
+    if config.load_type == "incremental" and stored.parts:
         return False
-    return bool(partition_column or stored.partition_column)
+    return bool(_partition_column(rows, config) or stored.partition_column)

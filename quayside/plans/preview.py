@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import SourceConfig
 from quayside.errors import LoadError
@@ -40,7 +40,7 @@ def describe_sources(sources: Sources, configs: Sequence[SourceConfig]) -> DataF
 
     return from_records(
         sources.spark,
-        (column for columns in _for_usable(configs, describe) for column in columns),
+        (column for columns in _for_usable(sources.spark, configs, describe) for column in columns),
         "config_id BIGINT, position INT, column_name STRING, data_type STRING, record_count BIGINT",
     )
 
@@ -55,7 +55,7 @@ def dry_run(sources: Sources, configs: Sequence[SourceConfig]) -> DataFrame:
 
     return from_records(
         sources.spark,
-        _for_usable(configs, measure),
+        _for_usable(sources.spark, configs, measure),
         "config_id BIGINT, source_count BIGINT, rejected_count BIGINT, duplicate_count BIGINT,"
         " final_count BIGINT, status STRING",
     )
@@ -71,13 +71,13 @@ def load_unaudited(
         load(sources.read(config), warehouse.table(config.target), replace(config, marks=()))
         return config
 
-    return _for_usable(configs, load_one)
+    return _for_usable(sources.spark, configs, load_one)
 
 
-def _for_usable(configs: Sequence[SourceConfig], work: Callable) -> list:
+def _for_usable(spark: SparkSession, configs: Sequence[SourceConfig], work: Callable) -> list:
     """Results of the work for each row, leaving out the rows that a load would refuse."""
     results = []
-    for config, outcome in zip(configs, start_in_order(configs, lambda c: partial(work, c))):
+    for config, outcome in zip(configs, start_in_order(spark, configs, lambda c: partial(work, c))):
         try:
             results.append(outcome.result())
         except LoadError as error:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from quayside.config import SourceConfig
-from quayside.errors import NothingToLoad
+from quayside.errors import NothingNew, NothingToLoad
 from quayside.operators.validation import Metrics
-from quayside.plans.load import load
+from quayside.plans.load import prepare
+from quayside.sources.files import files_after
 from quayside.sources.registry import Sources
 from quayside.storage.audit import AuditRecord
 from quayside.storage.table import Table
@@ -54,15 +55,16 @@ def run(
     source: Sources | DataFrame,
     config: SourceConfig,
     batch_id: str | None = None,
-    table: Table | None = None,
+    *,
+    resuming: bool = False,
 ) -> RunResult:
     """Load between a started and a closing audit record. A failure is returned, not raised.
 
-    `source` finds the rows by the settings, or is the rows themselves. `table` stands in for the
-    warehouse's own handle on the target.
+    `source` finds the rows by the settings, or is the rows themselves. When `resuming`, rows
+    that an earlier run of the same batch has stored are not written again.
     """
     started = warehouse.audit.started(config, batch_id or new_batch_id())
-    return finish(warehouse, source, config, started, table)
+    return finish(warehouse, source, config, started, resuming=resuming)
 
 
 def finish(
@@ -70,24 +72,50 @@ def finish(
     source: Sources | DataFrame,
     config: SourceConfig,
     started: AuditRecord,
-    table: Table | None = None,
+    *,
+    resuming: bool = False,
 ) -> RunResult:
     """Do the work of a run whose started record is stored.
 
-    The mark is stored only after the target is complete. A stop in between makes the next run
-    merge the same rows again, which changes nothing.
+    The mark is stored only after the target is complete, so it is never ahead of the rows.
     """
     try:
         config.check()
-        table = table or warehouse.table(config.target)
-        if isinstance(source, Sources):
-            keeps_columns = config.load_type != "full"
-            source = source.read(config, table.version().schema if keeps_columns else None)
-        metrics = load(source, table, config)
+        table = warehouse.table(config.target)
+        metrics = _store(source, table, config, started["batch_id"], resuming)
         warehouse.control.store_marks(config.config_id, metrics.marks)
+    except NothingNew as reason:
+        log.info("config %s is up to date: %s", config.config_id, reason)
+        metrics = Metrics()
     except Exception as error:
         closing = warehouse.audit.failed(started, error)
         log.error("config %s failed: %s", config.config_id, closing["error_message"])
         return RunResult(config.config_id, started["run_id"], error=error)
     warehouse.audit.succeeded(started, metrics)
     return RunResult(config.config_id, started["run_id"], metrics)
+
+
+def _store(
+    source: Sources | DataFrame, table: Table, config: SourceConfig, batch_id: str, resuming: bool
+) -> Metrics:
+    """Write the target together with a receipt: the batch, its metrics and the last file read.
+
+    The receipt appears in the same step as the rows, so it is right wherever a run is stopped.
+    """
+    writer = f"config {config.config_id} from {config.source_path or config.source_table}"
+    stored = table.version()
+    receipt = stored.receipts.get(writer, {})
+    if resuming and receipt.get("batch_id") == batch_id:
+        log.info("config %s was already stored in batch %s", config.config_id, batch_id)
+        return Metrics.from_json(receipt["metrics"])
+
+    last_file = receipt.get("last_file")
+    if isinstance(source, Sources):
+        if config.new_files_only:
+            unread = files_after(source.spark, source.path(config), last_file)
+            source, last_file = replace(source, files=unread), unread.until
+        source = source.read(config, None if config.load_type == "full" else stored.schema)
+    draft, metrics = prepare(source, table, config)
+    receipt = {"batch_id": batch_id, "metrics": metrics.to_json(), "last_file": last_file}
+    draft.publish({writer: receipt})
+    return metrics

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.settings import is_active
-from quayside.functions.times import minute_number, seconds_between
+from quayside.functions.times import seconds_between, time_slice
 from quayside.operators.dedupe import keep_last
 from quayside.operators.intervals import overlapping_pairs
 from quayside.operators.ordered import with_running, with_trailing
@@ -218,13 +218,13 @@ def volume_anomalies(audit: DataFrame, history: int = 7, factor: int = 3) -> Dat
         raise ValueError("history must be odd, so that the median is a count that occurred")
     counted = "status = 'success' AND source_count IS NOT NULL"
     loads = records(audit, counted, "config_id", "start_time", "source_count").drop("status")
-    minutes = minute_number("start_time")
+    slices = time_slice("start_time")
     direction = f"""
         CASE WHEN source_count * {factor}BD < usual_count THEN 'low'
              WHEN source_count > usual_count * {factor}BD THEN 'high' END"""
     return (
-        with_trailing(loads, ["config_id"], RUN_ORDER, minutes, "source_count", history, "before")
-        .where(F.size("before") == history)
+        with_trailing(loads, ["config_id"], RUN_ORDER, slices, "source_count", history, "before")
+        .where(F.get("before", history - 1).isNotNull())
         .select(*loads.columns, F.get(F.sort_array("before"), history // 2).alias("usual_count"))
         .withColumn("direction", F.expr(direction))
         .where("direction IS NOT NULL")
@@ -255,5 +255,5 @@ def _active_ids(control: DataFrame) -> DataFrame:
 
 
 def _looking_ahead(timeline: DataFrame, folds: dict) -> DataFrame:
-    minutes = minute_number("start_time")
-    return with_running(timeline, ["config_id"], RUN_ORDER, minutes, folds, backwards=True)
+    slices = time_slice("start_time")
+    return with_running(timeline, ["config_id"], RUN_ORDER, slices, folds, backwards=True)

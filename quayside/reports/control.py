@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import LOAD_TYPES
 from quayside.functions.settings import is_active, is_set
-from quayside.functions.times import minute_number, moment
+from quayside.functions.times import moment, time_slice
 from quayside.operators.control import normalise
 from quayside.operators.dedupe import keep_last
 from quayside.operators.ordered import join_as_of, with_rank, with_running
@@ -115,7 +115,7 @@ def mark_regressions(history: DataFrame) -> DataFrame:
         IF(old_value RLIKE r'^\d{1,18}\z' AND new_value RLIKE r'^\d{1,18}\z',
            try_cast(new_value AS BIGINT) < try_cast(old_value AS BIGINT), new_value < old_value)"""
     return (
-        with_running(changes, ["config_id"], _CHANGE_ORDER, minute_number("changed_at"), previous)
+        with_running(changes, ["config_id"], _CHANGE_ORDER, time_slice("changed_at"), previous)
         .where("old.incremental_key_1 = incremental_key_1")
         .selectExpr("* EXCEPT (old, new_value)", "old.new_value AS old_value", "new_value")
         .where(is_lower)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import LOAD_TYPES
-from quayside.functions.times import minute_number, moment
+from quayside.functions.times import moment, time_slice
 from quayside.operators.ordered import with_running
 from quayside.operators.skew import look_up
 from quayside.reports.audit import HAS_FINITE_DURATION, IS_CLOSING, records
@@ -103,7 +103,7 @@ def predict_failures(audit: DataFrame, train_before: datetime) -> DataFrame:
         "last_failure": (F.max, F.expr("IF(is_news AND failed, at, NULL)")),
     }
     timeline = with_running(
-        asked.unionByName(news), ["config_id"], ["at", "is_news"], minute_number("at"), known
+        asked.unionByName(news), ["config_id"], ["at", "is_news"], time_slice("at"), known
     )
     runs = materialised(timeline.where("NOT is_news")).withColumn("label", F.expr("DOUBLE(failed)"))
 

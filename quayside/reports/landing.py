@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import with_running
-from quayside.operators.skew import look_up
+from quayside.storage.scratch import materialised
 
 _FILE = ["folder", "file_name"]
-_LINES_PER_SLICE_BITS = 16
+# What two files have in common if they hold the same lines, in whatever order.
+_LINE_SET = ["folder", "line_count", "byte_count", "line_hashes"]
+_LINES_PER_SLICE_BITS = 14
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """How each CSV file's header differs from that of its folder's first CSV file."""
+    csv_lines = lines.where(F.col("file_name").endswith(".csv"))
+    # No header lies beyond this line number, so the text of later lines is never sorted.
+    first_lines = csv_lines.groupBy(*_FILE).agg(F.min("line_no").alias("first"))
     headers = (
-        lines.where(F.col("file_name").endswith(".csv"))
+        csv_lines.where(F.col("line_no") <= first_lines.agg(F.max("first")).scalar())
         .groupBy(*_FILE)
-        .agg(F.min_by("line_text", "line_no").alias("line"))
-        .selectExpr(
-            *_FILE, r"array_distinct(split(regexp_replace(line, r'\r\z', ''), '[,|]')) AS names"
-        )
+        .agg(F.regexp_replace(F.min_by("line_text", "line_no"), r"\r\z", "").alias("line"))
+        .select(*_FILE, F.array_distinct(F.split("line", "[,|]")).alias("names"))
     )
     baselines = headers.groupBy("folder").agg(F.min_by("names", "file_name").alias("baseline"))
-    return look_up(headers, baselines, "folder").selectExpr(
+    return headers.join(baselines, "folder").selectExpr(
         *_FILE,
         "sort_array(array_except(names, baseline)) AS added",
         "sort_array(array_except(baseline, names)) AS removed",
@@ -35,20 +38,31 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Every file with its size, and the earlier file of its folder that has the same text.
 
-    No file is ever assembled. Each line is hashed with SHA-256 together with its byte offset,
-    and the hashes are combined by XOR into a 180-bit fingerprint that any task can add to.
+    No file is ever assembled, and no text is shuffled. One pass finds the files that hold the same
+    lines; only for those few is the order of the lines looked at.
     """
-    sized = lines.withColumn("bytes", F.octet_length("line_text").cast("long") + 1)
-    slices = F.shiftright("line_no", _LINES_PER_SLICE_BITS)
-    placed = with_running(sized, _FILE, ["line_no"], slices, {"offset": (F.sum, F.col("bytes"))})
-    hashed = placed.withColumn("hash", F.expr("sha2(coalesce(offset, 0) || ':' || line_text, 256)"))
-    words = (f"bit_xor(BIGINT(conv(substring(hash, {start}, 15), 16, 10)))" for start in (1, 16, 31))
-    files = hashed.groupBy(*_FILE).agg(
-        F.count("*").alias("line_count"),
-        F.sum("bytes").alias("byte_count"),
-        F.expr(f"concat_ws(':', {', '.join(f'hex({word})' for word in words)}, folder) AS content"),
+    files = materialised(
+        lines.groupBy(*_FILE).agg(
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line_text").cast("long") + 1).alias("byte_count"),
+            F.bit_xor(F.xxhash64("line_text")).alias("line_hashes"),
+        )
     )
-    originals = files.groupBy("content").agg(F.min("file_name").alias("original"))
-    return look_up(files, originals, "content").selectExpr(
+    repeated = files.groupBy(*_LINE_SET).count().where("count > 1")
+    suspects = files.join(repeated, _LINE_SET, "left_semi")
+    fingerprints = _fingerprints(lines.join(suspects, _FILE, "left_semi"))
+    originals = fingerprints.groupBy("folder", "text").agg(F.min("file_name").alias("original"))
+    return files.join(fingerprints.join(originals, ["folder", "text"]), _FILE, "left").selectExpr(
         *_FILE, "line_count", "byte_count", "nullif(original, file_name) AS copy_of"
     )
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """128 bits per file that stand for its `text`: hashes of each line with its place, by XOR."""
+    hashed = lines.selectExpr(
+        *_FILE, "line_no", "xxhash64(1, line_text) AS low", "xxhash64(2, line_text) AS high"
+    )
+    slices = F.shiftright("line_no", _LINES_PER_SLICE_BITS)
+    placed = with_running(hashed, _FILE, ["line_no"], slices, {"place": (F.sum, F.lit(1))})
+    halves = (F.bit_xor(F.xxhash64(half, "place")) for half in ("low", "high"))
+    return placed.groupBy(*_FILE).agg(F.array(*halves).alias("text"))

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from quayside.storage.paths import Entry, SharedPath, literal_glob
+from quayside.storage.paths import Entry, SharedPath
 
-_RENAMES_AT_ONCE = 16
+_RENAMES_AT_ONCE = 8
 
 
 def unpack_archive(lines: DataFrame, root: SharedPath) -> None:
@@ -23,7 +22,6 @@ def unpack_archive(lines: DataFrame, root: SharedPath) -> None:
     they are renamed into place afterwards; a file that is already there is never replaced.
     """
     spark = lines.sparkSession
-    draft = root / f"_unpacking-{uuid4().hex}"
     place = ["folder", "file_name"]
 
     def put_in_place(part: Entry) -> None:
@@ -32,13 +30,10 @@ def unpack_archive(lines: DataFrame, root: SharedPath) -> None:
             raise ValueError(f"archived file {folder}/{name} would lie outside {root}")
         SharedPath(spark, part.path).move_to(root / folder / name)
 
-    try:
-        by_file = lines.repartition(spark.sparkContext.defaultParallelism, *place)
-        in_order = by_file.sortWithinPartitions(*place, "line_no")
-        writer = in_order.select(*place, "line_text").write.partitionBy(*place)
-        writer.option("maxRecordsPerFile", 0).text(str(draft), compression="none", lineSep="\n")
-        parts = (SharedPath(spark, literal_glob(str(draft))) / "*/*/part-*").matches()
+    by_file = lines.repartition(spark.sparkContext.defaultParallelism, *place)
+    in_order = by_file.sortWithinPartitions(*place, "line_no").select(*place, "line_text")
+    with root.new_child("_unpacking-") as unpacked:
+        writer = in_order.write.partitionBy(*place).option("maxRecordsPerFile", 0)
+        writer.text(str(unpacked), compression="none", lineSep="\n")
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(put_in_place, parts))
-    finally:
-        draft.remove()
+            list(pool.map(put_in_place, unpacked.children("*/*/part-*")))

@@ -7,6 +7,7 @@ records are filled with nulls, extra fields are ignored, and an empty line is no
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -15,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.frames import empty, union_all
-from quayside.functions.columns import FILE, MALFORMED, POSITION, file_bookkeeping, quoted
-from quayside.sources.csv_layout import RECORD, Cut, FileGroup, group_files, stitched_records
+from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
+from quayside.sources.csv_blocks import RECORD, stitched_records
+from quayside.sources.csv_files import Cut, FileGroup, group_files
+from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping
 from quayside.sources.text_types import ColumnTypes, text_slots
 from quayside.storage.paths import literal_glob
-
-WHOLE_FILE_BYTES = 32 << 20
+from quayside.storage.scratch import materialised
 
 _RAGGED = "__ragged"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_options(delimiter: str = ",") -> dict[str, str]:
-    """Spark's options for the rules above."""
-    return {"sep": delimiter, "nullValue": "null", "mode": "PERMISSIVE"}
+    r"""Spark's options for the rules above. A tab may also be written as `\t`."""
+    return {"sep": delimiter.replace(r"\t", "\t"), "nullValue": "null", "mode": "PERMISSIVE"}
 
 
 def read_csv(
@@ -39,7 +41,7 @@ def read_csv(
     header: bool = True,
     types: ColumnTypes = ColumnTypes(),
     strict: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    files: FileRange = ALL_FILES,
 ) -> DataFrame:
     """Read every file by its own header, with FILE and POSITION.
 
@@ -47,12 +49,12 @@ def read_csv(
     that later files add. Without a header, fields go by position.
 
     A value that does not fit its type is null. With `strict`, such a record, or one with too few
-    or too many fields, also has its text in MALFORMED. Files above `whole_file_bytes` are shared
-    among tasks even if their records span lines.
+    or too many fields, also has its text in MALFORMED. Files above the session's
+    `spark.sql.files.maxPartitionBytes` are shared among tasks even if their records span lines.
     """
     options = csv_options(delimiter)
     declared = types.declared_names
-    groups = group_files(spark, path, delimiter, header, whole_file_bytes)
+    groups = group_files(spark, path, files, options["sep"], header)
     if not groups:
         blank = dict.fromkeys([FILE, MALFORMED], F.lit(None).cast("string"))
         rows = empty(spark, types.declared) if declared else spark.range(0).select()
@@ -64,18 +66,13 @@ def read_csv(
         headers = [declared or _field_names(spark, groups[0], options, header)] * len(groups)
     scans = [_scan(spark, g, names, options, header, strict) for g, names in zip(groups, headers)]
     names = declared or list(dict.fromkeys(name for _, fields in scans for name in fields))
-
     slots = text_slots(names)
-    extra = [FILE, POSITION, *([RECORD, _RAGGED] if strict else [])]
-    text = union_all(
-        [
-            rows.selectExpr(
-                *(f"CAST({fields.get(n, 'NULL')} AS STRING) AS {s}" for n, s in zip(names, slots)),
-                *extra,
-            )
-            for rows, fields in scans
-        ]
-    )
+
+    def in_slots(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
+        texts = (f"CAST({fields.get(n, 'NULL')} AS STRING) AS {s}" for n, s in zip(names, slots))
+        return rows.selectExpr(*texts, FILE, POSITION, *([RECORD, _RAGGED] if strict else []))
+
+    text = union_all([in_slots(rows, fields) for rows, fields in scans])
     values = types.values(text, names, plain_numbers=strict)
     columns = [*(value.alias(name) for value, name in zip(values, names)), FILE, POSITION]
     if strict:
@@ -86,9 +83,19 @@ def read_csv(
 
 
 def _field_names(spark: SparkSession, group: FileGroup, options: dict, header: bool) -> list[str]:
-    """Names from the first record of the group's first file: its header, or _c0, _c1 and so on."""
+    """Names from the first record of the group's first file: its header, or _c0, _c1 and so on.
+
+    Spark is only asked where it takes parsing, or where empty and repeated names need mending.
+    """
+    if group.first_line is not None and not re.search(r'["\\\r]', group.first_line):
+        fields = group.first_line.split(options["sep"])
+        if not header:
+            return [f"_c{number}" for number in range(len(fields))]
+        if len({field.lower() for field in fields} - {"", "null"}) == len(fields):
+            return fields
     reader = spark.read.options(**options, header=header, multiLine=True)
-    return reader.csv(literal_glob(group.paths[0])).columns
+    names = reader.csv(literal_glob(group.paths[0])).columns
+    return [name.removeprefix("\N{BYTE ORDER MARK}") for name in names]
 
 
 def _scan(
@@ -106,7 +113,9 @@ def _scan(
     reader = reader.options(**options, header=header, multiLine=group.cut is Cut.WHOLE)
 
     if group.cut is Cut.STITCHED:
-        rows = stitched_records(spark, group, options["sep"], header)
+        lines = group.load(spark.read.format("text").option("lineSep", "\n"))
+        # Stitching takes a shuffle, which inference and the load should not each repeat.
+        rows = materialised(stitched_records(lines, options["sep"], header))
     elif keep_text:
         # Spark gives the text only of records that overrun the schema, so declare a single field.
         reader = reader.schema(f"__only STRING, {RECORD} STRING")

@@ -1,0 +1,149 @@
+"""Cutting a large CSV file into records in parallel, although quoted fields span lines.
+
+Spark hands such a file to a single task. Here it is read as plain lines, in blocks. A task cannot
+know whether its block begins inside a quoted field, so that is worked out from what each line
+does to this state: it leaves it alone, `flips` it, or `sets` it whatever it was. The state before
+a line is then the last value set plus the flips since, modulo 2.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quayside.functions.columns import FILE, POSITION, quoted
+from quayside.sources.files import file_bookkeeping
+
+RECORD = "__record"
+PATH, SIZE, BLOCK, ROW, LINE = "__path", "__size", "__block", "__row", "__line"
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """A text scan as LINE, with the PATH, SIZE and FILE name of its file, its BLOCK and its ROW."""
+    return text.selectExpr(
+        f"value AS {LINE}",
+        f"_metadata.file_path AS {PATH}",
+        f"_metadata.file_size AS {SIZE}",
+        *file_bookkeeping(),
+        *_folder_columns(text),
+    ).selectExpr(
+        f"* EXCEPT ({POSITION})", f"{POSITION}.block AS {BLOCK}", f"{POSITION}.row AS {ROW}"
+    )
+
+
+def without_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def ends_inside_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line that begins a record leaves a quoted field open."""
+    separator = re.escape(delimiter)
+    quoted_text = r'"(?:[^"\\]++|\\.?|"")*+'
+    field = rf'(?:{quoted_text}"|(?!"))(?:(?!{separator}).)*+'
+    return line.contains('"') & line.rlike(rf"(?s)^(?:{field}{separator})*+{quoted_text}\z")
+
+
+def stitched_records(text: DataFrame, delimiter: str, header: bool) -> DataFrame:
+    """The text of every record as RECORD, with FILE and POSITION, from a scan of lines.
+
+    No task sees more than one block, or a few rows per block of a file.
+    """
+    from_outside = ends_inside_quotes(F.col(LINE), delimiter)
+    from_inside = ends_inside_quotes(F.concat(F.lit('"'), LINE), delimiter)
+    decides = F.col(LINE).contains('"') & (from_outside == from_inside)
+    lines = placed_lines(text).withColumns(
+        {
+            "__flips": (from_outside & ~from_inside).cast("long"),
+            "__sets": F.when(decides, from_outside.cast("long")),
+        }
+    )
+    carried = [FILE, *_folder_columns(text)]
+    pieces = _pieces(lines.join(_block_starts(lines), [PATH, BLOCK]), carried)
+    is_first = F.row_number().over(Window.partitionBy(PATH, BLOCK).orderBy("__number")) == 1
+    pieces = pieces.withColumn("__header", is_first & (F.col(BLOCK) == 0) & F.lit(header))
+
+    # As when Spark reads a whole file, a record that ends in CR LF has plain line breaks inside.
+    line = F.col(LINE)
+    plain = F.replace(without_cr(line), F.lit("\r\n"), F.lit("\n"))
+    return (
+        _join_across_blocks(pieces, carried)
+        .where("NOT __header")
+        .select(
+            F.when(line.endswith("\r"), plain).otherwise(line).alias(RECORD),
+            F.expr(f"struct({FILE} AS file, {BLOCK} AS block, __number AS row)").alias(POSITION),
+            *carried,
+        )
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block, 1 if it starts inside a quoted field. Lines that change nothing fold into one."""
+    changing = F.when((F.col("__flips") == 1) | F.col("__sets").isNotNull(), F.col(ROW))
+    changes = lines.select(PATH, BLOCK, changing.alias(ROW), "__flips", "__sets").distinct()
+    in_block = Window.partitionBy(PATH, BLOCK).orderBy(ROW)
+    blocks = (
+        changes.withColumn("__base", F.col("__sets") + F.sum("__flips").over(in_block))
+        .groupBy(PATH, BLOCK)
+        .agg(
+            F.sum("__flips").alias("__flips"),
+            F.max_by("__base", F.when(F.col("__base").isNotNull(), F.col(ROW))).alias("__base"),
+        )
+    )
+    before = Window.partitionBy(PATH).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    flipped = blocks.withColumn("__flipped", F.coalesce(F.sum("__flips").over(before), F.lit(0)))
+    base = F.last(F.col("__base") + F.col("__flipped"), ignorenulls=True).over(before)
+    state = (F.coalesce(base, F.lit(0)) + F.col("__flipped")).bitwiseAND(1)
+    return flipped.select(PATH, BLOCK, state.alias("__starts_inside"))
+
+
+def _pieces(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The part of each record that lies in a block, and whether it is still `__open` at its end.
+
+    Pieces have a `__number` within their block; 0 continues a record from an earlier block.
+    """
+    in_block = Window.partitionBy(PATH, BLOCK).orderBy(ROW)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    base = F.last(F.col("__sets") + F.col("__flipped"), ignorenulls=True).over(before)
+    return (
+        lines.withColumn("__flipped", F.coalesce(F.sum("__flips").over(before), F.lit(0)))
+        .withColumn("__base", F.coalesce(base, "__starts_inside"))
+        .withColumn("__inside", F.expr("(__base + __flipped) & 1"))
+        .withColumn("__number", F.sum(1 - F.col("__inside")).over(in_block))
+        .groupBy(PATH, BLOCK, *carried, "__number")
+        .agg(
+            _joined(ROW).alias(LINE),
+            F.expr(f"max_by(coalesce(__sets, (__inside + __flips) & 1), {ROW}) = 1 AS __open"),
+        )
+        .where((F.col("__number") == 0) | ~F.col(LINE).isin("", "\r"))
+    )
+
+
+def _join_across_blocks(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Put together the records that a block boundary cut: at most two pieces per block."""
+    is_cut = F.col("__open") | (F.col("__number") == 0)
+    in_file = Window.partitionBy(PATH).orderBy(BLOCK, "__number")
+    mended = (
+        pieces.where(is_cut)
+        .withColumn("__cut", F.count_if(F.col("__number") > 0).over(in_file))
+        .groupBy(PATH, *carried, "__cut")
+        .agg(
+            _joined(BLOCK).alias(LINE),
+            F.min(BLOCK).alias(BLOCK),
+            F.max("__number").alias("__number"),
+            F.bool_or("__header").alias("__header"),
+        )
+    )
+    return pieces.where(~is_cut).drop("__open").unionByName(mended.drop("__cut"))
+
+
+def _joined(order: str) -> Column:
+    """Aggregate: the parts of one record, in order, with line breaks between them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, LINE)))[LINE], "\n")
+
+
+def _folder_columns(text: DataFrame) -> list[str]:
+    """The columns that Spark takes from folders named column=value."""
+    return [quoted(name) for name in text.columns[1:]]

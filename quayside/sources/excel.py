@@ -6,15 +6,8 @@ million rows. Binding cells to header names and typing them is left to Spark.
 
 from __future__ import annotations
 
-import re
-import sys
 from collections.abc import Iterator
-from datetime import datetime, timedelta
-from functools import reduce
-from io import BytesIO
-from itertools import islice
-from xml.etree import ElementTree
-from zipfile import ZipFile
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,17 +16,16 @@ from pyspark.sql import functions as F
 
 from quayside.errors import NothingToLoad
 from quayside.functions.columns import FILE, POSITION
-from quayside.sources.files import require_files
+from quayside.sources import workbook
+from quayside.sources.files import ALL_FILES, FileRange, require_files
 from quayside.sources.text_types import ColumnTypes, text_slots
+from quayside.sources.workbook import sheet_rows
 from quayside.storage.scratch import materialised
 
-# Number formats that the file format predefines as dates or times.
-_DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 _ROWS_PER_BATCH = 10_000
-_CELLS = "file STRING, row BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
 
 # Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(workbook)
 
 
 def read_excel(
@@ -43,6 +35,7 @@ def read_excel(
     sheet_name: str | None = None,
     header: bool = True,
     types: ColumnTypes = ColumnTypes(),
+    files: FileRange = ALL_FILES,
 ) -> DataFrame:
     """Read the named sheet, or else the first, with FILE and POSITION.
 
@@ -50,17 +43,8 @@ def read_excel(
     that lacks the sheet fails the read, since loading the rest would look complete.
     """
     require_files(spark, path)
-
-    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file, content in zip(batch["path"], batch["content"]):
-                rows = _with_header(sheet_rows(content, sheet_name), header)
-                rows = ((file.rpartition("/")[2], n, *row) for n, row in enumerate(rows))
-                while some := list(islice(rows, _ROWS_PER_BATCH)):
-                    yield pd.DataFrame(some, columns=["file", "row", "header", "cells"])
-
     workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(path)
-    rows = materialised(workbooks.select("path", "content").mapInPandas(unzip, _CELLS))
+    rows = materialised(_cell_texts(files.of(workbooks), sheet_name, header))
 
     names = types.declared_names
     if not names:
@@ -69,12 +53,9 @@ def read_excel(
     if not names:
         raise NothingToLoad(f"no workbook at {path} has a row")
 
-    slots = text_slots(names)
+    places = ((F.array_position("header", name) - 1).cast("int") for name in names)
     text = rows.select(
-        *(
-            F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(slot)
-            for name, slot in zip(names, slots)
-        ),
+        *(F.get("cells", place).alias(slot) for place, slot in zip(places, text_slots(names))),
         F.col("file").alias(FILE),
         F.struct("file", "row").alias(POSITION),
     )
@@ -82,74 +63,22 @@ def read_excel(
     return text.select(*(value.alias(n) for n, value in zip(names, values)), FILE, POSITION)
 
 
-def sheet_rows(workbook: bytes, sheet_name: str | None) -> Iterator[list[str | None]]:
-    """The rows of a sheet that hold a value, each cell as text; dates are written as in CSV."""
-    with ZipFile(BytesIO(workbook)) as archive:
-
-        def part(name: str) -> ElementTree.Element:
-            return ElementTree.fromstring(archive.read(name) if name in archive.namelist() else "<_/>")
-
-        book = part("xl/workbook.xml")
-        sheets = [s for s in book.iterfind(".//{*}sheet") if sheet_name in (None, s.get("name"))]
-        if not sheets:
-            raise KeyError(f"a workbook has no sheet named {sheet_name!r}")
-        link = next(value for name, value in sheets[0].items() if name.endswith("}id"))
-        links = {r.get("Id"): r.get("Target") for r in part("xl/_rels/workbook.xml.rels")}
-        strings = [_rich_text(item) for item in part("xl/sharedStrings.xml")]
-        date_styles = _date_styles(part("xl/styles.xml"))
-        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-        day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-
-        def text(cell: ElementTree.Element) -> str | None:
-            kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-            if kind == "inlineStr":
-                return _rich_text(cell.find("{*}is"))
-            if not value or kind == "e":
-                return None
-            if kind == "n" and int(cell.get("s", 0)) in date_styles:
-                time = day_zero + timedelta(milliseconds=round(float(value) * 86_400_000))
-                return str(time).removesuffix(" 00:00:00" * date_styles[int(cell.get("s", 0))])
-            if kind == "b":
-                return str(value == "1").lower()
-            return strings[int(value)] if kind == "s" else value
-
-        with archive.open("xl/" + links[link].removeprefix("/xl/")) as sheet:
-            for _, element in ElementTree.iterparse(sheet):
-                if element.tag.endswith("}row"):
-                    cells: list[str | None] = []
-                    for cell in element.iterfind("{*}c"):
-                        cells += [None] * (_column_number(cell.get("r", "")) - len(cells) - 1)
-                        cells.append(text(cell))
-                    element.clear()
-                    if any(cell is not None for cell in cells):
-                        yield cells
-
-
-def _with_header(rows: Iterator[list], header: bool) -> Iterator[tuple[list[str], list]]:
-    names = None
-    for cells in rows:
-        if names is None:
-            names = [cell if header and cell else f"_c{n}" for n, cell in enumerate(cells)]
-            if header:
-                continue
-        yield names, cells
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(t.text or "" for t in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
-
-
-def _date_styles(styles: ElementTree.Element) -> dict[int, bool]:
-    """The cell styles that show a number as a date, and for each whether it shows no time."""
-    shows = {number: number < 18 for number in _DATE_FORMAT_IDS}
-    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        code = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode")).lower()
-        if re.search("[ydhs]", code):
-            shows[int(custom.get("numFmtId"))] = not re.search("[hs]", code)
-    formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
-    return {style: shows[number] for style, number in enumerate(formats) if number in shows}
-
-
-def _column_number(cell_name: str) -> int:
-    """A1 is in column 1 and AA7 in column 27."""
-    return reduce(lambda n, letter: n * 26 + ord(letter) - 64, cell_name.rstrip("0123456789"), 0)
+def _cell_texts(workbooks: DataFrame, sheet_name: str | None, header: bool) -> DataFrame:
+    """One row per row of the sheet: its file and place, the column names and the cells."""
+
+    def records(path: str, content: bytes) -> Iterator[tuple]:
+        rows = sheet_rows(content, sheet_name)
+        first = next(rows, None)
+        if first is not None:
+            names = [cell if header and cell else f"_c{n}" for n, cell in enumerate(first)]
+            for place, cells in enumerate(rows if header else chain([first], rows)):
+                yield path.rpartition("/")[2], place, names, cells
+
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = chain.from_iterable(map(records, batch["path"], batch["content"]))
+            while some := list(islice(found, _ROWS_PER_BATCH)):
+                yield pd.DataFrame(some, columns=["file", "row", "header", "cells"])
+
+    columns = "file STRING, row BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
+    return workbooks.select("path", "content").mapInPandas(unzip, columns)

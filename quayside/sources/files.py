@@ -1,19 +1,74 @@
-"""What the file readers share."""
+"""What the file readers share: finding files, choosing them by name, and ordering their rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
 
-from quayside.errors import SourceNotFound
-from quayside.storage.paths import Entry, SharedPath, literal_glob
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.errors import NothingNew, SourceNotFound
+from quayside.functions.columns import FILE, POSITION
+from quayside.storage.paths import Entry, SharedPath
+
+# Spark reports file names percent-encoded.
+_FILE_NAME = (
+    "IF(contains(_metadata.file_name, '%'),"
+    " url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
+)
+
+
+@dataclass(frozen=True)
+class FileRange:
+    """The files whose names sort after `after`, up to and with `until`. None is an open end."""
+
+    after: str | None = None
+    until: str | None = None
+
+    def __contains__(self, name: str) -> bool:
+        return name > (self.after or "") and (self.until is None or name <= self.until)
+
+    def of(self, scan: DataFrame) -> DataFrame:
+        """The rows of a file scan that come from these files; Spark opens no others."""
+        if self.after is not None:
+            scan = scan.where(F.expr(_FILE_NAME) > self.after)
+        return scan if self.until is None else scan.where(F.expr(_FILE_NAME) <= self.until)
+
+
+ALL_FILES = FileRange()
+
+
+def files_after(spark: SparkSession, path: str, last_read: str | None) -> FileRange:
+    """The files that are there now and sort after the last one read; raises NothingNew for none."""
+    require_files(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    (newest,) = FileRange(last_read).of(listing).agg(F.max(F.expr(_FILE_NAME))).first()
+    if newest is None and last_read is not None:
+        raise NothingNew(f"no file has landed after {last_read}")
+    return FileRange(last_read, newest)
+
+
+def file_bookkeeping(row_in_block: str = "monotonically_increasing_id()") -> list[str]:
+    """SQL for FILE and POSITION, to select straight from a file scan.
+
+    Rows are ordered by file name, then by their place in the file. The running id only orders
+    rows of one block, so neither file sizes nor the way Spark packs files decide who wins.
+    """
+    return [
+        f"{_FILE_NAME} AS {FILE}",
+        f"struct({_FILE_NAME} AS file, _metadata.file_block_start AS block, {row_in_block} AS row)"
+        f" AS {POSITION}",
+    ]
 
 
 def first_entries(spark: SparkSession, path: str, limit: int = 1) -> list[Entry]:
     """Look into a folder, file or pattern, skipping the hidden names that Spark skips too."""
     entries: list[Entry] = []
     for match in SharedPath(spark, path).matches():
-        inside = SharedPath(spark, literal_glob(match.path)) / "[!_.]*"
-        entries += [match] if match.is_file else inside.matches(limit)
+        if match.is_file:
+            entries.append(match)
+        else:
+            entries += SharedPath(spark, match.path).children("[!_.]*", limit)
         if len(entries) >= limit:
             break
     if not entries:

@@ -13,24 +13,31 @@ from pyspark.sql import types as T
 
 from quayside.errors import NothingToLoad
 from quayside.frames import as_schema
-from quayside.functions.columns import FILE, MALFORMED, POSITION, file_bookkeeping, quoted
-from quayside.sources.files import require_files
+from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
+from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping, require_files
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MALFORMED}
 
 
 def read_json_lines(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    files: FileRange = ALL_FILES,
 ) -> DataFrame:
     """One row per line that is not blank, with FILE, POSITION and MALFORMED."""
     require_files(spark, path)
     schema = as_schema(schema) if schema else infer_schema(spark, path, multi_line=False)
-    lines = spark.read.text(path, lineSep="\n").selectExpr("value", *file_bookkeeping())
+    lines = files.of(spark.read.text(path, lineSep="\n")).selectExpr("value", *file_bookkeeping())
     return _parse(lines.where(F.col("value").rlike(r"\S")), schema)
 
 
 def read_json_pages(
-    spark: SparkSession, path: str, records_field: str, schema: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    records_field: str,
+    schema: T.StructType | str | None = None,
+    files: FileRange = ALL_FILES,
 ) -> DataFrame:
     """One row per element of each file's `records_field`, beside the file's other fields.
 
@@ -38,8 +45,8 @@ def read_json_pages(
     """
     require_files(spark, path)
     schema = as_schema(schema) if schema else infer_schema(spark, path, multi_line=True)
-    pages = spark.read.text(path, wholetext=True).selectExpr("value", *file_bookkeeping("0L"))
-    return page_records(pages, records_field, schema)
+    pages = files.of(spark.read.text(path, wholetext=True))
+    return page_records(pages.selectExpr("value", *file_bookkeeping("0L")), records_field, schema)
 
 
 def page_records(pages: DataFrame, records_field: str, schema: T.StructType) -> DataFrame:

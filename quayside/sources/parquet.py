@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import file_bookkeeping
-from quayside.sources.files import require_files
+from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping, require_files
 from quayside.storage.table import Table
 
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    files: FileRange = ALL_FILES,
 ) -> DataFrame:
     """Read with the columns of all files, matched by name; a column that a file lacks is null.
 
@@ -22,4 +24,4 @@ def read_parquet(
         return table.read()
     require_files(spark, path)
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return reader.parquet(path).selectExpr("*", *file_bookkeeping("_metadata.row_index"))
+    return files.of(reader.parquet(path)).selectExpr("*", *file_bookkeeping("_metadata.row_index"))

@@ -14,6 +14,7 @@ from quayside.config import SourceConfig
 from quayside.errors import ConfigError
 from quayside.sources.csv import read_csv
 from quayside.sources.excel import read_excel
+from quayside.sources.files import ALL_FILES, FileRange
 from quayside.sources.jdbc import read_jdbc
 from quayside.sources.json import read_json_lines, read_json_pages
 from quayside.sources.parquet import read_parquet
@@ -37,12 +38,16 @@ def reader(source_type: str) -> Callable[[Reader], Reader]:
 
 @dataclass(frozen=True)
 class Sources:
-    """Where sources are found: relative paths under `root`, credentials in `secrets`."""
+    """Where sources are found: relative paths under `root`, credentials in `secrets`.
+
+    `fetch` gets the pages of an API, and `files` narrows every folder to a range of file names.
+    """
 
     spark: SparkSession
     root: str | None = None
     secrets: Mapping[str, str] = field(default_factory=lambda: os.environ, repr=False)
     fetch: Fetch = http_get
+    files: FileRange = ALL_FILES
 
     def read(self, config: SourceConfig, stored_schema: StructType | None = None) -> DataFrame:
         """The rows of a source. Inferred types follow `stored_schema` wherever the values fit."""
@@ -73,20 +78,21 @@ def _csv(sources: Sources, config: SourceConfig, stored_schema: StructType | Non
         header=config.header,
         types=_column_types(config, stored_schema),
         strict=config.quarantine and config.declared_schema is not None,
+        files=sources.files,
     )
 
 
 @reader("json")
 def _json(sources: Sources, config: SourceConfig, _: StructType | None) -> DataFrame:
-    path = sources.path(config)
+    path, schema = sources.path(config), config.declared_schema
     if config.records_field:
-        return read_json_pages(sources.spark, path, config.records_field, config.declared_schema)
-    return read_json_lines(sources.spark, path, config.declared_schema)
+        return read_json_pages(sources.spark, path, config.records_field, schema, sources.files)
+    return read_json_lines(sources.spark, path, schema, sources.files)
 
 
 @reader("parquet")
 def _parquet(sources: Sources, config: SourceConfig, _: StructType | None) -> DataFrame:
-    return read_parquet(sources.spark, sources.path(config), config.declared_schema)
+    return read_parquet(sources.spark, sources.path(config), config.declared_schema, sources.files)
 
 
 @reader("excel")
@@ -97,6 +103,7 @@ def _excel(sources: Sources, config: SourceConfig, stored_schema: StructType | N
         sheet_name=config.sheet_name,
         header=config.header,
         types=_column_types(config, stored_schema),
+        files=sources.files,
     )
 
 

@@ -66,7 +66,9 @@ def read_api(
     most `connections` at a time. Each wave is saved to shared storage: no later step or lost
     executor asks the service again. A page that is not complete JSON gives a MALFORMED row.
     """
-    headers = {"Accept": "application/json"} | ({"Authorization": f"Bearer {token}"} if token else {})
+    headers = {"Accept": "application/json"}
+    if token:
+        headers["Authorization"] = f"Bearer {token}"
     page_url = f"{url}{'&' if '?' in url else '?'}page="
 
     def fetch_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,7 +98,7 @@ def read_api(
             raise LoadError(f"{url} gives no new readable page from page {first} on")
         first, count = first + count, 2 * count
 
-    pages = spark.read.schema(wave.schema).parquet(str(folder)).where(number < end)
+    pages = spark.read.schema(wave.schema).parquet(folder.pattern).where(number < end)
     pages = pages.selectExpr("value", f"'page ' || number AS {FILE}", f"number AS {POSITION}")
     return page_records(pages, records_field, as_schema(schema) if schema else _schema_of(pages))
 
@@ -104,11 +106,8 @@ def read_api(
 def _schema_of(pages: DataFrame) -> StructType:
     """Spark infers JSON types from files only, so the sound pages are written out as lines."""
     spark = pages.sparkSession
-    folder = new_folder(spark, "page-lines")
-    try:
+    with new_folder(spark, "page-lines") as folder:
         lines = pages.where(is_one_object(F.col("value")))
         lines.select(F.translate("value", "\r\n", "  ")).write.text(str(folder))
         has_pages = not lines.isEmpty()
-        return infer_schema(spark, str(folder), multi_line=False) if has_pages else StructType()
-    finally:
-        folder.remove()
+        return infer_schema(spark, folder.pattern, multi_line=False) if has_pages else StructType()

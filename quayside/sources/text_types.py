@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql import types as T
 
 from quayside.frames import as_schema
-from quayside.functions.parsing import forms_seen, narrowest_type, parse
+from quayside.functions.parsing import DATE, DATE_TIME, FLOATING_NUMBER, WHOLE_NUMBER, parse
+
+# The types that inference may choose, in order of preference, and how their values are written.
+_FORMS = {
+    T.IntegerType(): WHOLE_NUMBER,
+    T.LongType(): WHOLE_NUMBER,
+    T.DoubleType(): FLOATING_NUMBER,
+    T.DateType(): DATE,
+    T.TimestampNTZType(): DATE_TIME,
+}
+_TYPES = [*_FORMS, T.StringType()]
+# Each of these also holds the values of those before it.
+_NUMBERS = _TYPES[:3]
+
+_FIRST_ROWS = 20
 
 
 def text_slots(names: Sequence[str]) -> list[str]:
@@ -24,13 +39,14 @@ class ColumnTypes:
 
     `declared` fixes both the columns and their types. Otherwise the source names its columns:
     those in `hints` take the type given there, and the rest are inferred, or stay text if `infer`
-    is off. Inference keeps to the `stored` type of a column wherever the values fit it.
+    is off. Inference keeps to the `stored` type of a column wherever the values fit it, so that a
+    quiet day with only nulls, or only digits in a code column, does not retype the column.
     """
 
-    declared: StructType | str | None = None
-    hints: StructType | str | None = None
+    declared: T.StructType | str | None = None
+    hints: T.StructType | str | None = None
     infer: bool = True
-    stored: StructType | None = None
+    stored: T.StructType | None = None
 
     @property
     def declared_names(self) -> list[str]:
@@ -39,19 +55,69 @@ class ColumnTypes:
     def values(
         self, text: DataFrame, names: Sequence[str], plain_numbers: bool = False
     ) -> list[Column]:
-        """The typed value of each column's slot. Inference sees all values, in one aggregate."""
-        slots = dict(zip(names, text_slots(names)))
-        types = _by_name(self.declared or self.hints)
-        unknown = [name for name in names if name not in types]
+        """The typed value of each column's slot in `text`."""
+        given, stored = _by_name(self.declared or self.hints), _by_name(self.stored)
+        slots = dict(zip(text_slots(names), names))
+        types = {slot: given.get(name, T.StringType()) for slot, name in slots.items()}
+        unknown = {slot: stored.get(name) for slot, name in slots.items() if name not in given}
         if self.infer and unknown:
-            stored = _by_name(self.stored)
-            seen = text.agg(*(forms_seen(slots[name]) for name in unknown)).first()
-            types |= {n: narrowest_type(forms, stored.get(n)) for n, forms in zip(unknown, seen)}
-        return [
-            parse(F.col(slot), types.get(name, StringType()), plain_numbers=plain_numbers)
-            for name, slot in slots.items()
-        ]
+            types |= _infer(text, unknown)
+        return [parse(F.col(slot), types[slot], plain_numbers=plain_numbers) for slot in slots]
+
+
+def _infer(text: DataFrame, preferred: Mapping[str, T.DataType | None]) -> dict[str, T.DataType]:
+    """For each column, a type that holds every one of its values.
+
+    One value of another form rules a type out. So a look at the first rows leaves few types to
+    try, and none for plain text; a single aggregate then tries those on all rows.
+    """
+    first_rows = text.select(*preferred).take(_FIRST_ROWS)
+    possible = {slot: _not_ruled_out([row[slot] for row in first_rows]) for slot in preferred}
+    types = dict.fromkeys(preferred, T.StringType())
+    places = [_place_of_type(slot, tried) for slot, tried in possible.items() if tried]
+    if places:
+        placed = text.selectExpr(*places)
+        spans = (f"array(min({slot}), max({slot})) AS {slot}" for slot in placed.columns)
+        for slot, (lowest, highest) in placed.selectExpr(*spans).first().asDict().items():
+            types[slot] = _common_type(lowest, highest, preferred[slot])
+    return types
+
+
+def _not_ruled_out(values: Sequence[str | None]) -> list[T.DataType]:
+    return [
+        data_type
+        for data_type, form in _FORMS.items()
+        if all(value is None or re.fullmatch(form, value, re.ASCII) for value in values)
+    ]
+
+
+def _place_of_type(slot: str, tried: Sequence[T.DataType]) -> str:
+    """SQL for the place in _TYPES of the first tried type that holds a value; null for null."""
+
+    def holds(data_type: T.DataType) -> str:
+        has_form = rf"{slot} RLIKE r'^(?:{_FORMS[data_type]})\z'"
+        if data_type == T.DoubleType():
+            return has_form
+        if data_type == T.IntegerType():
+            # A cast that fails is slow, and most long numbers still fit 64 bits.
+            in_range = f"try_cast({slot} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}"
+            return f"{has_form} AND (octet_length({slot}) < 10 OR {in_range})"
+        return f"{has_form} AND try_cast({slot} AS {data_type.simpleString()}) IS NOT NULL"
+
+    cases = " ".join(f"WHEN {holds(kind)} THEN {_TYPES.index(kind)}" for kind in tried)
+    return f"CASE {cases} WHEN {slot} IS NOT NULL THEN {len(_FORMS)} END AS {slot}"
+
+
+def _common_type(lowest: int | None, highest: int | None, preferred: T.DataType | None):
+    """The type for values whose own types lie between two places; without values, text."""
+    if highest is None:
+        fitting = _TYPES[::-1]
+    elif highest < len(_NUMBERS):
+        fitting = [*_NUMBERS[highest:], T.StringType()]
+    else:
+        fitting = [_TYPES[highest], T.StringType()] if lowest == highest else [T.StringType()]
+    return preferred if preferred in fitting else fitting[0]
 
 
-def _by_name(schema: StructType | str | None) -> dict[str, DataType]:
-    return {field.name: field.dataType for field in as_schema(schema or StructType())}
+def _by_name(schema: T.StructType | str | None) -> dict[str, T.DataType]:
+    return {field.name: field.dataType for field in as_schema(schema or T.StructType())}

@@ -6,6 +6,7 @@ A run that crashes leaves only its started record, which is how it is found late
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from io import BytesIO
 from typing import Any
 from uuid import uuid4
@@ -18,7 +19,7 @@ from quayside.frames import arrow_table, empty
 from quayside.functions.times import utc_now
 from quayside.operators.validation import Metrics
 from quayside.schemas import AUDIT_SCHEMA
-from quayside.storage.paths import SharedPath, literal_glob
+from quayside.storage.paths import SharedPath
 
 MAX_ERROR_LENGTH = 500
 
@@ -26,7 +27,7 @@ AuditRecord = Mapping[str, Any]
 
 
 class AuditLog:
-    """A plain Parquet folder with one file per record.
+    """A plain Parquet folder, partitioned by batch_date, with one file per record.
 
     A record is put in place by a rename, not by a Spark job. So runs can write side by side, a
     failure is recorded even when the cluster has no executor left, and a stream can follow it.
@@ -38,13 +39,13 @@ class AuditLog:
     def create(self) -> None:
         """Store the schema if the log is absent, so that any tool can query it while empty."""
         if not self.folder.exists():
-            self._store("schema", [])
+            self._store(utc_now().date(), "schema", [])
 
     def read(self) -> DataFrame:
         spark = self.folder.spark
         if not self.folder.exists():
             return empty(spark, AUDIT_SCHEMA)
-        return spark.read.schema(AUDIT_SCHEMA).parquet(literal_glob(str(self.folder)))
+        return spark.read.schema(AUDIT_SCHEMA).parquet(self.folder.pattern)
 
     def started(self, config: SourceConfig, batch_id: str) -> AuditRecord:
         """Record that a run begins."""
@@ -79,13 +80,13 @@ class AuditLog:
 
     def _append(self, **record: Any) -> AuditRecord:
         record["batch_date"] = utc_now().date()
-        self._store(f"{record['run_id']}-{record['status']}", [record])
+        self._store(record["batch_date"], f"{record['run_id']}-{record['status']}", [record])
         return record
 
-    def _store(self, name: str, records: list[AuditRecord]) -> None:
+    def _store(self, day: date, name: str, records: list[AuditRecord]) -> None:
         content = BytesIO()
-        pq.write_table(arrow_table(records, AUDIT_SCHEMA), content)
-        (self.folder / f"{name}.parquet").create(content.getvalue())
+        pq.write_table(arrow_table(records, AUDIT_SCHEMA).drop_columns("batch_date"), content)
+        (self.folder / f"batch_date={day}/{name}.parquet").create(content.getvalue())
 
 
 def _counts(metrics: Metrics) -> dict[str, Any]:

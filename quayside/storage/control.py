@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.config import SourceConfig
-from quayside.errors import ConfigError
+from quayside.errors import ConcurrentWrite, ConfigError
 from quayside.frames import empty, from_records
 from quayside.functions.settings import is_active
 from quayside.functions.times import moment, utc_now
@@ -20,6 +21,9 @@ from quayside.operators.schema import conform
 from quayside.operators.validation import validate
 from quayside.schemas import CONTROL_SCHEMA
 from quayside.storage.table import Table
+from quayside.storage.versions import Version
+
+_ATTEMPTS = 5
 
 
 class ControlTable:
@@ -51,15 +55,14 @@ class ControlTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, or change the given columns of the stored rows with the same config_id."""
         schema = T.StructType([f for f in _schema_with(rows.columns) if f.name in rows.columns])
-        now = moment(utc_now())
-        changes = validate(conform(rows, schema), ["config_id"]).kept().withColumn("updated_at", now)
+        changes = validate(conform(rows, schema), ["config_id"]).kept()
+        changes = changes.withColumn("updated_at", moment(utc_now()))
 
         def apply(stored: DataFrame) -> DataFrame:
-            merged = merge_rows(stored, changes, ["config_id"], small_target=True)
+            merged = merge_rows(stored, changes, ["config_id"])
             return merged.withColumn("created_at", F.coalesce("created_at", "updated_at"))
 
-        with self._writing:
-            self.table.rewrite(apply, "configure")
+        self._rewrite(apply, "configure")
 
     def active(self) -> list[SourceConfig]:
         """The settings that a batch runs, in run order."""
@@ -79,9 +82,16 @@ class ControlTable:
         chosen = where if isinstance(where, Column) else _has_id(where)
         changes = {f"incremental_value_{slot}": F.lit(value) for slot, value in values.items()}
         changes["updated_at"] = moment(utc_now())
-        columns = {name: F.when(chosen, new).otherwise(F.col(name)) for name, new in changes.items()}
+        columns = {n: F.when(chosen, new).otherwise(F.col(n)) for n, new in changes.items()}
+        self._rewrite(lambda rows: rows.withColumns(columns), "store marks")
+
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Version:
+        """Threads take turns; if another process gets in between, the change is made again."""
         with self._writing:
-            self.table.rewrite(lambda rows: rows.withColumns(columns), "store marks")
+            for _ in range(_ATTEMPTS - 1):
+                with suppress(ConcurrentWrite):
+                    return self.table.rewrite(change, operation)
+            return self.table.rewrite(change, operation)
 
 
 def to_configs(control: DataFrame) -> list[SourceConfig]:

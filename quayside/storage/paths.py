@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import islice
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +43,15 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """This path and nothing else, for Spark's readers."""
+        return literal_glob(self.location)
+
+    def new_child(self, prefix: str) -> OwnPath:
+        """A path in this folder that nothing has used before."""
+        return OwnPath(self.spark, str(self / f"{prefix}{uuid4().hex}"))
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -51,33 +61,37 @@ class SharedPath:
 
     def matches(self, limit: int | None = None) -> list[Entry]:
         """What this path matches as a pattern, in name order."""
-        return [_entry(status) for status in islice(self._glob(), limit)]
+        return [_entry(status) for status in islice(self._glob(self.location), limit)]
 
-    def last_match(self) -> Entry | None:
-        """The match with the greatest name, without fetching the others."""
-        found = self._glob()
-        return _entry(found[len(found) - 1]) if len(found) else None
+    def children(self, pattern: str = "*", limit: int | None = None) -> list[Entry]:
+        """What matches the pattern within this folder, in name order."""
+        return [_entry(status) for status in islice(self._glob(f"{self.pattern}/{pattern}"), limit)]
+
+    def last_child(self, pattern: str) -> Entry | None:
+        """The last of `children`, without fetching the others."""
+        found = self._glob(f"{self.pattern}/{pattern}")
+        count = len(found)
+        return _entry(found[count - 1]) if count else None
 
     def read_bytes(self, limit: int | None = None) -> bytes:
         stream = self._system.open(self._path)
         try:
-            io = self._java("org.apache.commons.io.IOUtils")
-            return bytes(io.toByteArray(stream) if limit is None else io.toByteArray(stream, limit))
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
     def create(self, content: bytes) -> None:
         """Make a new small file that appears whole or not at all; never replace one."""
-        draft = SharedPath(self.spark, self.location.rpartition("/")[0]) / f".{uuid4().hex}.draft"
-        stream = self._system.create(draft._path, False)
+        hidden = SharedPath(self.spark, self.location.rpartition("/")[0]).new_child(".")
+        stream = self._system.create(hidden._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
         try:
-            draft.move_to(self)
+            hidden.move_to(self)
         except FileExistsError:
-            draft.remove()
+            hidden.discard()
             raise
 
     def move_to(self, destination: SharedPath) -> None:
@@ -89,23 +103,41 @@ class SharedPath:
             error = FileExistsError if destination.exists() else OSError
             raise error(f"could not rename {self} to {destination}")
 
-    def remove(self) -> None:
-        """Delete for good; only for drafts and staging folders that the caller has just made."""
-        self._system.delete(self._path, True)
-
-    def _glob(self):
-        return self._system.globStatus(self._path) or ()
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    def _glob(self, pattern: str):
+        found = self._system.globStatus(_path_class(self.spark.sparkContext)(pattern))
+        return () if found is None else found
 
     @cached_property
     def _path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.location)
+        return _path_class(self.spark.sparkContext)(self.location)
 
-    @cached_property
+    @property
     def _system(self):
-        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        scheme_and_host = re.match(r"([\w+.-]+:(//[^/]*)?)?", self.location).group()
+        return _file_system(self.spark.sparkContext, f"{scheme_and_host}/")
+
+
+class OwnPath(SharedPath):
+    """A path from `new_child`. Only these can be removed; a `with` block does so at its end."""
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+    def __enter__(self) -> OwnPath:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
+
+@lru_cache(maxsize=1)
+def _path_class(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path
+
+
+@lru_cache(maxsize=64)
+def _file_system(context: SparkContext, root: str):
+    return _path_class(context)(root).getFileSystem(context._jsc.hadoopConfiguration())
 
 
 def _entry(status) -> Entry:

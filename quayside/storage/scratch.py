@@ -1,38 +1,34 @@
-"""Working space under `spark.checkpoint.dir`, which every executor sees and outlives."""
+"""Working space under `spark.checkpoint.dir`, which all executors see and which outlives them."""
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ConfigError
-from quayside.storage.paths import SharedPath, literal_glob
+from quayside.storage.paths import OwnPath, SharedPath
 
 
-def new_folder(spark: SparkSession, label: str) -> SharedPath:
+def new_folder(spark: SparkSession, label: str) -> OwnPath:
     """A path in the shared working space that nothing has used before."""
-    return SharedPath(spark, _shared_root(spark)) / f"{label}-{uuid4().hex}"
+    return SharedPath(spark, _shared_root(spark)).new_child(f"{label}-")
 
 
 def materialised(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Compute rows once and read them back, cutting their lineage and giving Spark their size."""
-    path = str(folder or new_folder(rows.sparkSession, "rows"))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+    folder = folder or new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialised`, for rows that are not needed after the block."""
-    folder = new_folder(rows.sparkSession, "staged")
-    try:
+    with new_folder(rows.sparkSession, "staged") as folder:
         yield materialised(rows, folder)
-    finally:
-        folder.remove()
 
 
 def _shared_root(spark: SparkSession) -> str:

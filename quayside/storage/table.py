@@ -2,82 +2,40 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite loses the old
 rows. So Spark writes every change to a new folder, and a small numbered file then names the
-folders that make up the table:
+files that make up the table:
 
     _data/__write=<id>/[<date column>=<day>/]*.parquet
     _versions/00000007.json
 
-Readers follow the highest number. Nothing stored is ever changed or deleted, so an unfinished
+Readers follow the highest number. Nothing published is ever changed or deleted, so an unfinished
 write is invisible and every earlier state can be read or restored.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-from quayside.errors import ConcurrentWrite, ConfigError
-from quayside.frames import empty
-from quayside.functions.columns import named, quoted
+from quayside.errors import ConfigError
 from quayside.functions.times import utc_now
-from quayside.operators.merge import merge_rows, same_key
-from quayside.operators.schema import conform, widen
-from quayside.storage.paths import SharedPath, literal_glob
-from quayside.storage.scratch import staged
-
-_WRITE = "__write"
-# What Spark calls the partition folder of null values.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is a table that has never been written."""
-
-    number: int = 0
-    operation: str = ""
-    committed_at: str = ""
-    schema: T.StructType | None = None
-    partition_column: str | None = None
-    folders: tuple[str, ...] = ()
-    # The last micro-batch that each stream has stored.
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-
-def day_of(folder: str) -> str | None:
-    """The date that a folder of a partitioned table holds, as text."""
-    day = folder.rpartition("=")[2]
-    return None if day == _NO_DAY or "/" not in folder else day
+from quayside.storage import data_files
+from quayside.storage.draft import Draft
+from quayside.storage.paths import SharedPath
+from quayside.storage.versions import Version, read_version, store_version
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path. With a `stamp` (stream, micro-batch), each change also records that."""
+    """A table at a path. Each change is a `Draft`, which describes it, published at once."""
 
     spark: SparkSession = field(repr=False)
     path: str
-    stamp: tuple[str, int] | None = None
-    # Up to this size, one task could merge the whole table, so no key in it is too hot.
-    small_bytes: int = 64 << 20
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or the one with the given number."""
-        name = "[0-9]*.json" if number is None else _version_file(number)
-        found = (SharedPath(self.spark, literal_glob(self.path)) / "_versions" / name).last_match()
-        if found is None:
-            if number is not None:
-                raise LookupError(f"{self.path} has no version {number}")
-            return Version()
-        stored = json.loads(SharedPath(self.spark, found.path).read_bytes())
-        schema = T.StructType.fromJson(stored.pop("schema"))
-        return Version(schema=schema, folders=tuple(stored.pop("folders")), **stored)
+        return read_version(self._versions, number)
 
     def history(self) -> list[Version]:
         return [self.version(number) for number in range(1, self.version().number + 1)]
@@ -90,171 +48,65 @@ class Table:
         version = self.version(number)
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(version, version.folders).drop(_WRITE)
-
-    def replace(self, rows: DataFrame, partition_column: str | None = None) -> Version:
-        """Swap all rows, columns and the layout; `partition_column` must be a date."""
-        base = replace(
-            self.version(), schema=rows.schema.toNullable(), partition_column=partition_column
+        return data_files.scan(self._data, version)
+
+    def read_unshared(self, first: int, second: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions, leaving out the files that they have in common."""
+        versions = (self.version(first), self.version(second))
+        files = [set(data_files.files_of(data_files.scan(self._data, v))) for v in versions]
+        shared = files[0] & files[1]
+        return tuple(
+            data_files.scan(self._data, replace(version, parts=tuple(sorted(own - shared))))
+            for version, own in zip(versions, files)
         )
-        return self._publish(base, "replace", self._write(rows, partition_column))
 
-    def append(self, rows: DataFrame, partition_column: str | None = None) -> Version:
-        """Add rows, widening the schema. `partition_column` only matters for a new table."""
-        base = self._widened(rows, partition_column)
-        added = self._write(conform(rows, base.schema), base.partition_column)
-        return self._publish(base, "append", [*base.folders, *added])
+    def draft(self) -> Draft:
+        return Draft(self._data, self._versions)
 
-    def append_days(self, rows: DataFrame, day: str) -> list[Version]:
-        """Append the rows of many days with one write, as one version per day in date order."""
-        base = self._widened(rows, day)
-        if base.partition_column != day:
-            raise ConfigError(f"{self.path} is not partitioned by {day}")
-        versions = []
-        for folder in self._write(conform(rows, base.schema), day):
-            base = self._publish(base, "append", [*base.folders, folder])
-            versions.append(base)
-        return versions
-
-    def append_except(self, rows: DataFrame, reason: str, elsewhere: Table) -> None:
-        """Append the rows whose column `reason` is null, and send the others `elsewhere` with it.
+    def replace(
+        self, rows: DataFrame, partition_column: str | None = None, unique_key: Sequence[str] = ()
+    ) -> Version:
+        return self.draft().replace(rows, partition_column, unique_key).publish()
 
-        One write serves both tables, so the rows are computed once. Neither may be partitioned.
-        """
-        here = self._widened(rows.drop(reason), None)
-        rows = conform(rows, widen(here.schema, rows.schema))
-        there = elsewhere._widened(rows, None)
-        if here.partition_column or there.partition_column:
-            raise ConfigError("rows can only be divided between tables without partitions")
-        folder = f"{_WRITE}={uuid4().hex}"
-        draft = self._data / f"dividing-{uuid4().hex}"
-        try:
-            divided = rows.withColumn("__aside", named(reason).isNotNull())
-            divided.write.partitionBy("__aside").parquet(str(draft))
-            for table, base, side in ((elsewhere, there, "true"), (self, here, "false")):
-                added = [folder] if (draft / f"__aside={side}").exists() else []
-                if added:
-                    (draft / f"__aside={side}").move_to(table._data / folder)
-                table._publish(base, "append", [*base.folders, *added])
-        finally:
-            draft.remove()
+    def append(self, rows: DataFrame, partition_column: str | None = None) -> Version:
+        return self.draft().append(rows, partition_column).publish()
 
-    def merge(
-        self,
-        batch: DataFrame,
-        key: Sequence[str],
-        *,
-        order_by: Sequence[str] = (),
-        nulls_match: bool = False,
-        partition_column: str | None = None,
-    ) -> Version:
-        """Upsert a batch with one row per key, as `merge_rows` describes; or create the table.
+    def merge(self, batch: DataFrame, key: Sequence[str], **how) -> Version:
+        return self.draft().merge(batch, key, **how).publish()
 
-        A small table is simply rewritten. Of any other, only the folders that hold a key of the
-        batch are. The batch is then staged first: it is used several times, and from its true
-        size Spark decides whether it can be broadcast.
-        """
-        matches = same_key(key, nulls_match)
-        base = self._widened(batch, partition_column)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Version:
+        return self.draft().rewrite(change, operation).publish()
 
-        def merge_into(folders: Collection[str], new: DataFrame, **how) -> list[str]:
-            old = self._scan(base, sorted(folders)).drop(_WRITE)
-            merged = merge_rows(old, new, key, order_by=order_by, nulls_match=nulls_match, **how)
-            return self._write(merged, base.partition_column)
+    def compact(self, sort_by_key: bool = False) -> Version:
+        return self.draft().compact(sort_by_key).publish()
 
-        touched = set(base.folders)
-        if not touched:
-            written = self._write(conform(batch, base.schema), base.partition_column)
-        elif self._is_small(base):
-            written = merge_into(touched, batch, small_target=True)
-        else:
-            with staged(batch) as new:
-                touched = self._folders_matching(base, new, matches)
-                written = merge_into(touched, new)
-        untouched = [folder for folder in base.folders if folder not in touched]
-        return self._publish(base, "merge", [*untouched, *written])
+    def append_days(self, rows: DataFrame, day: str) -> list[Version]:
+        """Append the rows of many days with one write, as one version per day in date order."""
+        draft = self.draft()
+        before = draft.version
+        if before.number and before.partition_column != day:
+            raise ConfigError(f"{self.path} is not partitioned by {day}")
+        after = draft.append(rows, day).version
+        ends = range(len(before.parts) + 1, len(after.parts) + 1)
+        return [
+            self._store(after, number=number, parts=after.parts[:end])
+            for number, end in enumerate(ends, start=before.number + 1)
+        ]
 
     def restore(self, number: int) -> Version:
         """Make an earlier version current again. No data is copied, and this too can be undone."""
-        current, earlier = self.version(), self.version(number)
-        base = replace(earlier, number=current.number, progress=current.progress)
-        return self._publish(base, f"restore {number}", earlier.folders)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Version:
-        """Replace the rows by `change(rows)`; fails if another writer got in between."""
-        base = self.version()
-        rows = change(self.read(base.number))
-        written = self._write(rows, base.partition_column)
-        return self._publish(replace(base, schema=rows.schema.toNullable()), operation, written)
+        earlier = self.version(number)
+        return self._store(earlier, number=self.version().number + 1, operation=f"restore {number}")
 
-    def compact(self) -> Version:
-        """Rewrite the small files of many loads as evenly sized ones."""
-        return self.rewrite(lambda rows: rows.hint("rebalance"), "compact")
+    def _store(self, like: Version, **changes) -> Version:
+        version = replace(like, committed_at=utc_now().isoformat(), **changes)
+        store_version(self._versions, version)
+        return version
 
     @property
     def _data(self) -> SharedPath:
         return SharedPath(self.spark, self.path) / "_data"
 
-    def _widened(self, rows: DataFrame, partition_column: str | None) -> Version:
-        base = self.version()
-        if base.schema is None:
-            return replace(base, schema=rows.schema.toNullable(), partition_column=partition_column)
-        return replace(base, schema=widen(base.schema, rows.schema))
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = T.StructType([*version.schema, T.StructField(_WRITE, T.StringType())])
-        if not folders:
-            return empty(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self._data))
-        rows = reader.parquet(*(literal_glob(f"{self._data}/{folder}") for folder in folders))
-        return rows.selectExpr(*map(quoted, schema.names)) if version.partition_column else rows
-
-    def _is_small(self, version: Version) -> bool:
-        sizes = accumulate((self._data / folder).size() for folder in version.folders)
-        return not version.partition_column and all(size <= self.small_bytes for size in sizes)
-
-    def _folders_matching(self, version: Version, batch: DataFrame, matches: Column) -> set[str]:
-        """The folders with a key of the batch, found by reading key columns only."""
-        if len(version.folders) == 1 and not version.partition_column:
-            return set(version.folders)
-        day = named(version.partition_column) if version.partition_column else F.lit(None)
-        old = self._scan(version, version.folders).alias("old")
-        places = old.join(batch.alias("new"), matches, "left_semi")
-        places = places.select(_WRITE, day.cast("string")).distinct()
-        folders = {(f.partition("/")[0], day_of(f)): f for f in version.folders}
-        return {folders[f"{_WRITE}={write}", day] for write, day in places.collect()}
-
-    def _write(self, rows: DataFrame, partition_column: str | None) -> list[str]:
-        """Write rows where no reader looks yet, and return the new folders."""
-        folder = f"{_WRITE}={uuid4().hex}"
-        if partition_column is None:
-            rows.write.parquet(str(self._data / folder))
-            return [folder]
-        if rows.schema[partition_column].dataType != T.DateType():
-            raise ConfigError(f"only a date can partition a table, and {partition_column} is none")
-        # Rebalancing gathers each day into few files, and still splits a day that is very large.
-        by_day = rows.hint("rebalance", named(partition_column))
-        by_day.write.partitionBy(partition_column).parquet(str(self._data / folder))
-        days = SharedPath(self.spark, literal_glob(f"{self._data}/{folder}")) / "*=*"
-        return [f"{folder}/{day.name}" for day in days.matches()]
-
-    def _publish(self, base: Version, operation: str, folders: Sequence[str]) -> Version:
-        version = replace(
-            base,
-            number=base.number + 1,
-            operation=operation,
-            committed_at=utc_now().isoformat(),
-            folders=tuple(folders),
-            progress={**base.progress, **dict([self.stamp] if self.stamp else [])},
-        )
-        content = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        file = SharedPath(self.spark, self.path) / "_versions" / _version_file(version.number)
-        try:
-            file.create(content.encode())
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.path} changed while this load was writing") from error
-        return version
-
-
-def _version_file(number: int) -> str:
-    return f"{number:08d}.json"
+    @property
+    def _versions(self) -> SharedPath:
+        return SharedPath(self.spark, self.path) / "_versions"

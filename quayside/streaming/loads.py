@@ -10,9 +10,10 @@ from quayside.config import SourceConfig
 from quayside.functions.columns import named
 from quayside.operators.merge import same_key
 from quayside.plans.run import run
+from quayside.storage.draft import Draft
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
-from quayside.streaming.sinks import write_stream
+from quayside.streaming.sinks import for_each_batch, write_stream
 
 
 def load_stream(
@@ -29,11 +30,10 @@ def load_stream(
     failure stops the stream, so that a restart tries the same batch again.
     """
 
-    def store(batch: DataFrame, table: Table) -> None:
-        stream_id, number = table.stamp
-        run(warehouse, batch, config, f"{stream_id}-{number}", table).raise_unless_empty()
+    def store(batch: DataFrame, stream_id: str, number: int) -> None:
+        run(warehouse, batch, config, f"{stream_id}-{number}", resuming=True).raise_unless_empty()
 
-    return write_stream(stream, warehouse.table(config.target), checkpoint, store, every=every)
+    return for_each_batch(stream, checkpoint, store, every=every)
 
 
 def append_keyed_rows(
@@ -48,8 +48,12 @@ def append_keyed_rows(
         F.count("*").alias("source_count"),
         F.count_if(named(key).isNull()).alias("rejected_count"),
     )
+
+    def prepare(batch: DataFrame) -> Draft:
+        return table.draft().append(batch)
+
     accepted = counted.where(named(key).isNotNull())
-    return write_stream(accepted, table, checkpoint, lambda b, t: t.append(b), every=every)
+    return write_stream(accepted, checkpoint, table, prepare, every=every)
 
 
 def append_new_events(
@@ -61,13 +65,13 @@ def append_new_events(
     grows beside it. Stored files outside the batch's key range are skipped by their statistics.
     """
 
-    def store(batch: DataFrame, target: Table) -> None:
-        events = batch.distinct().alias("new")
-        if target.exists():
+    def prepare(batch: DataFrame) -> Draft:
+        draft, events = table.draft(), batch.distinct().alias("new")
+        if draft.version.parts:
             low, high = batch.agg(F.min(named(key)), F.max(named(key))).first()
-            stored = target.read().where(named(key).between(F.lit(low), F.lit(high))).alias("old")
+            stored = table.read().where(named(key).between(F.lit(low), F.lit(high))).alias("old")
             events = events.join(stored, same_key(batch.columns, nulls_match=True), "left_anti")
-        target.append(events)
+        return draft.append(events)
 
     keyed = stream.where(named(key).isNotNull())
-    return write_stream(keyed, table, checkpoint, store, every=every)
+    return write_stream(keyed, checkpoint, table, prepare, every=every)

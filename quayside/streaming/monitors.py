@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import seconds_between, start_of_hour
 from quayside.reports.audit import IS_CLOSING
+from quayside.storage.draft import Draft
 from quayside.storage.scratch import staged
 from quayside.storage.table import Table
 from quayside.streaming.sinks import write_stream
@@ -28,10 +29,10 @@ def count_arrivals(
         F.expr("count_if(landed_on > to_date(event_time)) AS late_count"),
     )
 
-    def store(changed: DataFrame, target: Table) -> None:
-        target.merge(changed, key, nulls_match=True)
+    def prepare(changed: DataFrame) -> Draft:
+        return table.draft().merge(changed, key, nulls_match=True)
 
-    return write_stream(counts, table, checkpoint, store, output_mode="update", every=every)
+    return write_stream(counts, checkpoint, table, prepare, output_mode="update", every=every)
 
 
 def watch_runs(
@@ -58,10 +59,11 @@ def watch_runs(
         F.expr("max(IF(status = 'success', end_time, NULL)) AS succeeded_at"),
     )
 
-    def store(changed: DataFrame, target: Table) -> None:
+    def prepare(changed: DataFrame) -> Draft:
+        draft = table.draft()
         with staged(changed) as known:
-            if target.exists():
-                unchanged = target.read().drop("alert").join(known, "run_id", "left_anti")
+            if draft.version.parts:
+                unchanged = table.read().drop("alert").join(known, "run_id", "left_anti")
                 known = unchanged.unionByName(known)
             start, is_open = F.col("start_time"), ~F.col("closed")
             clock = known.agg(F.max("latest_start")).scalar()
@@ -71,6 +73,6 @@ def watch_runs(
                 .when(is_open & (seconds_between(start, clock) > hung_seconds), "hung")
             )
             stays = F.col("alert").isNotNull() | is_open | (F.col("latest_start") == clock)
-            target.replace(known.withColumn("alert", alert).where(stays))
+            return draft.replace(known.withColumn("alert", alert).where(stays))
 
-    return write_stream(runs, table, checkpoint, store, output_mode="update", every=every)
+    return write_stream(runs, checkpoint, table, prepare, output_mode="update", every=every)

@@ -4,40 +4,58 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.storage.draft import Draft
 from quayside.storage.paths import SharedPath
 from quayside.storage.table import Table
 
 
 def write_stream(
     stream: DataFrame,
-    table: Table,
     checkpoint: str,
-    store: Callable[[DataFrame, Table], object],
+    table: Table,
+    prepare: Callable[[DataFrame], Draft],
     *,
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `store(batch, table)` for each micro-batch; it may change the table once.
+    """Publish the draft of `table` that `prepare` makes from each micro-batch.
 
-    The table's new version records the micro-batch, so one that Spark delivers again after a
-    crash is skipped. The stream runs `every` interval, such as '1 minute'; by default it takes
-    what has arrived and stops.
+    The new version carries a receipt for the micro-batch, so one that Spark delivers again after
+    a crash is skipped.
     """
 
-    def store_once(batch: DataFrame, number: int) -> None:
-        # The id lives in the checkpoint, so a stream started afresh counts its batches afresh.
-        stream_id = json.loads((SharedPath(table.spark, checkpoint) / "metadata").read_bytes())["id"]
-        if number > table.version().progress.get(stream_id, -1):
-            store(batch, replace(table, stamp=(stream_id, number)))
+    def store_once(batch: DataFrame, stream_id: str, number: int) -> None:
+        if table.version().receipts.get(stream_id) != number:
+            prepare(batch).publish({stream_id: number})
         elif output_mode != "append":
             # An aggregation saves its state only when its output is consumed.
             batch.write.format("noop").mode("append").save()
 
+    return for_each_batch(stream, checkpoint, store_once, output_mode=output_mode, every=every)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, str, int], object],
+    *,
+    output_mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call `handle(batch, stream id, batch number)` for each micro-batch.
+
+    The stream runs `every` interval, such as '1 minute'; by default it takes what has arrived
+    and stops. Its id lives in the checkpoint, so a stream started afresh gets a new one.
+    """
+    metadata = SharedPath(stream.sparkSession, checkpoint) / "metadata"
+
+    def with_stream_id(batch: DataFrame, number: int) -> None:
+        handle(batch, json.loads(metadata.read_bytes())["id"], number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).foreachBatch(store_once).start()
+    return writer.option("checkpointLocation", checkpoint).foreachBatch(with_stream_id).start()

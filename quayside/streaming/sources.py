@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.frames import as_schema
-from quayside.functions.columns import FILE, file_bookkeeping, named, quoted
+from quayside.functions.columns import FILE, named, quoted
 from quayside.functions.parsing import parse
 from quayside.sources.csv import csv_options
-from quayside.storage.paths import literal_glob
+from quayside.sources.files import file_bookkeeping
 from quayside.storage.scratch import new_folder
 
 
@@ -56,11 +56,11 @@ def replay(
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
     portion = F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(portions))
-    rows.withColumn("__portion", portion).write.partitionBy("__portion").parquet(f"{folder}/waiting")
+    portioned = rows.withColumn("__portion", portion)
+    portioned.write.parquet(f"{folder}/waiting", partitionBy="__portion")
     for number in range(portions):
         waiting = folder / f"waiting/__portion={number}"
         if waiting.exists():
             waiting.move_to(folder / f"arrived/{number}")
-            arrived = f"{literal_glob(str(folder))}/arrived/*"
-            stream = spark.readStream.schema(rows.schema).parquet(arrived)
+            stream = spark.readStream.schema(rows.schema).parquet(f"{folder.pattern}/arrived/*")
             start(stream, f"{folder}/checkpoint").awaitTermination()

@@ -16,7 +16,7 @@ MARK_SLOTS = (1, 2)
 _VERBATIM = (
     "config_id source_system source_type datasource source_schema source_table source_path "
     "delimiter sheet_name load_type partition_column num_partitions declared_schema type_hints "
-    "records_field look_back"
+    "records_field look_back partition_by"
 ).split()
 # Settings that are off unless their optional control column says 'true'.
 _SWITCHES = ("newer_wins", "filter_by_mark", "new_files_only", "block_lost_columns", "quarantine")
@@ -65,6 +65,7 @@ class SourceConfig:
     new_files_only: bool = False
     block_lost_columns: bool = False
     quarantine: bool = False
+    partition_by: str | None = None
 
     source_type: str = ""
     source_path: str | None = None

@@ -187,7 +187,7 @@ UNION ALL SELECT b.* FROM batch b LEFT JOIN target t ON t.txn_id = b.txn_id
 def upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into transactions stored by date; `touched` tells if a row's date was written to."""
     stored = stored_transactions(spark, data_dir)
-    config = replace(MERGE_TRANSACTIONS, partition_column="txn_date")
+    config = replace(MERGE_TRANSACTIONS, partition_by="txn_date")
     table = _load_into(stored, transactions_of(read_feed(spark, data_dir)), config)
     changed = {day_of(part) for part in set(table.version(1).parts) ^ set(table.version().parts)}
     day = F.coalesce(F.col("txn_date").cast("string"), F.lit(""))

@@ -127,7 +127,7 @@ def warehouse_with(
     if config.marks:
         warehouse.control.add(config)
     table = warehouse.table(config.target)
-    table.replace(rows, config.partition_column, config.key if unique else ())
+    table.replace(rows, config.partition_by, config.key if unique else ())
     return warehouse, table
 
 

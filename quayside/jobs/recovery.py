@@ -133,7 +133,7 @@ def failed_load_keeps_target(spark: SparkSession, data_dir: str) -> DataFrame:
         stored.append(labelled_rows(warehouse.table(config.target), run_no=number))
     return (
         from_records(spark, runs, "run_id STRING, run_no INT, folder STRING")
-        .join(warehouse.audit.read().where(IS_CLOSING), "run_id")
+        .join(warehouse.audit.read().where(audit.IS_CLOSING), "run_id")
         .join(union_all(stored).groupBy("run_no").count(), "run_no", "left")
         .selectExpr(
             "run_no",

@@ -6,7 +6,7 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from quayside.config import SourceConfig
 from quayside.errors import NothingNew, NothingToLoad, SchemaConflict
@@ -101,9 +101,8 @@ def _add(rows: DataFrame, draft: Draft, config: SourceConfig) -> Draft:
 
 
 def _partition_column(rows: DataFrame, config: SourceConfig) -> str | None:
-    """The setting also names keys for database ranges; only a date makes sensible folders."""
-    field = find_field(rows.schema, config.partition_column or "")
-    return field.name if field and field.dataType == DateType() else None
+    field = find_field(rows.schema, config.partition_by or "")
+    return field.name if field else None
 
 
 def _shuffles_by_date(rows: DataFrame, stored: Version, config: SourceConfig) -> bool:

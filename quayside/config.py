@@ -16,7 +16,7 @@ MARK_SLOTS = (1, 2)
 _VERBATIM = (
     "config_id source_system source_type datasource source_schema source_table source_path "
     "delimiter sheet_name load_type partition_column num_partitions declared_schema type_hints "
-    "records_field look_back partition_by"
+    "records_field look_back partition_by file_name_column"
 ).split()
 # Settings that are off unless their optional control column says 'true'.
 _SWITCHES = ("newer_wins", "filter_by_mark", "new_files_only", "block_lost_columns", "quarantine")
@@ -66,6 +66,7 @@ class SourceConfig:
     block_lost_columns: bool = False
     quarantine: bool = False
     partition_by: str | None = None
+    file_name_column: str | None = None
 
     source_type: str = ""
     source_path: str | None = None
@@ -120,19 +121,6 @@ class SourceConfig:
         }
         return {name: value for name, value in row.items() if value not in (None, "")}
 
-    @property
-    def moving_marks(self) -> tuple[Mark, ...]:
-        """The marks that a successful load advances.
-
-        A filtering mark starts by itself. Otherwise marks only record the progress of
-        incremental loads, and only once someone has given them a first value.
-        """
-        if self.filter_by_mark:
-            return self.marks
-        if self.load_type != "incremental":
-            return ()
-        return tuple(mark for mark in self.marks if mark.value is not None)
-
     @property
     def look_back_days(self) -> int:
         """How far before its mark a filtered read begins, from text such as '3 days'."""

@@ -33,11 +33,22 @@ def packed(names: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def ordering(names: Sequence[str]) -> Column:
+    """One value that sorts rows by these columns and is never null, as `max_by` needs it."""
+    # POSITION is never null, and a struct around it would only slow down every comparison.
+    return F.col(POSITION) if list(names) == [POSITION] else packed(names)
+
+
+def optional_text(rows: DataFrame, name: str) -> Column:
+    """A text column that only some readers attach; null where the rows lack it."""
+    return F.col(name) if name in rows.columns else F.lit(None).cast("string")
+
+
 def data_schema(rows: DataFrame) -> StructType:
     """The columns that belong to the source, without the bookkeeping."""
     return StructType([field for field in rows.schema if field.name not in BOOKKEEPING])
 
 
 def landed_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Declare which columns give the landing order of rows that did not come from files."""
-    return rows.withColumn(POSITION, packed(columns))
+    """Declare the never-null columns that give the landing order of rows not read from files."""
+    return rows.withColumn(POSITION, packed(columns) if len(columns) > 1 else named(columns[0]))

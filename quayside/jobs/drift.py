@@ -8,13 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.config import SourceConfig, Target
 from quayside.errors import SchemaConflict
 from quayside.frames import empty, from_records, union_all
 from quayside.functions.columns import data_schema
 from quayside.jobs.inputs import (
     ACCOUNTS,
     LANDING_ORDER,
+    csv_source,
     labelled_rows,
     land_apart,
     landing_lines,
@@ -27,14 +27,12 @@ from quayside.operators.schema import find_drift
 from quayside.plans.run import run
 from quayside.reports import quality
 
-MERGE_ACCOUNTS = SourceConfig(
-    Target("accounts"),
-    load_type="incremental",
-    key=("account_id",),
-    source_type="csv",
-    source_path="landing/accounts",
-    type_hints=ACCOUNTS,
-    infer_types=False,
+MERGE_ACCOUNTS = csv_source(
+    "accounts", load_type="incremental", key=("account_id",), type_hints=ACCOUNTS, infer_types=False
+)
+
+_VERDICT_COLUMNS = (
+    "delivery STRING, status STRING, new_columns ARRAY<STRING>, missing_columns ARRAY<STRING>"
 )
 
 
@@ -88,9 +86,8 @@ def breaking_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
         stored.append(labelled_rows(table, delivery=delivery))
-    columns = "delivery STRING, status STRING, new_columns ARRAY<STRING>, missing_columns ARRAY<STRING>"
     sizes = union_all(stored).groupBy("delivery").agg(F.count("*").alias("target_rows"))
-    return from_records(spark, verdicts, columns).join(sizes, "delivery", "left").fillna(0)
+    return from_records(spark, verdicts, _VERDICT_COLUMNS).join(sizes, "delivery", "left").fillna(0)
 
 
 def upsert_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.config import Mark, SourceConfig, Target
 from quayside.jobs.inputs import (
+    APP_LOG,
     CUSTOMERS,
     FIRST_MARK,
-    MERGE_TRANSACTIONS,
     PAYMENTS,
     PRODUCTS,
     READINGS,
@@ -20,6 +20,7 @@ from quayside.jobs.inputs import (
     TICKET_PAGE,
     TICKETS,
     TRANSACTIONS,
+    csv_source,
     land,
     land_for,
     land_in_two_runs,
@@ -33,20 +34,14 @@ from quayside.reports.targets import rejections
 from quayside.sources.archive import unpack_archive
 from quayside.sources.registry import Sources
 from quayside.storage.paths import SharedPath
+from quayside.storage.quarantine import Quarantine
 from quayside.storage.warehouse import Warehouse
 
-APP_LOG = (
-    "event_id BIGINT, customer_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING,"
-    " device STRUCT<os: STRING, version: STRING>, tags ARRAY<STRING>, screen STRING"
+APPEND_READINGS = csv_source(
+    "readings", load_type="append", delimiter="\t", header=False, declared_schema=READINGS
 )
-APPEND_READINGS = SourceConfig(
-    Target("readings"),
-    load_type="append",
-    source_type="csv",
-    source_path="landing/readings",
-    delimiter="\t",
-    header=False,
-    declared_schema=READINGS,
+APPEND_PAYMENTS = csv_source(
+    "payments", load_type="append", declared_schema=PAYMENTS, quarantine=True
 )
 
 
@@ -74,10 +69,10 @@ FROM {last_records(csv_records("landing/customers", CUSTOMERS), "customer_id")}
 
 def transactions_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the transactions from the early files, merge the later ones, and show the mark."""
-    config = replace(
-        MERGE_TRANSACTIONS,
-        source_type="csv",
-        source_path="landing/transactions",
+    config = csv_source(
+        "transactions",
+        load_type="incremental",
+        key=("txn_id",),
         declared_schema=TRANSACTIONS,
         marks=(Mark("txn_date", str(FIRST_MARK)),),
     )
@@ -202,17 +197,30 @@ SELECT * EXCLUDE (file_name, record_no) FROM {last_records("records", "ticket_id
 """
 
 
+def csv_typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sound payments in the target, and malformed ones with their text in its quarantine.
+
+    Returns the rows of both, each with its file and the values that could be read.
+    """
+    config = replace(APPEND_PAYMENTS, file_name_column="file_name")
+    columns, warehouse = f"file_name STRING, {PAYMENTS}", new_warehouse(spark)
+    sound = _run_each(warehouse, [land_for(spark, data_dir, [config])], config, columns)
+    malformed = Quarantine(warehouse.table(config.target)).rows(columns)
+    return sound.withColumn("malformed", F.lit(False)).unionByName(
+        malformed.withColumn("malformed", F.lit(True))
+    )
+
+
+CSV_TYPED_QUARANTINE_SQL = f"""
+SELECT file_name, payment_id, customer_id, amount, paid_on, method,
+       {IS_MALFORMED_PAYMENT} AS malformed
+FROM {csv_records("landing/payments", PAYMENTS)}
+"""
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payments, then count what each file lost and why, to take it up with the sender."""
-    config = SourceConfig(
-        Target("payments"),
-        load_type="append",
-        key=("payment_id",),
-        source_type="csv",
-        source_path="landing/payments",
-        declared_schema=PAYMENTS,
-        quarantine=True,
-    )
+    config = replace(APPEND_PAYMENTS, key=("payment_id",))
     warehouse = new_warehouse(spark)
     run(warehouse, land_for(spark, data_dir, [config]), config).raise_unless_empty()
     return rejections(warehouse.table(config.target)).select("file_name", "reason", "records")
@@ -229,13 +237,7 @@ WHERE reason IS NOT NULL GROUP BY file_name, reason
 
 
 def _full_load(spark: SparkSession, data_dir: str, name: str, columns: str, key: str) -> DataFrame:
-    config = SourceConfig(
-        Target(name),
-        key=(key,),
-        source_type="csv",
-        source_path=f"landing/{name}",
-        declared_schema=columns,
-    )
+    config = csv_source(name, key=(key,), declared_schema=columns)
     return _run_each(new_warehouse(spark), [land_for(spark, data_dir, [config])], config, columns)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from quayside.storage.warehouse import Warehouse
 
 # Feeds carry the day of their delivery and a number that rises in landing order.
 DAY = "landed_on"
-LANDING_ORDER = (DAY, "arrival_no")
+ARRIVAL = "arrival_no"
+LANDING_ORDER = (DAY, ARRIVAL)
 
 # The stored transactions reach up to this day; the feeds begin after it.
 FIRST_MARK = date(2024, 3, 31)
@@ -36,18 +38,18 @@ MERGE_TRANSACTIONS = SourceConfig(
     Target("transactions"), config_id=1, load_type="incremental", key=("txn_id",)
 )
 
-_ARRIVAL = "arrival_no BIGINT, landed_on DATE"
+_LANDING = "arrival_no BIGINT, landed_on DATE"
 _TRANSACTION = (
     "txn_id BIGINT, customer_id BIGINT, product_id STRING, amount DOUBLE, txn_date DATE,"
     " status STRING, updated_at TIMESTAMP_NTZ"
 )
 # Declared columns of the input tables.
 TABLES = {
-    "txn_feed": f"{_ARRIVAL}, {_TRANSACTION}, fee_micros BIGINT, channel STRING, memo STRING",
+    "txn_feed": f"{_LANDING}, {_TRANSACTION}, fee_micros BIGINT, channel STRING, memo STRING",
     "bronze_txn": f"{_TRANSACTION}, fee_micros INT, branch_code STRING",
-    "customer_feed": f"{_ARRIVAL}, customer_id BIGINT, name STRING, city STRING, signup_date DATE",
+    "customer_feed": f"{_LANDING}, customer_id BIGINT, name STRING, city STRING, signup_date DATE",
     "product_feed": (
-        f"{_ARRIVAL}, product_id STRING, product_name STRING, category STRING, price DOUBLE"
+        f"{_LANDING}, product_id STRING, product_name STRING, category STRING, price DOUBLE"
     ),
     "event_feed": (
         "event_id BIGINT, landed_on DATE, customer_id BIGINT, event_time TIMESTAMP_NTZ,"
@@ -75,6 +77,10 @@ PAYMENTS = "payment_id BIGINT, customer_id BIGINT, amount DOUBLE, paid_on DATE,
 PRODUCTS = "product_id STRING, product_name STRING, category STRING, price DOUBLE"
 READINGS = "_c0 STRING, _c1 TIMESTAMP_NTZ, _c2 DOUBLE, _c3 BIGINT"
 TRANSACTIONS = "txn_id BIGINT, customer_id BIGINT, amount DOUBLE, txn_date DATE, status STRING"
+APP_LOG = (
+    "event_id BIGINT, customer_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING,"
+    " device STRUCT<os: STRING, version: STRING>, tags ARRAY<STRING>, screen STRING"
+)
 TICKET_PAGE = (
     "page BIGINT, data ARRAY<STRUCT<ticket_id: BIGINT, customer_id: BIGINT, state: STRING,"
     " updated_at: TIMESTAMP_NTZ>>"
@@ -131,6 +137,12 @@ def warehouse_with(
     return warehouse, table
 
 
+def csv_source(folder: str, **settings: Any) -> SourceConfig:
+    """The settings that load a landing folder of CSV files into a target of the same name."""
+    path = f"landing/{folder}"
+    return SourceConfig(Target(folder), source_type="csv", source_path=path, **settings)
+
+
 def landing_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
     """The archived lines of the given landing folders, or of all."""
     lines = read_table(spark, data_dir, "landing_lines")

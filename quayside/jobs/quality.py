@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from quayside.config import Target
 from quayside.functions.columns import POSITION
-from quayside.jobs.inputs import DAY, new_warehouse, read_feed, read_table
+from quayside.jobs.inputs import ARRIVAL, DAY, new_warehouse, read_feed, read_table
 from quayside.jobs.shared_sql import LAST_TRANSACTIONS, NEWEST_FIRST, last_per
 from quayside.operators.dedupe import keep_last
 from quayside.operators.validation import validate
 from quayside.reports import quality
+from quayside.storage.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +22,11 @@ log = logging.getLogger(__name__)
 def reject_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the transactions without a key. Returns every row with its verdict."""
     checked = validate(read_feed(spark, data_dir), ["txn_id"])
-    quarantine = new_warehouse(spark).table(Target("transactions", schema="quarantine"))
-    quarantine.append(checked.rejected().drop(POSITION))
-    rejected = quarantine.read().withColumn("verdict", F.lit("rejected"))
-    log.warning("quarantined %d rows without a key in %s", rejected.count(), quarantine.path)
-    accepted = checked.accepted().drop(POSITION).withColumn("verdict", F.lit("accepted"))
-    return accepted.unionByName(rejected)
+    quarantine = Quarantine(new_warehouse(spark).table(Target("transactions")))
+    quarantine.add(checked.rejected())
+    count = quarantine.records().count()
+    log.warning("quarantined %d rows without a key in %s", count, quarantine.table.path)
+    return checked.with_verdict("verdict")
 
 
 REJECT_NULL_KEYS_SQL = """
@@ -89,7 +89,7 @@ FROM txn_feed GROUP BY landed_on
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What deduplication throws away in each delivery: repeats, other versions, newer rows."""
     feed = read_table(spark, data_dir, "txn_feed")
-    return quality.duplicate_conflicts(feed, [DAY, "txn_id"], "arrival_no", "updated_at")
+    return quality.duplicate_conflicts(feed, [DAY, "txn_id"], ARRIVAL, "updated_at")
 
 
 DUPLICATE_KEY_CONFLICTS_SQL = """

@@ -34,6 +34,7 @@ from quayside.jobs.shared_sql import LAST_TRANSACTIONS, last_per, merged_into_st
 from quayside.operators.dedupe import collapse_copies
 from quayside.plans.batch import resume_batch, run_configs
 from quayside.plans.load import load, prepare
+from quayside.plans.restore import restore_target
 from quayside.plans.run import finish, new_batch_id, run
 from quayside.reports import audit, targets
 from quayside.storage.table import Table
@@ -55,27 +56,26 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, stops_after in enumerate((prepare, load, None), start=1):
         warehouse = Warehouse(spark, root)
         settings = warehouse.control.get(config.config_id)
-        table = warehouse.table(settings.target)
         started = warehouse.audit.started(settings, new_batch_id())
         with suppress(NothingToLoad):
             if stops_after:
-                stops_after(batch, table, settings)
+                stops_after(batch, warehouse.table(settings.target), settings)
             else:
                 finish(warehouse, batch, settings, started).raise_unless_empty()
-        found.append(_what_a_reader_finds(warehouse, table, attempt))
+        found.append(_what_a_reader_finds(warehouse, settings.target, attempt))
     return union_all(found)
 
 
-def _what_a_reader_finds(warehouse: Warehouse, table: Table, attempt: int) -> DataFrame:
-    """Stored files never change, so this shows the state of now, whenever it is computed."""
-    mark = warehouse.control.read().select("incremental_value_1")
-    runs = audit.runs(warehouse.audit.read())
-    unfinished = runs.agg(F.count_if(F.col("outcome") == "unfinished"))
+def _what_a_reader_finds(warehouse: Warehouse, target: Target, attempt: int) -> DataFrame:
+    """The stored state as of now. Tables keep their versions; the audit log is counted at once."""
+    unfinished = audit.unfinished_runs(warehouse.audit.read()).count()
+    totals = (F.count("*").alias("target_rows"), F.sum("amount").alias("amount_sum"))
     return (
-        table.read()
-        .agg(F.count("*").alias("target_rows"), F.sum("amount").alias("amount_sum"))
-        .select(F.lit(attempt).alias("attempt"), "*")
-        .withColumns({"stored_mark": mark.scalar(), "unfinished_runs": unfinished.scalar()})
+        warehouse.table(target)
+        .read()
+        .agg(F.lit(attempt).alias("attempt"), *totals)
+        .withColumn("stored_mark", warehouse.control.read().select("incremental_value_1").scalar())
+        .withColumn("unfinished_runs", F.lit(unfinished).cast("long"))
     )
 
 
@@ -148,8 +148,8 @@ def failed_load_keeps_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two runs into the transactions, then roll the second one back."""
-    table, after_first = _merge_two_runs(spark, data_dir)
-    table.restore(after_first)
+    warehouse, table, after_first = _merge_two_runs(spark, data_dir)
+    restore_target(warehouse, MERGE_TRANSACTIONS.target, after_first)
     return table.read()
 
 
@@ -159,7 +159,7 @@ TARGET_RESTORE_SQL = f"SELECT * FROM {merged_into_stored(_FIRST_RUN)}"
 
 def target_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rolling back the second of two runs would undo: each key, and the columns it changed."""
-    table, after_first = _merge_two_runs(spark, data_dir)
+    _, table, after_first = _merge_two_runs(spark, data_dir)
     return targets.version_changes(table, MERGE_TRANSACTIONS.key, after_first)
 
 
@@ -176,14 +176,14 @@ WHERE o.txn_id IS NULL OR len(changed_columns) > 0
 """
 
 
-def _merge_two_runs(spark: SparkSession, data_dir: str) -> tuple[Table, int]:
+def _merge_two_runs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Table, int]:
     """The transactions after both runs, and the number of the version that the first one left."""
     warehouse, table = warehouse_with(stored_transactions(spark, data_dir))
     first, second = map(transactions_of, in_two_runs(read_feed(spark, data_dir)))
     run(warehouse, first, MERGE_TRANSACTIONS).raise_unless_empty()
     after_first = table.version().number
     run(warehouse, second, MERGE_TRANSACTIONS).raise_unless_empty()
-    return table, after_first
+    return warehouse, table, after_first
 
 
 def append_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.config import Target
+from quayside.config import SourceConfig
 from quayside.errors import SourceNotFound
 from quayside.frames import as_schema, empty
-from quayside.functions.columns import FILE, MALFORMED, POSITION
-from quayside.jobs.inputs import (
-    ACCOUNTS,
-    BRANCHES,
-    CUSTOMERS,
-    PAYMENTS,
-    land,
-    landing_lines,
-    new_warehouse,
-)
-from quayside.jobs.shared_sql import IS_MALFORMED_PAYMENT, csv_records
+from quayside.functions.columns import FILE
+from quayside.jobs.inputs import ACCOUNTS, BRANCHES, CUSTOMERS, csv_source, land_for, landing_lines
+from quayside.jobs.shared_sql import csv_records
 from quayside.operators.schema import conform
-from quayside.operators.validation import validate
 from quayside.reports import landing
-from quayside.sources.csv import read_csv
-from quayside.sources.text_types import ColumnTypes
-from quayside.storage.scratch import staged
+from quayside.sources.registry import Sources
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +23,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Types are inferred. Should a stray value change a column's type, the folder is read again
     with the usual types, which makes that value null.
     """
-    read = _reader(spark, data_dir, "landing/customers", CUSTOMERS)
-    rows = read()
+    config = csv_source("customers")
+    sources = land_for(spark, data_dir, [config])
+    rows = _read(sources, config)
     found = {name: "bigint" if inferred == "int" else inferred for name, inferred in rows.dtypes}
     if any(found.get(f.name) != f.dataType.simpleString() for f in as_schema(CUSTOMERS)):
-        rows = read(types=ColumnTypes(CUSTOMERS))
+        rows = _read(sources, replace(config, declared_schema=CUSTOMERS))
     return _with_file_name(rows, CUSTOMERS)
 
 
@@ -51,8 +40,8 @@ FROM {csv_records("landing/customers", CUSTOMERS)}
 
 def csv_scan_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pipe-separated branches without type inference, so that codes keep leading zeros."""
-    read = _reader(spark, data_dir, "landing/branches", BRANCHES)
-    return conform(read(delimiter="|", types=ColumnTypes(infer=False)), as_schema(BRANCHES))
+    config = csv_source("branches", delimiter="|", infer_types=False)
+    return conform(_read(land_for(spark, data_dir, [config]), config), as_schema(BRANCHES))
 
 
 CSV_SCAN_AS_TEXT_SQL = f"""
@@ -63,8 +52,8 @@ FROM {csv_records("landing/branches", BRANCHES, "|")}
 
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, whose files add, drop and reorder columns, with each value in its column."""
-    read = _reader(spark, data_dir, "landing/accounts", ACCOUNTS)
-    return _with_file_name(read(types=ColumnTypes(ACCOUNTS)), ACCOUNTS)
+    config = csv_source("accounts", declared_schema=ACCOUNTS)
+    return _with_file_name(_read(land_for(spark, data_dir, [config]), config), ACCOUNTS)
 
 
 CSV_SCAN_BY_HEADER_SQL = f"""
@@ -73,33 +62,6 @@ FROM {csv_records("landing/accounts", ACCOUNTS)}
 """
 
 
-def csv_typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sound payments in a target and malformed ones, with their text, in a quarantine.
-
-    The files are parsed once for both. Returns the two tables together.
-    """
-    columns = f"{PAYMENTS}, {MALFORMED} STRING"
-    read = _reader(spark, data_dir, "landing/payments", columns)
-    rows = _with_file_name(read(types=ColumnTypes(PAYMENTS), strict=True), columns)
-    warehouse = new_warehouse(spark)
-    target = warehouse.table(Target("payments"))
-    quarantine = warehouse.table(Target("payments", schema="quarantine"))
-    with staged(rows) as parsed:
-        checked = validate(parsed)
-        malformed = checked.rejected().drop(POSITION).withColumnRenamed(MALFORMED, "raw_text")
-        quarantine.append(malformed)
-        target.append(checked.kept())
-    set_aside = quarantine.read().drop("raw_text").withColumn("malformed", F.lit(True))
-    return target.read().withColumn("malformed", F.lit(False)).unionByName(set_aside)
-
-
-CSV_TYPED_QUARANTINE_SQL = f"""
-SELECT file_name, payment_id, customer_id, amount, paid_on, method,
-       {IS_MALFORMED_PAYMENT} AS malformed
-FROM {csv_records("landing/payments", PAYMENTS)}
-"""
-
-
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CSV files gained, lost or reordered columns since their folder's first file."""
     return landing.header_drift(landing_lines(spark, data_dir))
@@ -140,19 +102,12 @@ FROM files
 """
 
 
-def _reader(
-    spark: SparkSession, data_dir: str, folder: str, columns: str
-) -> Callable[..., DataFrame]:
-    """`read_csv` for a landing folder; it gives `columns` without rows if no file has landed."""
-    path = f"{land(landing_lines(spark, data_dir, folder)).root}/{folder}"
-
-    def read(**how) -> DataFrame:
-        try:
-            return read_csv(spark, path, **how)
-        except SourceNotFound:
-            return empty(spark, columns)
-
-    return read
+def _read(sources: Sources, config: SourceConfig) -> DataFrame:
+    """The records of a landing folder; none if no file has landed."""
+    try:
+        return sources.read(config)
+    except SourceNotFound:
+        return empty(sources.spark, f"{FILE} STRING")
 
 
 def _with_file_name(rows: DataFrame, columns: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside.config import Mark
 from quayside.frames import empty
-from quayside.functions.columns import POSITION, data_schema
+from quayside.functions.columns import POSITION, data_schema, landed_by
 from quayside.functions.settings import is_set
 from quayside.jobs.inputs import (
+    ARRIVAL,
     DAY,
     FIRST_MARK,
     FIRST_TIME_MARK,
@@ -105,8 +106,8 @@ def watermark_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all deliveries, each filtered by the mark that the one before it leaves."""
     config = replace(MERGE_TRANSACTIONS, marks=(Mark("txn_date", str(FIRST_MARK)),))
     warehouse, _ = warehouse_with(stored_transactions(spark, data_dir), config)
-    feed = read_feed(spark, data_dir).select(DAY, *TRANSACTION_COLUMNS, POSITION)
-    return merge_backlog(warehouse, feed, config, DAY)
+    feed = landed_by(read_table(spark, data_dir, "txn_feed"), ARRIVAL)
+    return merge_backlog(warehouse, feed.select(DAY, *TRANSACTION_COLUMNS, POSITION), config, DAY)
 
 
 def watermark_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import packed, quoted
+from quayside.functions.columns import ordering, packed, quoted
 
 
 def keep_last(
@@ -23,9 +23,10 @@ def keep_last(
     `copies` names an extra column for the number of rows that the key had, and the columns in
     `drop` are not carried along. This is an aggregate, not a window: every task keeps one
     candidate per key before the shuffle, so a key with a third of the rows sends one per task.
+    Spark sorts by the key to do so, which is fastest with its most selective column first.
     """
     values = [name for name in rows.columns if name not in key and name not in drop]
-    winner = F.max_by(packed(values), packed(order)).alias("__winner")
+    winner = F.max_by(packed(values), ordering(order)).alias("__winner")
     # The key stays outside the struct, so that a join on it can reuse this shuffle.
     columns = [
         quoted(name) if name in key else f"__winner.{quoted(name)}"

@@ -5,33 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.storage.scratch import materialised
+
 # Grid cells grow by a factor of 2**_GRID_STEP from one size to the next.
-_GRID_STEP = 3
+_GRID_STEP = 5
 
 
 def overlapping_pairs(spans: DataFrame, key: str, name: str, start: str, end: str) -> DataFrame:
     """Each pair of spans of a key that overlap: `key`, `first`, `second`, `overlap_seconds`.
 
     `first` and `second` are the unique `name`s, ordered by start and then by name. Spans that
-    only touch do not overlap, and neither do spans without length.
+    only touch do not overlap, and neither do spans without length or without a key.
 
-    Two spans overlap when the later one starts within the earlier. Each span is filed on a grid
-    whose cells are just longer than itself, so in one or two cells, and each start is looked up
-    on every grid in use. The join is on (key, grid, cell): a busy key spreads over its cells, and
-    the work follows the number of real overlaps rather than the square of the key's rows.
+    Two spans overlap when the later one starts within the earlier. Each span is filed on the
+    finest grid whose cells are longer than itself, so in one or two cells, and each start is
+    looked up on every grid in use. The join is on (key, grid, cell): a busy key spreads over its
+    cells, and the work follows the number of real overlaps, not the square of the key's rows.
     """
-
-    def micros(column: str) -> str:
-        since = f"CAST({column} - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(18, 6))"
-        return f"CAST({since} * 1000000 AS BIGINT)"
-
-    timed = spans.where(F.col(end) > F.col(start)).selectExpr(
-        key, f"{name} AS name", f"{micros(start)} AS start", f"{micros(end)} AS end"
-    )
+    columns = (key, f"{name} AS name", f"{_micros(start)} AS start", f"{_micros(end)} AS end")
+    # Both sides of the join and the list of grids read these rows.
+    timed = materialised(spans.where(F.col(end) > F.col(start)).selectExpr(*columns))
     grid = F.expr(f"CAST(ceil(log2(end - start + 1) / {_GRID_STEP}) * {_GRID_STEP} AS INT)")
-    filed = timed.withColumn("grid", grid).withColumn(
-        "cell", F.expr("explode(sequence(shiftright(start, grid), shiftright(end, grid)))")
-    )
+    cells = F.expr("explode(sequence(shiftright(start, grid), shiftright(end, grid)))")
+    filed = timed.withColumn("grid", grid).withColumn("cell", cells)
     starts = (
         timed.withColumn("grids", timed.agg(F.collect_set(grid)).scalar())
         .withColumn("grid", F.explode("grids"))
@@ -39,7 +35,7 @@ def overlapping_pairs(spans: DataFrame, key: str, name: str, start: str, end: st
     )
     return (
         filed.alias("a")
-        .join(starts.alias("b"), [key, "grid", "cell"])
+        .join(starts.alias("b"), ["cell", "grid", key])
         .where("b.start < a.end AND (a.start, a.name) < (b.start, b.name)")
         .selectExpr(
             key,
@@ -48,3 +44,8 @@ def overlapping_pairs(spans: DataFrame, key: str, name: str, start: str, end: st
             "(least(a.end, b.end) - b.start) / 1e6 AS overlap_seconds",
         )
     )
+
+
+def _micros(time: str) -> str:
+    seconds = f"CAST({time} - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(18, 6))"
+    return f"CAST({seconds} * 1000000 AS BIGINT)"

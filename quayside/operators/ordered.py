@@ -1,9 +1,11 @@
-"""Running values along ordered groups, without putting a whole group into one task.
+"""Running values along ordered groups, without putting a large group into one task.
 
 A plain window sorts each key in a single task, which stalls when one source has written a third
-of the log. Here every key is cut into slices that rise with the order, such as spans of time.
+of the log. So hot keys are cut into `slices` that rise with the order, such as spans of time.
 Each slice is summed up in one row, the summaries are carried forward, and the window then runs
-within slices. A task sees one slice of a key, or a few rows per slice.
+within slices. A task sees one slice of a hot key, or a few rows per slice.
+
+`slices` is null for the keys that stay whole, or None if all do; then one plain window is used.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import named, packed
 from quayside.functions.times import time_slice
-from quayside.operators.skew import look_up
+from quayside.operators.skew import hot_key_condition, look_up
 
 # F.sum, F.min or F.max, and the value to apply it to.
 Fold = tuple[Callable[[str], Column], Column]
@@ -26,36 +28,46 @@ _SLICE = "__slice"
 _IS_ROW = "__is_row"
 
 
+def slice_hot_keys(rows: DataFrame, key: Sequence[str], slices: Column) -> Column | None:
+    """Apply `slices` only to the keys that are hot in `rows`, which should be cheap to scan."""
+    is_hot = hot_key_condition(rows, key)
+    return None if is_hot is None else F.when(is_hot, slices)
+
+
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    slices: Column,
+    slices: Column | None,
     folds: Mapping[str, Fold],
     *,
     backwards: bool = False,
 ) -> DataFrame:
     """Add one column per fold: its result over the rows of the key strictly before this one.
 
-    It is null where there is no such value. `slices` must never fall as `order` rises. With
-    `backwards`, the rows strictly after this one are folded instead.
+    It is null where there is no such value. With `backwards`, the rows strictly after this one
+    are folded instead.
     """
     direction = F.desc if backwards else F.asc
-    sliced = rows.withColumns(
-        {_SLICE: slices, _IS_ROW: F.lit(True), **{name: fold[1] for name, fold in folds.items()}}
-    )
+    in_order = [direction(name) for name in order]
+    values = rows.withColumns({name: value for name, (_, value) in folds.items()})
 
-    def folded(window: Window) -> dict[str, Column]:
+    def folded(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(before) for name, (combine, _) in folds.items()}
 
+    if slices is None:
+        return values.withColumns(folded(Window.partitionBy(*key).orderBy(*in_order)))
+
+    sliced = values.withColumns({_SLICE: slices, _IS_ROW: F.lit(True)})
     carried = (
-        sliced.groupBy(*key, _SLICE)
+        sliced.where(F.col(_SLICE).isNotNull())
+        .groupBy(*key, _SLICE)
         .agg(*(combine(name).alias(name) for name, (combine, _) in folds.items()))
         .withColumns(folded(Window.partitionBy(*key).orderBy(direction(_SLICE))))
     )
     # What the earlier slices add up to stands first in each slice, and is dropped afterwards.
-    in_slice = Window.partitionBy(*key, _SLICE).orderBy(_IS_ROW, *map(direction, order))
+    in_slice = Window.partitionBy(*key, _SLICE).orderBy(_IS_ROW, *in_order)
     both = sliced.unionByName(carried, allowMissingColumns=True)
     return both.withColumns(folded(in_slice)).where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
@@ -64,7 +76,8 @@ def with_trailing(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    slices: Column,
+    slices: Column | None,
+    *,
     value: str,
     count: int,
     name: str,
@@ -75,45 +88,50 @@ def with_trailing(
     of a slice do not, so they are looked at again among the first and last rows of all slices.
     """
 
-    def trailing(window: Window) -> Column:
+    def trailing(window: WindowSpec) -> Column:
         return F.array(*(F.lag(value, back).over(window) for back in range(1, count + 1)))
 
+    in_key = Window.partitionBy(*key).orderBy(*order)
+    if slices is None:
+        return rows.withColumn(name, trailing(in_key))
+
     in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
+    is_sliced = F.col(_SLICE).isNotNull()
     placed = rows.withColumn(_SLICE, slices).withColumns(
         {
             name: trailing(in_slice),
-            "__is_first": F.lag(F.lit(False), count, True).over(in_slice),
-            "__is_last": F.lead(F.lit(False), count, True).over(in_slice),
+            "__is_first": is_sliced & F.lag(F.lit(False), count, True).over(in_slice),
+            "__is_last": is_sliced & F.lead(F.lit(False), count, True).over(in_slice),
         }
     )
-    firsts = (
-        placed.where("__is_first OR __is_last")
-        .withColumn(name, trailing(Window.partitionBy(*key).orderBy(*order)))
-        .where("__is_first")
-    )
-    return placed.where("NOT __is_first").unionByName(firsts).drop("__is_first", "__is_last")
+    edges = placed.where("__is_first OR __is_last").withColumn(name, trailing(in_key))
+    whole = placed.where("NOT __is_first").unionByName(edges.where("__is_first"))
+    return whole.drop(_SLICE, "__is_first", "__is_last")
 
 
 def join_as_of(
     rows: DataFrame,
     versions: DataFrame,
     key: str,
+    *,
     at: str,
     version_order: Sequence[str],
     name: str,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct `name`: the key's last version at or before the row's time `at`, if any.
 
-    `version_order` starts with the versions' time column and must leave no ties.
+    `version_order` starts with the versions' time column and must leave no ties. `like` is a
+    table that is cheaper to scan than `rows` and has the same hot keys.
     """
     content = [*version_order, *(c for c in versions.columns if c not in (key, *version_order))]
     timeline = rows.withColumns({"__at": named(at), "__asks": F.lit(True)}).unionByName(
         versions.select(key, named(version_order[0]).alias("__at"), packed(content).alias(name)),
         allowMissingColumns=True,
     )
-    known = with_running(
-        timeline, [key], ["__at", "__asks"], time_slice("__at"), {name: (F.max, F.col(name))}
-    )
+    keys = (rows if like is None else like).select(key).union(versions.select(key))
+    slices = slice_hot_keys(keys, [key], time_slice("__at"))
+    known = with_running(timeline, [key], ["__at", "__asks"], slices, {name: (F.max, F.col(name))})
     return known.where("__asks").drop("__at", "__asks")
 
 
@@ -130,5 +148,7 @@ def with_rank(rows: DataFrame, column: str, name: str, slices: int = 256) -> Dat
     placed = Bucketizer(splits=splits, inputCol="__value", outputCol="__place").transform(
         counts.withColumn("__value", value)
     )
-    ranks = with_running(placed, [], [column], F.col("__place"), {name: (F.sum, F.col("__rows"))})
-    return look_up(rows, ranks.select(column, (F.coalesce(name, F.lit(0)) + 1).alias(name)), column)
+    place = F.coalesce("__place", F.lit(-1))
+    smaller = with_running(placed, [], [column], place, {name: (F.sum, F.col("__rows"))})
+    ranks = smaller.select(column, (F.coalesce(name, F.lit(0)) + 1).alias(name))
+    return look_up(rows, ranks, column)

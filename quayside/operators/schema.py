@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,13 +66,39 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
             return F.lit(None).cast(wanted.dataType).alias(wanted.name)
         if field.simpleString() == wanted.simpleString():
             return quoted(field.name)
-        return _convert(named(field.name), field.dataType, wanted.dataType).alias(wanted.name)
+        return convert(named(field.name), field.dataType, wanted.dataType).alias(wanted.name)
 
     if rows.schema.simpleString() == schema.simpleString():
         return rows
     return rows.select(*map(column, schema))
 
 
+def convert(
+    value: Column,
+    have: T.DataType,
+    want: T.DataType,
+    cast: Callable[[Column, T.DataType], Column] = lambda value, to: value.cast(to),
+) -> Column:
+    """Apply `cast` to the plain values inside a nested one, matching struct fields by name."""
+    match have, want:
+        case _ if have == want:
+            return value
+        case T.StructType(), T.StructType():
+            fields = []
+            for wanted in want:
+                if field := find_field(have, wanted.name):
+                    inner = convert(value[field.name], field.dataType, wanted.dataType, cast)
+                else:
+                    inner = F.lit(None).cast(wanted.dataType)
+                fields.append(inner.alias(wanted.name))
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case T.ArrayType(elementType=old), T.ArrayType(elementType=new):
+            return F.transform(value, lambda item: convert(item, old, new, cast))
+        case T.MapType(valueType=old), T.MapType(valueType=new):
+            return F.transform_values(value, lambda _, item: convert(item, old, new, cast))
+    return cast(value, want)
+
+
 def _wider(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataType:
     match stored, incoming:
         case T.StructType(), T.StructType():
@@ -95,22 +122,3 @@ def _wider(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataType:
     raise SchemaConflict(
         f"column {name} is stored as {stored.simpleString()} but came as {incoming.simpleString()}"
     )
-
-
-def _convert(value: Column, have: T.DataType, want: T.DataType) -> Column:
-    """Like a cast, but struct fields are matched by name rather than by position."""
-    match have, want:
-        case T.StructType(), T.StructType():
-            fields = []
-            for wanted in want:
-                field = find_field(have, wanted.name)
-                inner = (value[field.name], field.dataType) if field else (F.lit(None), T.NullType())
-                fields.append(_convert(*inner, wanted.dataType).alias(wanted.name))
-            return F.when(value.isNotNull(), F.struct(*fields))
-        case T.ArrayType(), T.ArrayType():
-            return F.transform(value, lambda x: _convert(x, have.elementType, want.elementType))
-        case T.MapType(), T.MapType():
-            return F.transform_values(
-                value, lambda _, x: _convert(x, have.valueType, want.valueType)
-            )
-    return value.cast(want)

@@ -1,4 +1,4 @@
-"""Finding frequent values, and joining on them without a straggler."""
+"""Finding hot keys, and joining on them without a straggler."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from quayside.functions.columns import named, quoted
 
 SALT = "__salt"
 
+# A key that fills this share of the rows is hot.
 _HOT_SHARE = 0.005
-_SALTS = 64
+_FEWEST_SALTS = 64
 
 
 def frequent_values(name: str, share: float) -> Column:
@@ -27,26 +28,40 @@ def frequent_values(name: str, share: float) -> Column:
     return F.expr(f"filter({top}, value -> value.count >= {share} * count(*))")
 
 
+def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds where `key` is hot in `rows`, or None if no key is.
+
+    This scans the key columns once, right away, and fetches the hashes of 400 keys at most.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, key))})"
+    hashes = rows.selectExpr(f"{hashed} AS hash")
+    (hot,) = hashes.agg(frequent_values("hash", _HOT_SHARE)["item"]).first()
+    return F.expr(f"{hashed} IN ({', '.join(map(str, hot))})") if hot else None
+
+
 def salted(
     rows: DataFrame, unique: DataFrame, key: Sequence[str], *, like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with the column SALT, to be joined on together with `key`.
 
-    Rows with a hot key get many salts, and only those keys' rows of `unique` are copied for each.
-    The hot keys, 400 at most, come from one scan of the key in `rows`, or in `like` if that is
-    cheaper to scan. A row's salt follows from its partition, so a retried task gives the same.
+    Rows with a hot key are spread over as many salts as a shuffle has partitions, and only those
+    keys' rows of `unique` are copied for each salt. Hot keys are looked for in `rows`, or in
+    `like` if that is cheaper to scan. A row's salt follows from its partition, not from chance,
+    so a retried task sends it to the same place.
     """
-    names = [quoted(name) for name in key]
-    own, other = ([kind for _, kind in side.select(*names).dtypes] for side in (rows, unique))
+    own, other = (
+        [data_type for _, data_type in side.select(*map(quoted, key)).dtypes]
+        for side in (rows, unique)
+    )
     if own != other:
         raise TypeError(f"the key {', '.join(key)} is {own} on one side and {other} on the other")
 
-    hashed = f"xxhash64({', '.join(names)})"
-    hashes = (rows if like is None else like).selectExpr(f"{hashed} AS hash")
-    (hot,) = hashes.agg(frequent_values("hash", _HOT_SHARE)["item"]).first()
-    is_hot = f"{hashed} IN ({', '.join(map(str, hot))})" if hot else "false"
-    spread = F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {_SALTS}), 0)")
-    copied = F.expr(f"explode(sequence(0, IF({is_hot}, {_SALTS - 1}, 0)))")
+    is_hot = hot_key_condition(rows if like is None else like, key)
+    if is_hot is None:
+        return rows.withColumn(SALT, F.lit(0)), unique.withColumn(SALT, F.lit(0))
+    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
+    copied = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(SALT, spread), unique.withColumn(SALT, copied)
 
 

@@ -7,17 +7,19 @@ columns are reported. Bad rows never stop good ones: a batch fails only if nothi
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from threading import Thread
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.config import Mark
 from quayside.errors import ConfigError
-from quayside.functions.columns import BOOKKEEPING, MALFORMED, POSITION, data_schema, quoted
+from quayside.functions.columns import BOOKKEEPING, FILE, MALFORMED, POSITION, data_schema, quoted
 from quayside.operators.dedupe import keep_last
 from quayside.operators.marks import next_mark
 from quayside.operators.schema import Drift, find_drift, find_field
@@ -73,6 +75,11 @@ class Validation:
         """The malformed records and the rows with a null in their key."""
         return self.source.where(self._is_rejected)
 
+    def with_verdict(self, name: str) -> DataFrame:
+        """Every row, with a column that says whether it is 'accepted' or 'rejected'."""
+        verdict = F.expr(f"IF({self._is_rejected}, 'rejected', 'accepted')")
+        return self.source.withColumn(name, verdict).drop(*BOOKKEEPING)
+
     def is_empty(self) -> bool:
         """Whether the batch fails. Stops reading at the first acceptable row."""
         return self.accepted().isEmpty()
@@ -173,7 +180,8 @@ def validate(
         return found.name
 
     if POSITION not in rows.columns:
-        rows = rows.withColumn(POSITION, F.monotonically_increasing_id())
+        place = F.monotonically_increasing_id()
+        rows = rows.withColumn(POSITION, F.struct(FILE, place) if FILE in rows.columns else place)
     return Validation(
         source=rows,
         key=tuple(map(resolve, key)),
@@ -184,9 +192,18 @@ def validate(
 
 
 def _wait_for(observation: Observation) -> dict:
-    """The observed values, or none: they come as an event, which a very busy Spark may drop."""
+    """The observed values, or none.
+
+    They come as an event, which a very busy Spark may drop, and a plan that Spark has found to be
+    empty reports none at all.
+    """
     values: dict = {}
-    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+
+    def fetch() -> None:
+        with suppress(Py4JJavaError):
+            values.update(observation.get)
+
+    waiting = Thread(target=fetch, daemon=True)
     waiting.start()
     waiting.join(_OBSERVATION_SECONDS)
     return values

@@ -8,18 +8,19 @@ date column that tells deliveries apart, and the feed must carry its landing ord
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from quayside.config import SourceConfig
+from quayside.config import Mark, SourceConfig
 from quayside.errors import ConfigError
 from quayside.frames import from_records
-from quayside.functions.columns import POSITION, packed
+from quayside.functions.columns import POSITION, landed_by, named, ordering, quoted
 from quayside.operators.validation import validate
 from quayside.plans.run import run
 from quayside.storage.table import Table
@@ -27,10 +28,12 @@ from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_IS_NEW = "__is_new"
+
 
 def append_backlog(feed: DataFrame, table: Table, config: SourceConfig, day: str) -> DataFrame:
     """Validate each delivery on its own and append it as its own version; return the verdicts."""
-    key = (day, *config.key) if config.key else ()
+    key = (*config.key, day) if config.key else ()
     versions = table.append_days(validate(feed, key, order_by=config.order_by).kept(), day)
     log.info("appended %d deliveries to %s", len(versions), config.target)
     return validate(feed, config.key).summary(by=[day])
@@ -44,50 +47,35 @@ def merge_backlog(
     The last mark is stored after the rows. Returns one line per delivery: the mark before and
     after it, its rows in all, skipped, rejected and merged, and the keys stored afterwards.
     """
-    if len(config.marks) != 1 or not config.marks[0].value:
-        raise ConfigError("a backlog needs exactly one mark, with a value to start from")
-    (mark,) = config.marks
-    if feed.schema[mark.column].dataType != DateType():
-        raise ConfigError(f"a backlog needs a date mark, and {mark.column} is no date")
-
-    has_key = " AND ".join(f"{name} IS NOT NULL" for name in config.key)
-    marks = _marks_by_delivery(feed, config, day, has_key)
-    schedule = from_records(feed.sparkSession, marks, f"{day} DATE, mark_before DATE, mark_after DATE")
+    mark = _date_mark(feed, config)
+    marks = _marks_by_delivery(feed, config, mark, day)
+    columns = f"{quoted(day)} DATE, mark_before DATE, mark_after DATE"
+    schedule = from_records(feed.sparkSession, marks, columns)
+    is_new = F.coalesce(named(mark.column) > F.col("mark_before"), F.lit(False))
     # One row per calendar day is small at any size of the feed.
-    rows = feed.join(F.broadcast(schedule), day)
-    is_new = f"coalesce({mark.column} > mark_before, false)"
+    rows = feed.join(F.broadcast(schedule), day).withColumn(_IS_NEW, is_new)
 
     table = warehouse.table(config.target)
-    stored = table.read() if table.exists() else feed.limit(0)
-    new_rows = rows.where(is_new).withColumn(POSITION, F.struct(day, POSITION))
-    new_rows = new_rows.drop(*schedule.columns)
+    stored_before = table.read() if table.exists() else feed.limit(0)
+    batch = landed_by(rows.where(_IS_NEW), day, POSITION).drop(*schedule.columns, _IS_NEW)
     unmarked = replace(config, marks=(), filter_by_mark=False)
-    if run(warehouse, new_rows, unmarked).raise_unless_empty().error is None:
+    if run(warehouse, batch, unmarked).raise_unless_empty().error is None:
         warehouse.control.store_marks(config.config_id, {mark.slot: str(marks[-1]["mark_after"])})
+    return _counts_by_delivery(rows, stored_before, config.key, day)
 
-    merged_key = F.when(F.expr(f"{is_new} AND {has_key}"), packed(config.key))
-    by_key = rows.groupBy(*schedule.columns, merged_key.alias("key")).agg(
-        F.count("*").alias("source_count"),
-        F.expr(f"count_if(NOT {is_new}) AS skipped"),
-        F.expr(f"count_if({is_new} AND NOT ({has_key})) AS rejected"),
-    )
-    stored_keys = stored.select(packed(config.key).alias("key")).distinct()
-    is_first = F.row_number().over(Window.partitionBy("key").orderBy(day)) == 1
-    return (
-        by_key.unionByName(stored_keys, allowMissingColumns=True)
-        .withColumn("is_first", is_first & F.col("key").isNotNull())
-        .groupBy(*schedule.columns)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("source_count", "skipped", "rejected")),
-            F.count("key").alias("merged"),
-            F.count_if("is_first").alias("target_rows"),
-        )
-        .withColumn("target_rows", F.sum("target_rows").over(Window.orderBy(day)))
-        .where(F.col(day).isNotNull())
-    )
+
+def _date_mark(feed: DataFrame, config: SourceConfig) -> Mark:
+    if len(config.marks) != 1 or not config.marks[0].value:
+        raise ConfigError("a backlog needs exactly one mark, with a value to start from")
+    (mark,) = config.marks
+    if feed.schema[mark.column].dataType != DateType():
+        raise ConfigError(f"a backlog needs a date mark, and {mark.column} is no date")
+    if config.order_by and not config.newer_wins:
+        raise ConfigError("a backlog applies order_by across deliveries, so it needs newer_wins")
+    return mark
 
 
-def _marks_by_delivery(feed: DataFrame, config: SourceConfig, day: str, has_key: str) -> list[dict]:
+def _marks_by_delivery(feed: DataFrame, config: SourceConfig, mark: Mark, day: str) -> list[dict]:
     """The mark before and after each delivery.
 
     A mark depends on the one before: skipping a key's last row lets an earlier row win. A row
@@ -95,21 +83,58 @@ def _marks_by_delivery(feed: DataFrame, config: SourceConfig, day: str, has_key:
     its own date. So the lowest floor per delivery and date decides all, and that summary is
     bounded by the calendar rather than by the number of rows.
     """
-    (mark,) = config.marks
     current = date.fromisoformat(mark.value)
-    counts = F.expr(has_key) & (F.col(mark.column) > F.lit(current))
-    later = Window.partitionBy(day, *config.key).orderBy(F.desc("last"))
-    floor = F.max("date").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    key = [quoted(name) for name in config.key]
+    may_win = _has_key(config.key) & (named(mark.column) > F.lit(current))
+    later = Window.partitionBy(*key, day).orderBy(F.desc("__last"))
+    floor = F.max("__date").over(later.rowsBetween(Window.unboundedPreceding, -1))
     summary = (
-        feed.groupBy(day, *config.key, F.when(counts, F.col(mark.column)).alias("date"))
-        .agg(F.max(packed([*config.order_by, POSITION])).alias("last"))
-        .select(day, "date", F.coalesce(floor, F.lit(current)).alias("floor"))
-        .groupBy(day, "date")
-        .agg(F.min("floor").alias("floor"))
+        feed.groupBy(*key, day, F.when(may_win, named(mark.column)).alias("__date"))
+        .agg(F.max(ordering([*config.order_by, POSITION])).alias("__last"))
+        .select(day, "__date", F.coalesce(floor, F.lit(current)).alias("__floor"))
+        .groupBy(day, "__date")
+        .agg(F.min("__floor"))
     )
+    floors: dict[date, dict[date | None, date]] = defaultdict(dict)
+    for delivery, row_date, lowest_floor in summary.collect():
+        floors[delivery][row_date] = lowest_floor
+
     marks = []
-    for delivery, dates in groupby(sorted(summary.collect(), key=lambda r: r[day]), lambda r: r[day]):
-        winning = [row.date for row in dates if row.date is not None and row.floor <= current]
+    for delivery, dates in sorted(floors.items()):
+        winning = [row_date for row_date, low in dates.items() if row_date and low <= current]
         before, current = current, max([current, *winning])
         marks.append({day: delivery, "mark_before": before, "mark_after": current})
     return marks
+
+
+def _counts_by_delivery(
+    rows: DataFrame, stored_before: DataFrame, key: Sequence[str], day: str
+) -> DataFrame:
+    names, is_new, has_key = [quoted(name) for name in key], F.col(_IS_NEW), _has_key(key)
+    counts = rows.groupBy(day, "mark_before", "mark_after").agg(
+        F.count("*").alias("source_count"),
+        F.count_if(~is_new).alias("skipped"),
+        F.count_if(is_new & ~has_key).alias("rejected"),
+        F.count_distinct(*(F.when(is_new, F.col(name)) for name in names)).alias("merged"),
+    )
+    # A key adds to the target on the first day that brings it; stored keys precede every day.
+    added = (
+        rows.where(is_new & has_key)
+        .select(*names, day)
+        .union(stored_before.select(*names, F.expr("DATE'0001-01-01'")))
+        .groupBy(*names)
+        .agg(F.min(day).alias(day))
+        .groupBy(day)
+        .agg(F.count("*").alias("added"))
+    )
+    stored_so_far = F.coalesce(F.sum("added").over(Window.orderBy(day)), F.lit(0))
+    return (
+        counts.join(added, day, "full")
+        .withColumn("target_rows", stored_so_far)
+        .where("source_count IS NOT NULL")
+        .drop("added")
+    )
+
+
+def _has_key(key: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))

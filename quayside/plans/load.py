@@ -8,14 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quayside.config import SourceConfig
-from quayside.errors import NothingNew, NothingToLoad, SchemaConflict
-from quayside.functions.columns import data_schema
+from quayside.config import Mark, SourceConfig
+from quayside.errors import ConfigError, NothingNew, NothingToLoad, SchemaConflict
+from quayside.functions.columns import FILE, data_schema, optional_text
 from quayside.operators.marks import beyond
 from quayside.operators.schema import find_field
 from quayside.operators.validation import Metrics, Validation, validate
 from quayside.storage.draft import Draft
-from quayside.storage.quarantine import set_aside
+from quayside.storage.quarantine import Quarantine
 from quayside.storage.table import Table
 from quayside.storage.versions import Version
 
@@ -48,7 +48,7 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
         if config.filter_by_mark and checked.source.isEmpty() and not rows.isEmpty():
             raise NothingNew("no row lies beyond the mark")
         if config.quarantine:
-            set_aside(checked.rejected(), table)
+            Quarantine(table).add(checked.rejected())
         raise NothingToLoad("no row passed validation")
 
     if _shuffles_by_date(rows, draft.version, config):
@@ -60,7 +60,7 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
         metrics = counted()
 
     if config.quarantine and metrics.rejected_count:
-        set_aside(checked.rejected(), table)
+        Quarantine(table).add(checked.rejected())
     level = logging.INFO if metrics.status == "passed" else logging.WARNING
     log.log(level, "wrote %s: %s", config.target, metrics)
     return draft, metrics
@@ -69,18 +69,17 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
 def validate_source(
     rows: DataFrame, config: SourceConfig, stored_schema: StructType | None = None
 ) -> Validation:
-    """Apply the control row's marks and gates.
-
-    A mark that filters never moves back. One that does not is a record of the latest load, and
-    follows that load's highest value wherever it lies.
-    """
-    marks = config.moving_marks
+    """Put the rows before the control row's gates, after filtering by its marks if it says so."""
+    if config.file_name_column:
+        rows = rows.withColumn(config.file_name_column, optional_text(rows, FILE))
     if config.filter_by_mark:
-        rows = beyond(rows, marks, config.look_back_days)
-    else:
-        marks = [replace(mark, value=None) for mark in marks]
+        rows = beyond(rows, config.marks, config.look_back_days)
     return validate(
-        rows, config.key, order_by=config.order_by, marks=marks, stored_schema=stored_schema
+        rows,
+        config.key,
+        order_by=config.order_by,
+        marks=_marks_to_advance(rows.schema, config),
+        stored_schema=stored_schema,
     )
 
 
@@ -91,22 +90,46 @@ def write(rows: DataFrame, table: Table, config: SourceConfig) -> Version:
 
 
 def _add(rows: DataFrame, draft: Draft, config: SourceConfig) -> Draft:
-    partition_column = _partition_column(rows, config)
+    partition_by = _partition_by(rows, config)
     if config.load_type == "full":
-        return draft.replace(rows, partition_column, unique_key=config.key)
+        return draft.replace(rows, partition_by, unique_key=config.key)
     if config.load_type == "append":
-        return draft.append(rows, partition_column)
+        return draft.append(rows, partition_by)
     order_by = config.order_by if config.newer_wins else ()
-    return draft.merge(rows, config.key, order_by=order_by, partition_column=partition_column)
+    return draft.merge(rows, config.key, order_by=order_by, partition_by=partition_by)
 
 
-def _partition_column(rows: DataFrame, config: SourceConfig) -> str | None:
-    field = find_field(rows.schema, config.partition_by or "")
-    return field.name if field else None
+def _marks_to_advance(schema: StructType, config: SourceConfig) -> list[Mark]:
+    """The marks that a successful load stores anew, each with the value it cannot fall below.
+
+    A mark that filters starts by itself and never moves back. Any other is only a record of the
+    latest incremental load, kept once someone has given it a first value: it follows that load's
+    highest value wherever it lies, and is not worth failing the load for.
+    """
+    if config.filter_by_mark:
+        return list(config.marks)
+    marks = []
+    for mark in config.marks:
+        if config.load_type != "incremental" or mark.value is None:
+            continue
+        if find_field(schema, mark.column):
+            marks.append(replace(mark, value=None))
+        else:
+            log.warning("%s has no column %r, so that mark stays", config.target, mark.column)
+    return marks
+
+
+def _partition_by(rows: DataFrame, config: SourceConfig) -> str | None:
+    if config.partition_by is None:
+        return None
+    field = find_field(rows.schema, config.partition_by)
+    if field is None:
+        raise ConfigError(f"the source has no column {config.partition_by!r} to partition by")
+    return field.name
 
 
 def _shuffles_by_date(rows: DataFrame, stored: Version, config: SourceConfig) -> bool:
     """Whether the write shuffles the kept rows once more, so that they cannot be counted in it."""
     if config.load_type == "incremental" and stored.parts:
         return False
-    return bool(_partition_column(rows, config) or stored.partition_column)
+    return bool(_partition_by(rows, config) or stored.partition_by)

@@ -49,9 +49,8 @@ def dry_run(sources: Sources, configs: Sequence[SourceConfig]) -> DataFrame:
     """The validation counts and verdict of every readable source. Nothing is written."""
 
     def measure(config: SourceConfig) -> dict:
-        gates = config if config.filter_by_mark else replace(config, marks=())
-        counts = validate_source(sources.read(config), gates).summary().first()
-        return {"config_id": config.config_id, **counts.asDict()}
+        checked = replace(validate_source(sources.read(config), config), marks=())
+        return {"config_id": config.config_id, **checked.summary().first().asDict()}
 
     return from_records(
         sources.spark,
@@ -68,7 +67,8 @@ def load_unaudited(
 
     def load_one(config: SourceConfig) -> SourceConfig:
         config.check()
-        load(sources.read(config), warehouse.table(config.target), replace(config, marks=()))
+        table = warehouse.table(config.target)
+        load(sources.read(config, table.version().schema), table, config)
         return config
 
     return _for_usable(sources.spark, configs, load_one)

@@ -114,7 +114,7 @@ def _store(
         if config.new_files_only:
             unread = files_after(source.spark, source.path(config), last_file)
             source, last_file = replace(source, files=unread), unread.until
-        source = source.read(config, None if config.load_type == "full" else stored.schema)
+        source = source.read(config, stored.schema)
     draft, metrics = prepare(source, table, config)
     receipt = {"batch_id": batch_id, "metrics": metrics.to_json(), "last_file": last_file}
     draft.publish({writer: receipt})

@@ -13,7 +13,7 @@ from quayside.functions.settings import is_active
 from quayside.functions.times import seconds_between, time_slice
 from quayside.operators.dedupe import keep_last
 from quayside.operators.intervals import overlapping_pairs
-from quayside.operators.ordered import with_running, with_trailing
+from quayside.operators.ordered import slice_hot_keys, with_running, with_trailing
 from quayside.storage.audit import MAX_ERROR_LENGTH
 
 IS_CLOSING = "status IN ('success', 'failed')"
@@ -71,18 +71,16 @@ def failed_runs(audit: DataFrame) -> DataFrame:
     successes = audit.where("status = 'success'").select("config_id", "start_time").distinct()
     # Without a run_id, a success sorts before the failures that started at the same moment.
     timeline = failures.unionByName(successes, allowMissingColumns=True)
-    next_success = {"recovered_at": (F.min, F.expr("IF(run_id IS NULL, start_time, NULL)"))}
-    return _looking_ahead(timeline, next_success).where("run_id IS NOT NULL")
+    success_start = F.expr("IF(run_id IS NULL, start_time, NULL)")
+    return _with_next(timeline, audit, "recovered_at", success_start).where("run_id IS NOT NULL")
 
 
 def failure_streaks(audit: DataFrame) -> DataFrame:
     """Outages: series of failed runs of one source with no success between them."""
     finished = runs(audit).where("outcome <> 'unfinished'")
-    next_success = F.expr("IF(outcome = 'success', struct(start_time, run_id), NULL)")
+    success = F.expr("IF(outcome = 'success', struct(start_time, run_id), NULL)")
     return (
-        _looking_ahead(
-            finished.select("config_id", *RUN_ORDER, "outcome"), {"ended_by": (F.min, next_success)}
-        )
+        _with_next(finished.select("config_id", *RUN_ORDER, "outcome"), audit, "ended_by", success)
         .where("outcome = 'failed'")
         .groupBy("config_id", "ended_by")
         .agg(
@@ -218,13 +216,16 @@ def volume_anomalies(audit: DataFrame, history: int = 7, factor: int = 3) -> Dat
         raise ValueError("history must be odd, so that the median is a count that occurred")
     counted = "status = 'success' AND source_count IS NOT NULL"
     loads = records(audit, counted, "config_id", "start_time", "source_count").drop("status")
-    slices = time_slice("start_time")
+    slices = _source_slices(audit)
+    compared = with_trailing(
+        loads, ["config_id"], RUN_ORDER, slices, value="source_count", count=history, name="before"
+    )
+    # Decimals, because a multiple of a count may not fit 64 bits.
     direction = f"""
         CASE WHEN source_count * {factor}BD < usual_count THEN 'low'
              WHEN source_count > usual_count * {factor}BD THEN 'high' END"""
     return (
-        with_trailing(loads, ["config_id"], RUN_ORDER, slices, "source_count", history, "before")
-        .where(F.get("before", history - 1).isNotNull())
+        compared.where(F.get("before", history - 1).isNotNull())
         .select(*loads.columns, F.get(F.sort_array("before"), history // 2).alias("usual_count"))
         .withColumn("direction", F.expr(direction))
         .where("direction IS NOT NULL")
@@ -254,6 +255,11 @@ def _active_ids(control: DataFrame) -> DataFrame:
     return control.where(is_active()).select("config_id").dropna().distinct()
 
 
-def _looking_ahead(timeline: DataFrame, folds: dict) -> DataFrame:
-    slices = time_slice("start_time")
+def _source_slices(audit: DataFrame) -> Column | None:
+    return slice_hot_keys(audit, ["config_id"], time_slice("start_time"))
+
+
+def _with_next(timeline: DataFrame, audit: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add `name`: the smallest `value` among the later runs of the same source."""
+    slices, folds = _source_slices(audit), {name: (F.min, value)}
     return with_running(timeline, ["config_id"], RUN_ORDER, slices, folds, backwards=True)

@@ -13,7 +13,7 @@ from quayside.functions.settings import is_active, is_set
 from quayside.functions.times import moment, time_slice
 from quayside.operators.control import normalise
 from quayside.operators.dedupe import keep_last
-from quayside.operators.ordered import join_as_of, with_rank, with_running
+from quayside.operators.ordered import join_as_of, slice_hot_keys, with_rank, with_running
 from quayside.operators.reach import shortest_chains
 
 # The source types that every site can load. A site with more readers passes its own list.
@@ -114,8 +114,9 @@ def mark_regressions(history: DataFrame) -> DataFrame:
     is_lower = r"""
         IF(old_value RLIKE r'^\d{1,18}\z' AND new_value RLIKE r'^\d{1,18}\z',
            try_cast(new_value AS BIGINT) < try_cast(old_value AS BIGINT), new_value < old_value)"""
+    slices = slice_hot_keys(changes, ["config_id"], time_slice("changed_at"))
     return (
-        with_running(changes, ["config_id"], _CHANGE_ORDER, time_slice("changed_at"), previous)
+        with_running(changes, ["config_id"], _CHANGE_ORDER, slices, previous)
         .where("old.incremental_key_1 = incremental_key_1")
         .selectExpr("* EXCEPT (old, new_value)", "old.new_value AS old_value", "new_value")
         .where(is_lower)
@@ -152,11 +153,19 @@ def settings_of_runs(audit: DataFrame, history: DataFrame) -> DataFrame:
     )
     versions = history.where("config_id IS NOT NULL")
     versions = versions.select("config_id", "changed_at", "operation", *settings)
-    return join_as_of(started, versions, "config_id", "start_time", _CHANGE_ORDER, "v").selectExpr(
+    return join_as_of(
+        started,
+        versions,
+        "config_id",
+        at="start_time",
+        version_order=_CHANGE_ORDER,
+        name="version",
+        like=audit,
+    ).selectExpr(
         "run_id",
         "config_id",
         "start_time",
-        *(f"IF(v.operation <> 'delete', v.{name}, NULL) AS {name}" for name in settings),
+        *(f"IF(version.operation = 'delete', NULL, version.{name}) AS {name}" for name in settings),
         "failed",
     )
 

@@ -23,7 +23,7 @@ def full_load_changes(feed: DataFrame, day: str, key: str, values: Sequence[str]
 
     An export without any key would fail to load, and is passed over.
     """
-    checked = validate(feed.select(day, key, *values, POSITION), [day, key])
+    checked = validate(feed.select(day, key, *values, POSITION), [key, day])
     days = checked.accepted().agg(F.sort_array(F.collect_set(day))).scalar()
     kept = checked.kept().withColumn("__days", days)
     next_day = F.expr(f"get(__days, CAST(array_position(__days, {day}) AS INT))")
@@ -31,7 +31,7 @@ def full_load_changes(feed: DataFrame, day: str, key: str, values: Sequence[str]
     after = kept.where(F.col(day) > F.get("__days", 0))
     sides = (f"{side}.{name} AS {side}_{name}" for name in values for side in ("old", "new"))
     return (
-        compare_rows(before, after, [day, key], values)
+        compare_rows(before, after, [key, day], values)
         .where("change <> 'same'")
         .selectExpr(day, key, "change", *sides)
     )
@@ -46,7 +46,7 @@ def merge_counts(
     before is a short window however hot the key is. The target stands first, without a day.
     """
     content = packed(compared).alias("content")
-    delivered = keep_last(feed.select(day, key, content, POSITION), [day, key], [POSITION])
+    delivered = keep_last(feed.select(day, key, content, POSITION), [key, day], [POSITION])
     states = delivered.drop(POSITION).unionByName(
         target.select(key, content), allowMissingColumns=True
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import LOAD_TYPES
 from quayside.functions.times import moment, time_slice
-from quayside.operators.ordered import with_running
+from quayside.operators.ordered import slice_hot_keys, with_running
 from quayside.operators.skew import look_up
 from quayside.reports.audit import HAS_FINITE_DURATION, IS_CLOSING, records
 from quayside.storage.scratch import materialised
@@ -102,8 +102,9 @@ def predict_failures(audit: DataFrame, train_before: datetime) -> DataFrame:
         "last_news": (F.max, F.expr("IF(is_news, at, NULL)")),
         "last_failure": (F.max, F.expr("IF(is_news AND failed, at, NULL)")),
     }
+    slices = slice_hot_keys(audit, ["config_id"], time_slice("at"))
     timeline = with_running(
-        asked.unionByName(news), ["config_id"], ["at", "is_news"], time_slice("at"), known
+        asked.unionByName(news), ["config_id"], ["at", "is_news"], slices, known
     )
     runs = materialised(timeline.where("NOT is_news")).withColumn("label", F.expr("DOUBLE(failed)"))
 

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import empty
 from quayside.functions.columns import quoted
 from quayside.operators.compare import compare_rows
 from quayside.operators.schema import conform, widen
-from quayside.storage.quarantine import QUARANTINE_COLUMNS, quarantine_of
+from quayside.storage.quarantine import Quarantine
 from quayside.storage.table import Table
 
 
@@ -40,10 +39,9 @@ def version_changes(
 
 def rejections(table: Table) -> DataFrame:
     """A target's quarantine per file and reason: how many records, when last, and an example."""
-    quarantine = quarantine_of(table)
-    rejected = quarantine.read() if quarantine.exists() else empty(table.spark, QUARANTINE_COLUMNS)
+    rejected = Quarantine(table).records()
     return rejected.groupBy("file_name", "reason").agg(
         F.count("*").alias("records"),
         F.max("rejected_at").alias("last_rejected_at"),
-        F.min("record").alias("example"),
+        F.min(F.coalesce("raw_text", "fields")).alias("example"),
     )

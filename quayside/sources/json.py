@@ -3,6 +3,9 @@
 Text that is not exactly one complete object is malformed, and none of its fields count. In a
 sound object, absent fields and values that do not fit their type are null. Spark's own reader
 cannot tell these two cases apart, which is why the text is checked before it is parsed.
+
+Dates and zoneless times follow the rules for CSV text. Spark's JSON reader would take "7" for a
+date, and lose a time that ends in Z.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import types as T
 from quayside.errors import NothingToLoad
 from quayside.frames import as_schema
 from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
+from quayside.functions.parsing import parse
+from quayside.operators.schema import convert
 from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping, require_files
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MALFORMED}
@@ -87,10 +92,28 @@ def infer_schema(spark: SparkSession, path: str, multi_line: bool) -> T.StructTy
 def _parse(texts: DataFrame, schema: T.StructType) -> DataFrame:
     # Generators evaluate their input once per row, however often its fields are used.
     checked = texts.select("*", F.explode(F.array(is_one_object(F.col("value")))).alias("__sound"))
-    parsed = F.from_json(F.when(F.col("__sound"), F.col("value")), schema, _OPTIONS)
-    return checked.select(
+    as_read = _with_times_as_text(schema)
+    parsed = F.from_json(F.when(F.col("__sound"), F.col("value")), as_read, _OPTIONS)
+    objects = checked.select(
         FILE,
         POSITION,
         F.when(~F.col("__sound"), F.col("value")).alias(MALFORMED),
         F.explode(F.array(parsed)).alias("__object"),
-    ).select("__object.*", FILE, POSITION, MALFORMED)
+    )
+    fields = (
+        convert(F.col("__object")[read.name], read.dataType, field.dataType, parse).alias(read.name)
+        for read, field in zip(as_read, schema)
+    )
+    return objects.select(*fields, FILE, POSITION, MALFORMED)
+
+
+def _with_times_as_text(data_type: T.DataType) -> T.DataType:
+    match data_type:
+        case T.DateType() | T.TimestampNTZType():
+            return T.StringType()
+        case T.ArrayType():
+            return T.ArrayType(_with_times_as_text(data_type.elementType))
+        case T.StructType():
+            fields = (T.StructField(f.name, _with_times_as_text(f.dataType)) for f in data_type)
+            return T.StructType(list(fields))
+    return data_type

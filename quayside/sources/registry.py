@@ -50,11 +50,16 @@ class Sources:
     files: FileRange = ALL_FILES
 
     def read(self, config: SourceConfig, stored_schema: StructType | None = None) -> DataFrame:
-        """The rows of a source. Inferred types follow `stored_schema` wherever the values fit."""
+        """The rows of a source.
+
+        Inferred types follow the target's `stored_schema` wherever the values fit, unless the load
+        replaces the target.
+        """
         if config.source_type not in READERS:
             known = ", ".join(sorted(READERS))
             raise ConfigError(f"source type {config.source_type!r} is not one of {known}")
-        return READERS[config.source_type](self, config, stored_schema)
+        kept_schema = None if config.load_type == "full" else stored_schema
+        return READERS[config.source_type](self, config, kept_schema)
 
     def path(self, config: SourceConfig) -> str:
         path = _required(config, "source_path")

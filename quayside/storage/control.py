@@ -75,7 +75,7 @@ class ControlTable:
             raise ConfigError(f"the control table has no config_id {config_id}")
         return found[0]
 
-    def store_marks(self, where: int | Column, values: Mapping[int, str]) -> None:
+    def store_marks(self, where: int | Column, values: Mapping[int, str | None]) -> None:
         """Set marks by slot, together with `updated_at`, in the rows of an id or a condition."""
         if not values:
             return

@@ -40,7 +40,7 @@ def scan(data: SharedPath, version: Version) -> DataFrame:
 
 def write(data: SharedPath, rows: DataFrame, version: Version) -> tuple[OwnPath, list[str]]:
     """Write rows in the layout of a version; returns the new folder and the parts in it."""
-    day = version.partition_column
+    day = version.partition_by
     if day and rows.schema[day].dataType != T.DateType():
         raise ConfigError(f"only a date can partition a table, and {day} is none")
     if version.sorted_by_key:

@@ -33,23 +33,23 @@ class Draft:
         self._written: list[OwnPath] = []
 
     def replace(
-        self, rows: DataFrame, partition_column: str | None = None, unique_key: Sequence[str] = ()
+        self, rows: DataFrame, partition_by: str | None = None, unique_key: Sequence[str] = ()
     ) -> Draft:
-        """Swap all rows, the columns and the layout; `partition_column` must be a date.
+        """Swap all rows, the columns and the layout; `partition_by` must be a date.
 
         Naming a `unique_key` makes later merges by it cheaper. It never changes their result.
         """
         self._set(
             schema=rows.schema.toNullable(),
-            partition_column=partition_column,
+            partition_by=partition_by,
             unique_key=tuple(unique_key),
             sorted_by_key=False,
         )
         return self._add("replace", rows, kept=())
 
-    def append(self, rows: DataFrame, partition_column: str | None = None) -> Draft:
-        """Add rows, widening the schema. `partition_column` only matters for a new table."""
-        self._widen(rows, partition_column)
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        """Add rows, widening the schema. `partition_by` only matters for a new table."""
+        self._widen(rows, partition_by)
         self._set(unique_key=(), sorted_by_key=False)
         return self._add("append", conform(rows, self.version.schema), self.version.parts)
 
@@ -60,7 +60,7 @@ class Draft:
         *,
         order_by: Sequence[str] = (),
         nulls_match: bool = False,
-        partition_column: str | None = None,
+        partition_by: str | None = None,
     ) -> Draft:
         """Upsert a batch with one row per key, as `merge_rows` describes; or create the table.
 
@@ -68,7 +68,7 @@ class Draft:
         that hold a key of the batch are, so the cost follows the batch rather than the table.
         """
         matches = same_key(key, nulls_match)
-        self._widen(batch, partition_column)
+        self._widen(batch, partition_by)
         if not self.version.parts:
             self._set(unique_key=tuple(key))
             return self._add("merge", conform(batch, self.version.schema), kept=())
@@ -106,12 +106,12 @@ class Draft:
             if not self.version.unique_key:
                 raise ConfigError("only a table with a unique key can be sorted by it")
             self._set(sorted_by_key=True)
-        if not self.version.sorted_by_key and not self.version.partition_column:
+        if not self.version.sorted_by_key and not self.version.partition_by:
             rows = rows.hint("rebalance")
         return self._add("compact", rows, kept=())
 
     def publish(self, receipts: Mapping[str, Any] | None = None) -> Version:
-        """Show all changes at once, with the writer's receipts; fails if another writer was first."""
+        """Show the changes and the writer's receipts at once. Fails if another writer was first."""
         self._set(
             number=self.version.number + 1,
             committed_at=utc_now().isoformat(),
@@ -140,15 +140,15 @@ class Draft:
             raise FileNotFoundError(f"there is no version in {self._versions}")
         return data_files.scan(self._data, self.version)
 
-    def _widen(self, rows: DataFrame, partition_column: str | None) -> None:
+    def _widen(self, rows: DataFrame, partition_by: str | None) -> None:
         if self.version.schema is None:
-            self._set(schema=rows.schema.toNullable(), partition_column=partition_column)
+            self._set(schema=rows.schema.toNullable(), partition_by=partition_by)
         else:
             self._set(schema=widen(self.version.schema, rows.schema))
 
     def _merges_in_one_pass(self, batch: DataFrame) -> bool:
         version = self.version
-        if not version.unique_key or version.partition_column or version.sorted_by_key:
+        if not version.unique_key or version.partition_by or version.sorted_by_key:
             return False
         # The join reuses the batch's own shuffle only if the key keeps its type.
         keeps_key_type = all(

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.functions.columns import FILE, MALFORMED, data_schema, packed
+from quayside.frames import as_schema, empty
+from quayside.functions.columns import FILE, MALFORMED, data_schema, optional_text, packed
 from quayside.functions.times import moment, utc_now
 from quayside.storage.table import Table
 
-QUARANTINE_COLUMNS = "file_name STRING, reason STRING, record STRING, rejected_at TIMESTAMP_NTZ"
+_COLUMNS = (
+    "file_name STRING, reason STRING, fields STRING, raw_text STRING, rejected_at TIMESTAMP_NTZ"
+)
 
 # JSON would otherwise cut times to milliseconds.
 _EXACT_TIMES = {
@@ -18,25 +22,35 @@ _EXACT_TIMES = {
 }
 
 
-def quarantine_of(table: Table) -> Table:
-    """The table that keeps what the loads of a target rejected."""
-    return Table(table.spark, f"{table.path}/_quarantine")
+class Quarantine:
+    """One record per rejected row of a target.
 
-
-def set_aside(rejected: DataFrame, table: Table) -> None:
-    """Append rows to a target's quarantine: malformed ones as they came, keyless ones as JSON.
-
-    Text fits whatever the source's columns become, so the quarantine never refuses a row.
+    `reason` is 'malformed' or 'null_key', `fields` holds the values that could be read as JSON,
+    and `raw_text` a malformed record as it came. Text fits whatever the source's columns become,
+    so the quarantine never refuses a row.
     """
-    file, raw = (
-        F.col(name) if name in rejected.columns else F.lit(None).cast("string")
-        for name in (FILE, MALFORMED)
-    )
-    as_json = F.to_json(packed(data_schema(rejected).names), _EXACT_TIMES)
-    records = rejected.select(
-        file.alias("file_name"),
-        F.when(raw.isNull(), "null_key").otherwise("malformed").alias("reason"),
-        F.coalesce(raw, as_json).alias("record"),
-        moment(utc_now()).alias("rejected_at"),
-    )
-    quarantine_of(table).append(records.hint("rebalance"))
+
+    def __init__(self, target: Table):
+        self.table = Table(target.spark, f"{target.path}/_quarantine")
+
+    def add(self, rejected: DataFrame) -> None:
+        """Append the rows that `Validation.rejected` gives."""
+        raw_text = optional_text(rejected, MALFORMED)
+        records = rejected.select(
+            optional_text(rejected, FILE).alias("file_name"),
+            F.when(raw_text.isNull(), "null_key").otherwise("malformed").alias("reason"),
+            F.to_json(packed(data_schema(rejected).names), _EXACT_TIMES).alias("fields"),
+            raw_text.alias("raw_text"),
+            moment(utc_now()).alias("rejected_at"),
+        )
+        # Rejects are usually rare; without rebalancing, every task would leave a tiny file.
+        self.table.append(records.hint("rebalance"))
+
+    def records(self) -> DataFrame:
+        """The records as stored; none if nothing was ever rejected."""
+        return self.table.read() if self.table.exists() else empty(self.table.spark, _COLUMNS)
+
+    def rows(self, schema: StructType | str) -> DataFrame:
+        """The rejected rows in the source's own columns, to be repaired and loaded again."""
+        fields = F.from_json("fields", as_schema(schema), _EXACT_TIMES)
+        return self.records().select(F.inline(F.array(fields)))

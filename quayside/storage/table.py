@@ -13,8 +13,10 @@ write is invisible and every earlier state can be read or restored.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,11 @@ from quayside.storage.versions import Version, read_version, store_version
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path. Each change is a `Draft`, which describes it, published at once."""
+    """A table at a path.
+
+    `replace`, `append`, `merge`, `rewrite` and `compact` publish one change each; `Draft` has the
+    details, and lets a caller choose the moment at which a change becomes visible.
+    """
 
     spark: SparkSession = field(repr=False)
     path: str
@@ -37,8 +43,15 @@ class Table:
         """The current version, or the one with the given number."""
         return read_version(self._versions, number)
 
-    def history(self) -> list[Version]:
-        return [self.version(number) for number in range(1, self.version().number + 1)]
+    def history(self, last: int | None = None) -> list[Version]:
+        """All versions, or only the `last` few, oldest first."""
+        return [self.version(number) for number in self._numbers()[-(last or 0) :]]
+
+    def number_at(self, time: datetime) -> int:
+        """The number of the version that was current at a UTC time; 0 before the first."""
+        return bisect_right(
+            self._numbers(), time.isoformat(), key=lambda number: self.version(number).committed_at
+        )
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -61,15 +74,16 @@ class Table:
         )
 
     def draft(self) -> Draft:
+        """Begin a change on top of the current version."""
         return Draft(self._data, self._versions)
 
     def replace(
-        self, rows: DataFrame, partition_column: str | None = None, unique_key: Sequence[str] = ()
+        self, rows: DataFrame, partition_by: str | None = None, unique_key: Sequence[str] = ()
     ) -> Version:
-        return self.draft().replace(rows, partition_column, unique_key).publish()
+        return self.draft().replace(rows, partition_by, unique_key).publish()
 
-    def append(self, rows: DataFrame, partition_column: str | None = None) -> Version:
-        return self.draft().append(rows, partition_column).publish()
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> Version:
+        return self.draft().append(rows, partition_by).publish()
 
     def merge(self, batch: DataFrame, key: Sequence[str], **how) -> Version:
         return self.draft().merge(batch, key, **how).publish()
@@ -84,7 +98,7 @@ class Table:
         """Append the rows of many days with one write, as one version per day in date order."""
         draft = self.draft()
         before = draft.version
-        if before.number and before.partition_column != day:
+        if before.number and before.partition_by != day:
             raise ConfigError(f"{self.path} is not partitioned by {day}")
         after = draft.append(rows, day).version
         ends = range(len(before.parts) + 1, len(after.parts) + 1)
@@ -98,6 +112,17 @@ class Table:
         earlier = self.version(number)
         return self._store(earlier, number=self.version().number + 1, operation=f"restore {number}")
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the last `keep` versions reads.
+
+        The loader never deletes them. To free their space, remove them while no load is running.
+        """
+        used = {part.split("/")[0] for version in self.history(keep) for part in version.parts}
+        return [folder.path for folder in self._data.children() if folder.name not in used]
+
+    def _numbers(self) -> range:
+        return range(1, self.version().number + 1)
+
     def _store(self, like: Version, **changes) -> Version:
         version = replace(like, committed_at=utc_now().isoformat(), **changes)
         store_version(self._versions, version)

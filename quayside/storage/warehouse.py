@@ -27,7 +27,12 @@ class Warehouse:
         self.audit.create()
 
     def table(self, target: Target) -> Table:
+        """The table of a target, whether or not a load has created it yet."""
         parts = (target.catalog, target.schema, target.table)
         if any("/" in part or part in (".", "..") for part in parts):
             raise ConfigError(f"target {target} would lie outside its folder in the warehouse")
         return Table(self.spark, str(self.root / target.path))
+
+    def stream_progress(self, config_id: int) -> str:
+        """The checkpoint folder of the stream that follows a control row's source."""
+        return str(self.root / f"loader/streams/{config_id}")

@@ -7,13 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import SourceConfig
+from quayside.errors import ConfigError
 from quayside.functions.columns import named
 from quayside.operators.merge import same_key
 from quayside.plans.run import run
+from quayside.sources.registry import Sources
 from quayside.storage.draft import Draft
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.sinks import for_each_batch, write_stream
+from quayside.streaming.sources import csv_stream
+
+
+def watch_source(
+    warehouse: Warehouse, sources: Sources, config: SourceConfig, every: str | None = None
+) -> StreamingQuery:
+    """Follow a control row's CSV folder and load each file once, as `load_stream` does.
+
+    Progress is saved in the warehouse, so a later call carries on where this one stopped.
+    """
+    config.check()
+    if config.source_type != "csv" or not config.declared_schema:
+        raise ConfigError("only a csv source with a declared_schema can be watched")
+    if config.load_type == "full":
+        raise ConfigError("a full load of each new file would drop all older rows")
+    files = csv_stream(
+        sources.spark,
+        sources.path(config),
+        config.declared_schema,
+        delimiter=config.delimiter,
+        header=config.header,
+    )
+    return load_stream(files, warehouse.stream_progress(config.config_id), warehouse, config, every)
 
 
 def load_stream(

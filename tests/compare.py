@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from quayside.functions.columns import BOOKKEEPING, POSITION
+
 
 def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -25,6 +29,17 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows), key=_sort_key)
 
 
+def in_landing_order(frame: DataFrame) -> list[tuple]:
+    """A reader's rows in the order they landed, without the bookkeeping columns."""
+    return [tuple(row) for row in frame.orderBy(POSITION).drop(*BOOKKEEPING).collect()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
 def sql_rows(statement: str, data_dir: str | Path) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

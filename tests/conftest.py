@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -22,6 +22,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Many tiny queries never earn back the time of the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -31,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -76,6 +81,20 @@ def frame(spark) -> Callable[..., DataFrame]:
     return build
 
 
+@pytest.fixture
+def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
+    """set_conf(name, value) changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def land(tmp_path) -> Callable[..., str]:
     """land(folder, {file name: content}) writes landing files and gives the folder's path."""

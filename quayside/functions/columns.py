@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Name of the file that a row came from.
+# The file that a row came from, as its path within the source folder.
 FILE = "__file"
 # Sorts rows in the order they landed; of several rows with one key, the greatest wins.
 POSITION = "__position"

@@ -57,7 +57,7 @@ def merge_backlog(
 
     table = warehouse.table(config.target)
     stored_before = table.read() if table.exists() else feed.limit(0)
-    batch = landed_by(rows.where(_IS_NEW), day, POSITION).drop(*schedule.columns, _IS_NEW)
+    batch = landed_by(rows.where(_IS_NEW).select(*map(quoted, feed.columns)), day, POSITION)
     unmarked = replace(config, marks=(), filter_by_mark=False)
     if run(warehouse, batch, unmarked).raise_unless_empty().error is None:
         warehouse.control.store_marks(config.config_id, {mark.slot: str(marks[-1]["mark_after"])})

@@ -12,7 +12,8 @@ from quayside.config import SourceConfig
 from quayside.errors import NothingNew, NothingToLoad
 from quayside.operators.validation import Metrics
 from quayside.plans.load import prepare
-from quayside.sources.files import files_after
+from quayside.plans.receipts import Receipt
+from quayside.sources.files import SourceFolder
 from quayside.sources.registry import Sources
 from quayside.storage.audit import AuditRecord
 from quayside.storage.table import Table
@@ -98,24 +99,19 @@ def finish(
 def _store(
     source: Sources | DataFrame, table: Table, config: SourceConfig, batch_id: str, resuming: bool
 ) -> Metrics:
-    """Write the target together with a receipt: the batch, its metrics and the last file read.
-
-    The receipt appears in the same step as the rows, so it is right wherever a run is stopped.
-    """
-    writer = f"config {config.config_id} from {config.source_path or config.source_table}"
+    """Write what the target's receipt does not cover yet, together with a new receipt."""
     stored = table.version()
-    receipt = stored.receipts.get(writer, {})
-    if resuming and receipt.get("batch_id") == batch_id:
+    earlier = Receipt.find(stored, config)
+    if resuming and earlier.batch_id == batch_id:
         log.info("config %s was already stored in batch %s", config.config_id, batch_id)
-        return Metrics.from_json(receipt["metrics"])
+        return earlier.metrics
 
-    last_file = receipt.get("last_file")
+    last_file = earlier.last_file
     if isinstance(source, Sources):
         if config.new_files_only:
-            unread = files_after(source.spark, source.path(config), last_file)
+            unread = SourceFolder(source.spark, source.path(config)).files_after(last_file)
             source, last_file = replace(source, files=unread), unread.until
         source = source.read(config, stored.schema)
-    draft, metrics = prepare(source, table, config)
-    receipt = {"batch_id": batch_id, "metrics": metrics.to_json(), "last_file": last_file}
-    draft.publish({writer: receipt})
+    draft, metrics = prepare(source, table, earlier.caught_up(config))
+    draft.publish(Receipt(batch_id, metrics, config.marks, last_file).entry(config))
     return metrics

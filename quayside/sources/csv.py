@@ -19,7 +19,7 @@ from quayside.frames import empty, union_all
 from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
 from quayside.sources.csv_blocks import RECORD, stitched_records
 from quayside.sources.csv_files import Cut, FileGroup, group_files
-from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping
+from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 from quayside.storage.paths import literal_glob
 from quayside.storage.scratch import materialised
@@ -54,7 +54,8 @@ def read_csv(
     """
     options = csv_options(delimiter)
     declared = types.declared_names
-    groups = group_files(spark, path, files, options["sep"], header)
+    folder = SourceFolder(spark, path, files)
+    groups = group_files(folder, options["sep"], header)
     if not groups:
         blank = dict.fromkeys([FILE, MALFORMED], F.lit(None).cast("string"))
         rows = empty(spark, types.declared) if declared else spark.range(0).select()
@@ -64,7 +65,7 @@ def read_csv(
         headers = [_field_names(spark, group, options, header) for group in groups]
     else:
         headers = [declared or _field_names(spark, groups[0], options, header)] * len(groups)
-    scans = [_scan(spark, g, names, options, header, strict) for g, names in zip(groups, headers)]
+    scans = [_scan(folder, g, names, options, header, strict) for g, names in zip(groups, headers)]
     names = declared or list(dict.fromkeys(name for _, fields in scans for name in fields))
     slots = text_slots(names)
 
@@ -99,7 +100,7 @@ def _field_names(spark: SparkSession, group: FileGroup, options: dict, header: b
 
 
 def _scan(
-    spark: SparkSession,
+    folder: SourceFolder,
     group: FileGroup,
     names: Sequence[str],
     options: dict,
@@ -109,22 +110,21 @@ def _scan(
     """The records of a group, and for each source column the SQL that selects its text."""
     fields = {name: f"__field_{number}" for number, name in enumerate(names)}
     as_text = ", ".join(f"{field} STRING" for field in fields.values())
-    reader = spark.read.format("csv")
+    reader = folder.spark.read.format("csv")
     reader = reader.options(**options, header=header, multiLine=group.cut is Cut.WHOLE)
 
     if group.cut is Cut.STITCHED:
-        lines = group.load(spark.read.format("text").option("lineSep", "\n"))
+        lines = folder.rows(group.load(folder.spark.read.format("text").option("lineSep", "\n")))
         # Stitching takes a shuffle, which inference and the load should not each repeat.
         rows = materialised(stitched_records(lines, options["sep"], header))
     elif keep_text:
         # Spark gives the text only of records that overrun the schema, so declare a single field.
         reader = reader.schema(f"__only STRING, {RECORD} STRING")
-        rows = group.load(reader.option("columnNameOfCorruptRecord", RECORD))
-        rows = rows.selectExpr("*", *file_bookkeeping())
+        rows = folder.rows(group.load(reader.option("columnNameOfCorruptRecord", RECORD)))
         alone = F.to_csv(F.struct("__only"), {**options, **_KEEP_SPACES})
         rows = rows.withColumn(RECORD, F.coalesce(RECORD, alone)).drop("__only")
     else:
-        rows = group.load(reader.schema(as_text)).selectExpr("*", *file_bookkeeping())
+        rows = folder.rows(group.load(reader.schema(as_text)))
 
     own = {FILE, POSITION, RECORD, *fields.values()}
     from_folders = {name: quoted(name) for name in rows.columns if name not in own}

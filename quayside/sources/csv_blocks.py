@@ -15,22 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import FILE, POSITION, quoted
-from quayside.sources.files import file_bookkeeping
 
 RECORD = "__record"
 PATH, SIZE, BLOCK, ROW, LINE = "__path", "__size", "__block", "__row", "__line"
 
 
 def placed_lines(text: DataFrame) -> DataFrame:
-    """A text scan as LINE, with the PATH, SIZE and FILE name of its file, its BLOCK and its ROW."""
+    """Rows of text as LINE, with their file's PATH, SIZE and FILE name, their BLOCK and ROW."""
     return text.selectExpr(
         f"value AS {LINE}",
         f"_metadata.file_path AS {PATH}",
         f"_metadata.file_size AS {SIZE}",
-        *file_bookkeeping(),
+        FILE,
+        f"{POSITION}.block AS {BLOCK}",
+        f"{POSITION}.row AS {ROW}",
         *_folder_columns(text),
-    ).selectExpr(
-        f"* EXCEPT ({POSITION})", f"{POSITION}.block AS {BLOCK}", f"{POSITION}.row AS {ROW}"
     )
 
 
@@ -146,4 +145,4 @@ def _joined(order: str) -> Column:
 
 def _folder_columns(text: DataFrame) -> list[str]:
     """The columns that Spark takes from folders named column=value."""
-    return [quoted(name) for name in text.columns[1:]]
+    return [quoted(name) for name in text.columns if name not in ("value", FILE, POSITION)]

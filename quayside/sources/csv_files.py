@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum, auto
 from typing import NamedTuple
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from quayside.sources import csv_blocks
 from quayside.sources.csv_blocks import BLOCK, LINE, PATH, ROW, SIZE
-from quayside.sources.files import FileRange, first_entries
-from quayside.storage.paths import SharedPath, literal_glob
+from quayside.sources.files import SourceFolder
+from quayside.storage.paths import Entry, SharedPath, literal_glob
 
-_FEW_FILES = 100
+# Up to this many files, fetching their first bytes is quicker than a job that reads them whole.
+_FEW_FILES = 1000
 _PEEK_BYTES = 4096
+_PEEKS_AT_ONCE = 8
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
@@ -58,18 +61,16 @@ class _File(NamedTuple):
     cut: Cut
 
 
-def group_files(
-    spark: SparkSession, path: str, names: FileRange, delimiter: str, header: bool
-) -> list[FileGroup]:
+def group_files(folder: SourceFolder, delimiter: str, header: bool) -> list[FileGroup]:
     """The files that hold anything, grouped; the group of the first file by name comes first."""
     partition_root = None
-    files = _peek(spark, path, names)
+    files = _peek(folder)
     if files is None:
-        text = names.of(spark.read.text(path, lineSep="\n"))
-        partition_root = path if len(text.columns) > 1 else None
-        files = _scan(text, delimiter)
+        text = folder.spark.read.text(folder.path, lineSep="\n")
+        partition_root = folder.path if len(text.columns) > 1 else None
+        files = _scan(folder.rows(text), delimiter)
     groups: dict[tuple, list[_File]] = defaultdict(list)
-    for file in sorted(files, key=lambda f: (f.path.rpartition("/")[2], f.path)):
+    for file in sorted(files, key=lambda file: file.path):
         groups[file.start if header else None, file.cut].append(file)
     return [
         FileGroup(
@@ -82,17 +83,23 @@ def group_files(
     ]
 
 
-def _peek(spark: SparkSession, path: str, names: FileRange) -> list[_File] | None:
+def _peek(folder: SourceFolder) -> list[_File] | None:
     """First lines of a few small files, read without a Spark job; None for any other folder."""
-    entries, task_bytes = first_entries(spark, path, _FEW_FILES + 1), _task_bytes(spark)
+    entries, task_bytes = folder.first_entries(_FEW_FILES + 1), _task_bytes(folder.spark)
     if len(entries) > _FEW_FILES or any(
         not entry.is_file or entry.size > task_bytes or entry.name.endswith(_COMPRESSED)
         for entry in entries
     ):
         return None
+
+    def first_bytes(entry: Entry) -> bytes:
+        return SharedPath(folder.spark, entry.path).read_bytes(_PEEK_BYTES)
+
+    chosen = [entry for entry in entries if folder.is_chosen(entry)]
+    with ThreadPoolExecutor(_PEEKS_AT_ONCE) as pool:
+        starts = list(pool.map(first_bytes, chosen))
     files = []
-    for entry in (entry for entry in entries if entry.name in names):
-        start = SharedPath(spark, entry.path).read_bytes(_PEEK_BYTES)
+    for entry, start in zip(chosen, starts):
         line, line_end, _ = start.lstrip(b"\r\n").partition(b"\n")
         if not line_end and entry.size > _PEEK_BYTES:
             return None

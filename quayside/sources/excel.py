@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.errors import NothingToLoad
 from quayside.functions.columns import FILE, POSITION
 from quayside.sources import workbook
-from quayside.sources.files import ALL_FILES, FileRange, require_files
+from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 from quayside.sources.workbook import sheet_rows
 from quayside.storage.scratch import materialised
@@ -42,9 +42,9 @@ def read_excel(
     Each workbook is read by its own header row, and types are settled as for CSV. A workbook
     that lacks the sheet fails the read, since loading the rest would look complete.
     """
-    require_files(spark, path)
+    folder = SourceFolder(spark, path, files).require_files()
     workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(path)
-    rows = materialised(_cell_texts(files.of(workbooks), sheet_name, header))
+    rows = materialised(_cell_texts(folder.rows(workbooks), sheet_name, header))
 
     names = types.declared_names
     if not names:
@@ -66,19 +66,19 @@ def read_excel(
 def _cell_texts(workbooks: DataFrame, sheet_name: str | None, header: bool) -> DataFrame:
     """One row per row of the sheet: its file and place, the column names and the cells."""
 
-    def records(path: str, content: bytes) -> Iterator[tuple]:
+    def records(file: str, content: bytes) -> Iterator[tuple]:
         rows = sheet_rows(content, sheet_name)
         first = next(rows, None)
         if first is not None:
             names = [cell if header and cell else f"_c{n}" for n, cell in enumerate(first)]
             for place, cells in enumerate(rows if header else chain([first], rows)):
-                yield path.rpartition("/")[2], place, names, cells
+                yield file, place, names, cells
 
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = chain.from_iterable(map(records, batch["path"], batch["content"]))
+            found = chain.from_iterable(map(records, batch[FILE], batch["content"]))
             while some := list(islice(found, _ROWS_PER_BATCH)):
                 yield pd.DataFrame(some, columns=["file", "row", "header", "cells"])
 
     columns = "file STRING, row BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
-    return workbooks.select("path", "content").mapInPandas(unzip, columns)
+    return workbooks.select(FILE, "content").mapInPandas(unzip, columns)

@@ -1,22 +1,23 @@
-"""What the file readers share: finding files, choosing them by name, and ordering their rows."""
+"""What the file readers share: finding files, choosing them by name, and ordering their rows.
+
+A file's name is its path within the source folder, and files count as landed in name order.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+from posixpath import dirname
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import NothingNew, SourceNotFound
 from quayside.functions.columns import FILE, POSITION
 from quayside.storage.paths import Entry, SharedPath
 
-# Spark reports file names percent-encoded.
-_FILE_NAME = (
-    "IF(contains(_metadata.file_name, '%'),"
-    " url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
-)
-
 
 @dataclass(frozen=True)
 class FileRange:
@@ -28,54 +29,75 @@ class FileRange:
     def __contains__(self, name: str) -> bool:
         return name > (self.after or "") and (self.until is None or name <= self.until)
 
-    def of(self, scan: DataFrame) -> DataFrame:
-        """The rows of a file scan that come from these files; Spark opens no others."""
-        if self.after is not None:
-            scan = scan.where(F.expr(_FILE_NAME) > self.after)
-        return scan if self.until is None else scan.where(F.expr(_FILE_NAME) <= self.until)
-
 
 ALL_FILES = FileRange()
 
 
-def files_after(spark: SparkSession, path: str, last_read: str | None) -> FileRange:
-    """The files that are there now and sort after the last one read; raises NothingNew for none."""
-    require_files(spark, path)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    (newest,) = FileRange(last_read).of(listing).agg(F.max(F.expr(_FILE_NAME))).first()
-    if newest is None and last_read is not None:
-        raise NothingNew(f"no file has landed after {last_read}")
-    return FileRange(last_read, newest)
-
-
-def file_bookkeeping(row_in_block: str = "monotonically_increasing_id()") -> list[str]:
-    """SQL for FILE and POSITION, to select straight from a file scan.
-
-    Rows are ordered by file name, then by their place in the file. The running id only orders
-    rows of one block, so neither file sizes nor the way Spark packs files decide who wins.
-    """
-    return [
-        f"{_FILE_NAME} AS {FILE}",
-        f"struct({_FILE_NAME} AS file, _metadata.file_block_start AS block, {row_in_block} AS row)"
-        f" AS {POSITION}",
-    ]
-
-
-def first_entries(spark: SparkSession, path: str, limit: int = 1) -> list[Entry]:
-    """Look into a folder, file or pattern, skipping the hidden names that Spark skips too."""
-    entries: list[Entry] = []
-    for match in SharedPath(spark, path).matches():
-        if match.is_file:
-            entries.append(match)
-        else:
-            entries += SharedPath(spark, match.path).children("[!_.]*", limit)
-        if len(entries) >= limit:
-            break
-    if not entries:
-        raise SourceNotFound(f"no file at {path}")
-    return entries[:limit]
-
-
-def require_files(spark: SparkSession, path: str) -> None:
-    """Raise SourceNotFound for a missing or empty folder."""
-    first_entries(spark, path)
+@dataclass(frozen=True)
+class SourceFolder:
+    """The chosen `files` at a source path, which may be a folder, one file or a pattern."""
+
+    spark: SparkSession = field(repr=False)
+    path: str
+    files: FileRange = ALL_FILES
+
+    def first_entries(self, limit: int) -> list[Entry]:
+        """The first files and subfolders, without the hidden names that Spark skips too."""
+        entries: list[Entry] = []
+        for match in SharedPath(self.spark, self.path).matches():
+            if match.is_file:
+                entries.append(match)
+            else:
+                entries += SharedPath(self.spark, match.path).children("[!_.]*", limit)
+            if len(entries) >= limit:
+                break
+        if not entries:
+            raise SourceNotFound(f"no file at {self.path}")
+        return entries[:limit]
+
+    def is_chosen(self, entry: Entry) -> bool:
+        return entry.path.removeprefix(unquote(self._root_uri)) in self.files
+
+    def require_files(self) -> SourceFolder:
+        """Raise SourceNotFound if the folder is missing or empty."""
+        self.first_entries(1)
+        return self
+
+    def files_after(self, last_read: str | None) -> FileRange:
+        """The files that are there now and sort after the last one read; NothingNew for none."""
+        self.require_files()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        unread = replace(self, files=FileRange(last_read)).rows(reader.load(self.path))
+        (newest,) = unread.agg(F.max(FILE)).first()
+        if newest is None and last_read is not None:
+            raise NothingNew(f"no file has landed after {last_read}")
+        return FileRange(last_read, newest)
+
+    def rows(self, scan: DataFrame, row: str = "monotonically_increasing_id()") -> DataFrame:
+        """A file scan narrowed to the chosen files, with FILE and POSITION.
+
+        Spark opens no other files. `row` only has to order the rows within one block of a file,
+        so neither file sizes nor the way Spark packs files into tasks decide which row is last.
+        """
+        name = self._name
+        if self.files.after is not None:
+            scan = scan.where(name > self.files.after)
+        if self.files.until is not None:
+            scan = scan.where(name <= self.files.until)
+        place = (F.expr("_metadata.file_block_start AS block"), F.expr(f"{row} AS row"))
+        return scan.withColumns({FILE: name, POSITION: F.struct(name.alias("file"), *place)})
+
+    @property
+    def _name(self) -> Column:
+        # Spark reports paths percent-encoded.
+        name = f"substring(_metadata.file_path, {len(self._root_uri) + 1})"
+        return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+
+    @cached_property
+    def _root_uri(self) -> str:
+        """The folder that names start from, with its closing slash."""
+        before_pattern = re.split(r"[*?\[{]", self.path)[0]
+        root = SharedPath(self.spark, self.path)
+        if before_pattern != self.path or root.is_file():
+            root = SharedPath(self.spark, dirname(before_pattern) or ".")
+        return f"{root.uri().rstrip('/')}/"

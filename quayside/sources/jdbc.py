@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampNTZType
+
+from quayside.errors import ConfigError
+from quayside.operators.schema import find_field
 
 _DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -17,7 +22,7 @@ def read_jdbc(
     *,
     partition_column: str | None = None,
     num_partitions: int = 1,
-    upper_bounds: Sequence[int] = (),
+    upper_bounds: Sequence[int | datetime] = (),
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Every row exactly once; filters on the result, such as a mark, run in the database.
@@ -30,33 +35,32 @@ def read_jdbc(
     if partition_column is None or (num_partitions <= 1 and not upper_bounds):
         return spark.read.jdbc(url, table, properties=options)
 
-    column = _identifier(spark, url, table, partition_column, options)
-    if upper_bounds:
-        return spark.read.jdbc(
-            url, table, predicates=_ranges(column, upper_bounds), properties=options
-        )
-    span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) span"
-    low, high = spark.read.jdbc(url, span, properties=options).first()
-    if low is not None:
-        options |= {
-            "partitionColumn": partition_column,
-            "numPartitions": str(num_partitions),
-            "lowerBound": str(low),
-            "upperBound": str(high),
-        }
-    return spark.read.jdbc(url, table, properties=options)
+    field = find_field(spark.read.jdbc(url, table, properties=options).schema, partition_column)
+    if field is None:
+        raise ConfigError(f"{table} has no column {partition_column!r} to split the read by")
+    column = _identifier(url, field.name)
+
+    if not upper_bounds:
+        span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) span"
+        low, high = spark.read.jdbc(url, span, properties=options).first()
+        if low is None:
+            return spark.read.jdbc(url, table, properties=options)
+        if field.dataType != TimestampNTZType():
+            reader = spark.read.format("jdbc").options(**options, url=url, dbtable=table)
+            reader = reader.options(partitionColumn=field.name, numPartitions=num_partitions)
+            return reader.load(lowerBound=str(low), upperBound=str(high))
+        # Spark cannot cut zoneless times into ranges by itself.
+        upper_bounds = [low + (high - low) * n / num_partitions for n in range(1, num_partitions)]
+    return spark.read.jdbc(url, table, predicates=_ranges(column, upper_bounds), properties=options)
 
 
-def _identifier(spark: SparkSession, url: str, table: str, name: str, options: dict) -> str:
-    """The column as the database spells and quotes it."""
-    columns = spark.read.jdbc(url, table, properties=options).columns
-    spelled = next((column for column in columns if column.lower() == name.lower()), name)
+def _identifier(url: str, name: str) -> str:
     quote = "`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-    return quote + spelled.replace(quote, quote * 2) + quote
+    return quote + name.replace(quote, quote * 2) + quote
 
 
-def _ranges(column: str, upper_bounds: Sequence[int]) -> list[str]:
-    bounds = sorted({int(bound) for bound in upper_bounds})
+def _ranges(column: str, upper_bounds: Sequence[int | datetime]) -> list[str]:
+    bounds = [f"'{b}'" if isinstance(b, datetime) else int(b) for b in sorted(set(upper_bounds))]
     return [
         f"{column} <= {bounds[0]} OR {column} IS NULL",
         *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)),

@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from quayside.errors import NothingToLoad
 from quayside.frames import as_schema
-from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
+from quayside.functions.columns import FILE, MALFORMED, POSITION, named, quoted
 from quayside.functions.parsing import parse
 from quayside.operators.schema import convert
-from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping, require_files
+from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MALFORMED}
 
@@ -31,9 +31,9 @@ def read_json_lines(
     files: FileRange = ALL_FILES,
 ) -> DataFrame:
     """One row per line that is not blank, with FILE, POSITION and MALFORMED."""
-    require_files(spark, path)
+    folder = SourceFolder(spark, path, files).require_files()
     schema = as_schema(schema) if schema else infer_schema(spark, path, multi_line=False)
-    lines = files.of(spark.read.text(path, lineSep="\n")).selectExpr("value", *file_bookkeeping())
+    lines = folder.rows(spark.read.text(path, lineSep="\n"))
     return _parse(lines.where(F.col("value").rlike(r"\S")), schema)
 
 
@@ -48,10 +48,10 @@ def read_json_pages(
 
     `schema` describes a whole page. A page that cannot be read gives one row with MALFORMED.
     """
-    require_files(spark, path)
+    folder = SourceFolder(spark, path, files).require_files()
     schema = as_schema(schema) if schema else infer_schema(spark, path, multi_line=True)
-    pages = files.of(spark.read.text(path, wholetext=True))
-    return page_records(pages.selectExpr("value", *file_bookkeeping("0L")), records_field, schema)
+    pages = folder.rows(spark.read.text(path, wholetext=True), row="0L")
+    return page_records(pages, records_field, schema)
 
 
 def page_records(pages: DataFrame, records_field: str, schema: T.StructType) -> DataFrame:
@@ -76,11 +76,12 @@ def page_records(pages: DataFrame, records_field: str, schema: T.StructType) ->
 def is_one_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object.
 
-    Parsers stop after the first value. Read as the first of two list elements, the text only
-    passes if nothing is missing from the object and nothing follows it.
+    Parsers stop after the first value. So the text is put before a further field, which the parser
+    reaches only if nothing is missing from the object and nothing follows it.
     """
-    in_list = F.concat(F.lit("["), text, F.lit(",0]"))
-    return text.rlike(r"^\s*\{") & F.json_array_length(in_list).eqNullSafe(2)
+    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"reached":true}'))
+    reached = F.from_json(wrapped, "reached BOOLEAN", _OPTIONS)["reached"]
+    return text.rlike(r"^\s*\{") & reached.isNotNull()
 
 
 def infer_schema(spark: SparkSession, path: str, multi_line: bool) -> T.StructType:
@@ -90,21 +91,25 @@ def infer_schema(spark: SparkSession, path: str, multi_line: bool) -> T.StructTy
 
 
 def _parse(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """The fields of the text in `value`, and those that folders named column=value give."""
     # Generators evaluate their input once per row, however often its fields are used.
     checked = texts.select("*", F.explode(F.array(is_one_object(F.col("value")))).alias("__sound"))
     as_read = _with_times_as_text(schema)
     parsed = F.from_json(F.when(F.col("__sound"), F.col("value")), as_read, _OPTIONS)
     objects = checked.select(
-        FILE,
-        POSITION,
+        "*",
         F.when(~F.col("__sound"), F.col("value")).alias(MALFORMED),
         F.explode(F.array(parsed)).alias("__object"),
     )
-    fields = (
-        convert(F.col("__object")[read.name], read.dataType, field.dataType, parse).alias(read.name)
-        for read, field in zip(as_read, schema)
-    )
-    return objects.select(*fields, FILE, POSITION, MALFORMED)
+    in_folder_names = set(texts.columns) - {"value"}
+
+    def typed(name: str) -> Column:
+        if name in in_folder_names:
+            return named(name).cast(schema[name].dataType)
+        value = F.col("__object")[name]
+        return convert(value, as_read[name].dataType, schema[name].dataType, parse).alias(name)
+
+    return objects.select(*map(typed, schema.names), FILE, POSITION, MALFORMED)
 
 
 def _with_times_as_text(data_type: T.DataType) -> T.DataType:

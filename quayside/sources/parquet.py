@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.sources.files import ALL_FILES, FileRange, file_bookkeeping, require_files
+from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.storage.table import Table
 
 
@@ -22,6 +22,6 @@ def read_parquet(
     table = Table(spark, path)
     if table.exists():
         return table.read()
-    require_files(spark, path)
+    folder = SourceFolder(spark, path, files).require_files()
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return files.of(reader.parquet(path)).selectExpr("*", *file_bookkeeping("_metadata.row_index"))
+    return folder.rows(reader.parquet(path), row="_metadata.row_index")

@@ -55,6 +55,14 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def uri(self) -> str:
+        """The full, percent-encoded form in which Spark's scans report this path."""
+        qualified = self._system.makeQualified(self._path).toString()
+        return SharedPath(self.spark, qualified)._path.toUri().toString()
+
     def size(self) -> int:
         """Bytes in all files at or under this path."""
         return self._system.getContentSummary(self._path).getLength()

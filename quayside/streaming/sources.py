@@ -13,7 +13,7 @@ from quayside.frames import as_schema
 from quayside.functions.columns import FILE, named, quoted
 from quayside.functions.parsing import parse
 from quayside.sources.csv import csv_options
-from quayside.sources.files import file_bookkeeping
+from quayside.sources.files import SourceFolder
 from quayside.storage.scratch import new_folder
 
 
@@ -42,7 +42,7 @@ def csv_stream(
         maxFileAge="36500d",
     ).csv(path)
     values = (parse(named(field.name), field.dataType).alias(field.name) for field in schema)
-    return text.selectExpr("*", *file_bookkeeping("0L")).select(*values, FILE)
+    return SourceFolder(spark, path).rows(text, row="0L").select(*values, FILE)
 
 
 def replay(

@@ -25,8 +25,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = (frame.select(*columns) if columns else frame).collect()
-    return sorted((tuple(row) for row in rows), key=_sort_key)
+    return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=_sort_key)
 
 
 def in_landing_order(frame: DataFrame) -> list[tuple]:

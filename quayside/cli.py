@@ -14,7 +14,8 @@ from quayside.config import SourceConfig
 from quayside.errors import BatchFailed, ConfigError, LoadError
 from quayside.functions.columns import BOOKKEEPING
 from quayside.functions.times import utc_now
-from quayside.plans.batch import WORKERS, resume_batch, run_batch
+from quayside.plans.batch import resume_batch, run_batch
+from quayside.plans.parallel import WORKERS
 from quayside.plans.preview import describe_sources, dry_run
 from quayside.plans.restore import restore_target
 from quayside.plans.run import run_source

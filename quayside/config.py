@@ -19,7 +19,9 @@ _VERBATIM = (
     "records_field look_back partition_by file_name_column"
 ).split()
 # Settings that are off unless their optional control column says 'true'.
-_SWITCHES = ("newer_wins", "filter_by_mark", "new_files_only", "block_lost_columns", "quarantine")
+_SWITCHES = (
+    "newer_wins filter_by_mark new_files_only block_lost_columns quarantine match_by_position"
+).split()
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class SourceConfig:
     type_hints: str | None = None
     infer_types: bool = True
     header: bool = True
+    match_by_position: bool = False
     delimiter: str = ","
     records_field: str | None = None
     sheet_name: str | None = None

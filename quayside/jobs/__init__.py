@@ -1,6 +1,6 @@
 """Ready-made jobs over a retail bank's feeds, each a function of (spark, data_dir).
 
-`data_dir` holds the input tables as NAME.parquet; the README lists them. A job that stores
+`data_dir` holds the input tables as NAME.parquet; JOBS.md lists them. A job that stores
 anything does so in a new warehouse under `spark.checkpoint.dir`. Where SQL can state a job's
 result, a DuckDB statement follows the job as a constant, and the tests compare the two.
 """

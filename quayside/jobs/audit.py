@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.inputs import read_table
-from quayside.jobs.shared_sql import ACTIVE_IDS, AUDIT_RECORDS, AUDIT_RUNS, last_per, seconds
+from quayside.jobs.common.sql import ACTIVE_IDS, AUDIT_RECORDS, AUDIT_RUNS, last_per, seconds
+from quayside.jobs.common.tables import read_table
 from quayside.reports import audit
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from quayside.errors import BatchFailed
 from quayside.frames import empty, union_all
 from quayside.functions.columns import named
 from quayside.functions.settings import is_active
-from quayside.jobs.inputs import labelled_rows, land_for, new_warehouse, read_table
-from quayside.plans.batch import run_batch
-from quayside.plans.preview import describe_sources, dry_run, load_unaudited
+from quayside.jobs.common.folders import land_for
+from quayside.jobs.common.tables import read_table
+from quayside.jobs.common.warehouses import new_warehouse, target_sizes
+from quayside.plans.batch import load_unaudited, run_batch
+from quayside.plans.preview import describe_sources, dry_run
 from quayside.plans.run import new_batch_id, run_source
 from quayside.reports.audit import IS_CLOSING
 from quayside.sources.registry import Sources
@@ -29,14 +32,6 @@ def new_site(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[Source
     return warehouse, configs, land_for(spark, data_dir, configs)
 
 
-def target_sizes(warehouse: Warehouse, configs: list[SourceConfig], name: str) -> DataFrame:
-    """config_id and the rows that its target holds right now, for the targets that exist."""
-    tables = ((config, warehouse.table(config.target)) for config in configs)
-    rows = [labelled_rows(table, config_id=c.config_id) for c, table in tables if table.exists()]
-    rows = union_all([empty(warehouse.spark, "config_id BIGINT"), *rows])
-    return rows.groupBy("config_id").agg(F.count("*").alias(name))
-
-
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, twice over, and show that its control rows are there once."""
     warehouse = _set_up(spark, data_dir)
@@ -142,4 +137,6 @@ def _set_up(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _active(spark: SparkSession, data_dir: str) -> list[SourceConfig]:
-    return to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))
+    """The active control rows, each with the columns that its folder's first file names."""
+    configs = to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))
+    return [replace(config, match_by_position=True) for config in configs]

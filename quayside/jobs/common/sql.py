@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quayside.jobs.inputs import TRANSACTION_COLUMNS
+from quayside.jobs.common.tables import TRANSACTION_COLUMNS
 
 TRANSACTION_LIST = ", ".join(TRANSACTION_COLUMNS)
 

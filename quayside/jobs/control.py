@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import Target
-from quayside.jobs.inputs import new_warehouse, read_table
-from quayside.jobs.shared_sql import AUDIT_RECORDS, with_default
+from quayside.jobs.common.sql import AUDIT_RECORDS, with_default
+from quayside.jobs.common.tables import read_table
+from quayside.jobs.common.warehouses import new_warehouse
 from quayside.operators.control import normalise
 from quayside.reports import control
 

@@ -8,21 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import SchemaConflict
+from quayside.errors import LoadError, SchemaConflict
 from quayside.frames import empty, from_records, union_all
 from quayside.functions.columns import data_schema
-from quayside.jobs.inputs import (
-    ACCOUNTS,
-    LANDING_ORDER,
-    csv_source,
-    labelled_rows,
-    land_apart,
-    landing_lines,
-    new_warehouse,
-    read_back,
-    read_table,
-)
-from quayside.jobs.shared_sql import csv_records, last_records
+from quayside.jobs.common.folders import ACCOUNTS, csv_source, land_apart, landing_lines
+from quayside.jobs.common.sql import csv_records, last_records
+from quayside.jobs.common.tables import LANDING_ORDER, read_table
+from quayside.jobs.common.warehouses import labelled_rows, new_warehouse, read_back
 from quayside.operators.schema import find_drift
 from quayside.plans.run import run
 from quayside.reports import quality
@@ -75,12 +67,12 @@ def breaking_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts, stored = [], [empty(spark, "delivery STRING")]
     for delivery, rows in _account_deliveries(spark, data_dir):
         drift = find_drift(data_schema(rows), table.version().schema)
-        result = run(warehouse, rows, config)
+        result = run(warehouse, rows, config).raise_unless(LoadError)
         is_blocked = isinstance(result.error, SchemaConflict)
         verdicts.append(
             {
                 "delivery": delivery,
-                "status": "blocked" if is_blocked else result.raise_unless_empty().metrics.status,
+                "status": "blocked" if is_blocked else result.metrics.status,
                 "new_columns": drift.added,
                 "missing_columns": drift.removed,
             }
@@ -94,7 +86,7 @@ def upsert_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all account deliveries: absent columns keep their values, new ones widen the target."""
     warehouse = new_warehouse(spark)
     for _, rows in _account_deliveries(spark, data_dir):
-        run(warehouse, rows, MERGE_ACCOUNTS).raise_unless_empty()
+        run(warehouse, rows, MERGE_ACCOUNTS).raise_unless(LoadError)
     return read_back(warehouse.table(MERGE_ACCOUNTS.target), ACCOUNTS)
 
 

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import Target
-from quayside.jobs.inputs import DAY, new_warehouse, read_table
+from quayside.jobs.common.tables import DAY, read_table
+from quayside.jobs.common.warehouses import new_warehouse
 from quayside.reports import estimates, forecasts
 
 # The models learn from the runs before this moment and are shown on the runs after it.

@@ -8,28 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import SourceConfig, Target
-from quayside.frames import empty
 from quayside.functions.columns import data_schema
-from quayside.jobs.inputs import (
+from quayside.jobs.common.sql import (
+    LAST_TRANSACTIONS,
+    NEWEST_FIRST,
+    TRANSACTION_LIST,
+    last_per,
+    merged_into_stored,
+)
+from quayside.jobs.common.tables import (
     DAY,
     LANDING_ORDER,
-    MERGE_TRANSACTIONS,
     SECOND_RUN,
     TRANSACTION_COLUMNS,
     in_two_runs,
-    new_warehouse,
     read_feed,
     read_table,
     stored_transactions,
     transactions_of,
-    warehouse_with,
 )
-from quayside.jobs.shared_sql import (
-    LAST_TRANSACTIONS,
-    NEWEST_FIRST,
-    TRANSACTION_LIST,
-    last_per,
-    merged_into_stored,
+from quayside.jobs.common.warehouses import (
+    MERGE_TRANSACTIONS,
+    new_warehouse,
+    read_back,
+    warehouse_with,
 )
 from quayside.plans.backlog import append_backlog
 from quayside.plans.run import run
@@ -67,7 +69,7 @@ def append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     config = replace(MERGE_TRANSACTIONS, load_type="append")
     feed, table = read_feed(spark, data_dir), new_warehouse(spark).table(config.target)
     append_backlog(feed, table, config, DAY)
-    return table.read() if table.exists() else empty(spark, data_schema(feed))
+    return read_back(table, data_schema(feed))
 
 
 APPEND_KEYED_SQL = f"SELECT * FROM {last_per('txn_feed', 'landed_on, txn_id')}"
@@ -79,8 +81,7 @@ def append_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     events, warehouse = read_table(spark, data_dir, "event_feed"), new_warehouse(spark)
     for rows in in_two_runs(events):
         run(warehouse, rows, config).raise_unless_empty()
-    table = warehouse.table(config.target)
-    return (table.read() if table.exists() else empty(spark, events.schema)).selectExpr(
+    return read_back(warehouse.table(config.target), events.schema).selectExpr(
         DAY,
         f"* EXCEPT ({DAY}, device, tags)",
         "device IS NOT NULL AS has_device",

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Mark, SourceConfig, Target
-from quayside.jobs.inputs import (
+from quayside.jobs.common.folders import (
     APP_LOG,
     CUSTOMERS,
-    FIRST_MARK,
     PAYMENTS,
     PRODUCTS,
     READINGS,
-    SECOND_RUN,
     TICKET_PAGE,
     TICKETS,
     TRANSACTIONS,
@@ -25,15 +23,15 @@ from quayside.jobs.inputs import (
     land_for,
     land_in_two_runs,
     landing_lines,
-    new_warehouse,
-    read_back,
 )
-from quayside.jobs.shared_sql import IS_MALFORMED_PAYMENT, csv_records, last_records
+from quayside.jobs.common.sql import IS_MALFORMED_PAYMENT, csv_records, last_records
+from quayside.jobs.common.tables import FIRST_MARK, SECOND_RUN
+from quayside.jobs.common.warehouses import new_warehouse, read_back, with_stored_mark
+from quayside.paths import SharedPath
 from quayside.plans.run import run
 from quayside.reports.targets import rejections
 from quayside.sources.archive import unpack_archive
 from quayside.sources.registry import Sources
-from quayside.storage.paths import SharedPath
 from quayside.storage.quarantine import Quarantine
 from quayside.storage.warehouse import Warehouse
 
@@ -79,9 +77,7 @@ def transactions_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     warehouse = new_warehouse(spark)
     warehouse.control.add(config)
     landings = land_in_two_runs(landing_lines(spark, data_dir, config.source_path))
-    target = _run_each(warehouse, landings, config, TRANSACTIONS)
-    mark = warehouse.control.read().select("incremental_value_1")
-    return target.withColumn("stored_mark", mark.scalar())
+    return with_stored_mark(_run_each(warehouse, landings, config, TRANSACTIONS), warehouse)
 
 
 TRANSACTIONS_INCREMENTAL_LOAD_SQL = f"""

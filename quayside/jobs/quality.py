@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.config import Target
 from quayside.functions.columns import POSITION
-from quayside.jobs.inputs import ARRIVAL, DAY, new_warehouse, read_feed, read_table
-from quayside.jobs.shared_sql import LAST_TRANSACTIONS, NEWEST_FIRST, last_per
+from quayside.jobs.common.sql import LAST_TRANSACTIONS, NEWEST_FIRST, last_per
+from quayside.jobs.common.tables import ARRIVAL, DAY, read_feed, read_table
+from quayside.jobs.common.warehouses import new_warehouse
 from quayside.operators.dedupe import keep_last
 from quayside.operators.validation import validate
 from quayside.reports import quality

@@ -1,131 +1,44 @@
-"""Drills and repairs: stopped loads, stopped batches, bad sources and bad deliveries."""
+"""Keeping bad sources from a target, and repairing it after bad deliveries."""
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.config import Mark, SourceConfig, Target
-from quayside.errors import BatchFailed, NothingToLoad
+from quayside.config import SourceConfig, Target
 from quayside.frames import from_records, union_all
-from quayside.jobs.batches import new_site, target_sizes
-from quayside.jobs.inputs import (
-    CUSTOMERS,
+from quayside.jobs.common.folders import CUSTOMERS, csv_source, land, landing_lines
+from quayside.jobs.common.sql import LAST_TRANSACTIONS, last_per, merged_into_stored
+from quayside.jobs.common.tables import (
     DAY,
-    FIRST_MARK,
-    MERGE_TRANSACTIONS,
     SECOND_RUN,
     TRANSACTION_COLUMNS,
     in_two_runs,
-    labelled_rows,
-    land,
-    landing_lines,
-    new_warehouse,
     read_feed,
     read_table,
     stored_transactions,
     transactions_of,
+)
+from quayside.jobs.common.warehouses import (
+    MERGE_TRANSACTIONS,
+    labelled_rows,
+    new_warehouse,
     warehouse_with,
 )
-from quayside.jobs.shared_sql import LAST_TRANSACTIONS, last_per, merged_into_stored
 from quayside.operators.dedupe import collapse_copies
-from quayside.plans.batch import resume_batch, run_configs
-from quayside.plans.load import load, prepare
 from quayside.plans.restore import restore_target
-from quayside.plans.run import finish, new_batch_id, run
+from quayside.plans.run import run
 from quayside.reports import audit, targets
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a merge before its write completes, then before its mark is stored, then let it finish.
-
-    Returns what a reader finds after each attempt: never half a merge, and never a mark that is
-    ahead of the rows.
-    """
-    config = replace(MERGE_TRANSACTIONS, marks=(Mark("txn_date", str(FIRST_MARK)),))
-    root = warehouse_with(stored_transactions(spark, data_dir), config)[0].root
-    batch = transactions_of(read_feed(spark, data_dir))
-
-    found = []
-    # `prepare` leaves the new files unpublished, and `load` publishes them but stores no mark.
-    for attempt, stops_after in enumerate((prepare, load, None), start=1):
-        warehouse = Warehouse(spark, root)
-        settings = warehouse.control.get(config.config_id)
-        started = warehouse.audit.started(settings, new_batch_id())
-        with suppress(NothingToLoad):
-            if stops_after:
-                stops_after(batch, warehouse.table(settings.target), settings)
-            else:
-                finish(warehouse, batch, settings, started).raise_unless_empty()
-        found.append(_what_a_reader_finds(warehouse, settings.target, attempt))
-    return union_all(found)
-
-
-def _what_a_reader_finds(warehouse: Warehouse, target: Target, attempt: int) -> DataFrame:
-    """The stored state as of now. Tables keep their versions; the audit log is counted at once."""
-    unfinished = audit.unfinished_runs(warehouse.audit.read()).count()
-    totals = (F.count("*").alias("target_rows"), F.sum("amount").alias("amount_sum"))
-    return (
-        warehouse.table(target)
-        .read()
-        .agg(F.lit(attempt).alias("attempt"), *totals)
-        .withColumn("stored_mark", warehouse.control.read().select("incremental_value_1").scalar())
-        .withColumn("unfinished_runs", F.lit(unfinished).cast("long"))
-    )
-
-
-RESTART_AFTER_STOP_SQL = f"""
-SELECT 1 AS attempt, count(*) AS target_rows, sum(amount) AS amount_sum,
-       '{FIRST_MARK}' AS stored_mark, 1::BIGINT AS unfinished_runs
-FROM bronze_txn
-UNION ALL
-SELECT 2, count(*), sum(amount), '{FIRST_MARK}', 2 FROM {merged_into_stored(LAST_TRANSACTIONS)}
-UNION ALL
-SELECT 3, count(*), sum(amount),
-       (SELECT coalesce(max(txn_date)::VARCHAR, '{FIRST_MARK}') FROM {LAST_TRANSACTIONS}), 2
-FROM {merged_into_stored(LAST_TRANSACTIONS)}
-"""
-
-
-def batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the batch halfway and resume it from its audit records; no append is doubled.
-
-    Returns each source's last status, its number of audit records and the size of its target.
-    """
-    warehouse, configs, sources = new_site(spark, data_dir)
-    batch_id, half = new_batch_id(), (len(configs) + 1) // 2
-    with suppress(BatchFailed):
-        run_configs(warehouse, sources, configs[:half], batch_id)
-    if half < len(configs):
-        warehouse.audit.started(configs[half], batch_id)
-
-    if configs:
-        with suppress(BatchFailed):
-            resume_batch(Warehouse(spark, warehouse.root), sources, batch_id)
-    return (
-        warehouse.audit.read()
-        .groupBy("config_id")
-        .agg(
-            F.max_by("status", "end_time").alias("status"),
-            F.expr("count_if(status = 'started') AS started_records"),
-            F.expr(f"count_if({audit.IS_CLOSING}) AS closing_records"),
-        )
-        .join(target_sizes(warehouse, configs, "target_rows"), "config_id", "left")
-    )
-
-
 def failed_load_keeps_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a good full load with a keyless, an empty and a missing source: the target stays."""
     folders = [f"landing/customers{kind}" for kind in ("", "_unkeyed", "_empty", "_missing")]
     sources, warehouse = land(landing_lines(spark, data_dir, *folders)), new_warehouse(spark)
-    config = SourceConfig(
-        Target("customers"), source_type="csv", declared_schema=CUSTOMERS, key=("customer_id",)
-    )
+    config = csv_source("customers", declared_schema=CUSTOMERS, key=("customer_id",))
     runs, stored = [], []
     for number, folder in enumerate(folders, start=1):
         result = run(warehouse, sources, replace(config, source_path=folder))

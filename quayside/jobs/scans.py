@@ -10,8 +10,15 @@ from quayside.config import SourceConfig
 from quayside.errors import SourceNotFound
 from quayside.frames import as_schema, empty
 from quayside.functions.columns import FILE
-from quayside.jobs.inputs import ACCOUNTS, BRANCHES, CUSTOMERS, csv_source, land_for, landing_lines
-from quayside.jobs.shared_sql import csv_records
+from quayside.jobs.common.folders import (
+    ACCOUNTS,
+    BRANCHES,
+    CUSTOMERS,
+    csv_source,
+    land_for,
+    landing_lines,
+)
+from quayside.jobs.common.sql import csv_records
 from quayside.operators.schema import conform
 from quayside.reports import landing
 from quayside.sources.registry import Sources
@@ -69,8 +76,8 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_HEADER_DRIFT_SQL = r"""
 WITH first_lines AS (
-    SELECT folder, file_name,
-           regexp_split_to_array(regexp_replace(arg_min(line_text, line_no), '\r$', ''), '[,|]') AS n
+    SELECT folder, file_name, regexp_replace(arg_min(line_text, line_no), '\r$', '') AS line,
+           regexp_split_to_array(line, '[,|]') AS n
     FROM landing_lines WHERE ends_with(file_name, '.csv') GROUP BY folder, file_name),
 headers AS (
     SELECT folder, file_name, list_filter(n, lambda x, i: list_position(n, x) = i) AS names

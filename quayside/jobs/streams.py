@@ -12,28 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import Target
 from quayside.functions.columns import FILE
-from quayside.jobs.inputs import (
+from quayside.jobs.common.folders import TRANSACTIONS, landing_lines
+from quayside.jobs.common.sql import (
+    AUDIT_RUNS,
+    LAST_TRANSACTIONS,
+    csv_records,
+    merged_into_stored,
+    seconds,
+)
+from quayside.jobs.common.tables import (
     DAY,
     LANDING_ORDER,
-    MERGE_TRANSACTIONS,
     SECOND_RUN,
     TRANSACTION_COLUMNS,
-    TRANSACTIONS,
-    landing_lines,
+    read_table,
+)
+from quayside.jobs.common.warehouses import (
+    MERGE_TRANSACTIONS,
     new_warehouse,
     read_back,
-    read_table,
     warehouse_with,
 )
-from quayside.jobs.shared_sql import (
-    AUDIT_RUNS,
-    LAST_TRANSACTIONS,
-    csv_records,
-    merged_into_stored,
-    seconds,
-)
+from quayside.scratch import new_folder
 from quayside.sources.archive import unpack_archive
-from quayside.storage.scratch import new_folder
 from quayside.streaming.loads import append_keyed_rows, append_new_events, load_stream
 from quayside.streaming.monitors import count_arrivals, watch_runs
 from quayside.streaming.sources import csv_stream, replay

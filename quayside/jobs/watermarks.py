@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Mark
-from quayside.frames import empty
 from quayside.functions.columns import POSITION, data_schema, landed_by
 from quayside.functions.settings import is_set
-from quayside.jobs.inputs import (
+from quayside.jobs.common.sql import TRANSACTION_LIST, last_per, merged_into_stored
+from quayside.jobs.common.tables import (
     ARRIVAL,
     DAY,
     FIRST_MARK,
     FIRST_TIME_MARK,
-    MERGE_TRANSACTIONS,
     TRANSACTION_COLUMNS,
-    new_warehouse,
     read_feed,
     read_table,
     stored_transactions,
     transactions_of,
+)
+from quayside.jobs.common.warehouses import (
+    MERGE_TRANSACTIONS,
+    new_warehouse,
+    read_back,
     warehouse_with,
+    with_stored_mark,
 )
-from quayside.jobs.shared_sql import TRANSACTION_LIST, last_per, merged_into_stored
 from quayside.operators.marks import beyond
 from quayside.operators.validation import validate
 from quayside.plans.backlog import merge_backlog
@@ -85,7 +88,7 @@ def watermark_two_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     run(warehouse, feed, config).raise_unless_empty()
 
     table, stored = warehouse.table(config.target), warehouse.control.read().first()
-    return (table.read() if table.exists() else empty(spark, data_schema(feed))).withColumns(
+    return read_back(table, data_schema(feed)).withColumns(
         {
             "next_value_1": F.lit(stored.incremental_value_1),
             "next_value_2": F.lit(stored.incremental_value_2).cast("timestamp_ntz"),
@@ -139,8 +142,7 @@ def watermark_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     warehouse, table = warehouse_with(stored_transactions(spark, data_dir), config)
     run(warehouse, transactions_of(read_feed(spark, data_dir)), config).raise_unless_empty()
-    mark = warehouse.control.read().select("incremental_value_1")
-    return table.read().withColumn("stored_mark", mark.scalar())
+    return with_stored_mark(table.read(), warehouse)
 
 
 _LOOKED_AT = f"(FROM txn_feed WHERE txn_date > DATE '{FIRST_MARK}' - {LOOK_BACK_DAYS})"

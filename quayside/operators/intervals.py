@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.storage.scratch import materialised
+from quayside.scratch import materialised
 
 # Grid cells grow by a factor of 2**_GRID_STEP from one size to the next.
 _GRID_STEP = 5

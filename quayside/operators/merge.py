@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from quayside.errors import ConfigError
-from quayside.functions.columns import quoted
+from quayside.functions.columns import named, quoted
 from quayside.operators.schema import conform, find_field, widen
 from quayside.operators.skew import SALT, salted
 
@@ -66,5 +67,18 @@ def same_key(key: Sequence[str], nulls_match: bool = False) -> Column:
     return F.expr(" AND ".join(f"old.{name} {equals} new.{name}" for name in map(quoted, key)))
 
 
+def in_key_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Leave out stored rows whose key `column` lies outside the span of the batch's values.
+
+    Parquet notes the span of every row group, so Spark skips most such rows without reading them.
+    """
+    data_type = find_field(batch.schema, column).dataType
+    if not isinstance(data_type, (IntegralType, StringType, DateType)):
+        return stored
+    key = named(column)
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(key.isNull() | key.between(F.lit(low), F.lit(high)))
+
+
 def _fields(side: str, names: Sequence[str]) -> str:
     return f"struct({', '.join(f'{side}.{quoted(name)}' for name in names)})"

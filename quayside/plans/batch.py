@@ -4,26 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import SourceConfig
 from quayside.errors import BatchFailed
+from quayside.plans.load import load
+from quayside.plans.parallel import WORKERS, for_each_usable, start_in_order
 from quayside.plans.run import RunResult, finish, new_batch_id
 from quayside.sources.registry import Sources
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-WORKERS = 8
-
-Result = TypeVar("Result")
-
 
 def run_batch(
     warehouse: Warehouse, sources: Sources, *, batch_id: str | None = None, workers: int = WORKERS
@@ -40,9 +34,8 @@ def resume_batch(
 
     A row that was stopped between its write and its closing record is not written twice.
     """
-    records = warehouse.audit.read().where(F.col("batch_id") == batch_id)
-    outcomes = records.groupBy("config_id", "target_table")
-    outcomes = outcomes.agg(F.bool_or(F.col("status") == "success")).collect()
+    by_row = warehouse.audit.read(batch_id).groupBy("config_id", "target_table")
+    outcomes = by_row.agg(F.bool_or(F.col("status") == "success")).collect()
     if not outcomes:
         raise LookupError(f"the audit log has no batch {batch_id}")
     done = {(config_id, target) for config_id, target, succeeded in outcomes if succeeded}
@@ -82,37 +75,15 @@ def run_configs(
     return results
 
 
-def start_in_order(
-    spark: SparkSession,
-    configs: Sequence[SourceConfig],
-    start: Callable[[SourceConfig], Callable[[], Result]],
-    workers: int = WORKERS,
-) -> list[Future[Result]]:
-    """Call `start` for each row in turn, do the work it returns in the background, and wait.
+def load_unaudited(
+    warehouse: Warehouse, sources: Sources, configs: Sequence[SourceConfig]
+) -> list[SourceConfig]:
+    """Write the targets, leaving the audit log and the marks alone; return the rows that loaded."""
 
-    One load rarely fills a cluster, so up to `workers` overlap, in the caller's job group and
-    scheduler pool. A row does not start while an earlier one is at work on a table they share,
-    so the outcome is that of a plain loop.
-    """
-    outcomes: list[Future[Result]] = []
-    running: dict[Future[Result], SourceConfig] = {}
-    with ThreadPoolExecutor(workers) as pool:
-        for config in configs:
-            while len(running) >= workers or any(_clash(config, c) for c in running.values()):
-                for finished in wait(running, return_when=FIRST_COMPLETED).done:
-                    del running[finished]
-            try:
-                outcome = pool.submit(inheritable_thread_target(spark)(start(config)))
-            except Exception as error:
-                outcome = Future()
-                outcome.set_exception(error)
-            running[outcome] = config
-            outcomes.append(outcome)
-    return outcomes
-
-
-def _clash(first: SourceConfig, second: SourceConfig) -> bool:
-    def reads(reader: SourceConfig, writer: SourceConfig) -> bool:
-        return (reader.source_path or "").rstrip("/").endswith(writer.target.path)
-
-    return first.target == second.target or reads(first, second) or reads(second, first)
+    def load_one(config: SourceConfig) -> SourceConfig:
+        config.check()
+        table = warehouse.table(config.target)
+        load(sources.read(config, table.version().schema), table, config)
+        return config
+
+    return for_each_usable(sources.spark, configs, load_one)

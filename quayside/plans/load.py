@@ -12,7 +12,7 @@ from quayside.config import Mark, SourceConfig
 from quayside.errors import ConfigError, NothingNew, NothingToLoad, SchemaConflict
 from quayside.functions.columns import FILE, data_schema, optional_text
 from quayside.operators.marks import beyond
-from quayside.operators.schema import find_field
+from quayside.operators.schema import find_drift, find_field
 from quayside.operators.validation import Metrics, Validation, validate
 from quayside.storage.draft import Draft
 from quayside.storage.quarantine import Quarantine
@@ -40,10 +40,10 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
     if not data_schema(rows).names:
         raise NothingToLoad("the source's files hold no record")
     draft = table.draft()
-    checked = validate_source(rows, config, draft.version.schema)
-    if config.block_lost_columns and checked.drift.removed:
-        raise SchemaConflict(f"the source lost the columns {', '.join(checked.drift.removed)}")
+    if config.block_lost_columns:
+        _refuse_lost_columns(rows, config, draft.version.schema)
 
+    checked = validate_source(rows, config, draft.version.schema)
     if checked.is_empty():
         if config.filter_by_mark and checked.source.isEmpty() and not rows.isEmpty():
             raise NothingNew("no row lies beyond the mark")
@@ -99,6 +99,12 @@ def _add(rows: DataFrame, draft: Draft, config: SourceConfig) -> Draft:
     return draft.merge(rows, config.key, order_by=order_by, partition_by=partition_by)
 
 
+def _refuse_lost_columns(rows: DataFrame, config: SourceConfig, stored: StructType | None) -> None:
+    removed = find_drift(data_schema(rows), stored).removed
+    if lost := [name for name in removed if name != config.file_name_column]:
+        raise SchemaConflict(f"the source lost the columns {', '.join(lost)}")
+
+
 def _marks_to_advance(schema: StructType, config: SourceConfig) -> list[Mark]:
     """The marks that a successful load stores anew, each with the value it cannot fall below.
 

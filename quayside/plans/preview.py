@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quayside.config import SourceConfig
-from quayside.errors import LoadError
 from quayside.frames import from_records
 from quayside.functions.columns import data_schema
-from quayside.plans.batch import start_in_order
-from quayside.plans.load import load, validate_source
+from quayside.plans.load import validate_source
+from quayside.plans.parallel import for_each_usable
 from quayside.sources.registry import Sources
-from quayside.storage.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
 
 
 def describe_sources(sources: Sources, configs: Sequence[SourceConfig]) -> DataFrame:
@@ -40,7 +35,7 @@ def describe_sources(sources: Sources, configs: Sequence[SourceConfig]) -> DataF
 
     return from_records(
         sources.spark,
-        (column for columns in _for_usable(sources.spark, configs, describe) for column in columns),
+        chain.from_iterable(for_each_usable(sources.spark, configs, describe)),
         "config_id BIGINT, position INT, column_name STRING, data_type STRING, record_count BIGINT",
     )
 
@@ -54,32 +49,7 @@ def dry_run(sources: Sources, configs: Sequence[SourceConfig]) -> DataFrame:
 
     return from_records(
         sources.spark,
-        _for_usable(sources.spark, configs, measure),
+        for_each_usable(sources.spark, configs, measure),
         "config_id BIGINT, source_count BIGINT, rejected_count BIGINT, duplicate_count BIGINT,"
         " final_count BIGINT, status STRING",
     )
-
-
-def load_unaudited(
-    warehouse: Warehouse, sources: Sources, configs: Sequence[SourceConfig]
-) -> list[SourceConfig]:
-    """Write the targets, leaving the audit log and the marks alone; return the rows that loaded."""
-
-    def load_one(config: SourceConfig) -> SourceConfig:
-        config.check()
-        table = warehouse.table(config.target)
-        load(sources.read(config, table.version().schema), table, config)
-        return config
-
-    return _for_usable(sources.spark, configs, load_one)
-
-
-def _for_usable(spark: SparkSession, configs: Sequence[SourceConfig], work: Callable) -> list:
-    """Results of the work for each row, leaving out the rows that a load would refuse."""
-    results = []
-    for config, outcome in zip(configs, start_in_order(spark, configs, lambda c: partial(work, c))):
-        try:
-            results.append(outcome.result())
-        except LoadError as error:
-            log.warning("skipped config %s: %s", config.config_id, error)
-    return results

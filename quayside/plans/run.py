@@ -35,12 +35,16 @@ class RunResult:
     def status(self) -> str:
         return "success" if self.error is None else "failed"
 
-    def raise_unless_empty(self) -> RunResult:
-        """For callers to whom a source without rows is normal, but any other failure is not."""
-        if self.error is not None and not isinstance(self.error, NothingToLoad):
+    def raise_unless(self, expected: type[Exception]) -> RunResult:
+        """Raise the run's error, unless it is of a kind that the caller expects."""
+        if self.error is not None and not isinstance(self.error, expected):
             raise self.error
         return self
 
+    def raise_unless_empty(self) -> RunResult:
+        """For callers to whom a source without rows is normal, but any other failure is not."""
+        return self.raise_unless(NothingToLoad)
+
 
 def new_batch_id() -> str:
     return str(uuid4())
@@ -80,10 +84,11 @@ def finish(
 
     The mark is stored only after the target is complete, so it is never ahead of the rows.
     """
+    log.info("config %s starts run %s into %s", config.config_id, started["run_id"], config.target)
     try:
         config.check()
         table = warehouse.table(config.target)
-        metrics = _store(source, table, config, started["batch_id"], resuming)
+        metrics = store_once(source, table, config, started["batch_id"], resuming)
         warehouse.control.store_marks(config.config_id, metrics.marks)
     except NothingNew as reason:
         log.info("config %s is up to date: %s", config.config_id, reason)
@@ -96,7 +101,7 @@ def finish(
     return RunResult(config.config_id, started["run_id"], metrics)
 
 
-def _store(
+def store_once(
     source: Sources | DataFrame, table: Table, config: SourceConfig, batch_id: str, resuming: bool
 ) -> Metrics:
     """Write what the target's receipt does not cover yet, together with a new receipt."""

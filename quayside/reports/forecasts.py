@@ -16,7 +16,7 @@ from quayside.functions.times import moment, time_slice
 from quayside.operators.ordered import slice_hot_keys, with_running
 from quayside.operators.skew import look_up
 from quayside.reports.audit import HAS_FINITE_DURATION, IS_CLOSING, records
-from quayside.storage.scratch import materialised
+from quayside.scratch import materialised
 
 # Powers of ten of the row count at which the duration curve may bend.
 _SIZE_KNOTS = (0, 3, 4, 5, 6)
@@ -81,33 +81,7 @@ def predict_failures(audit: DataFrame, train_before: datetime) -> DataFrame:
     source's failure rate, its last outcome and the time since it last failed, each as it was
     known when the run started.
     """
-    closing = records(audit, IS_CLOSING, "config_id", "start_time", "end_time")
-    asked = closing.groupBy("run_id").agg(
-        F.min("config_id").alias("config_id"),
-        F.min("start_time").alias("at"),
-        F.expr("bool_or(status = 'failed') AS failed"),
-        F.lit(False).alias("is_news"),
-    )
-    # An outcome is news from its end on, and never before its own start, whatever the clock said.
-    news = closing.where("end_time IS NOT NULL").selectExpr(
-        "run_id",
-        "config_id",
-        "greatest(start_time, end_time) AS at",
-        "status = 'failed' AS failed",
-        "true AS is_news",
-    )
-    known = {
-        "outcomes": (F.sum, F.expr("INT(is_news)")),
-        "failures": (F.sum, F.expr("INT(is_news AND failed)")),
-        "last_news": (F.max, F.expr("IF(is_news, at, NULL)")),
-        "last_failure": (F.max, F.expr("IF(is_news AND failed, at, NULL)")),
-    }
-    slices = slice_hot_keys(audit, ["config_id"], time_slice("at"))
-    timeline = with_running(
-        asked.unionByName(news), ["config_id"], ["at", "is_news"], slices, known
-    )
-    runs = materialised(timeline.where("NOT is_news")).withColumn("label", F.expr("DOUBLE(failed)"))
-
+    runs = materialised(_runs_with_history(audit)).withColumn("label", F.expr("DOUBLE(failed)"))
     prior_failures = _PRIOR_RUNS * _PRIOR_FAILURE_RATE
     features = [
         f"(coalesce(failures, 0) + {prior_failures}D) / (coalesce(outcomes, 0) + {_PRIOR_RUNS})",
@@ -126,6 +100,35 @@ def predict_failures(audit: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
+def _runs_with_history(audit: DataFrame) -> DataFrame:
+    """Each finished run, with what was known about its source `at` its start."""
+
+    def news(status: str) -> str:
+        """An outcome is news from its end on, but never before its own start."""
+        entry = f"""struct(config_id, greatest(start_time, end_time) AS at,
+                           status = 'failed' AS failed, true AS is_news)"""
+        return f"max(IF(status = '{status}' AND end_time IS NOT NULL, {entry}, NULL))"
+
+    question = f"""IF(bool_or({IS_CLOSING}), struct(
+        min(config_id) AS config_id, min(start_time) AS at,
+        bool_or(status = 'failed') AS failed, false AS is_news), NULL)"""
+    timeline = (
+        audit.groupBy("run_id")
+        .agg(F.expr(f"array({question}, {news('success')}, {news('failed')}) AS entries"))
+        .select("run_id", F.inline("entries"))
+        .where("at IS NOT NULL")
+    )
+    known = {
+        "outcomes": (F.sum, F.expr("INT(is_news)")),
+        "failures": (F.sum, F.expr("INT(is_news AND failed)")),
+        "last_news": (F.max, F.expr("IF(is_news, at, NULL)")),
+        "last_failure": (F.max, F.expr("IF(is_news AND failed, at, NULL)")),
+    }
+    slices = slice_hot_keys(audit, ["config_id"], time_slice("at"))
+    informed = with_running(timeline, ["config_id"], ["at", "is_news"], slices, known)
+    return informed.where("NOT is_news")
+
+
 def _fit(estimator, training: DataFrame, features: Sequence[str]) -> Column:
     """Fit a linear model of `label`, and return its score as a plain column; 0 without data."""
     if training.isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import with_running
-from quayside.storage.scratch import materialised
+from quayside.scratch import materialised
 
 _FILE = ["folder", "file_name"]
 # What two files have in common if they hold the same lines, in whatever order.

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ConfigError
-from quayside.storage.paths import OwnPath, SharedPath
+from quayside.paths import OwnPath, SharedPath
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnPath:

@@ -9,20 +9,23 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.storage.paths import Entry, SharedPath
+from quayside.paths import Entry, SharedPath
 
+_FILE = ["folder", "file_name"]
+_LINES_PER_BLOCK_BITS = 12
 _RENAMES_AT_ONCE = 8
 
 
 def unpack_archive(lines: DataFrame, root: SharedPath) -> None:
     """Write each file as `root/folder/file_name`: its lines in order, each followed by LF.
 
-    Executors stream the text through a spilling sort. Spark cannot name its output files, so
+    A file can have only one writer. So all tasks share the work of sorting and joining its lines
+    into blocks, and the writer just streams those out. Spark cannot name its output files, so
     they are renamed into place afterwards; a file that is already there is never replaced.
     """
     spark = lines.sparkSession
-    place = ["folder", "file_name"]
 
     def put_in_place(part: Entry) -> None:
         folder, name = (unquote(s.partition("=")[2]) for s in part.path.split("/")[-3:-1])
@@ -30,10 +33,17 @@ def unpack_archive(lines: DataFrame, root: SharedPath) -> None:
             raise ValueError(f"archived file {folder}/{name} would lie outside {root}")
         SharedPath(spark, part.path).move_to(root / folder / name)
 
-    by_file = lines.repartition(spark.sparkContext.defaultParallelism, *place)
-    in_order = by_file.sortWithinPartitions(*place, "line_no").select(*place, "line_text")
+    by_file = _blocks(lines).repartition(spark.sparkContext.defaultParallelism, *_FILE)
+    in_order = by_file.sortWithinPartitions(*_FILE, "block").select(*_FILE, "text")
     with root.new_child("_unpacking-") as unpacked:
-        writer = in_order.write.partitionBy(*place).option("maxRecordsPerFile", 0)
+        writer = in_order.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0)
         writer.text(str(unpacked), compression="none", lineSep="\n")
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
             list(pool.map(put_in_place, unpacked.children("*/*/part-*")))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The `text` of each `block` of a file: a few thousand lines at most."""
+    block = F.shiftright("line_no", _LINES_PER_BLOCK_BITS).alias("block")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return lines.groupBy(block, *_FILE).agg(F.array_join(in_order, "\n").alias("text"))

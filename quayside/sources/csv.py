@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from quayside.frames import empty, union_all
 from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
+from quayside.paths import literal_glob
+from quayside.scratch import materialised
 from quayside.sources.csv_blocks import RECORD, stitched_records
 from quayside.sources.csv_files import Cut, FileGroup, group_files
 from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
-from quayside.storage.paths import literal_glob
-from quayside.storage.scratch import materialised
 
 _RAGGED = "__ragged"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -39,6 +39,7 @@ def read_csv(
     *,
     delimiter: str = ",",
     header: bool = True,
+    by_position: bool = False,
     types: ColumnTypes = ColumnTypes(),
     strict: bool = False,
     files: FileRange = ALL_FILES,
@@ -46,7 +47,7 @@ def read_csv(
     """Read every file by its own header, with FILE and POSITION.
 
     The columns are those that `types` declares, or else those of the first file followed by any
-    that later files add. Without a header, fields go by position.
+    that later files add. With `by_position`, or without a header, fields go by their place instead.
 
     A value that does not fit its type is null. With `strict`, such a record, or one with too few
     or too many fields, also has its text in MALFORMED. Files above the session's
@@ -55,14 +56,16 @@ def read_csv(
     options = csv_options(delimiter)
     declared = types.declared_names
     folder = SourceFolder(spark, path, files)
-    groups = group_files(folder, options["sep"], header)
+    by_name = header and not by_position
+    groups = group_files(folder, options["sep"], by_header=by_name)
     if not groups:
         blank = dict.fromkeys([FILE, MALFORMED], F.lit(None).cast("string"))
         rows = empty(spark, types.declared) if declared else spark.range(0).select()
         return rows.withColumns(blank)
 
-    if header:
+    if by_name:
         headers = [_field_names(spark, group, options, header) for group in groups]
+        headers = headers if declared else _spelled_alike(headers)
     else:
         headers = [declared or _field_names(spark, groups[0], options, header)] * len(groups)
     scans = [_scan(folder, g, names, options, header, strict) for g, names in zip(groups, headers)]
@@ -99,6 +102,12 @@ def _field_names(spark: SparkSession, group: FileGroup, options: dict, header: b
     return [name.removeprefix("\N{BYTE ORDER MARK}") for name in names]
 
 
+def _spelled_alike(headers: Sequence[Sequence[str]]) -> list[list[str]]:
+    """Give names that differ only in case their first spelling; no table could hold both."""
+    first: dict[str, str] = {}
+    return [[first.setdefault(name.lower(), name) for name in names] for names in headers]
+
+
 def _scan(
     folder: SourceFolder,
     group: FileGroup,

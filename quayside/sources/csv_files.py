@@ -17,10 +17,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.paths import Entry, SharedPath, literal_glob
 from quayside.sources import csv_blocks
 from quayside.sources.csv_blocks import BLOCK, LINE, PATH, ROW, SIZE
 from quayside.sources.files import SourceFolder
-from quayside.storage.paths import Entry, SharedPath, literal_glob
 
 # Up to this many files, fetching their first bytes is quicker than a job that reads them whole.
 _FEW_FILES = 1000
@@ -61,7 +61,7 @@ class _File(NamedTuple):
     cut: Cut
 
 
-def group_files(folder: SourceFolder, delimiter: str, header: bool) -> list[FileGroup]:
+def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[FileGroup]:
     """The files that hold anything, grouped; the group of the first file by name comes first."""
     partition_root = None
     files = _peek(folder)
@@ -71,7 +71,7 @@ def group_files(folder: SourceFolder, delimiter: str, header: bool) -> list[File
         files = _scan(folder.rows(text), delimiter)
     groups: dict[tuple, list[_File]] = defaultdict(list)
     for file in sorted(files, key=lambda file: file.path):
-        groups[file.start if header else None, file.cut].append(file)
+        groups[file.start if by_header else None, file.cut].append(file)
     return [
         FileGroup(
             paths=(first.path, *(file.path for file in others)),

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from quayside.errors import NothingToLoad
 from quayside.functions.columns import FILE, POSITION
+from quayside.scratch import materialised
 from quayside.sources import workbook
 from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 from quayside.sources.workbook import sheet_rows
-from quayside.storage.scratch import materialised
 
 _ROWS_PER_BATCH = 10_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import NothingNew, SourceNotFound
 from quayside.functions.columns import FILE, POSITION
-from quayside.storage.paths import Entry, SharedPath
+from quayside.paths import Entry, SharedPath
 
 
 @dataclass(frozen=True)

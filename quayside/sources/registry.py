@@ -81,6 +81,7 @@ def _csv(sources: Sources, config: SourceConfig, stored_schema: StructType | Non
         sources.path(config),
         delimiter=config.delimiter,
         header=config.header,
+        by_position=config.match_by_position,
         types=_column_types(config, stored_schema),
         strict=config.quarantine and config.declared_schema is not None,
         files=sources.files,

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from quayside.errors import LoadError
 from quayside.frames import as_schema
 from quayside.functions.columns import FILE, POSITION, quoted
+from quayside.scratch import materialised, new_folder
 from quayside.sources.json import infer_schema, is_one_object, page_records
-from quayside.storage.scratch import materialised, new_folder
 
 # Gives the body of a URL, or None where there is no such page.
 Fetch = Callable[[str, Mapping[str, str]], str | None]

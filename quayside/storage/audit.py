@@ -10,16 +10,18 @@ from datetime import date
 from io import BytesIO
 from typing import Any
 from uuid import uuid4
+from zlib import crc32
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.config import SourceConfig
 from quayside.frames import arrow_table, empty
 from quayside.functions.times import utc_now
 from quayside.operators.validation import Metrics
+from quayside.paths import SharedPath
 from quayside.schemas import AUDIT_SCHEMA
-from quayside.storage.paths import SharedPath
 
 MAX_ERROR_LENGTH = 500
 
@@ -41,11 +43,16 @@ class AuditLog:
         if not self.folder.exists():
             self._store(utc_now().date(), "schema", [])
 
-    def read(self) -> DataFrame:
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """All records, or those of one batch; the files of other batches are then not opened."""
         spark = self.folder.spark
         if not self.folder.exists():
             return empty(spark, AUDIT_SCHEMA)
-        return spark.read.schema(AUDIT_SCHEMA).parquet(self.folder.pattern)
+        reader = spark.read.schema(AUDIT_SCHEMA)
+        if batch_id is None:
+            return reader.parquet(self.folder.pattern)
+        records = reader.parquet(self.folder.pattern, pathGlobFilter=f"{_file_tag(batch_id)}-*")
+        return records.where(F.col("batch_id") == batch_id)
 
     def started(self, config: SourceConfig, batch_id: str) -> AuditRecord:
         """Record that a run begins."""
@@ -65,9 +72,11 @@ class AuditLog:
         )
 
     def succeeded(self, started: AuditRecord, metrics: Metrics) -> AuditRecord:
+        """Close a run with its counts."""
         return self._close(started, status="success", **_counts(metrics))
 
     def failed(self, started: AuditRecord, error: Exception) -> AuditRecord:
+        """Close a run with its error; its counts stay 0."""
         message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
         return self._close(
             started, status="failed", validation_status="failed", error_message=message
@@ -80,7 +89,8 @@ class AuditLog:
 
     def _append(self, **record: Any) -> AuditRecord:
         record["batch_date"] = utc_now().date()
-        self._store(record["batch_date"], f"{record['run_id']}-{record['status']}", [record])
+        name = f"{_file_tag(record['batch_id'])}-{record['run_id']}-{record['status']}"
+        self._store(record["batch_date"], name, [record])
         return record
 
     def _store(self, day: date, name: str, records: list[AuditRecord]) -> None:
@@ -89,6 +99,10 @@ class AuditLog:
         (self.folder / f"batch_date={day}/{name}.parquet").create(content.getvalue())
 
 
+def _file_tag(batch_id: str) -> str:
+    return f"{crc32(batch_id.encode()):08x}"
+
+
 def _counts(metrics: Metrics) -> dict[str, Any]:
     return {
         "source_count": metrics.source_count,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from quayside.errors import ConfigError
 from quayside.frames import empty
 from quayside.functions.columns import named, quoted
-from quayside.storage.paths import OwnPath, SharedPath
+from quayside.paths import OwnPath, SharedPath
 from quayside.storage.versions import Version
 
 # The column that Spark offers on a file scan for the file of each row.

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from quayside.errors import ConcurrentWrite, ConfigError
 from quayside.functions.columns import quoted
 from quayside.functions.times import utc_now
-from quayside.operators.merge import merge_rows, same_key
+from quayside.operators.merge import in_key_range, merge_rows, same_key
 from quayside.operators.schema import conform, find_field, widen
+from quayside.paths import OwnPath, SharedPath
+from quayside.scratch import staged
 from quayside.storage import data_files
-from quayside.storage.paths import OwnPath, SharedPath
-from quayside.storage.scratch import staged
 from quayside.storage.versions import Version, read_version, store_version
 
 # Up to this size, rewriting a table costs less than finding the files that a merge touches.
@@ -162,7 +162,8 @@ class Draft:
         self, stored: DataFrame, batch: DataFrame, key: Sequence[str], matches: Column
     ) -> list[str]:
         """The files that hold a key of the batch, found by reading the key columns only."""
-        places = stored.select(*map(quoted, key), F.col(data_files.FILE_URI).alias("__uri"))
+        nearby = in_key_range(stored, batch, key[0])
+        places = nearby.select(*map(quoted, key), F.col(data_files.FILE_URI).alias("__uri"))
         if not self.version.unique_key:
             places = places.distinct()
         hits = places.alias("old").join(batch.alias("new"), matches, "left_semi")

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import ConfigError
 from quayside.functions.times import utc_now
+from quayside.paths import SharedPath
 from quayside.storage import data_files
 from quayside.storage.draft import Draft
-from quayside.storage.paths import SharedPath
 from quayside.storage.versions import Version, read_version, store_version
 
 

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql.types import StructType
 
 from quayside.errors import ConcurrentWrite
-from quayside.storage.paths import SharedPath
+from quayside.paths import SharedPath
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import Target
 from quayside.errors import ConfigError
+from quayside.paths import SharedPath
 from quayside.storage.audit import AuditLog
 from quayside.storage.control import ControlTable
-from quayside.storage.paths import SharedPath
 from quayside.storage.table import Table
 
 

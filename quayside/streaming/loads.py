@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.config import SourceConfig
 from quayside.errors import ConfigError
 from quayside.functions.columns import named
-from quayside.operators.merge import same_key
+from quayside.operators.merge import in_key_range, same_key
 from quayside.plans.run import run
 from quayside.sources.registry import Sources
 from quayside.storage.draft import Draft
@@ -93,8 +93,7 @@ def append_new_events(
     def prepare(batch: DataFrame) -> Draft:
         draft, events = table.draft(), batch.distinct().alias("new")
         if draft.version.parts:
-            low, high = batch.agg(F.min(named(key)), F.max(named(key))).first()
-            stored = table.read().where(named(key).between(F.lit(low), F.lit(high))).alias("old")
+            stored = in_key_range(table.read(), batch, key).alias("old")
             events = events.join(stored, same_key(batch.columns, nulls_match=True), "left_anti")
         return draft.append(events)
 

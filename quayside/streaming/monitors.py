@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import seconds_between, start_of_hour
 from quayside.reports.audit import IS_CLOSING
+from quayside.scratch import staged
 from quayside.storage.draft import Draft
-from quayside.storage.scratch import staged
 from quayside.storage.table import Table
 from quayside.streaming.sinks import write_stream
 

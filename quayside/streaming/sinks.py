@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.paths import SharedPath
 from quayside.storage.draft import Draft
-from quayside.storage.paths import SharedPath
 from quayside.storage.table import Table
 
 

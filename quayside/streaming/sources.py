@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from quayside.frames import as_schema
 from quayside.functions.columns import FILE, named, quoted
 from quayside.functions.parsing import parse
+from quayside.scratch import new_folder
 from quayside.sources.csv import csv_options
 from quayside.sources.files import SourceFolder
-from quayside.storage.scratch import new_folder
 
 
 def csv_stream(

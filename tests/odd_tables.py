@@ -37,6 +37,9 @@ PRODUCT_IDS = [None, "", " ", "p1", "P1", " p1 ", "p1\t", "É", "é", "p2"]
 
 _CUSTOMERS = "customer_id,name,city,signup_date"
 _TRANSACTIONS = "txn_id,customer_id,amount,txn_date,status"
+_EARLY_READING = "t1\t2024-03-31 02:30:00\t1.5\t7"
+_BLANK_READING = "\tnull\t\t"
+_LATE_READING = "t1\t2024-04-01 00:00:00\t2\t8"
 LANDING = {
     "products/2024-04-01.csv": (
         'product_id,product_name,category,price\np1,"A, \\"b\\"",x,1.5\n"",blank,NULL,2\n'
@@ -59,25 +62,31 @@ LANDING = {
         'branch_code|branch_name|postcode|opened_on\r\n007|"a | b"|00100|2020-01-01\r\n'
         "7|c, d|null\r\n|e|NULL|x|spare\r"
     ),
-    "readings/2024-04-01.tsv": "t1\t2024-03-31 02:30:00\t1.5\t7\n\tnull\t\t\nt1\t2024-04-01 00:00:00\t2\t8",
-    "readings/2024-04-06.tsv": "t1\t2024-03-31 02:30:00\t1.5\t7\n\tnull\t\t\nt1\t2024-04-01 00:00:00\t2\t8",
-    "readings/2024-04-07.tsv": "\tnull\t\t\nt1\t2024-03-31 02:30:00\t1.5\t7\nt1\t2024-04-01 00:00:00\t2\t8",
+    "readings/2024-04-01.tsv": f"{_EARLY_READING}\n{_BLANK_READING}\n{_LATE_READING}",
+    "readings/2024-04-06.tsv": f"{_EARLY_READING}\n{_BLANK_READING}\n{_LATE_READING}",
+    "readings/2024-04-07.tsv": f"{_BLANK_READING}\n{_EARLY_READING}\n{_LATE_READING}",
+    "accounts/2024-03-29.csv": "note\nno key column",
     "accounts/2024-03-30.csv": "account_id,note\n,only keyless",
     "accounts/2024-04-01_a.csv": "account_id,balance,tier\n1,10,a\n2,20,b\n,1,c",
     "accounts/2024-04-01_b.csv": "customer_id,account_id\n9,2",
-    "accounts/2024-04-02.csv": "tier,currency,account_id,balance,customer_id\nx,007,1,1.5,\ny,E,3,?,4",
+    "accounts/2024-04-02.csv": (
+        "tier,currency,account_id,balance,customer_id\nx,007,1,1.5,\ny,E,3,?,4"
+    ),
     "accounts/2024-04-03.csv": "account_id,balance,customer_id,currency\n1,,5,F\n4,4,4,G",
     "accounts/2024-04-04.csv": "account_id,balance,tier,customer_id,currency,extra",
+    "accounts/2024-04-05.csv": "balance\n1",
     "payments/2024-04-03.csv": (
         'payment_id,customer_id,amount,paid_on,method\n1,2,+3.,2024-02-29,""\n2,,null,,\n'
         '3,2,"1,250.00",2024-04-01,a\n4,2,1e3,2024-04-01,a\n5,2,1,2023-02-29,a\n6,2,1,2024-04-01\n'
         "7,2,1,2024-04-01,a,\n9223372036854775808,NULL,1,2024-04-01,a\n 8,2,1,2024-4-1,a\nalone"
     ),
     "app_log/2024-04-01.json": (
-        '{"event_id":1,"event_time":"2024-03-31T02:30:00","device":{"os":"a"},"tags":["x",null,"x"]}\n'
+        '{"event_id":1,"event_time":"2024-03-31T02:30:00","device":{"os":"a"},'
+        '"tags":["x",null,"x"]}\n'
         '\n{"event_id":2,"customer_id":[1],"event_type":"\\u00e9\\n","tags":[],"other":1}\n'
         '{"event_id":3,"event_type":"cut\n{"event_id":4} trailing\n[{"event_id":5}]\n'
-        '{"Event_Id":6}\n{"event_id":7,"event_time":"soon","screen":"s"}\n{"event_id":8,"screen":"old"}'
+        '{"Event_Id":6}\n{"event_id":7,"event_time":"soon","screen":"s"}\n'
+        '{"event_id":8,"screen":"old"}'
     ),
     "app_log/2024-04-07.json": '{"event_id":8,"device":null}\n{"event_id":1,"screen":"cut"',
     "tickets/2024-04-01.json": (
@@ -202,7 +211,8 @@ def _landing_lines(random: Random) -> list[dict]:
         number = random.randrange(-5, 5)
         for line in text.split("\n"):
             number += random.choice([1, 2, 100_000])
-            lines.append({"folder": folder, "file_name": name, "line_no": number, "line_text": line})
+            place = {"folder": folder, "file_name": name, "line_no": number}
+            lines.append({**place, "line_text": line})
     return random.sample(lines, len(lines))
 
 
@@ -214,6 +224,7 @@ def _reviewed_control_rows() -> list[dict]:
         ("transactions", "txn_id", "INCREMENTAL", by_date),
         ("branches", "branch_code", "full", {"delimiter": "|", "infer_schema": "false"}),
         ("readings", "null", "append", {"delimiter": "\t", "header_flag": "false"}),
+        ("accounts", "", "append", {"target_table": "account_notes"}),
         ("customers_empty", "", "append", {}),
         ("customers_unkeyed", "customer_id", "full", {}),
         ("payments", "no_such_column", "full", {}),
@@ -281,6 +292,7 @@ def _audit_records(random: Random) -> list[dict]:
                     "start_time": random.choice(TIMES),
                 }
             seconds = random.choice([-5, 0, 1e-6, 30, 600, 600.000001, 3600, 9e7])
+            end_time = shared["start_time"] + timedelta(seconds=seconds)
             has_end = status != "started" and random.random() < 0.9
             records.append(
                 {
@@ -297,7 +309,7 @@ def _audit_records(random: Random) -> list[dict]:
                     "error_message": random.choice(
                         [None, "", "\nx", "no 'a1' or 'b' in it's 12.5\nmore", "🌿" * 600, "٣ 7"]
                     ),
-                    "end_time": shared["start_time"] + timedelta(seconds=seconds) if has_end else None,
+                    "end_time": end_time if has_end else None,
                     "execution_seconds": random.choice([None, -1.0, 0.0, 2.0, 2.0, 64.5, 64.5]),
                     "batch_date": random.choice(DAYS[:2]),
                 }

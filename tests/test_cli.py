@@ -14,7 +14,12 @@ LANDING = {
 }
 COMMON = {"source_type": "csv", "is_active": "Y"}
 CONTROL_ROWS = [
-    {"config_id": 1, "source_path": "members", "target_table": "members", "primary_key": "member_id"},
+    {
+        "config_id": 1,
+        "source_path": "members",
+        "target_table": "members",
+        "primary_key": "member_id",
+    },
     {
         "config_id": 2,
         "source_path": "orders",

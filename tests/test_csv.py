@@ -71,14 +71,26 @@ def test_hints_fix_some_types_and_leave_the_others_to_inference(spark, land):
 
 
 def test_each_file_is_read_by_its_own_header(spark, land):
-    path = land("in", {"1.csv": "id,a.b\n1,x\n", "2.csv": "new,a.b,id\nn,y,2\n", "3.csv": "id\n3\n"})
-    rows = read_csv(spark, path)
+    files = {"1.csv": "id,a.b\n1,x\n", "2.csv": "new,a.b,id\nn,y,2\n", "3.csv": "id\n3\n"}
+    rows = read_csv(spark, land("in", files))
     assert data_schema(rows).names == ["id", "a.b", "new"]
     assert in_landing_order(rows) == [(1, "x", None), (2, "y", "n"), (3, None, None)]
 
 
+def test_a_header_in_other_letter_case_names_the_same_column(spark, land):
+    rows = read_csv(spark, land("in", {"1.csv": "id,name\n1,x", "2.csv": "NAME,Id\ny,2"}))
+    assert in_landing_order(rows) == [(1, "x"), (2, "y")]
+
+
+def test_by_position_only_the_first_header_counts(spark, land):
+    path = land("in", {"1.csv": "id,name\n1,x", "2.csv": "Nummer,id\n2,y"})
+    rows = read_csv(spark, path, by_position=True)
+    assert data_schema(rows).names == ["id", "name"]
+    assert in_landing_order(rows) == [(1, "x"), (2, "y")]
+
+
 def test_headers_may_be_quoted_or_begin_with_a_byte_order_mark(spark, land):
-    path = land("in", {"1.csv": '﻿"id","a,b"\n1,x\n', "2.csv": "﻿id\n2\n"})
+    path = land("in", {"1.csv": '\ufeff"id","a,b"\n1,x\n', "2.csv": "\ufeffid\n2\n"})
     rows = read_csv(spark, path)
     assert data_schema(rows).names == ["id", "a,b"]
     assert in_landing_order(rows) == [(1, "x"), (2, None)]
@@ -99,7 +111,8 @@ def test_landing_order_follows_file_names_not_file_sizes(spark, land):
 
 
 def test_compressed_empty_and_hidden_files(spark, land):
-    files = {"1.csv.gz": gzip.compress(b"a,b\n1,x\n"), "2.csv": "", "3.csv": "b,a\ny,2", "_log": "?"}
+    packed = gzip.compress(b"a,b\n1,x\n")
+    files = {"1.csv.gz": packed, "2.csv": "", "3.csv": "b,a\ny,2", "_log": "?"}
     assert in_landing_order(read_csv(spark, land("in", files))) == [(1, "x"), (2, "y")]
 
 
@@ -109,7 +122,8 @@ def test_partition_folders_become_columns(spark, land):
 
 
 def test_files_of_the_same_name_land_in_the_order_of_their_folders(spark, land):
-    files = {f"day={day}/export.csv": "n\n" + f"{day}\n" * size for day, size in enumerate((5, 99, 1))}
+    sizes = {1: 5, 2: 99, 3: 1}
+    files = {f"day={day}/export.csv": "n\n" + f"{day}\n" * size for day, size in sizes.items()}
     found = in_landing_order(read_csv(spark, land("in", files)))
     assert found == sorted(found)
 
@@ -124,7 +138,8 @@ def test_the_path_may_be_a_file_or_a_pattern(spark, land, within, names):
 
 def test_a_range_of_file_names(spark, land):
     path = land("in", {f"{number}.csv": f"n\n{number}\n" for number in range(4)})
-    assert in_landing_order(read_csv(spark, path, files=FileRange("0.csv", "2.csv"))) == [(1,), (2,)]
+    rows = read_csv(spark, path, files=FileRange("0.csv", "2.csv"))
+    assert in_landing_order(rows) == [(1,), (2,)]
 
 
 def test_missing_and_empty_folders_are_refused(spark, land):
@@ -146,7 +161,7 @@ def test_strict_reading_keeps_the_text_of_malformed_records(spark, land):
 def test_a_large_file_of_plain_lines_is_shared_among_tasks(spark, land, set_conf):
     path = land("in", {"f.csv": "n,text\n" + "".join(f'{n},"a,b"\n' for n in range(300))})
     set_conf("spark.sql.files.maxPartitionBytes", 500)
-    (group,) = group_files(SourceFolder(spark, path), ",", header=True)
+    (group,) = group_files(SourceFolder(spark, path), ",", by_header=True)
     assert group.cut is Cut.LINES
     rows = read_csv(spark, path)
     assert rows.rdd.getNumPartitions() > 3
@@ -167,7 +182,7 @@ def test_records_that_span_lines_survive_any_block_boundary(
     (folder / "f.csv").write_bytes(content.replace("\n", line_end).encode())
     set_conf("spark.sql.files.maxPartitionBytes", 100)
 
-    (group,) = group_files(SourceFolder(spark, str(folder)), ",", header=True)
+    (group,) = group_files(SourceFolder(spark, str(folder)), ",", by_header=True)
     assert group.cut is Cut.STITCHED
     rows = read_csv(spark, str(folder), types=ColumnTypes("n INT, text STRING"))
     assert in_landing_order(rows) == records

@@ -131,8 +131,8 @@ def test_risk_ranks_unseen_failures_above_successes(spark, given_data):
 def test_models_cope_with_almost_no_history(spark, earlier_statuses):
     def record(number: int, status: str) -> dict:
         start = TRAIN_BEFORE - timedelta(days=number)
-        shown = {"source_count": 10, "execution_seconds": 5.0, "end_time": start}
-        return {"run_id": str(number), "config_id": 1, "status": status, "start_time": start, **shown}
+        times = {"start_time": start, "end_time": start, "execution_seconds": 5.0}
+        return {"run_id": str(number), "config_id": 1, "status": status, "source_count": 10} | times
 
     records = [record(n, status) for n, status in enumerate(["success", *earlier_statuses])]
     audit = from_records(spark, records, AUDIT_SCHEMA)

@@ -1,22 +1,37 @@
 """Every job that has an SQL statement beside it returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
 
 from quayside import jobs
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, rows_of, sql_rows
 
 MODULES = [import_module(f"{jobs.__name__}.{found.name}") for found in iter_modules(jobs.__path__)]
-CASES = [
-    pytest.param(getattr(module, name[:-4].lower()), statement, id=name[:-4].lower())
+STATEMENTS = {
+    getattr(module, name.removesuffix("_SQL").lower()): statement
     for module in MODULES
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
-]
+}
 
 
-@pytest.mark.parametrize(("job", "statement"), CASES)
-def test_job_matches_its_statement(spark, data_dir, job, statement):
-    assert_same_rows(job(spark, data_dir), sql_rows(statement, data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future rows of each selected job. One small job leaves most cores idle."""
+
+    def compute(job) -> list[dict]:
+        return rows_of(job(spark, data_dir))
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {job: pool.submit(compute, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(results, data_dir, job):
+    assert_same_rows(results[job].result(), sql_rows(STATEMENTS[job], data_dir))

@@ -27,7 +27,7 @@ def verdict(source: Source) -> str:
     return "failed" if not source.kept else "warning" if source.rejected else "passed"
 
 
-def in_landing_order(data_dir: str) -> list[dict]:
+def feed_in_order(data_dir: str) -> list[dict]:
     return sorted(table_rows(data_dir, "txn_feed"), key=lambda r: (r["landed_on"], r["arrival_no"]))
 
 
@@ -73,24 +73,6 @@ def test_batch_rerun(spark, data_dir):
     assert_same_rows(batches.batch_rerun(spark, data_dir), expected)
 
 
-def test_batch_resume(spark, data_dir):
-    sources = active_sources(data_dir)
-    half = (len(sources) + 1) // 2
-    expected = []
-    for place, source in enumerate(sources):
-        is_repeated = place < half and not source.succeeds
-        expected.append(
-            {
-                "config_id": source.config_id,
-                "status": "success" if source.succeeds else "failed",
-                "started_records": 2 if is_repeated or place == half else 1,
-                "closing_records": 2 if is_repeated else 1,
-                "target_rows": len(source.kept) if source.succeeds else None,
-            }
-        )
-    assert_same_rows(recovery.batch_resume(spark, data_dir), expected)
-
-
 def test_load_and_read_back(spark, data_dir):
     expected = [
         {
@@ -189,7 +171,7 @@ def test_breaking_drift_gate(spark, data_dir):
 def test_watermark_replay(spark, data_dir):
     keys = {row["txn_id"] for row in table_rows(data_dir, "bronze_txn")}
     expected, mark = [], date(2024, 3, 31)
-    for day, rows in groupby(in_landing_order(data_dir), key=lambda row: row["landed_on"]):
+    for day, rows in groupby(feed_in_order(data_dir), key=lambda row: row["landed_on"]):
         rows = list(rows)
         new = [row for row in rows if row["txn_date"] is not None and row["txn_date"] > mark]
         kept = {row["txn_id"]: row["txn_date"] for row in new if row["txn_id"] is not None}
@@ -210,16 +192,17 @@ def test_watermark_replay(spark, data_dir):
 
 
 def test_watermark_advance(spark, data_dir):
-    kept = {r["txn_id"]: r["txn_date"] for r in in_landing_order(data_dir) if r["txn_id"] is not None}
+    kept = {r["txn_id"]: r["txn_date"] for r in feed_in_order(data_dir) if r["txn_id"] is not None}
     highest = max(filter(None, kept.values()), default=None)
     began = utc_now()
-    found = {row["config_id"]: row for row in rows_of(watermarks.watermark_advance(spark, data_dir))}
+    advanced = watermarks.watermark_advance(spark, data_dir)
+    found = {row["config_id"]: row for row in rows_of(advanced)}
 
     stored = table_rows(data_dir, "ingest_config")
     assert len(found) == len(stored)
     for before in stored:
         source, after = Source(before, {}, []), found[before["config_id"]]
-        tracks_date = source.load_type == "incremental" and before["incremental_key_1"] == "txn_date"
+        tracks_date = (source.load_type, before["incremental_key_1"]) == ("incremental", "txn_date")
         advances = bool(highest and tracks_date and source.setting("incremental_value_1"))
         assert after.pop("advanced") is advances
         if advances:

@@ -11,7 +11,8 @@ from tests.compare import in_landing_order, tuples_of
 
 
 def test_only_one_complete_object_is_a_record(spark, land):
-    broken = ['{"id": 2, "x"', '{"id": 3} tail', '{"id": 4}{"id": 5}', '[{"id": 6}]', "7", "{'id': 8}"]
+    broken = ['{"id": 2, "x"', '{"id": 3} tail', '{"id": 4}{"id": 5}', '[{"id": 6}]', "7"]
+    broken += ["{'id': 8}", '{"id": 9}}', '{"id": 10, "inner": {"x": 1}']
     path = land("in", {"f.json": "\n".join([' {"id": 1}\r', "", "  ", *broken])})
     found = read_json_lines(spark, path, "id BIGINT").orderBy(POSITION).collect()
     assert [(row.id, row[MALFORMED]) for row in found] == [(1, None), *((None, b) for b in broken)]

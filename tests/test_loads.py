@@ -1,4 +1,4 @@
-"""Audited runs and batches, from landing files to targets. Broken rows are made up for the tests."""
+"""Audited runs and batches, from files to targets. Broken rows are made up for the tests."""
 
 from dataclasses import replace
 from datetime import date
@@ -73,7 +73,7 @@ def test_reading_validating_and_writing_work_on_their_own(sources, land, table):
 
 
 @pytest.mark.parametrize("content", ["", "id,n", "id,n\n,1"])
-def test_a_source_without_good_rows_never_wipes_the_target(warehouse, sources, land, frame, content):
+def test_a_source_without_good_rows_spares_the_target(warehouse, sources, land, frame, content):
     warehouse.table(FULL.target).replace(frame("id INT", (1,)))
     land("in", {"f.csv": content})
     assert isinstance(run(warehouse, sources, FULL).error, NothingToLoad)
@@ -186,6 +186,22 @@ def test_a_failure_stops_no_other_run_and_is_raised_at_the_end(
     assert len(records[1].error_message) == 500
 
 
+def test_a_run_that_cannot_be_audited_fails_alone(warehouse, sources, land, monkeypatch):
+    started = warehouse.audit.started
+
+    def refuse_the_first(config, batch_id):
+        if config.config_id == 1:
+            raise OSError("the disk is full")
+        return started(config, batch_id)
+
+    monkeypatch.setattr(warehouse.audit, "started", refuse_the_first)
+    land("in", {"f.csv": "id\n1"})
+    warehouse.control.add(APPEND, replace(APPEND, config_id=2))
+    with pytest.raises(BatchFailed, match=r"\[1\]"):
+        run_batch(warehouse, sources)
+    assert stored(warehouse) == [(1,)]
+
+
 def test_a_batch_without_active_rows_does_nothing(warehouse, sources):
     warehouse.bootstrap()
     assert run_batch(warehouse, sources) == []
@@ -251,7 +267,10 @@ def test_unknown_ids_are_refused(warehouse, sources):
 @pytest.fixture
 def deliveries(frame):
     rows = [(1, 1, 4), (1, 1, 2), (1, None, 9), (2, 1, 3), (2, 1, 2), (2, 2, 1), (3, 3, 3)]
-    dated = [(n, date(2024, 4, day), id_, date(2024, 4, on)) for n, (day, id_, on) in enumerate(rows)]
+    dated = [
+        (arrival, date(2024, 4, day), id_, date(2024, 4, booked))
+        for arrival, (day, id_, booked) in enumerate(rows)
+    ]
     return landed_by(frame("arrival INT, day DATE, id INT, booked DATE", *dated), "arrival")
 
 

@@ -138,4 +138,5 @@ def test_a_look_up_matches_every_row_once(spark, key, is_hot):
     rows = spark.range(2000, numPartitions=4).selectExpr(f"{key} AS key")
     known = rows.distinct().where("key IS NULL OR key < 1500").withColumn("found", F.lit(1))
     assert (hot_key_condition(rows, ["key"]) is not None) == is_hot
-    assert tuples_of(look_up(rows, known, "key").groupBy("found").count()) == [(None, 500), (1, 1500)]
+    matches = look_up(rows, known, "key").groupBy("found").count()
+    assert tuples_of(matches) == [(None, 500), (1, 1500)]

@@ -1,4 +1,4 @@
-"""Reading a paged service. The service, its token and its broken pages are made up for the tests."""
+"""Reading a paged service. It is made up for the tests, with its token and its broken pages."""
 
 import json
 from io import BytesIO

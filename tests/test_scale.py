@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quayside import Mark, SourceConfig, Target, load, validate
@@ -12,8 +13,8 @@ from quayside.jobs import audit, control, quality, watermarks
 from quayside.operators.merge import merge_rows
 from quayside.operators.ordered import slice_hot_keys
 from quayside.operators.skew import SALT, salted
-from quayside.storage.paths import SharedPath
-from quayside.storage.scratch import new_folder, staged
+from quayside.paths import SharedPath
+from quayside.scratch import new_folder, staged
 from tests.compare import plan_of
 
 ROWS = 30_000
@@ -50,6 +51,19 @@ def test_a_load_reads_its_source_once(spark, table, skewed, load_type):
     assert metrics.source_count == ROWS <= rows_read.value < 1.1 * ROWS
 
 
+@pytest.mark.parametrize(("key", "kept"), [((), ROWS), (("key",), 2 * ROWS // 3 + 1)])
+def test_tasks_that_are_lost_and_run_again_count_and_write_once(table, skewed, key, kept):
+    def lost_at_the_end(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() in (5, 20) and task.attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    rows = skewed.mapInArrow(lost_at_the_end, skewed.schema)
+    metrics = load(rows, table, SourceConfig(Target("t"), key=key))
+    assert (metrics.source_count, metrics.final_count, table.read().count()) == (ROWS, kept, kept)
+
+
 def test_a_merge_reuses_the_shuffle_that_removes_duplicates(spark, skewed):
     stored = spark.range(ROWS).selectExpr("id", "-id AS key")
     merged = merge_rows(stored, validate(skewed, ["key"]).kept(), ["key"], stored_is_unique=True)
@@ -77,13 +91,18 @@ def test_a_mark_reaches_the_scan(spark, given_data):
 
 
 def test_counting_reads_only_the_key_columns(spark, odd_data):
-    (columns,) = re.findall("ReadSchema: (.*)", plan_of(quality.validation_metrics(spark, odd_data)))
-    assert columns == "struct<landed_on:date,txn_id:bigint>"
+    plan = plan_of(quality.validation_metrics(spark, odd_data))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<landed_on:date,txn_id:bigint>"]
 
 
 @pytest.mark.parametrize(
     "job",
-    [audit.overlapping_runs, audit.audit_failed, control.run_settings_as_of, quality.orphan_references],
+    [
+        audit.overlapping_runs,
+        audit.audit_failed,
+        control.run_settings_as_of,
+        quality.orphan_references,
+    ],
 )
 def test_no_report_compares_all_pairs_or_runs_python_per_row(spark, odd_data, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(job(spark, odd_data)))

@@ -42,7 +42,8 @@ def workbook(sheets: Mapping[str, Iterable[Sequence]]) -> bytes:
                 for r, values in enumerate(rows, start=1)
             )
             part = f"worksheets/sheet{number}.xml"
-            archive.writestr(f"xl/{part}", f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>")
+            sheet = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+            archive.writestr(f"xl/{part}", sheet)
             listed += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
             links += f'<Relationship Id="rId{number}" Type="{_LINKS}/worksheet" Target="{part}"/>'
         shared = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from itertools import islice
@@ -67,9 +68,9 @@ class SharedPath:
         """Bytes in all files at or under this path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def matches(self, limit: int | None = None) -> list[Entry]:
+    def matches(self) -> Iterator[Entry]:
         """What this path matches as a pattern, in name order."""
-        return [_entry(status) for status in islice(self._glob(self.location), limit)]
+        return map(_entry, self._glob(self.location))
 
     def children(self, pattern: str = "*", limit: int | None = None) -> list[Entry]:
         """What matches the pattern within this folder, in name order."""

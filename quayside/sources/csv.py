@@ -19,12 +19,14 @@ from quayside.frames import empty, union_all
 from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
 from quayside.paths import literal_glob
 from quayside.scratch import materialised
-from quayside.sources.csv_blocks import RECORD, stitched_records
 from quayside.sources.csv_files import Cut, FileGroup, group_files
+from quayside.sources.csv_records import RECORD, stitched_records
 from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 
 _RAGGED = "__ragged"
+# The line end of `from_csv`. Without it, a final quote is doubled if the delimiter is a long one.
+_END_OF_RECORD = "\uffff"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -50,8 +52,8 @@ def read_csv(
     that later files add. With `by_position`, or without a header, fields go by their place instead.
 
     A value that does not fit its type is null. With `strict`, such a record, or one with too few
-    or too many fields, also has its text in MALFORMED. Files above the session's
-    `spark.sql.files.maxPartitionBytes` are shared among tasks even if their records span lines.
+    or too many fields, also has its text in MALFORMED. A file that would hold up the load is
+    shared among tasks, even if its records span lines.
     """
     options = csv_options(delimiter)
     declared = types.declared_names
@@ -123,9 +125,8 @@ def _scan(
     reader = reader.options(**options, header=header, multiLine=group.cut is Cut.WHOLE)
 
     if group.cut is Cut.STITCHED:
-        lines = folder.rows(group.load(folder.spark.read.format("text").option("lineSep", "\n")))
         # Stitching takes a shuffle, which inference and the load should not each repeat.
-        rows = materialised(stitched_records(lines, options["sep"], header))
+        rows = materialised(stitched_records(group.lines(folder), options["sep"], header))
     elif keep_text:
         # Spark gives the text only of records that overrun the schema, so declare a single field.
         reader = reader.schema(f"__only STRING, {RECORD} STRING")
@@ -139,7 +140,8 @@ def _scan(
     from_folders = {name: quoted(name) for name in rows.columns if name not in own}
     if RECORD in rows.columns:
         ragged = {"columnNameOfCorruptRecord": _RAGGED}
-        parsed = F.from_csv(RECORD, f"{as_text}, {_RAGGED} STRING", {**options, **ragged})
+        record = F.concat(RECORD, F.lit(_END_OF_RECORD))
+        parsed = F.from_csv(record, f"{as_text}, {_RAGGED} STRING", {**options, **ragged})
         # A generator parses each record once; a plain struct would be parsed once per use.
         rows = rows.select("*", F.inline(F.array(parsed)))
     return rows, {**fields, **from_folders}

@@ -1,33 +1,40 @@
 """Sorting the files of a CSV folder into groups that one scan can read.
 
 Spark binds all files of a scan to one header by position, so files are grouped by their first
-line; and it splits either all of them or none, so they are also grouped by how they can be cut.
+line. And it cuts either all of them among tasks or none, so they are also grouped by how they
+are best cut.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum, auto
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import POSITION
 from quayside.paths import Entry, SharedPath, literal_glob
-from quayside.sources import csv_blocks
-from quayside.sources.csv_blocks import BLOCK, LINE, PATH, ROW, SIZE
-from quayside.sources.files import SourceFolder
+from quayside.sources.csv_records import is_whole_records, without_cr
+from quayside.sources.files import FEW_FILES, SourceFolder
 
-# Up to this many files, fetching their first bytes is quicker than a job that reads them whole.
-_FEW_FILES = 1000
 _PEEK_BYTES = 4096
 _PEEKS_AT_ONCE = 8
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
+# Cutting a file takes a look at all its lines first, and stitching costs several plain reads. So
+# they pay only for a file that is this many times a core's fair share of the folder.
+_SHARES_TO_CUT = 2
+_SHARES_TO_STITCH = 6
+_SMALLEST_SHARE_BYTES = 8 << 20
+# Whatever the share, no file stays whole beyond this many times `maxPartitionBytes`.
+_MOST_PARTITIONS_PER_TASK = 8
+
 
 class Cut(Enum):
     """How the files of a group are divided among tasks."""
@@ -42,7 +49,7 @@ class FileGroup:
     """Files that share a header and can be read in one scan, in name order."""
 
     paths: tuple[str, ...]
-    cut: Cut
+    cut: Cut = Cut.WHOLE
     # The first line of the first file, where it has been read.
     first_line: str | None = None
     # The folder above any column=value folders, if the files lie in such.
@@ -53,81 +60,95 @@ class FileGroup:
             reader = reader.option("basePath", self.partition_root)
         return reader.load([literal_glob(path) for path in self.paths])
 
-
-class _File(NamedTuple):
-    path: str
-    # The text of its first line, or a hash of that.
-    start: str | int
-    cut: Cut
+    def lines(self, folder: SourceFolder) -> DataFrame:
+        """The files as plain lines in `value`, with FILE and POSITION."""
+        return folder.rows(self.load(folder.spark.read.format("text").option("lineSep", "\n")))
 
 
 def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[FileGroup]:
-    """The files that hold anything, grouped; the group of the first file by name comes first."""
-    partition_root = None
-    files = _peek(folder)
-    if files is None:
-        text = folder.spark.read.text(folder.path, lineSep="\n")
-        partition_root = folder.path if len(text.columns) > 1 else None
-        files = _scan(folder.rows(text), delimiter)
-    groups: dict[tuple, list[_File]] = defaultdict(list)
-    for file in sorted(files, key=lambda file: file.path):
-        groups[file.start if by_header else None, file.cut].append(file)
+    """The files that hold anything, grouped; the group of the first file by name comes first.
+
+    A job reads through only the files that are large, or whose header a peek has not given.
+    """
+    files = folder.list_files()
+    peeked = _peek(folder.spark, files) if len(files) <= FEW_FILES else {}
+    to_cut = _oversized(folder.spark, files, _SHARES_TO_CUT)
+    to_stitch = _oversized(folder.spark, files, _SHARES_TO_STITCH)
+    unknown = {file.path for file in files} - peeked.keys() if by_header else set()
+    hashed, irregular = _read_through(folder, sorted(to_cut | unknown), delimiter)
+
+    def cut_of(path: str) -> Cut:
+        if path in irregular:
+            return Cut.STITCHED if path in to_stitch else Cut.WHOLE
+        return Cut.LINES if path in to_cut else Cut.WHOLE
+
+    first_lines = hashed | peeked
+    groups: dict[tuple, list[str]] = defaultdict(list)
+    for path in (file.path for file in files if first_lines.get(file.path) != ""):
+        groups[first_lines.get(path) if by_header else None, cut_of(path)].append(path)
     return [
-        FileGroup(
-            paths=(first.path, *(file.path for file in others)),
-            cut=first.cut,
-            first_line=first.start if isinstance(first.start, str) else None,
-            partition_root=partition_root,
-        )
-        for first, *others in groups.values()
+        FileGroup(tuple(paths), cut, peeked.get(paths[0]), folder.partition_root(paths[0]))
+        for (_, cut), paths in groups.items()
     ]
 
 
-def _peek(folder: SourceFolder) -> list[_File] | None:
-    """First lines of a few small files, read without a Spark job; None for any other folder."""
-    entries, task_bytes = folder.first_entries(_FEW_FILES + 1), _task_bytes(folder.spark)
-    if len(entries) > _FEW_FILES or any(
-        not entry.is_file or entry.size > task_bytes or entry.name.endswith(_COMPRESSED)
-        for entry in entries
-    ):
-        return None
-
-    def first_bytes(entry: Entry) -> bytes:
-        return SharedPath(folder.spark, entry.path).read_bytes(_PEEK_BYTES)
+def _peek(spark: SparkSession, files: Sequence[Entry]) -> dict[str, str]:
+    """The first line of each file whose first bytes tell it; empty for a blank file."""
 
-    chosen = [entry for entry in entries if folder.is_chosen(entry)]
-    with ThreadPoolExecutor(_PEEKS_AT_ONCE) as pool:
-        starts = list(pool.map(first_bytes, chosen))
-    files = []
-    for entry, start in zip(chosen, starts):
+    def first_line(file: Entry) -> str | None:
+        if file.name.endswith(_COMPRESSED):
+            return None
+        start = SharedPath(spark, file.path).read_bytes(_PEEK_BYTES)
         line, line_end, _ = start.lstrip(b"\r\n").partition(b"\n")
-        if not line_end and entry.size > _PEEK_BYTES:
+        if not line_end and file.size > _PEEK_BYTES:
             return None
-        if line:
-            text = line.removesuffix(b"\r").decode("utf-8-sig", "replace")
-            files.append(_File(entry.path, text, Cut.WHOLE))
-    return files
-
-
-def _scan(text: DataFrame, delimiter: str) -> list[_File]:
-    """Look at all files in one job, which returns one small row per file."""
-    line = csv_blocks.without_cr(F.col(LINE))
-    is_large = F.col(SIZE) > _task_bytes(text.sparkSession)
-    # Spark's line-wise CSV reader also splits at a lone CR, and drops lines of only blanks.
-    irregular = csv_blocks.ends_inside_quotes(line, delimiter) | line.contains("\r")
-    irregular |= (line < "!") & line.rlike(r"^[\x00- ]+\z")
-    place = F.when((F.col(BLOCK) == 0) & (line != ""), F.col(ROW))
-    files = csv_blocks.placed_lines(text).groupBy(PATH, is_large)
-    files = files.agg(F.min_by(F.xxhash64(line), place), F.bool_or(is_large & irregular))
-    return [
-        _File(unquote(path), start, (Cut.STITCHED if odd else Cut.LINES) if large else Cut.WHOLE)
-        for path, large, start, odd in files.collect()
-        if start is not None
-    ]
+        return line.removesuffix(b"\r").decode("utf-8-sig", "replace")
 
-
-def _task_bytes(spark: SparkSession) -> int:
-    """The most that the session wants one task to read."""
+    with ThreadPoolExecutor(_PEEKS_AT_ONCE) as pool:
+        lines = zip(files, pool.map(first_line, files))
+        return {file.path: line for file, line in lines if line is not None}
+
+
+def _read_through(
+    folder: SourceFolder, paths: Sequence[str], delimiter: str
+) -> tuple[dict[str, int | str], set[str]]:
+    """A hash of each file's first line, and the files in which not every line is one record."""
+    if not paths:
+        return {}, set()
+    line = without_cr(F.col("value"))
+    place = F.when((F.col(POSITION)["block"] == 0) & (line != ""), F.col(POSITION)["row"])
+    group = FileGroup(tuple(paths), partition_root=folder.partition_root(paths[0]))
+    found = (
+        group.lines(folder)
+        .groupBy("_metadata.file_path")
+        .agg(F.min_by(F.xxhash64(line), place), F.bool_or(_is_irregular(line, delimiter)))
+        .collect()
+    )
+    hashed = {unquote(uri): start for uri, start, _ in found if start is not None}
+    return dict.fromkeys(paths, "") | hashed, {unquote(uri) for uri, _, odd in found if odd}
+
+
+def _is_irregular(line: Column, delimiter: str) -> Column:
+    """Whether Spark's line-wise CSV reader would get a line wrong.
+
+    It cannot join lines, it splits at a lone CR, and it drops lines of only blanks. With a
+    delimiter of several characters, it also doubles a final quote.
+    """
+    is_open = ~is_whole_records(F.concat(line, F.lit("\n")), delimiter)
+    is_blanks = (line < "!") & line.rlike(r"^[\x00- ]+\z")
+    doubles_quote = F.lit(len(delimiter) > 1) & line.endswith('"')
+    return is_open | line.contains("\r") | is_blanks | doubles_quote
+
+
+def _oversized(spark: SparkSession, files: Sequence[Entry], shares: int) -> set[str]:
+    """The files that would keep one task busy long after the others have finished."""
+    share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    limit = shares * max(share, _SMALLEST_SHARE_BYTES)
+    limit = min(limit, _MOST_PARTITIONS_PER_TASK * _partition_bytes(spark))
+    return {f.path for f in files if f.size > limit and not f.name.endswith(_COMPRESSED)}
+
+
+def _partition_bytes(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", setting).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

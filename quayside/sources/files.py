@@ -18,6 +18,9 @@ from quayside.errors import NothingNew, SourceNotFound
 from quayside.functions.columns import FILE, POSITION
 from quayside.paths import Entry, SharedPath
 
+# Up to this many files, asking the file system about each is quicker than a Spark job.
+FEW_FILES = 1000
+
 
 @dataclass(frozen=True)
 class FileRange:
@@ -41,38 +44,32 @@ class SourceFolder:
     path: str
     files: FileRange = ALL_FILES
 
-    def first_entries(self, limit: int) -> list[Entry]:
-        """The first files and subfolders, without the hidden names that Spark skips too."""
-        entries: list[Entry] = []
-        for match in SharedPath(self.spark, self.path).matches():
-            if match.is_file:
-                entries.append(match)
-            else:
-                entries += SharedPath(self.spark, match.path).children("[!_.]*", limit)
-            if len(entries) >= limit:
-                break
-        if not entries:
-            raise SourceNotFound(f"no file at {self.path}")
-        return entries[:limit]
-
-    def is_chosen(self, entry: Entry) -> bool:
-        return entry.path.removeprefix(unquote(self._root_uri)) in self.files
-
     def require_files(self) -> SourceFolder:
         """Raise SourceNotFound if the folder is missing or empty."""
-        self.first_entries(1)
+        self._first_entries(1)
         return self
 
+    def list_files(self) -> list[Entry]:
+        """The chosen files that are not empty, in name order."""
+        entries = self._first_entries(FEW_FILES + 1)
+        if len(entries) > FEW_FILES or not all(entry.is_file for entry in entries):
+            found = self._listing().select("_metadata.file_path", "length").collect()
+            entries = [Entry(unquote(uri), size, is_file=True) for uri, size in found]
+        chosen = (e for e in entries if e.size and self._name_of(e.path) in self.files)
+        return sorted(chosen, key=lambda entry: entry.path)
+
     def files_after(self, last_read: str | None) -> FileRange:
         """The files that are there now and sort after the last one read; NothingNew for none."""
-        self.require_files()
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        unread = replace(self, files=FileRange(last_read)).rows(reader.load(self.path))
-        (newest,) = unread.agg(F.max(FILE)).first()
+        unread = replace(self.require_files(), files=FileRange(last_read))
+        (newest,) = unread._listing().agg(F.max(FILE)).first()
         if newest is None and last_read is not None:
             raise NothingNew(f"no file has landed after {last_read}")
         return FileRange(last_read, newest)
 
+    def partition_root(self, file_path: str) -> str | None:
+        """The source folder, if the file lies in subfolders of it that are named column=value."""
+        return unquote(self._root_uri) if "=" in dirname(self._name_of(file_path)) else None
+
     def rows(self, scan: DataFrame, row: str = "monotonically_increasing_id()") -> DataFrame:
         """A file scan narrowed to the chosen files, with FILE and POSITION.
 
@@ -87,6 +84,27 @@ class SourceFolder:
         place = (F.expr("_metadata.file_block_start AS block"), F.expr(f"{row} AS row"))
         return scan.withColumns({FILE: name, POSITION: F.struct(name.alias("file"), *place)})
 
+    def _first_entries(self, limit: int) -> list[Entry]:
+        """The first files and subfolders, without the hidden names that Spark skips too."""
+        entries: list[Entry] = []
+        for match in SharedPath(self.spark, self.path).matches():
+            if match.is_file:
+                entries.append(match)
+            else:
+                entries += SharedPath(self.spark, match.path).children("[!_.]*", limit)
+            if len(entries) >= limit:
+                break
+        if not entries:
+            raise SourceNotFound(f"no file at {self.path}")
+        return entries[:limit]
+
+    def _listing(self) -> DataFrame:
+        """One row per chosen file. Its content is not read unless it is selected."""
+        return self.rows(self.spark.read.format("binaryFile").load(self.path), row="0L")
+
+    def _name_of(self, file_path: str) -> str:
+        return file_path.removeprefix(unquote(self._root_uri))
+
     @property
     def _name(self) -> Column:
         # Spark reports paths percent-encoded.

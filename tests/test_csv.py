@@ -158,14 +158,35 @@ def test_strict_reading_keeps_the_text_of_malformed_records(spark, land):
     assert [row.id for row in found] == [1, 2, 3, None, 5, 6, 7]
 
 
+@pytest.mark.parametrize(("by_position", "second"), [(False, ("2", "y")), (True, ("y", "2"))])
+def test_a_folder_with_too_many_files_to_peek_at(spark, land, monkeypatch, by_position, second):
+    for module in ("files", "csv_files"):
+        monkeypatch.setattr(f"quayside.sources.{module}.FEW_FILES", 2)
+    files = {"1 %.csv": "\na,b\n1,x", "2.csv": "b,a\ny,2", "3.csv": "\n\n", "4.csv": ""}
+    rows = read_csv(spark, land("in", files), by_position=by_position, types=AS_TEXT)
+    assert in_landing_order(rows) == [("1", "x"), second]
+
+
+def test_a_large_file_reads_the_same_whole_and_stitched(spark, land, set_conf):
+    # A doubled quote is no escape: it ends the field, so the second text is two records.
+    records = ['1||5" disk|x', '2||"a""\n\n||b"', "", '3||"c\\\\"', '4||"\n"', "5"] * 3000
+    path = land("in", {"site=a/f.csv": "\n".join(["", 'n||"two\nlines"', *records])})
+    whole = in_landing_order(read_csv(spark, path, delimiter="||"))
+
+    set_conf("spark.sql.files.maxPartitionBytes", "16k")
+    (group,) = group_files(SourceFolder(spark, path), "||", by_header=True)
+    assert group.cut is Cut.STITCHED and len(whole) == 18_000
+    assert in_landing_order(read_csv(spark, path, delimiter="||")) == whole
+
+
 def test_a_large_file_of_plain_lines_is_shared_among_tasks(spark, land, set_conf):
-    path = land("in", {"f.csv": "n,text\n" + "".join(f'{n},"a,b"\n' for n in range(300))})
+    path = land("in", {"f.csv": "n,text\n" + "".join(f'{n},"a,b"\n' for n in range(900))})
     set_conf("spark.sql.files.maxPartitionBytes", 500)
     (group,) = group_files(SourceFolder(spark, path), ",", by_header=True)
     assert group.cut is Cut.LINES
     rows = read_csv(spark, path)
     assert rows.rdd.getNumPartitions() > 3
-    assert in_landing_order(rows) == [(n, "a,b") for n in range(300)]
+    assert in_landing_order(rows) == [(n, "a,b") for n in range(900)]
 
 
 @given(
@@ -175,7 +196,7 @@ def test_a_large_file_of_plain_lines_is_shared_among_tasks(spark, land, set_conf
 def test_records_that_span_lines_survive_any_block_boundary(
     spark, tmp_path_factory, set_conf, texts, line_end
 ):
-    records = list(enumerate(["\n".join(["longer than a block"] * 15), *texts]))
+    records = list(enumerate(["\n".join(["longer than a block"] * 45), *texts]))
     escaped = ((number, text.replace('"', '\\"')) for number, text in records)
     content = "n,text\n" + "".join(f'{number},"{text}"\n' for number, text in escaped)
     folder = tmp_path_factory.mktemp("in")

@@ -37,7 +37,7 @@ from quayside.scratch import new_folder
 from quayside.sources.archive import unpack_archive
 from quayside.streaming.loads import append_keyed_rows, append_new_events, load_stream
 from quayside.streaming.monitors import count_arrivals, watch_runs
-from quayside.streaming.sources import csv_stream, replay
+from quayside.streaming.sources import csv_stream, replay, session_for_state
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,7 @@ FROM event_feed WHERE event_id IS NOT NULL
 
 def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of app events, with how many came late or without a key."""
-    events = read_table(spark, data_dir, "event_feed")
+    events = read_table(session_for_state(spark), data_dir, "event_feed")
     events = events.select("event_id", "landed_on", "event_time", "event_type")
     table = new_warehouse(spark).table(Target("arrival_counts", schema="monitoring"))
     replay(events, partial(count_arrivals, table=table))
@@ -128,7 +128,7 @@ FROM event_feed GROUP BY hour_start, event_type
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the audit log and return the runs that need attention: failed, slow or hung."""
-    records = read_table(spark, data_dir, "ingest_audit")
+    records = read_table(session_for_state(spark), data_dir, "ingest_audit")
     records = records.select("run_id", "config_id", "status", "start_time", "end_time")
     table = new_warehouse(spark).table(Target("watched_runs", schema="monitoring"))
     replay(records, partial(watch_runs, table=table))

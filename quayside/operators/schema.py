@@ -73,6 +73,20 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*map(column, schema))
 
 
+def retype_empty_columns(rows: DataFrame, stored: T.StructType | None) -> DataFrame:
+    """Give text columns without any value their stored type: the reader could only guess theirs.
+
+    The rows are looked at only if such a column would otherwise be refused.
+    """
+    retyped = find_drift(rows.schema, stored).retyped
+    guessed = [name for name in retyped if rows.schema[name].dataType == T.StringType()]
+    if not guessed:
+        return rows
+    counts = rows.agg(*(F.count(named(name)) for name in guessed)).first()
+    empty = (name for name, count in zip(guessed, counts) if count == 0)
+    return rows.withColumns({name: F.lit(None).cast(stored[name].dataType) for name in empty})
+
+
 def convert(
     value: Column,
     have: T.DataType,
@@ -114,6 +128,8 @@ def _wider(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataType:
                 return T.DecimalType(digits, scale)
         case (_, T.NullType()) | (T.DoubleType(), T.LongType()):
             return stored
+        case T.StringType(), T.NumericType() | T.BooleanType():
+            return stored
         case _ if stored == incoming:
             return stored
     for chain in _WIDENINGS:

@@ -12,7 +12,7 @@ from quayside.config import Mark, SourceConfig
 from quayside.errors import ConfigError, NothingNew, NothingToLoad, SchemaConflict
 from quayside.functions.columns import FILE, data_schema, optional_text
 from quayside.operators.marks import beyond
-from quayside.operators.schema import find_drift, find_field
+from quayside.operators.schema import find_drift, find_field, retype_empty_columns
 from quayside.operators.validation import Metrics, Validation, validate
 from quayside.storage.draft import Draft
 from quayside.storage.quarantine import Quarantine
@@ -40,10 +40,11 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
     if not data_schema(rows).names:
         raise NothingToLoad("the source's files hold no record")
     draft = table.draft()
+    stored_schema = draft.version.schema
     if config.block_lost_columns:
-        _refuse_lost_columns(rows, config, draft.version.schema)
+        _refuse_lost_columns(rows, config, stored_schema)
 
-    checked = validate_source(rows, config, draft.version.schema)
+    checked = validate_source(retype_empty_columns(rows, stored_schema), config, stored_schema)
     if checked.is_empty():
         if config.filter_by_mark and checked.source.isEmpty() and not rows.isEmpty():
             raise NothingNew("no row lies beyond the mark")

@@ -19,7 +19,7 @@ from quayside.frames import empty, union_all
 from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
 from quayside.paths import literal_glob
 from quayside.scratch import materialised
-from quayside.sources.csv_files import Cut, FileGroup, group_files
+from quayside.sources.csv_files import Cut, FileGroup, group_files, read_lines
 from quayside.sources.csv_records import RECORD, stitched_records
 from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
@@ -125,16 +125,18 @@ def _scan(
     reader = reader.options(**options, header=header, multiLine=group.cut is Cut.WHOLE)
 
     if group.cut is Cut.STITCHED:
+        lines = read_lines(folder, group.paths)
         # Stitching takes a shuffle, which inference and the load should not each repeat.
-        rows = materialised(stitched_records(group.lines(folder), options["sep"], header))
+        rows = materialised(stitched_records(lines, options["sep"], header))
     elif keep_text:
         # Spark gives the text only of records that overrun the schema, so declare a single field.
         reader = reader.schema(f"__only STRING, {RECORD} STRING")
-        rows = folder.rows(group.load(reader.option("columnNameOfCorruptRecord", RECORD)))
+        reader = reader.option("columnNameOfCorruptRecord", RECORD)
+        rows = folder.rows(folder.scan(reader, group.paths))
         alone = F.to_csv(F.struct("__only"), {**options, **_KEEP_SPACES})
         rows = rows.withColumn(RECORD, F.coalesce(RECORD, alone)).drop("__only")
     else:
-        rows = folder.rows(group.load(reader.schema(as_text)))
+        rows = folder.rows(folder.scan(reader.schema(as_text), group.paths))
 
     own = {FILE, POSITION, RECORD, *fields.values()}
     from_folders = {name: quoted(name) for name in rows.columns if name not in own}

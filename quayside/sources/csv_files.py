@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import POSITION
-from quayside.paths import Entry, SharedPath, literal_glob
+from quayside.paths import Entry, SharedPath
 from quayside.sources.csv_records import is_whole_records, without_cr
 from quayside.sources.files import FEW_FILES, SourceFolder
 
@@ -48,21 +48,15 @@ class Cut(Enum):
 class FileGroup:
     """Files that share a header and can be read in one scan, in name order."""
 
-    paths: tuple[str, ...]
-    cut: Cut = Cut.WHOLE
+    paths: Sequence[str]
+    cut: Cut
     # The first line of the first file, where it has been read.
     first_line: str | None = None
-    # The folder above any column=value folders, if the files lie in such.
-    partition_root: str | None = None
 
-    def load(self, reader: DataFrameReader) -> DataFrame:
-        if self.partition_root:
-            reader = reader.option("basePath", self.partition_root)
-        return reader.load([literal_glob(path) for path in self.paths])
 
-    def lines(self, folder: SourceFolder) -> DataFrame:
-        """The files as plain lines in `value`, with FILE and POSITION."""
-        return folder.rows(self.load(folder.spark.read.format("text").option("lineSep", "\n")))
+def read_lines(folder: SourceFolder, paths: Sequence[str]) -> DataFrame:
+    """The files as plain lines in `value`, with FILE and POSITION."""
+    return folder.rows(folder.scan(folder.spark.read.format("text").option("lineSep", "\n"), paths))
 
 
 def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[FileGroup]:
@@ -70,7 +64,7 @@ def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[F
 
     A job reads through only the files that are large, or whose header a peek has not given.
     """
-    files = folder.list_files()
+    files = folder.chosen_files
     peeked = _peek(folder.spark, files) if len(files) <= FEW_FILES else {}
     to_cut = _oversized(folder.spark, files, _SHARES_TO_CUT)
     to_stitch = _oversized(folder.spark, files, _SHARES_TO_STITCH)
@@ -86,10 +80,7 @@ def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[F
     groups: dict[tuple, list[str]] = defaultdict(list)
     for path in (file.path for file in files if first_lines.get(file.path) != ""):
         groups[first_lines.get(path) if by_header else None, cut_of(path)].append(path)
-    return [
-        FileGroup(tuple(paths), cut, peeked.get(paths[0]), folder.partition_root(paths[0]))
-        for (_, cut), paths in groups.items()
-    ]
+    return [FileGroup(paths, cut, peeked.get(paths[0])) for (_, cut), paths in groups.items()]
 
 
 def _peek(spark: SparkSession, files: Sequence[Entry]) -> dict[str, str]:
@@ -117,9 +108,8 @@ def _read_through(
         return {}, set()
     line = without_cr(F.col("value"))
     place = F.when((F.col(POSITION)["block"] == 0) & (line != ""), F.col(POSITION)["row"])
-    group = FileGroup(tuple(paths), partition_root=folder.partition_root(paths[0]))
     found = (
-        group.lines(folder)
+        read_lines(folder, paths)
         .groupBy("_metadata.file_path")
         .agg(F.min_by(F.xxhash64(line), place), F.bool_or(_is_irregular(line, delimiter)))
         .collect()

@@ -6,20 +6,23 @@ A file's name is its path within the source folder, and files count as landed in
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from posixpath import dirname
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import NothingNew, SourceNotFound
 from quayside.functions.columns import FILE, POSITION
-from quayside.paths import Entry, SharedPath
+from quayside.paths import Entry, SharedPath, literal_glob
 
 # Up to this many files, asking the file system about each is quicker than a Spark job.
 FEW_FILES = 1000
+# Beyond this many paths, Spark starts a job to look them up.
+_FEW_PATHS = 32
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,9 @@ class SourceFolder:
         self._first_entries(1)
         return self
 
-    def list_files(self) -> list[Entry]:
-        """The chosen files that are not empty, in name order."""
+    @cached_property
+    def chosen_files(self) -> list[Entry]:
+        """The chosen files that are not empty, in name order. They are listed once."""
         entries = self._first_entries(FEW_FILES + 1)
         if len(entries) > FEW_FILES or not all(entry.is_file for entry in entries):
             found = self._listing().select("_metadata.file_path", "length").collect()
@@ -66,9 +70,17 @@ class SourceFolder:
             raise NothingNew(f"no file has landed after {last_read}")
         return FileRange(last_read, newest)
 
-    def partition_root(self, file_path: str) -> str | None:
-        """The source folder, if the file lies in subfolders of it that are named column=value."""
-        return unquote(self._root_uri) if "=" in dirname(self._name_of(file_path)) else None
+    def scan(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        """Load exactly these of the chosen files, with any columns from column=value folders."""
+        # Spark looks up every path that it is given, so the folder stands in for very many. It
+        # may have gained a file in the meantime, though.
+        if _FEW_PATHS < len(paths) == len(self.chosen_files) and self.files == ALL_FILES:
+            whole = reader.load(self.path)
+            if len(whole.inputFiles()) == len(paths):
+                return whole
+        if "=" in dirname(self._name_of(paths[0])):
+            reader = reader.option("basePath", unquote(self._root_uri))
+        return reader.load([literal_glob(path) for path in paths])
 
     def rows(self, scan: DataFrame, row: str = "monotonically_increasing_id()") -> DataFrame:
         """A file scan narrowed to the chosen files, with FILE and POSITION.

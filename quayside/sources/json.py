@@ -32,7 +32,7 @@ def read_json_lines(
 ) -> DataFrame:
     """One row per line that is not blank, with FILE, POSITION and MALFORMED."""
     folder = SourceFolder(spark, path, files).require_files()
-    schema = as_schema(schema) if schema else infer_schema(spark, path, multi_line=False)
+    schema = as_schema(schema) if schema else infer_schema(folder, multi_line=False)
     lines = folder.rows(spark.read.text(path, lineSep="\n"))
     return _parse(lines.where(F.col("value").rlike(r"\S")), schema)
 
@@ -49,7 +49,7 @@ def read_json_pages(
     `schema` describes a whole page. A page that cannot be read gives one row with MALFORMED.
     """
     folder = SourceFolder(spark, path, files).require_files()
-    schema = as_schema(schema) if schema else infer_schema(spark, path, multi_line=True)
+    schema = as_schema(schema) if schema else infer_schema(folder, multi_line=True)
     pages = folder.rows(spark.read.text(path, wholetext=True), row="0L")
     return page_records(pages, records_field, schema)
 
@@ -84,9 +84,11 @@ def is_one_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & reached.isNotNull()
 
 
-def infer_schema(spark: SparkSession, path: str, multi_line: bool) -> T.StructType:
-    """The fields of all sound objects in a folder, found in one pass."""
-    found = spark.read.options(**_OPTIONS, multiLine=multi_line).json(path).schema
+def infer_schema(folder: SourceFolder, multi_line: bool) -> T.StructType:
+    """The fields of all sound objects in the chosen files, found in one pass."""
+    paths = [file.path for file in folder.chosen_files]
+    reader = folder.spark.read.format("json").options(**_OPTIONS, multiLine=multi_line)
+    found = folder.scan(reader, paths).schema if paths else []
     return T.StructType([field for field in found if field.name != MALFORMED])
 
 

@@ -18,6 +18,7 @@ from quayside.errors import LoadError
 from quayside.frames import as_schema
 from quayside.functions.columns import FILE, POSITION, quoted
 from quayside.scratch import materialised, new_folder
+from quayside.sources.files import SourceFolder
 from quayside.sources.json import infer_schema, is_one_object, page_records
 
 # Gives the body of a URL, or None where there is no such page.
@@ -105,9 +106,7 @@ def read_api(
 
 def _schema_of(pages: DataFrame) -> StructType:
     """Spark infers JSON types from files only, so the sound pages are written out as lines."""
-    spark = pages.sparkSession
-    with new_folder(spark, "page-lines") as folder:
-        lines = pages.where(is_one_object(F.col("value")))
-        lines.select(F.translate("value", "\r\n", "  ")).write.text(str(folder))
-        has_pages = not lines.isEmpty()
-        return infer_schema(spark, folder.pattern, multi_line=False) if has_pages else StructType()
+    spark, sound = pages.sparkSession, pages.where(is_one_object(F.col("value")))
+    with new_folder(spark, "page-lines") as lines:
+        sound.select(F.translate("value", "\r\n", "  ")).write.text(str(lines))
+        return infer_schema(SourceFolder(spark, str(lines)), multi_line=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any
 
 from pyspark.sql.types import StructType
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from quayside.errors import ConcurrentWrite
 from quayside.paths import SharedPath
 
+# A local rename replaces an existing file, so threads must not race between the check and it.
+_storing = Lock()
+
 
 @dataclass(frozen=True)
 class Version:
@@ -49,7 +53,8 @@ def store_version(folder: SharedPath, version: Version) -> None:
     """Make a version visible. Of two writers that started from the same one, the second fails."""
     content = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
     try:
-        (folder / _file_name(version.number)).create(content.encode())
+        with _storing:
+            (folder / _file_name(version.number)).create(content.encode())
     except FileExistsError as error:
         message = f"another writer has stored version {version.number} in {folder}"
         raise ConcurrentWrite(message) from error

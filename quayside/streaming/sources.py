@@ -45,6 +45,19 @@ def csv_stream(
     return SourceFolder(spark, path).rows(text, row="0L").select(*values, FILE)
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose streams keep their state in one partition per core.
+
+    Spark cannot merge small state partitions as it does other shuffles, and saves every one of
+    them after every micro-batch. A shuffle width chosen for large loads would be far too many.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def replay(
     rows: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], portions: int = 3
 ) -> None:

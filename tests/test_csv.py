@@ -167,6 +167,14 @@ def test_a_folder_with_too_many_files_to_peek_at(spark, land, monkeypatch, by_po
     assert in_landing_order(rows) == [("1", "x"), second]
 
 
+def test_a_file_that_lands_after_the_listing_waits_for_the_next_load(spark, land):
+    folder = SourceFolder(spark, land("in", {f"{number}.csv": "n" for number in range(40)}))
+    listed = [file.path for file in folder.chosen_files]
+    assert folder.scan(spark.read.format("text"), listed).count() == 40
+    land("in", {"late.csv": "an unchecked header"})
+    assert folder.scan(spark.read.format("text"), listed).count() == 40
+
+
 def test_a_large_file_reads_the_same_whole_and_stitched(spark, land, set_conf):
     # A doubled quote is no escape: it ends the field, so the second text is two records.
     records = ['1||5" disk|x', '2||"a""\n\n||b"', "", '3||"c\\\\"', '4||"\n"', "5"] * 3000

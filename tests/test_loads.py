@@ -104,6 +104,19 @@ def test_impossible_settings_fail_the_run(warehouse, sources, land, settings):
     assert not warehouse.table(FULL.target).exists()
 
 
+def test_a_day_with_only_nulls_in_a_field_does_not_retype_it(warehouse, sources, land):
+    config = replace(MERGE, source_type="json")
+    days = [
+        ('{"id": 1, "n": 5, "note": null}', "success"),
+        ('{"id": 1, "n": null, "note": 7}', "success"),
+        ('{"id": 1, "n": "many"}', "failed"),
+    ]
+    for line, status in days:
+        land("in", {"f.json": line})
+        assert run(warehouse, sources, config).status == status
+    assert stored(warehouse) == [(1, None, "7")]
+
+
 def test_a_lost_column_blocks_the_load_if_asked(warehouse, frame):
     config = replace(MERGE, block_lost_columns=True)
     run(warehouse, frame("id INT, n INT", (1, 1)), config)

@@ -5,12 +5,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from quayside import SourceConfig, Target, watch_source
 from quayside.errors import ConfigError
 from quayside.storage.draft import Draft
 from quayside.streaming.loads import append_keyed_rows, append_new_events
 from quayside.streaming.monitors import count_arrivals, watch_runs
+from quayside.streaming.sources import session_for_state
 from tests.compare import tuples_of
 
 NOON = datetime(2024, 4, 1, 12)
@@ -125,3 +127,13 @@ def test_a_run_is_hung_until_its_closing_record_comes(deliver, table):
     for record, alerts in records_and_alerts:
         deliver(watch_runs, columns, record)
         assert tuples_of(table.read().where("alert IS NOT NULL"), "run_id", "alert") == alerts
+
+
+def test_a_session_for_state_differs_only_in_its_shuffle_width(spark, set_conf):
+    width = "spark.sql.shuffle.partitions"
+    set_conf(width, 5000)
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    cores = str(spark.sparkContext.defaultParallelism)
+    assert session_for_state(spark).conf.getAll == spark.conf.getAll | {width: cores}
+    assert spark.conf.get(width) == "5000"
+    assert SparkSession.active().conf.get(width) == "5000"

@@ -57,6 +57,8 @@ class SourceConfig:
     target: Target
     _: KW_ONLY
     config_id: int = 0
+
+    # What is kept, and how it is written.
     load_type: str = "full"
     key: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
@@ -70,6 +72,7 @@ class SourceConfig:
     partition_by: str | None = None
     file_name_column: str | None = None
 
+    # How files and pages are read.
     source_type: str = ""
     source_path: str | None = None
     declared_schema: str | None = None
@@ -81,6 +84,7 @@ class SourceConfig:
     records_field: str | None = None
     sheet_name: str | None = None
 
+    # The system behind the source, and how its database is read.
     source_system: str = ""
     datasource: str = ""
     source_schema: str | None = None

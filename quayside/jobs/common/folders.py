@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,3 +76,13 @@ def land_in_two_runs(lines: DataFrame) -> list[Sources]:
     which = F.when(F.col("file_name") < str(SECOND_RUN), "first").otherwise("second")
     areas = land(lines.withColumn("folder", F.concat_ws("/", which, "folder")))
     return [Sources(areas.spark, f"{areas.root}/{name}") for name in ("first", "second")]
+
+
+def land_in_two_waves(spark: SparkSession, data_dir: str, folder: str) -> Iterator[Sources]:
+    """One landing area, first with a folder's early files and then with the later ones added."""
+    lines, root = landing_lines(spark, data_dir, folder), new_folder(spark, "landing")
+    is_early = F.col("file_name") < str(SECOND_RUN)
+    for arriving in (lines.where(is_early), lines.where(~is_early)):
+        unpack_archive(arriving, root)
+        if (root / folder).exists():
+            yield Sources(spark, str(root))

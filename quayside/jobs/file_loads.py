@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +19,16 @@ from quayside.jobs.common.folders import (
     TICKETS,
     TRANSACTIONS,
     csv_source,
-    land,
     land_for,
     land_in_two_runs,
+    land_in_two_waves,
     landing_lines,
 )
 from quayside.jobs.common.sql import IS_MALFORMED_PAYMENT, csv_records, last_records
 from quayside.jobs.common.tables import FIRST_MARK, SECOND_RUN
 from quayside.jobs.common.warehouses import new_warehouse, read_back, with_stored_mark
-from quayside.paths import SharedPath
 from quayside.plans.run import run
 from quayside.reports.targets import rejections
-from quayside.sources.archive import unpack_archive
 from quayside.sources.registry import Sources
 from quayside.storage.quarantine import Quarantine
 from quayside.storage.warehouse import Warehouse
@@ -106,15 +104,11 @@ READINGS_APPEND_LOAD_SQL = f"SELECT _c0, _c1, _c2, _c3 FROM {_READING_RECORDS}"
 def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append from a sensor folder that is never cleared, reading each file in one run only.
 
-    The second run finds new files beside the old ones, and a third finds nothing new.
+    The second run finds the later files beside those that the first one has loaded.
     """
-    config = replace(APPEND_READINGS, new_files_only=True)
-    lines = landing_lines(spark, data_dir, config.source_path)
-    is_early = F.col("file_name") < str(SECOND_RUN)
-    warehouse, landing = new_warehouse(spark), land(lines.where(is_early))
-    run(warehouse, landing, config).raise_unless_empty()
-    unpack_archive(lines.where(~is_early), SharedPath(spark, landing.root))
-    return _run_each(warehouse, [landing, landing], config, READINGS)
+    config, warehouse = replace(APPEND_READINGS, new_files_only=True), new_warehouse(spark)
+    landings = land_in_two_waves(spark, data_dir, config.source_path)
+    return _run_each(warehouse, landings, config, READINGS)
 
 
 APPEND_NEW_FILES_SQL = READINGS_APPEND_LOAD_SQL
@@ -238,7 +232,7 @@ def _full_load(spark: SparkSession, data_dir: str, name: str, columns: str, key:
 
 
 def _run_each(
-    warehouse: Warehouse, landings: Sequence[Sources], config: SourceConfig, columns: str
+    warehouse: Warehouse, landings: Iterable[Sources], config: SourceConfig, columns: str
 ) -> DataFrame:
     for sources in landings:
         run(warehouse, sources, config).raise_unless_empty()

@@ -7,35 +7,27 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import Target
 from quayside.functions.columns import FILE
-from quayside.jobs.common.folders import TRANSACTIONS, landing_lines
+from quayside.jobs.common.folders import TRANSACTIONS, csv_source, land_in_two_waves
 from quayside.jobs.common.sql import (
     AUDIT_RUNS,
     LAST_TRANSACTIONS,
     csv_records,
+    last_records,
     merged_into_stored,
     seconds,
 )
-from quayside.jobs.common.tables import (
-    DAY,
-    LANDING_ORDER,
-    SECOND_RUN,
-    TRANSACTION_COLUMNS,
-    read_table,
-)
+from quayside.jobs.common.tables import DAY, LANDING_ORDER, TRANSACTION_COLUMNS, read_table
 from quayside.jobs.common.warehouses import (
     MERGE_TRANSACTIONS,
     new_warehouse,
     read_back,
     warehouse_with,
 )
-from quayside.scratch import new_folder
-from quayside.sources.archive import unpack_archive
-from quayside.streaming.loads import append_keyed_rows, append_new_events, load_stream
+from quayside.streaming.loads import append_keyed_rows, append_new_events, load_stream, watch_source
 from quayside.streaming.monitors import count_arrivals, watch_runs
 from quayside.streaming.sources import csv_stream, replay, session_for_state
 
@@ -45,16 +37,12 @@ log = logging.getLogger(__name__)
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each transaction file once, although more files land while the stream is stopped."""
     folder = "landing/transactions"
-    lines, root = landing_lines(spark, data_dir, folder), new_folder(spark, "landing")
-    table = new_warehouse(spark).table(Target("transactions"))
-    is_early = F.col("file_name") < str(SECOND_RUN)
-    for arriving in (lines.where(is_early), lines.where(~is_early)):
-        unpack_archive(arriving, root)
-        if not (root / folder).exists():
-            continue
-        files = csv_stream(spark, f"{root}/{folder}", TRANSACTIONS)
+    warehouse = new_warehouse(spark)
+    table = warehouse.table(Target("transactions"))
+    for landing in land_in_two_waves(spark, data_dir, folder):
+        files = csv_stream(spark, f"{landing.root}/{folder}", TRANSACTIONS)
         rows = files.withColumnRenamed(FILE, "file_name")
-        query = append_keyed_rows(rows, f"{root}/checkpoint", table, "txn_id")
+        query = append_keyed_rows(rows, warehouse.stream_progress(config_id=0), table, "txn_id")
         query.awaitTermination()
         for progress in query.recentProgress:
             log.info("micro-batch %d: %s", progress.batchId, progress.observedMetrics.get("gate"))
@@ -67,6 +55,23 @@ FROM {csv_records("landing/transactions", TRANSACTIONS)} WHERE txn_id IS NOT NUL
 """
 
 
+def stream_watch_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the transaction folder by its control row, merging and auditing files as they land."""
+    config = csv_source(
+        "transactions", load_type="incremental", key=("txn_id",), declared_schema=TRANSACTIONS
+    )
+    warehouse = new_warehouse(spark)
+    for sources in land_in_two_waves(spark, data_dir, config.source_path):
+        watch_source(warehouse, sources, config).awaitTermination()
+    return read_back(warehouse.table(config.target), TRANSACTIONS)
+
+
+STREAM_WATCH_SOURCE_SQL = f"""
+SELECT txn_id, customer_id, amount, txn_date, status
+FROM {last_records(csv_records("landing/transactions", TRANSACTIONS), "txn_id")}
+"""
+
+
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored transactions as a stream, in whatever order it comes.
 

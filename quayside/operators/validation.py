@@ -40,6 +40,14 @@ class Metrics:
     marks: Mapping[int, str] = field(default_factory=dict)
     drift: Drift = Drift()
 
+    def __str__(self) -> str:
+        counts = (
+            f"{self.status}: {self.source_count} read, {self.rejected_count} rejected,"
+            f" {self.duplicate_count} duplicates, {self.final_count} kept"
+        )
+        drift = (f"{kind} {', '.join(names)}" for kind, names in vars(self.drift).items() if names)
+        return "; ".join([counts, *drift])
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -156,7 +164,7 @@ def validate(
     marks: Sequence[Mark] = (),
     stored_schema: StructType | None = None,
 ) -> Validation:
-    """Put rows before the gates. Without a `key`, only malformed records are rejected.
+    """Set up the gates for a batch. Without a `key`, only malformed records are rejected.
 
     Of the rows of one key, the greatest by `order_by` wins, then the one that landed last; rows
     without a declared landing order are taken as they lie in the DataFrame. For each of `marks`

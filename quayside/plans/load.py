@@ -23,14 +23,14 @@ log = logging.getLogger(__name__)
 
 
 def load(rows: DataFrame, table: Table, config: SourceConfig) -> Metrics:
-    """Validate and write. On any error, as `prepare` lists them, the target is as it was."""
+    """Validate the rows and write them. On any error the target stays as it was; see `prepare`."""
     draft, metrics = prepare(rows, table, config)
     draft.publish()
     return metrics
 
 
 def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft, Metrics]:
-    """Do all of a load but the last step, which shows the new rows to readers.
+    """Validate the rows and write their files; readers see them once the draft is published.
 
     A batch without an acceptable row raises NothingToLoad before anything is written, or its
     special case NothingNew if the marks hold back all that the source has. A source that does
@@ -52,25 +52,18 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
             Quarantine(table).add(checked.rejected())
         raise NothingToLoad("no row passed validation")
 
-    if _shuffles_by_date(rows, draft.version, config):
-        metrics = checked.measure()
-        _add(checked.kept(), draft, config)
-    else:
-        kept, counted = checked.kept_and_counted()
-        _add(kept, draft, config)
-        metrics = counted()
-
+    metrics = _add_and_count(checked, draft, config)
     if config.quarantine and metrics.rejected_count:
         Quarantine(table).add(checked.rejected())
     level = logging.INFO if metrics.status == "passed" else logging.WARNING
-    log.log(level, "wrote %s: %s", config.target, metrics)
+    log.log(level, "wrote %s, %s", config.target, metrics)
     return draft, metrics
 
 
 def validate_source(
     rows: DataFrame, config: SourceConfig, stored_schema: StructType | None = None
 ) -> Validation:
-    """Put the rows before the control row's gates, after filtering by its marks if it says so."""
+    """Validate by the control row's settings, after filtering by its marks if it asks for that."""
     if config.file_name_column:
         rows = rows.withColumn(config.file_name_column, optional_text(rows, FILE))
     if config.filter_by_mark:
@@ -100,6 +93,18 @@ def _add(rows: DataFrame, draft: Draft, config: SourceConfig) -> Draft:
     return draft.merge(rows, config.key, order_by=order_by, partition_by=partition_by)
 
 
+def _add_and_count(checked: Validation, draft: Draft, config: SourceConfig) -> Metrics:
+    """Count during the write where that is exact, and otherwise in a pass over the key columns."""
+    is_merge = config.load_type == "incremental" and draft.version.parts
+    if (config.partition_by or draft.version.partition_by) and not is_merge:
+        # The rows are shuffled again by date, and a task retried before that would count twice.
+        _add(checked.kept(), draft, config)
+        return checked.measure()
+    kept, counted = checked.kept_and_counted()
+    _add(kept, draft, config)
+    return counted()
+
+
 def _refuse_lost_columns(rows: DataFrame, config: SourceConfig, stored: StructType | None) -> None:
     removed = find_drift(data_schema(rows), stored).removed
     if lost := [name for name in removed if name != config.file_name_column]:
@@ -133,10 +138,3 @@ def _partition_by(rows: DataFrame, config: SourceConfig) -> str | None:
     if field is None:
         raise ConfigError(f"the source has no column {config.partition_by!r} to partition by")
     return field.name
-
-
-def _shuffles_by_date(rows: DataFrame, stored: Version, config: SourceConfig) -> bool:
-    """Whether the write shuffles the kept rows once more, so that they cannot be counted in it."""
-    if config.load_type == "incremental" and stored.parts:
-        return False
-    return bool(_partition_by(rows, config) or stored.partition_by)

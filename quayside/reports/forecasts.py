@@ -129,7 +129,9 @@ def _runs_with_history(audit: DataFrame) -> DataFrame:
     return informed.where("NOT is_news")
 
 
-def _fit(estimator, training: DataFrame, features: Sequence[str]) -> Column:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[str]
+) -> Column:
     """Fit a linear model of `label`, and return its score as a plain column; 0 without data."""
     if training.isEmpty():
         return F.lit(0.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import with_running
@@ -38,31 +38,42 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Every file with its size, and the earlier file of its folder that has the same text.
 
-    No file is ever assembled, and no text is shuffled. One pass finds the files that hold the same
-    lines; only for those few is the order of the lines looked at.
+    No file is ever assembled, and no text is shuffled. One pass settles the files that differ in
+    their lines, or agree in their lines and line numbers. The others may be reordered or merely
+    numbered differently; only they are read again.
     """
     files = materialised(
         lines.groupBy(*_FILE).agg(
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("line_text").cast("long") + 1).alias("byte_count"),
             F.bit_xor(F.xxhash64("line_text")).alias("line_hashes"),
+            _fingerprint("line_no", "line_text").alias("fingerprint"),
         )
     )
-    repeated = files.groupBy(*_LINE_SET).count().where("count > 1")
-    suspects = files.join(repeated, _LINE_SET, "left_semi")
-    fingerprints = _fingerprints(lines.join(suspects, _FILE, "left_semi"))
-    originals = fingerprints.groupBy("folder", "text").agg(F.min("file_name").alias("original"))
-    return files.join(fingerprints.join(originals, ["folder", "text"]), _FILE, "left").selectExpr(
+    alike = files.groupBy(*_LINE_SET).agg(F.expr("min(fingerprint) < max(fingerprint) AS differ"))
+    unsettled = files.join(alike.where("differ"), _LINE_SET, "left_semi")
+    if not unsettled.isEmpty():
+        renumbered = _renumbered_fingerprints(lines.join(unsettled, _FILE, "left_semi"))
+        files = files.join(renumbered, _FILE, "left")
+        files = files.withColumn("fingerprint", F.coalesce("renumbered", "fingerprint"))
+
+    same_text = ["folder", "fingerprint"]
+    originals = files.groupBy(*same_text).agg(F.min("file_name").alias("original"))
+    return files.join(originals, same_text).selectExpr(
         *_FILE, "line_count", "byte_count", "nullif(original, file_name) AS copy_of"
     )
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """128 bits per file that stand for its `text`: hashes of each line with its place, by XOR."""
+def _renumbered_fingerprints(lines: DataFrame) -> DataFrame:
+    """Each file's fingerprint with its lines numbered without gaps."""
     hashed = lines.selectExpr(
         *_FILE, "line_no", "xxhash64(1, line_text) AS low", "xxhash64(2, line_text) AS high"
     )
     slices = F.shiftright("line_no", _LINES_PER_SLICE_BITS)
     placed = with_running(hashed, _FILE, ["line_no"], slices, {"place": (F.sum, F.lit(1))})
-    halves = (F.bit_xor(F.xxhash64(half, "place")) for half in ("low", "high"))
-    return placed.groupBy(*_FILE).agg(F.array(*halves).alias("text"))
+    return placed.groupBy(*_FILE).agg(_fingerprint("place", "low", "high").alias("renumbered"))
+
+
+def _fingerprint(*columns: str) -> Column:
+    """Aggregate: 128 bits that stand for the set of rows in these columns."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))

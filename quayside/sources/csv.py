@@ -8,7 +8,7 @@ records are filled with nulls, extra fields are ignored, and an empty line is no
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -25,14 +25,21 @@ from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 
 _RAGGED = "__ragged"
+_ONLY = "__only"
 # The line end of `from_csv`. Without it, a final quote is doubled if the delimiter is a long one.
 _END_OF_RECORD = "\uffff"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def csv_options(delimiter: str = ",") -> dict[str, str]:
+def csv_options(delimiter: str, header: bool) -> dict[str, str | bool]:
     r"""Spark's options for the rules above. A tab may also be written as `\t`."""
-    return {"sep": delimiter.replace(r"\t", "\t"), "nullValue": "null", "mode": "PERMISSIVE"}
+    separator = delimiter.replace(r"\t", "\t")
+    return {"sep": separator, "header": header, "nullValue": "null", "mode": "PERMISSIVE"}
+
+
+def text_schema(names: Iterable[str]) -> str:
+    """DDL that reads these columns as text."""
+    return ", ".join(f"{quoted(name)} STRING" for name in names)
 
 
 def read_csv(
@@ -55,7 +62,7 @@ def read_csv(
     or too many fields, also has its text in MALFORMED. A file that would hold up the load is
     shared among tasks, even if its records span lines.
     """
-    options = csv_options(delimiter)
+    options = csv_options(delimiter, header)
     declared = types.declared_names
     folder = SourceFolder(spark, path, files)
     by_name = header and not by_position
@@ -66,40 +73,28 @@ def read_csv(
         return rows.withColumns(blank)
 
     if by_name:
-        headers = [_field_names(spark, group, options, header) for group in groups]
+        headers = [_field_names(spark, group, options) for group in groups]
         headers = headers if declared else _spelled_alike(headers)
     else:
-        headers = [declared or _field_names(spark, groups[0], options, header)] * len(groups)
-    scans = [_scan(folder, g, names, options, header, strict) for g, names in zip(groups, headers)]
-    names = declared or list(dict.fromkeys(name for _, fields in scans for name in fields))
-    slots = text_slots(names)
+        headers = [declared or _field_names(spark, groups[0], options)] * len(groups)
+    scans = [_scan(folder, g, names, options, strict) for g, names in zip(groups, headers)]
+    names = declared or list(dict.fromkeys(n for scan in scans for n in _source_columns(scan)))
+    text = union_all([_in_slots(scan, names, strict) for scan in scans])
+    return _typed(text, names, types, strict)
 
-    def in_slots(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
-        texts = (f"CAST({fields.get(n, 'NULL')} AS STRING) AS {s}" for n, s in zip(names, slots))
-        return rows.selectExpr(*texts, FILE, POSITION, *([RECORD, _RAGGED] if strict else []))
-
-    text = union_all([in_slots(rows, fields) for rows, fields in scans])
-    values = types.values(text, names, plain_numbers=strict)
-    columns = [*(value.alias(name) for value, name in zip(values, names)), FILE, POSITION]
-    if strict:
-        misfits = (F.col(slot).isNotNull() & value.isNull() for slot, value in zip(slots, values))
-        malformed = reduce(or_, misfits, F.col(_RAGGED).isNotNull())
-        columns.append(F.when(malformed, F.col(RECORD)).alias(MALFORMED))
-    return text.select(*columns)
 
-
-def _field_names(spark: SparkSession, group: FileGroup, options: dict, header: bool) -> list[str]:
+def _field_names(spark: SparkSession, group: FileGroup, options: dict) -> list[str]:
     """Names from the first record of the group's first file: its header, or _c0, _c1 and so on.
 
     Spark is only asked where it takes parsing, or where empty and repeated names need mending.
     """
     if group.first_line is not None and not re.search(r'["\\\r]', group.first_line):
         fields = group.first_line.split(options["sep"])
-        if not header:
+        if not options["header"]:
             return [f"_c{number}" for number in range(len(fields))]
         if len({field.lower() for field in fields} - {"", "null"}) == len(fields):
             return fields
-    reader = spark.read.options(**options, header=header, multiLine=True)
+    reader = spark.read.options(**options, multiLine=True)
     names = reader.csv(literal_glob(group.paths[0])).columns
     return [name.removeprefix("\N{BYTE ORDER MARK}") for name in names]
 
@@ -111,39 +106,57 @@ def _spelled_alike(headers: Sequence[Sequence[str]]) -> list[list[str]]:
 
 
 def _scan(
-    folder: SourceFolder,
-    group: FileGroup,
-    names: Sequence[str],
-    options: dict,
-    header: bool,
-    keep_text: bool,
-) -> tuple[DataFrame, dict[str, str]]:
-    """The records of a group, and for each source column the SQL that selects its text."""
-    fields = {name: f"__field_{number}" for number, name in enumerate(names)}
-    as_text = ", ".join(f"{field} STRING" for field in fields.values())
-    reader = folder.spark.read.format("csv")
-    reader = reader.options(**options, header=header, multiLine=group.cut is Cut.WHOLE)
-
+    folder: SourceFolder, group: FileGroup, names: Sequence[str], options: dict, keep_text: bool
+) -> DataFrame:
+    """The fields of a group's records as text; with `keep_text` also RECORD and _RAGGED."""
     if group.cut is Cut.STITCHED:
         lines = read_lines(folder, group.paths)
         # Stitching takes a shuffle, which inference and the load should not each repeat.
-        rows = materialised(stitched_records(lines, options["sep"], header))
-    elif keep_text:
-        # Spark gives the text only of records that overrun the schema, so declare a single field.
-        reader = reader.schema(f"__only STRING, {RECORD} STRING")
-        reader = reader.option("columnNameOfCorruptRecord", RECORD)
-        rows = folder.rows(folder.scan(reader, group.paths))
-        alone = F.to_csv(F.struct("__only"), {**options, **_KEEP_SPACES})
-        rows = rows.withColumn(RECORD, F.coalesce(RECORD, alone)).drop("__only")
-    else:
-        rows = folder.rows(folder.scan(reader.schema(as_text), group.paths))
-
-    own = {FILE, POSITION, RECORD, *fields.values()}
-    from_folders = {name: quoted(name) for name in rows.columns if name not in own}
-    if RECORD in rows.columns:
-        ragged = {"columnNameOfCorruptRecord": _RAGGED}
-        record = F.concat(RECORD, F.lit(_END_OF_RECORD))
-        parsed = F.from_csv(record, f"{as_text}, {_RAGGED} STRING", {**options, **ragged})
-        # A generator parses each record once; a plain struct would be parsed once per use.
-        rows = rows.select("*", F.inline(F.array(parsed)))
-    return rows, {**fields, **from_folders}
+        records = materialised(stitched_records(lines, options["sep"], options["header"]))
+        return _with_fields(records, names, options)
+
+    reader = folder.spark.read.format("csv").options(**options, multiLine=group.cut is Cut.WHOLE)
+    if not keep_text:
+        return folder.rows(folder.scan(reader.schema(text_schema(names)), group.paths))
+
+    # Spark gives the text only of records that overrun the schema, so declare a single field.
+    # It then logs a harmless warning about each file's header.
+    reader = reader.schema(text_schema([_ONLY, RECORD])).option("columnNameOfCorruptRecord", RECORD)
+    rows = folder.rows(folder.scan(reader, group.paths))
+    alone = F.to_csv(F.struct(_ONLY), {**options, **_KEEP_SPACES})
+    return _with_fields(rows.withColumn(RECORD, F.coalesce(RECORD, alone)), names, options)
+
+
+def _with_fields(records: DataFrame, names: Sequence[str], options: dict) -> DataFrame:
+    """Cut each RECORD into fields. _RAGGED is null unless it has too few or too many."""
+    parsed = F.from_csv(
+        F.concat(RECORD, F.lit(_END_OF_RECORD)),
+        text_schema([*names, _RAGGED]),
+        {**options, "columnNameOfCorruptRecord": _RAGGED},
+    )
+    # A generator parses each record once; a plain struct would be parsed once per use.
+    return records.drop(*names).select(F.inline(F.array(parsed)), "*")
+
+
+def _source_columns(scan: DataFrame) -> list[str]:
+    return [name for name in scan.columns if name not in (FILE, POSITION, RECORD, _RAGGED, _ONLY)]
+
+
+def _in_slots(scan: DataFrame, names: Sequence[str], keep_text: bool) -> DataFrame:
+    """The text of the named columns in their slots, and null for those that the scan lacks."""
+    texts = (
+        f"CAST({quoted(name) if name in scan.columns else 'NULL'} AS STRING) AS {slot}"
+        for name, slot in zip(names, text_slots(names))
+    )
+    return scan.selectExpr(*texts, FILE, POSITION, *([RECORD, _RAGGED] if keep_text else []))
+
+
+def _typed(text: DataFrame, names: Sequence[str], types: ColumnTypes, strict: bool) -> DataFrame:
+    values = types.values(text, names, plain_numbers=strict)
+    columns = [*(value.alias(name) for value, name in zip(values, names)), FILE, POSITION]
+    if strict:
+        texts = map(F.col, text_slots(names))
+        misfits = (written.isNotNull() & value.isNull() for written, value in zip(texts, values))
+        is_malformed = reduce(or_, misfits, F.col(_RAGGED).isNotNull())
+        columns.append(F.when(is_malformed, F.col(RECORD)).alias(MALFORMED))
+    return text.select(*columns)

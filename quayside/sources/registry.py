@@ -62,6 +62,7 @@ class Sources:
         return READERS[config.source_type](self, config, kept_schema)
 
     def path(self, config: SourceConfig) -> str:
+        """The source path, under `root` unless it is absolute or a URI."""
         path = _required(config, "source_path")
         is_absolute = re.match(r"/|[A-Za-z][\w+.-]*:/", path)
         return path if is_absolute or self.root is None else f"{self.root.rstrip('/')}/{path}"

@@ -58,11 +58,16 @@ class ColumnTypes:
         """The typed value of each column's slot in `text`."""
         given, stored = _by_name(self.declared or self.hints), _by_name(self.stored)
         slots = dict(zip(text_slots(names), names))
-        types = {slot: given.get(name, T.StringType()) for slot, name in slots.items()}
         unknown = {slot: stored.get(name) for slot, name in slots.items() if name not in given}
-        if self.infer and unknown:
-            types |= _infer(text, unknown)
-        return [parse(F.col(slot), types[slot], plain_numbers=plain_numbers) for slot in slots]
+        inferred = _infer(text, unknown) if self.infer and unknown else {}
+
+        def value(slot: str) -> Column:
+            if slot in unknown:
+                # Inference has checked the form of every value already.
+                return F.col(slot).try_cast(inferred.get(slot, T.StringType()))
+            return parse(F.col(slot), given[slots[slot]], plain_numbers=plain_numbers)
+
+        return [value(slot) for slot in slots]
 
 
 def _infer(text: DataFrame, preferred: Mapping[str, T.DataType | None]) -> dict[str, T.DataType]:
@@ -84,31 +89,35 @@ def _infer(text: DataFrame, preferred: Mapping[str, T.DataType | None]) -> dict[
 
 
 def _not_ruled_out(values: Sequence[str | None]) -> list[T.DataType]:
-    return [
-        data_type
-        for data_type, form in _FORMS.items()
-        if all(value is None or re.fullmatch(form, value, re.ASCII) for value in values)
-    ]
+    def may_hold(data_type: T.DataType, value: str) -> bool:
+        has_form = re.fullmatch(_FORMS[data_type], value, re.ASCII) is not None
+        return has_form and (data_type != T.IntegerType() or abs(float(value)) <= 2**31)
+
+    return [kind for kind in _FORMS if all(v is None or may_hold(kind, v) for v in values)]
 
 
 def _place_of_type(slot: str, tried: Sequence[T.DataType]) -> str:
     """SQL for the place in _TYPES of the first tried type that holds a value; null for null."""
+    # A cast is spared where the length tells enough, and one that fails is slow.
+    in_range = {
+        T.IntegerType(): f"""octet_length({slot}) < 10
+            OR try_cast({slot} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}""",
+        T.LongType(): f"octet_length({slot}) < 19 OR try_cast({slot} AS BIGINT) IS NOT NULL",
+        T.DoubleType(): "true",
+    }
 
     def holds(data_type: T.DataType) -> str:
+        converts = f"try_cast({slot} AS {data_type.simpleString()}) IS NOT NULL"
         has_form = rf"{slot} RLIKE r'^(?:{_FORMS[data_type]})\z'"
-        if data_type == T.DoubleType():
-            return has_form
-        if data_type == T.IntegerType():
-            # A cast that fails is slow, and most long numbers still fit 64 bits.
-            in_range = f"try_cast({slot} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}"
-            return f"{has_form} AND (octet_length({slot}) < 10 OR {in_range})"
-        return f"{has_form} AND try_cast({slot} AS {data_type.simpleString()}) IS NOT NULL"
+        return f"{has_form} AND ({in_range.get(data_type, converts)})"
 
     cases = " ".join(f"WHEN {holds(kind)} THEN {_TYPES.index(kind)}" for kind in tried)
     return f"CASE {cases} WHEN {slot} IS NOT NULL THEN {len(_FORMS)} END AS {slot}"
 
 
-def _common_type(lowest: int | None, highest: int | None, preferred: T.DataType | None):
+def _common_type(
+    lowest: int | None, highest: int | None, preferred: T.DataType | None
+) -> T.DataType:
     """The type for values whose own types lie between two places; without values, text."""
     if highest is None:
         fitting = _TYPES[::-1]

@@ -64,8 +64,8 @@ class Draft:
     ) -> Draft:
         """Upsert a batch with one row per key, as `merge_rows` describes; or create the table.
 
-        A small table with a unique key is rewritten in one pass. Of any other, only the files
-        that hold a key of the batch are, so the cost follows the batch rather than the table.
+        A small, plain table is rewritten whole. Of any other, the key columns are read to find the
+        files that hold a key of the batch, and only those are rewritten.
         """
         matches = same_key(key, nulls_match)
         self._widen(batch, partition_by)
@@ -82,9 +82,12 @@ class Draft:
             )
 
         stored = data_files.scan(self._data, self.version)
-        if self._merges_in_one_pass(batch):
+        rewrites_all = self._is_small_and_plain()
+        if rewrites_all and self._joins_in_one_pass(batch):
             return self._add("merge", merged(stored, batch), kept=())
         with staged(batch) as new:
+            if rewrites_all:
+                return self._add("merge", merged(stored, new), kept=())
             touched = self._files_matching(stored, new, key, matches)
             untouched = data_files.parts_without(self.version.parts, stored, touched)
             return self._add("merge", merged(data_files.in_files(stored, touched), new), untouched)
@@ -146,17 +149,19 @@ class Draft:
         else:
             self._set(schema=widen(self.version.schema, rows.schema))
 
-    def _merges_in_one_pass(self, batch: DataFrame) -> bool:
-        version = self.version
-        if not version.unique_key or version.partition_by or version.sorted_by_key:
+    def _is_small_and_plain(self) -> bool:
+        if self.version.partition_by or self.version.sorted_by_key:
             return False
-        # The join reuses the batch's own shuffle only if the key keeps its type.
-        keeps_key_type = all(
-            find_field(batch.schema, name).dataType == find_field(version.schema, name).dataType
-            for name in version.unique_key
+        sizes = accumulate((self._data / part).size() for part in self.version.parts)
+        return all(size <= WHOLE_REWRITE_BYTES for size in sizes)
+
+    def _joins_in_one_pass(self, batch: DataFrame) -> bool:
+        """Whether a merge reads the batch once, and reuses its shuffle by the key."""
+        key, stored = self.version.unique_key, self.version.schema
+        return bool(key) and all(
+            find_field(batch.schema, name).dataType == find_field(stored, name).dataType
+            for name in key
         )
-        sizes = accumulate((self._data / part).size() for part in version.parts)
-        return keeps_key_type and all(size <= WHOLE_REWRITE_BYTES for size in sizes)
 
     def _files_matching(
         self, stored: DataFrame, batch: DataFrame, key: Sequence[str], matches: Column

@@ -85,8 +85,8 @@ class Table:
     def append(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         return self.draft().append(rows, partition_by).publish()
 
-    def merge(self, batch: DataFrame, key: Sequence[str], **how) -> Version:
-        return self.draft().merge(batch, key, **how).publish()
+    def merge(self, batch: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> Version:
+        return self.draft().merge(batch, key, order_by=order_by).publish()
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Version:
         return self.draft().rewrite(change, operation).publish()
@@ -123,7 +123,7 @@ class Table:
     def _numbers(self) -> range:
         return range(1, self.version().number + 1)
 
-    def _store(self, like: Version, **changes) -> Version:
+    def _store(self, like: Version, **changes: object) -> Version:
         version = replace(like, committed_at=utc_now().isoformat(), **changes)
         store_version(self._versions, version)
         return version

@@ -13,7 +13,7 @@ from quayside.frames import as_schema
 from quayside.functions.columns import FILE, named, quoted
 from quayside.functions.parsing import parse
 from quayside.scratch import new_folder
-from quayside.sources.csv import csv_options
+from quayside.sources.csv import csv_options, text_schema
 from quayside.sources.files import SourceFolder
 
 
@@ -24,20 +24,21 @@ def csv_stream(
     *,
     delimiter: str = ",",
     header: bool = True,
-    files_per_batch: int = 1000,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that land in a folder, by the rules of `read_csv`, with FILE.
 
     A file whose header does not match the schema stops the stream rather than being misread.
+    `files_per_batch` takes a backlog in portions, but by the files' times and not by their names.
     """
     schema = as_schema(schema)
-    reader = spark.readStream.schema(", ".join(f"{quoted(name)} STRING" for name in schema.names))
+    reader = spark.readStream.schema(text_schema(schema.names))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.options(
-        **csv_options(delimiter),
-        header=header,
+        **csv_options(delimiter, header),
         multiLine=True,
         enforceSchema=False,
-        maxFilesPerTrigger=files_per_batch,
         # By default Spark skips a new file whose time stamp is a week older than the newest.
         maxFileAge="36500d",
     ).csv(path)

@@ -94,6 +94,15 @@ def test_merging_gives_the_same_rows_for_small_and_large_tables(
         assert tuples_of(table.read()) == [(1, "a", 1, None), (2, None, 2, 7), (3, "c", None, 8)]
 
 
+@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30])
+def test_a_merge_updates_every_appended_copy(table, frame, monkeypatch, small_table_bytes):
+    monkeypatch.setattr(draft, "WHOLE_REWRITE_BYTES", small_table_bytes)
+    for _ in range(2):
+        table.append(frame(PAIR, (None, "a"), (1, "a")))
+    table.merge(frame(PAIR, (1, "b"), (2, "b")), ["id"])
+    assert tuples_of(table.read()) == [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (2, "b")]
+
+
 def test_a_merge_into_a_sorted_table_leaves_other_key_ranges_alone(table, frame, spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     table.replace(spark.range(800).withColumn("text", F.lit("old")), unique_key=["id"])
@@ -157,7 +166,8 @@ def test_compacting_leaves_few_files_and_frees_the_old_folders(table, spark):
     assert len(unused) == 2 and not any(Path(f).name in min(files_of(table)) for f in unused)
 
 
-def test_paths_with_spaces_and_pattern_signs(spark, tmp_path, frame):
+def test_paths_with_spaces_and_pattern_signs(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(draft, "WHOLE_REWRITE_BYTES", 0)
     table = Table(spark, str(tmp_path / "odd [name] {1}* %20"))
     table.append(frame(PAIR, (1, "a"), (2, "b")))
     table.merge(frame(PAIR, (2, "c")), ["id"])

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quayside.config import SourceConfig
 from quayside.errors import BatchFailed
 from quayside.frames import empty, union_all
-from quayside.functions.columns import named
 from quayside.functions.settings import is_active
 from quayside.jobs.common.folders import land_for
 from quayside.jobs.common.tables import read_table
@@ -20,10 +19,15 @@ from quayside.plans.batch import load_unaudited, run_batch
 from quayside.plans.preview import describe_sources, dry_run
 from quayside.plans.run import new_batch_id, run_source
 from quayside.reports.audit import IS_CLOSING
+from quayside.reports.targets import null_counts
 from quayside.sources.registry import Sources
 from quayside.storage.control import to_configs
 from quayside.storage.warehouse import Warehouse
 
+_NULL_COUNT_COLUMNS = (
+    "config_id BIGINT, column_name STRING, target_path STRING, target_rows BIGINT, null_rows BIGINT"
+)
+
 
 def new_site(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[SourceConfig], Sources]:
     """A freshly set up warehouse, its active control rows and the landing area that they read."""
@@ -101,21 +105,11 @@ def load_and_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, configs = new_warehouse(spark), _active(spark, data_dir)
     loaded = load_unaudited(warehouse, land_for(spark, data_dir, configs), configs)
 
-    def cells(config: SourceConfig) -> DataFrame:
-        rows = warehouse.table(config.target).read()
-        is_null = F.array(*(F.isnull(named(name)) for name in rows.columns))
-        return rows.select(
-            F.lit(config.config_id).alias("config_id"),
-            F.explode(F.map_from_arrays(F.lit(rows.columns), is_null)).alias("column_name", "null"),
-            F.lit(config.target.path).alias("target_path"),
-        )
+    def counted(config: SourceConfig) -> DataFrame:
+        labels = {"config_id": F.lit(config.config_id), "target_path": F.lit(config.target.path)}
+        return null_counts(warehouse.table(config.target)).withColumns(labels)
 
-    none = empty(spark, "config_id BIGINT, column_name STRING, null BOOLEAN, target_path STRING")
-    return (
-        union_all([none, *map(cells, loaded)])
-        .groupBy("config_id", "column_name", "target_path")
-        .agg(F.count("*").alias("target_rows"), F.count_if(named("null")).alias("null_rows"))
-    )
+    return union_all([empty(spark, _NULL_COUNT_COLUMNS), *map(counted, loaded)])
 
 
 def source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import quoted
+from quayside.functions.columns import named, quoted
 from quayside.operators.compare import compare_rows
 from quayside.operators.schema import conform, widen
 from quayside.storage.quarantine import Quarantine
@@ -37,6 +37,15 @@ def version_changes(
     )
 
 
+def null_counts(table: Table) -> DataFrame:
+    """Per stored column: the rows of the target, and those in which the column is null."""
+    rows = table.read()
+    nulls = F.array(*(F.count_if(named(name).isNull()) for name in rows.columns))
+    totals = rows.agg(F.count("*").alias("target_rows"), nulls.alias("nulls"))
+    by_column = F.explode(F.map_from_arrays(F.lit(rows.columns), "nulls"))
+    return totals.select(by_column.alias("column_name", "null_rows"), "target_rows")
+
+
 def rejections(table: Table) -> DataFrame:
     """A target's quarantine per file and reason: how many records, when last, and an example."""
     rejected = Quarantine(table).records()

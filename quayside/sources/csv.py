@@ -42,6 +42,23 @@ def text_schema(names: Iterable[str]) -> str:
     return ", ".join(f"{quoted(name)} STRING" for name in names)
 
 
+def without_stray_crs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Mend the text of records that end in CR LF, where Spark has taken LF for the line end.
+
+    It does so in a file whose first line ends in LF, and leaves the CR on a record's last field.
+    """
+
+    def mended(field: str) -> str:
+        return rf"""CASE WHEN NOT endswith({field}, '\r') THEN {field}
+                         WHEN {field} NOT IN ('\r', 'null\r') THEN left({field}, len({field}) - 1)
+                    END AS {field}"""
+
+    records = rows.where(rf"{quoted(names[0])} IS DISTINCT FROM '\r'")
+    return records.selectExpr(
+        *(mended(quoted(name)) if name in names else quoted(name) for name in rows.columns)
+    )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -77,7 +94,10 @@ def read_csv(
         headers = headers if declared else _spelled_alike(headers)
     else:
         headers = [declared or _field_names(spark, groups[0], options)] * len(groups)
-    scans = [_scan(folder, g, names, options, strict) for g, names in zip(groups, headers)]
+    scans = [
+        _with_plain_line_ends(_scan(folder, group, names, options, strict), group, names)
+        for group, names in zip(groups, headers)
+    ]
     names = declared or list(dict.fromkeys(n for scan in scans for n in _source_columns(scan)))
     text = union_all([_in_slots(scan, names, strict) for scan in scans])
     return _typed(text, names, types, strict)
@@ -88,8 +108,9 @@ def _field_names(spark: SparkSession, group: FileGroup, options: dict) -> list[s
 
     Spark is only asked where it takes parsing, or where empty and repeated names need mending.
     """
-    if group.first_line is not None and not re.search(r'["\\\r]', group.first_line):
-        fields = group.first_line.split(options["sep"])
+    line = (group.first_line or "").removesuffix("\r")
+    if line and not re.search(r'["\\\r]', line):
+        fields = line.split(options["sep"])
         if not options["header"]:
             return [f"_c{number}" for number in range(len(fields))]
         if len({field.lower() for field in fields} - {"", "null"}) == len(fields):
@@ -116,8 +137,13 @@ def _scan(
         return _with_fields(records, names, options)
 
     reader = folder.spark.read.format("csv").options(**options, multiLine=group.cut is Cut.WHOLE)
+    last_name = names[-1]
+    if group.uses_crlf and group.cut is Cut.WHOLE:
+        # Spark would take only CR LF for a line end, and run any records that end in LF together.
+        reader, last_name = reader.option("lineSep", "\n"), f"{last_name}\r"
     if not keep_text:
-        return folder.rows(folder.scan(reader.schema(text_schema(names)), group.paths))
+        reader = reader.schema(text_schema([*names[:-1], last_name]))
+        return folder.rows(folder.scan(reader, group.paths)).withColumnRenamed(last_name, names[-1])
 
     # Spark gives the text only of records that overrun the schema, so declare a single field.
     # It then logs a harmless warning about each file's header.
@@ -138,6 +164,14 @@ def _with_fields(records: DataFrame, names: Sequence[str], options: dict) -> Dat
     return records.drop(*names).select(F.inline(F.array(parsed)), "*")
 
 
+def _with_plain_line_ends(scan: DataFrame, group: FileGroup, names: Sequence[str]) -> DataFrame:
+    """The same values whichever line ends the files have, also for line breaks within fields."""
+    rows = without_stray_crs(scan, names)
+    if not group.uses_crlf:
+        return rows
+    return rows.withColumns({n: F.expr(rf"replace({quoted(n)}, '\r\n', '\n')") for n in names})
+
+
 def _source_columns(scan: DataFrame) -> list[str]:
     return [name for name in scan.columns if name not in (FILE, POSITION, RECORD, _RAGGED, _ONLY)]
 

@@ -50,6 +50,8 @@ class FileGroup:
 
     paths: Sequence[str]
     cut: Cut
+    # Whether the files' first lines are known to end in CR LF.
+    uses_crlf: bool
     # The first line of the first file, where it has been read.
     first_line: str | None = None
 
@@ -79,12 +81,16 @@ def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[F
     first_lines = hashed | peeked
     groups: dict[tuple, list[str]] = defaultdict(list)
     for path in (file.path for file in files if first_lines.get(file.path) != ""):
-        groups[first_lines.get(path) if by_header else None, cut_of(path)].append(path)
-    return [FileGroup(paths, cut, peeked.get(paths[0])) for (_, cut), paths in groups.items()]
+        line = first_lines.get(path, "")
+        groups[line if by_header else None, cut_of(path), line.endswith("\r")].append(path)
+    return [
+        FileGroup(paths, cut, uses_crlf, peeked.get(paths[0]))
+        for (_, cut, uses_crlf), paths in groups.items()
+    ]
 
 
 def _peek(spark: SparkSession, files: Sequence[Entry]) -> dict[str, str]:
-    """The first line of each file whose first bytes tell it; empty for a blank file."""
+    """The first line, with any CR, of each file whose first bytes tell it; empty if it is blank."""
 
     def first_line(file: Entry) -> str | None:
         if file.name.endswith(_COMPRESSED):
@@ -93,7 +99,7 @@ def _peek(spark: SparkSession, files: Sequence[Entry]) -> dict[str, str]:
         line, line_end, _ = start.lstrip(b"\r\n").partition(b"\n")
         if not line_end and file.size > _PEEK_BYTES:
             return None
-        return line.removesuffix(b"\r").decode("utf-8-sig", "replace")
+        return line.decode("utf-8-sig", "replace")
 
     with ThreadPoolExecutor(_PEEKS_AT_ONCE) as pool:
         lines = zip(files, pool.map(first_line, files))
@@ -102,16 +108,17 @@ def _peek(spark: SparkSession, files: Sequence[Entry]) -> dict[str, str]:
 
 def _read_through(
     folder: SourceFolder, paths: Sequence[str], delimiter: str
-) -> tuple[dict[str, int | str], set[str]]:
-    """A hash of each file's first line, and the files in which not every line is one record."""
+) -> tuple[dict[str, str], set[str]]:
+    """Each file's first line as a hash and any CR; and the files whose lines are not records."""
     if not paths:
         return {}, set()
     line = without_cr(F.col("value"))
     place = F.when((F.col(POSITION)["block"] == 0) & (line != ""), F.col(POSITION)["row"])
+    short_form = F.concat_ws("", F.xxhash64(line), F.when(F.col("value").endswith("\r"), "\r"))
     found = (
         read_lines(folder, paths)
         .groupBy("_metadata.file_path")
-        .agg(F.min_by(F.xxhash64(line), place), F.bool_or(_is_irregular(line, delimiter)))
+        .agg(F.min_by(short_form, place), F.bool_or(_is_irregular(line, delimiter)))
         .collect()
     )
     hashed = {unquote(uri): start for uri, start, _ in found if start is not None}

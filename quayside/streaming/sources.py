@@ -13,7 +13,7 @@ from quayside.frames import as_schema
 from quayside.functions.columns import FILE, named, quoted
 from quayside.functions.parsing import parse
 from quayside.scratch import new_folder
-from quayside.sources.csv import csv_options, text_schema
+from quayside.sources.csv import csv_options, text_schema, without_stray_crs
 from quayside.sources.files import SourceFolder
 
 
@@ -43,7 +43,8 @@ def csv_stream(
         maxFileAge="36500d",
     ).csv(path)
     values = (parse(named(field.name), field.dataType).alias(field.name) for field in schema)
-    return SourceFolder(spark, path).rows(text, row="0L").select(*values, FILE)
+    rows = SourceFolder(spark, path).rows(text, row="0L")
+    return without_stray_crs(rows, schema.names).select(*values, FILE)
 
 
 def session_for_state(spark: SparkSession) -> SparkSession:

@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -23,19 +24,32 @@ def types_of(rows) -> list[str]:
     return [field.dataType.simpleString() for field in data_schema(rows)]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_nulls_quotes_and_ragged_records(spark, land, line_end):
-    lines = ["a,b", ',""', "null,NULL", ' x ,"1,\\"2\\""', "", "short", "1,2,extra"]
-    path = land("in", {"f.csv": line_end.join(lines) + line_end})
-    assert in_landing_order(read_csv(spark, path, types=AS_TEXT)) == [
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize(("header_end", "line_end"), list(product(["\n", "\r\n"], repeat=2)))
+def test_nulls_quotes_and_ragged_records(spark, land, header_end, line_end, strict):
+    lines = [',""', "null,NULL", ' x ,"1,\\"2\\""', "", "short", "1,2,extra", "3,", "4,null"]
+    path = land("in", {"f.csv": f"a,b{header_end}{line_end.join(lines)}{line_end}"})
+    assert in_landing_order(read_csv(spark, path, types=AS_TEXT, strict=strict)) == [
         (None, ""),
         (None, "NULL"),
         (" x ", '1,"2"'),
         ("short", None),
         ("1", "2"),
+        ("3", None),
+        ("4", None),
     ]
 
 
+def test_line_breaks_within_fields_change_only_with_the_files_own_line_ends(spark, land):
+    files = {
+        "1.csv": 'text\n"a\r\nb"\n',
+        "2.csv": '"text"\r\n"a\r\nb"\r\n',
+        "3.csv.gz": gzip.compress(b'text\r\n"a\r\nb"\nc\n'),
+    }
+    rows = read_csv(spark, land("in", files))
+    assert in_landing_order(rows) == [("a\r\nb",), ("a\nb",), ("a\nb",), ("c",)]
+
+
 def test_a_column_gets_the_first_type_that_fits_all_its_values(spark, land):
     columns = {
         ("1", "-2147483648"): "int",

@@ -1,0 +1,311 @@
+"""Removal of long repeated byte strings, by prefix doubling over a sparse suffix array.
+
+A suffix array over every byte would be shuffled at some thirty times the size of the corpus, in
+every pass. Here suffixes start only at cuts that the surrounding bytes choose (winnowing), so that
+equal passages are cut alike wherever they stand.
+
+1. The phrase between two cuts, with the bytes that decided them, gives a suffix its first rank.
+2. Spark sorts pairs of ranks 1, 2, 4, ... phrases apart and ranks them anew. A suffix leaves when
+   its prefix is unique, or when it is repeated and past the threshold; those bytes are removed.
+3. Repeats begin and end between cuts. The windows at their edges, and in repeats too short for
+   step 2, are compared one by one, which makes the result exact to the byte.
+
+Equal prefixes are only ever counted and joined, never gathered, so any number of documents may
+share a passage. Strings are compared by 64-bit hashes, a window by two.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from quayside.frames import union_all
+from quayside.llm.common.arrays import covered, ranges, runs
+from quayside.llm.common.documents import KEY, KEY_SCHEMA, texts, unwrapped, wrapped
+from quayside.llm.common.words import raw_bytes, text_slices
+from quayside.llm.common.workspace import Workspace, stored
+
+_GRAM = 8
+_SCAN_BYTES = 1 << 16
+
+
+@dataclass(frozen=True)
+class _Geometry:
+    """How a phrase from `position` to `next` relates to windows of `length` bytes.
+
+    Cuts are at most `gap` apart, and the bytes from `next - gap` to `position + reach` decide
+    them: the phrase's extent. A window belongs to the phrase that holds its byte number `middle`
+    and contains that phrase's extent, so equal windows belong to equal phrases.
+    """
+
+    length: int
+
+    @property
+    def gap(self) -> int:
+        return self.length // 3
+
+    @property
+    def reach(self) -> int:
+        return self.gap + _GRAM
+
+    @property
+    def middle(self) -> int:
+        return (self.length - _GRAM) // 2
+
+
+def find_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+    """For every row: doc_id, n_bytes, spans (start, stop) of removed bytes, and the kept bytes.
+
+    A byte of the UTF-8 text goes if it lies in a string of `min_length` bytes that also starts
+    anywhere else, in the same text or another. No occurrence is spared: copies, and repeated rows,
+    lose everything. Null and empty texts have no bytes, and shorter texts are left alone.
+    """
+    content = F.col("text").cast("binary")
+    return _with_spans(texts(docs), docs, min_length).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        "spans",
+        F.arrow_udf(_kept_bytes, "binary")(content, "spans").alias("kept"),
+    )
+
+
+def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+    """The rows with the spans of `find_repeats` cut out of their texts.
+
+    A character that loses any byte goes entirely. Rows that lose all of their text are dropped;
+    those that had none stay as they are.
+    """
+    text, untouched = F.col("row.text"), F.size("spans") == 0
+    to_cut = F.when(~untouched, text.cast("binary"))
+    rows = _with_spans(wrapped(docs), docs, min_length)
+    rows = rows.withColumn("kept", F.arrow_udf(_kept_text, "string")(to_cut, "spans"))
+    new_text = F.when(untouched, text).otherwise(F.col("kept"))
+    left = rows.filter(untouched | (F.col("kept") != ""))
+    return unwrapped(left.select(F.col("row").withField("text", new_text).alias("row")))
+
+
+def _with_spans(rows: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:
+    if min_length < 3 * _GRAM:
+        raise ValueError(f"min_length must be at least {3 * _GRAM}")
+    shape, corpus = _Geometry(min_length), texts(docs).select(*KEY, "text")
+    with Workspace(docs.sparkSession, "repeats") as work:
+        phrases = _repeated_phrases(corpus, shape, work)
+        proven = work.table(_merged(_double_prefixes(phrases, shape, work)))
+        probes = work.table(_undecided_windows(phrases, proven, shape, work))
+        unique = work.table(_unique_windows(corpus, probes, shape))
+        findings = (
+            _listed(proven, F.struct("start", "stop"), "proven")
+            .join(probes, KEY, "full")
+            .join(unique, KEY, "left")
+        )
+        schema = f"{KEY_SCHEMA}, spans array<struct<start: long, stop: long>>"
+        spans = stored(findings.mapInArrow(partial(_spans, length=min_length), schema))
+    return rows.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _repeated_phrases(corpus: DataFrame, shape: _Geometry, work: Workspace) -> DataFrame:
+    """The suffixes whose first phrase is not unique, ranked by it. Repeated rows fold to copies."""
+    schema = f"{KEY_SCHEMA}, size int, position int, next int, name long"
+    phrases = work.table(corpus.mapInArrow(partial(_phrases, shape=shape), schema))
+    ranked = _rerank(phrases.withColumn("copies", F.lit(1)), ["name"], work)
+    folded = ranked.groupBy(*KEY, "size", "position", "next", "rank")
+    repeated = work.table(folded.agg(F.sum("copies").alias("copies")))
+    work.drop(phrases)
+    return repeated
+
+
+def _rerank(suffixes: DataFrame, by: list[str], work: Workspace) -> DataFrame:
+    """Replace the columns `by` with their rank in sorted order, dropping the unique suffixes."""
+    shared = suffixes.groupBy(by).agg(F.sum("copies").alias("uses")).filter(F.col("uses") > 1)
+    ranks = work.table(shared.orderBy(by).select(*by, F.monotonically_increasing_id().alias("rank")))
+    return suffixes.join(ranks, by).drop(*by)
+
+
+def _double_prefixes(phrases: DataFrame, shape: _Geometry, work: Workspace) -> DataFrame:
+    """Start and stop of all repeated prefixes that have grown past the threshold."""
+    start, stop = F.col("next") - shape.gap, F.col("position") + shape.reach
+    long_enough = stop - start >= shape.length
+    suffixes, finished = phrases.drop("size"), []
+    while True:
+        finished.append(
+            suffixes.filter(long_enough).select(*KEY, start.alias("start"), stop.alias("stop"))
+        )
+        growing = suffixes.filter(~long_enough)
+        if growing.isEmpty():
+            return union_all(finished)
+        heads = growing.withColumnsRenamed({"next": "joint", "rank": "head"})
+        tails = suffixes.drop("copies").withColumnsRenamed({"position": "joint", "rank": "tail"})
+        pairs = heads.join(tails, [*KEY, "joint"]).drop("joint")
+        suffixes = work.table(_rerank(pairs, ["head", "tail"], work))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Unite the spans of a text that overlap or touch."""
+    islands = _with_island(spans, "start", "stop").groupBy(*KEY, "island")
+    return islands.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("island")
+
+
+def _with_island(spans: DataFrame, start: str, stop: str) -> DataFrame:
+    """Number the unbroken stretches of spans within each text."""
+    in_order = Window.partitionBy(*KEY).orderBy(start, stop)
+    reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_gap", F.col(start) > reached)
+    return marked.withColumn("island", F.count_if("after_gap").over(in_order)).drop("after_gap")
+
+
+def _undecided_windows(
+    phrases: DataFrame, proven: DataFrame, shape: _Geometry, work: Workspace
+) -> DataFrame:
+    """For each text the `probes`: ranges (first, count) of windows to compare, with their rank.
+
+    A window that contains a unique phrase is unique, and one within proven spans changes nothing.
+    The others are compared with all that could equal them: the windows of equal phrases.
+    """
+    island = Window.partitionBy(*KEY, "island")
+    first = F.greatest(
+        F.col("position") - shape.middle,
+        F.min("position").over(island) - shape.gap + 1,
+        F.lit(0),
+    )
+    end = F.least(
+        F.col("next") - shape.middle,
+        F.max("next").over(island) + shape.reach - shape.length,
+        F.col("size") - shape.length + 1,
+    )
+    possible = work.table(
+        _with_island(phrases, "position", "next")
+        .select(*KEY, "rank", first.alias("first"), (end - first).alias("count"))
+        .filter(F.col("count") > 0)
+    )
+    last_stop = F.col("first") + F.col("count") - 1 + shape.length
+    inside = [F.col("start") <= F.col("first"), last_stop <= F.col("stop")]
+    undecided = possible.join(proven, [*(possible[k] == proven[k] for k in KEY), *inside], "anti")
+    probes = possible.join(work.table(undecided.select("rank").distinct()), "rank", "semi")
+    return _listed(probes, F.struct("first", "count", "rank"), "probes")
+
+
+def _unique_windows(corpus: DataFrame, probes: DataFrame, shape: _Geometry) -> DataFrame:
+    """For each text the starts of its probed windows that occur once. No join back is needed."""
+    task = partial(_hash_windows, length=shape.length)
+    windows = corpus.join(probes, KEY).mapInArrow(
+        task, f"{KEY_SCHEMA}, start int, rank long, hash long"
+    )
+    only = [F.min(name).alias(name) for name in [*KEY, "start"]]
+    counted = windows.groupBy("rank", "hash").agg(F.count("*").alias("uses"), *only)
+    return _listed(counted.filter(F.col("uses") == 1), F.col("start"), "unique")
+
+
+def _listed(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """One list for each text, which is never longer than that text."""
+    return rows.groupBy(KEY).agg(F.collect_list(value).alias(name))
+
+
+def _phrases(batches: Iterable[pa.RecordBatch], shape: _Geometry) -> Iterator[pa.RecordBatch]:
+    """The phrases whose extent lies within one text, so that its neighbours do not matter."""
+    for batch in text_slices(batches):
+        content, offsets = raw_bytes(batch["text"])
+        cuts = _cuts(content, shape.gap)
+        owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        starts, stops = cuts[1:] - shape.gap, cuts[:-1] + shape.reach
+        whole = np.flatnonzero((starts >= offsets[owners]) & (stops <= offsets[owners + 1]))
+        owners = owners[whole]
+        yield pa.record_batch(
+            {name: batch[name].take(owners) for name in KEY}
+            | {
+                "size": np.diff(offsets)[owners].astype(np.int32),
+                "position": (cuts[whole] - offsets[owners]).astype(np.int32),
+                "next": (cuts[whole + 1] - offsets[owners]).astype(np.int32),
+                "name": _hashes(content, starts[whole], stops[whole]),
+            }
+        )
+
+
+def _cuts(content: np.ndarray, gap: int) -> np.ndarray:
+    """Of every `gap` consecutive positions, the first whose next 8 bytes hash lowest."""
+    found = [np.zeros(0, np.int64)]
+    for start in range(0, len(content) - gap - _GRAM + 2, _SCAN_BYTES):
+        part = content[start : start + _SCAN_BYTES + gap + _GRAM - 2]
+        grams = np.ndarray(len(part) - _GRAM + 1, "<u8", part, strides=(1,))
+        lowest = grams * np.uint64(0x9E3779B97F4A7C15) >> 32 << 32
+        lowest |= np.arange(len(grams), dtype=np.uint64)
+        width = 1
+        while width < gap:
+            step = min(width, gap - width)
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+            width += step
+        found.append(start + (lowest[runs(lowest)[0]] & 0xFFFFFFFF).astype(np.int64))
+    cuts = np.concatenate(found)
+    return cuts[runs(cuts)[0]]
+
+
+def _hashes(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    text = content.tobytes()
+    hashes = (xxh3_64_intdigest(text[start:stop]) for start, stop in zip(starts.data, stops.data))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+
+
+def _hash_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        content, offsets = raw_bytes(batch["text"])
+        first, count, rank = (field.to_numpy() for field in batch["probes"].flatten().flatten())
+        probed = np.repeat(np.arange(len(batch)), batch["probes"].value_lengths().to_numpy())
+        owners, starts = np.repeat(probed, count), ranges(first, count)
+        at = offsets[owners] + starts
+        yield pa.record_batch(
+            {name: batch[name].take(owners) for name in KEY}
+            | {
+                "start": starts.astype(np.int32),
+                "rank": np.repeat(rank, count),
+                "hash": _hashes(content, at, at + length),
+            }
+        )
+
+
+def _spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Unite each text's proven spans with its probed windows that were not unique."""
+    span_type = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+    for batch in batches:
+        findings = zip(batch["proven"], batch["probes"], batch["unique"])
+        spans = pa.array([_removed_runs(*row, length) for row in findings], span_type)
+        yield batch.select(KEY).append_column("spans", spans)
+
+
+def _removed_runs(
+    proven: pa.ListScalar, probes: pa.ListScalar, unique: pa.ListScalar, length: int
+) -> list[tuple[int, int]]:
+    spans = [(span["start"], span["stop"]) for span in proven.as_py() or []]
+    if not probes.is_valid:
+        return sorted(spans)
+    windows = ranges(*(probes.values.field(name).to_numpy() for name in ("first", "count")))
+    repeated = np.zeros(max([windows.max() + length, *(stop for _, stop in spans)]), bool)
+    repeated[windows] = True
+    if unique.is_valid:
+        repeated[unique.values.to_numpy()] = False
+    removed = covered(repeated, length)
+    for start, stop in spans:
+        removed[start:stop] = True
+    edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _kept_runs(contents: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
+    for content, removed in zip(contents, spans.to_pylist()):
+        text = content.as_py() or b""
+        edges = [0, *(span[end] for span in removed for end in ("start", "stop")), len(text)]
+        yield [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
+
+
+def _kept_bytes(contents: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([b"".join(kept) for kept in _kept_runs(contents, spans)], pa.binary())
+
+
+def _kept_text(contents: pa.Array, spans: pa.Array) -> pa.Array:
+    kept = _kept_runs(contents, spans)
+    return pa.array(["".join(run.decode(errors="ignore") for run in row) for row in kept], "string")

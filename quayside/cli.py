@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "runs": lambda w: audit.runs(w.audit.read()),
+    "findings": lambda w: audit.run_findings(w.audit.read(), w.audit.findings.read()),
+    "days": lambda w: audit.stored_days(w.audit.read()),
     "unfinished": lambda w: audit.unfinished_runs(w.audit.read()),
     "failed": lambda w: audit.failed_runs(w.audit.read()),
     "streaks": lambda w: audit.failure_streaks(w.audit.read()),
@@ -138,7 +140,11 @@ class Commands:
 
     def compact(self) -> None:
         """Rewrite the small files of a table as evenly sized ones."""
-        self._table().compact(self.options.sort_by_key)
+        self._table().compact()
+
+    def fold_audit(self) -> None:
+        """Fold the small files of the audit log's closed days together."""
+        log.info("folded %d days", len(self.warehouse.audit.fold()))
 
     def unused(self) -> None:
         """List the folders that the latest versions of a table do not need."""
@@ -223,6 +229,7 @@ def _parser() -> ArgumentParser:
     add(Commands.read, table, rows).add_argument("--version", type=int)
     add(Commands.history, table)
     add(Commands.restore, table).add_argument("version", type=int)
-    add(Commands.compact, table).add_argument("--sort-by-key", action="store_true")
+    add(Commands.compact, table)
+    add(Commands.fold_audit)
     add(Commands.unused, table).add_argument("--keep", type=int, default=7, help="versions to keep")
     return parser

@@ -20,7 +20,8 @@ _VERBATIM = (
 ).split()
 # Settings that are off unless their optional control column says 'true'.
 _SWITCHES = (
-    "newer_wins filter_by_mark new_files_only block_lost_columns quarantine match_by_position"
+    "newer_wins filter_by_mark new_files_only block_lost_columns quarantine match_by_position "
+    "first_columns_only keep_repeats wide_types"
 ).split()
 
 
@@ -63,6 +64,7 @@ class SourceConfig:
     key: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     newer_wins: bool = False
+    keep_repeats: bool = False
     marks: tuple[Mark, ...] = ()
     filter_by_mark: bool = False
     look_back: str | None = None
@@ -78,8 +80,10 @@ class SourceConfig:
     declared_schema: str | None = None
     type_hints: str | None = None
     infer_types: bool = True
+    wide_types: bool = False
     header: bool = True
     match_by_position: bool = False
+    first_columns_only: bool = False
     delimiter: str = ","
     records_field: str | None = None
     sheet_name: str | None = None
@@ -92,6 +96,9 @@ class SourceConfig:
     partition_column: str | None = None
     num_partitions: int = 1
 
+    # The control columns that should say true or false, and say something else.
+    unreadable_flags: tuple[str, ...] = ()
+
     @classmethod
     def from_settings(cls, row: Mapping[str, Any]) -> SourceConfig:
         """Build from a row of `operators.control.normalise`. Empty text counts as unset."""
@@ -108,6 +115,11 @@ class SourceConfig:
             infer_types=row["infer_schema"].lower() != "false",
             **{name: row[name] for name in _VERBATIM if row.get(name)},
             **{name: str(row.get(name)).lower() == "true" for name in _SWITCHES},
+            unreadable_flags=tuple(
+                name
+                for name in ("header_flag", "infer_schema", *_SWITCHES)
+                if str(row.get(name) or "null").lower() not in ("true", "false", "null")
+            ),
         )
 
     def to_row(self) -> dict[str, Any]:
@@ -136,8 +148,16 @@ class SourceConfig:
             raise ConfigError(f"look_back must read like '3 days', not {self.look_back!r}")
         return int(days[1])
 
+    def check_flags(self) -> None:
+        """Refuse to guess what a flag means: a wrong guess would misread every file."""
+        if self.unreadable_flags:
+            raise ConfigError(f"{' and '.join(self.unreadable_flags)} must be true or false")
+
     def check(self) -> None:
         """Refuse settings that cannot work, before any data is read."""
+        self.check_flags()
+        if self.keep_repeats and self.load_type != "append":
+            raise ConfigError("only an append can keep the repeats of a key")
         if self.load_type not in LOAD_TYPES:
             raise ConfigError(f"load type {self.load_type!r} is not one of {', '.join(LOAD_TYPES)}")
         if self.load_type == "incremental" and not self.key:

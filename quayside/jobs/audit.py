@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.jobs.common.sql import ACTIVE_IDS, AUDIT_RECORDS, AUDIT_RUNS, last_per, seconds
 from quayside.jobs.common.tables import read_table
+from quayside.jobs.common.warehouses import new_warehouse
 from quayside.reports import audit
 
 
@@ -30,6 +32,26 @@ FROM {AUDIT_RUNS} JOIN folded USING (run_id) LEFT JOIN counts USING (run_id)
 """
 
 
+def audit_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records status by status, fold the closed days, and show each day's files."""
+    records, log = read_table(spark, data_dir, "ingest_audit"), new_warehouse(spark).audit
+    for condition in ("= 'started'", "= 'success'", "NOT IN ('started', 'success')"):
+        log.records.append(records.where(f"status {condition}"))
+    before = audit.stored_days(log.read()).selectExpr("batch_date", "files AS files_before")
+    log.fold()
+    after = audit.stored_days(log.read())
+    closed = F.col("batch_date") < log.read().agg(F.max("batch_date")).scalar()
+    return after.join(before, "batch_date").select(
+        "batch_date",
+        closed.alias("closed"),
+        "records",
+        "runs",
+        "rows_written",
+        "files_before",
+        F.col("files").alias("files_after"),
+    )
+
+
 def audit_unfinished(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that started and never closed."""
     return audit.unfinished_runs(read_table(spark, data_dir, "ingest_audit"))

@@ -120,7 +120,8 @@ def source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch would reject, drop and load from each active CSV source."""
-    configs = [config for config in _active(spark, data_dir) if config.source_type == "csv"]
+    active = to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))
+    configs = [config for config in active if config.source_type == "csv"]
     return dry_run(land_for(spark, data_dir, configs), configs)
 
 
@@ -133,4 +134,4 @@ def _set_up(spark: SparkSession, data_dir: str) -> Warehouse:
 def _active(spark: SparkSession, data_dir: str) -> list[SourceConfig]:
     """The active control rows, each with the columns that its folder's first file names."""
     configs = to_configs(read_table(spark, data_dir, "ingest_config").where(is_active()))
-    return [replace(config, match_by_position=True) for config in configs]
+    return [replace(config, first_columns_only=True) for config in configs]

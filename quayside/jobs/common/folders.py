@@ -30,10 +30,11 @@ APP_LOG = (
     "event_id BIGINT, customer_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING,"
     " device STRUCT<os: STRING, version: STRING>, tags ARRAY<STRING>, screen STRING"
 )
-TICKET_PAGE = (
-    "page BIGINT, data ARRAY<STRUCT<ticket_id: BIGINT, customer_id: BIGINT, state: STRING,"
+TICKET_LIST = (
+    "data ARRAY<STRUCT<ticket_id: BIGINT, customer_id: BIGINT, state: STRING,"
     " updated_at: TIMESTAMP_NTZ>>"
 )
+TICKET_PAGE = f"page BIGINT, {TICKET_LIST}"
 TICKETS = (
     "ticket_id BIGINT, customer_id BIGINT, state STRING, updated_at TIMESTAMP_NTZ, page BIGINT"
 )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from quayside.config import SourceConfig, Target
 from quayside.frames import as_schema, empty, union_all
-from quayside.operators.schema import conform
+from quayside.operators.schema import conform, with_stored_names
 from quayside.scratch import new_folder
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
@@ -34,7 +34,10 @@ def warehouse_with(
     if config.marks:
         warehouse.control.add(config)
     table = warehouse.table(config.target)
-    table.replace(rows, config.partition_by, config.key if unique else ())
+    if unique and config.load_type == "incremental":
+        table.draft().merge(rows, config.key, partition_by=config.partition_by).publish()
+    else:
+        table.replace(rows, config.partition_by)
     return warehouse, table
 
 
@@ -42,7 +45,8 @@ def read_back(table: Table, columns: StructType | str) -> DataFrame:
     """The given columns of a target; no rows if no load has created it."""
     if not table.exists():
         return empty(table.spark, columns)
-    return conform(table.read(), as_schema(columns))
+    wanted = as_schema(columns)
+    return conform(with_stored_names(table.read(), wanted), wanted)
 
 
 def labelled_rows(table: Table, **labels: int | str) -> DataFrame:

@@ -8,16 +8,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import LoadError, SchemaConflict
+from quayside.errors import NothingToLoad, SchemaConflict
 from quayside.frames import empty, from_records, union_all
 from quayside.functions.columns import data_schema
+from quayside.functions.names import spelling
 from quayside.jobs.common.folders import ACCOUNTS, csv_source, land_apart, landing_lines
 from quayside.jobs.common.sql import csv_records, last_records
 from quayside.jobs.common.tables import LANDING_ORDER, read_table
 from quayside.jobs.common.warehouses import labelled_rows, new_warehouse, read_back
 from quayside.operators.schema import find_drift
 from quayside.plans.run import run
-from quayside.reports import quality
+from quayside.reports import audit, quality
+from quayside.storage.warehouse import Warehouse
 
 MERGE_ACCOUNTS = csv_source(
     "accounts", load_type="incremental", key=("account_id",), type_hints=ACCOUNTS, infer_types=False
@@ -67,12 +69,11 @@ def breaking_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts, stored = [], [empty(spark, "delivery STRING")]
     for delivery, rows in _account_deliveries(spark, data_dir):
         drift = find_drift(data_schema(rows), table.version().schema)
-        result = run(warehouse, rows, config).raise_unless(LoadError)
-        is_blocked = isinstance(result.error, SchemaConflict)
+        result = run(warehouse, _keyed(rows), config).raise_unless(NothingToLoad, SchemaConflict)
         verdicts.append(
             {
                 "delivery": delivery,
-                "status": "blocked" if is_blocked else result.metrics.status,
+                "status": "blocked" if drift.removed else result.metrics.status,
                 "new_columns": drift.added,
                 "missing_columns": drift.removed,
             }
@@ -84,10 +85,7 @@ def breaking_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all account deliveries: absent columns keep their values, new ones widen the target."""
-    warehouse = new_warehouse(spark)
-    for _, rows in _account_deliveries(spark, data_dir):
-        run(warehouse, rows, MERGE_ACCOUNTS).raise_unless(LoadError)
-    return read_back(warehouse.table(MERGE_ACCOUNTS.target), ACCOUNTS)
+    return read_back(_merge_deliveries(spark, data_dir).table(MERGE_ACCOUNTS.target), ACCOUNTS)
 
 
 _LAST_DELIVERED = ", ".join(
@@ -105,6 +103,26 @@ GROUP BY account_id
 """
 
 
+def audit_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the account deliveries, then explain each verdict from the stored history alone."""
+    history = _merge_deliveries(spark, data_dir).audit
+    explained = audit.run_findings(history.read(), history.findings.read())
+    return explained.drop("config_id").withColumnRenamed("batch_id", "delivery")
+
+
+def _merge_deliveries(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse after one batch per delivery, named by it. Only an empty delivery may fail."""
+    warehouse = new_warehouse(spark)
+    for delivery, rows in _account_deliveries(spark, data_dir):
+        run(warehouse, _keyed(rows), MERGE_ACCOUNTS, batch_id=delivery).raise_unless_empty()
+    return warehouse
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Where no header names the key, no record has one, and there is nothing to load."""
+    return rows if set(MERGE_ACCOUNTS.key) <= set(map(spelling, rows.columns)) else rows.select()
+
+
 def _account_deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
     """Each delivery's date and rows, in order. A file's name begins with its delivery's date."""
     lines = landing_lines(spark, data_dir, MERGE_ACCOUNTS.source_path)

@@ -205,11 +205,11 @@ FROM {merged_into_stored("batch")} m
 
 
 def upsert_sorted_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the stored transactions by key, then merge; files without a delivered key stay."""
+    """Merge two runs into a target in key ranges, then even out the ranges that have grown."""
     warehouse, table = warehouse_with(stored_transactions(spark, data_dir))
-    table.compact(sort_by_key=True)
-    batch = transactions_of(read_feed(spark, data_dir))
-    run(warehouse, batch, MERGE_TRANSACTIONS).raise_unless_empty()
+    for batch in in_two_runs(read_feed(spark, data_dir)):
+        run(warehouse, transactions_of(batch), MERGE_TRANSACTIONS).raise_unless_empty()
+    table.compact()
     return table.read()
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from functools import partial
 
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import Target
-from quayside.functions.columns import FILE
 from quayside.jobs.common.folders import TRANSACTIONS, csv_source, land_in_two_waves
 from quayside.jobs.common.sql import (
     AUDIT_RUNS,
@@ -27,26 +25,25 @@ from quayside.jobs.common.warehouses import (
     read_back,
     warehouse_with,
 )
-from quayside.streaming.loads import append_keyed_rows, append_new_events, load_stream, watch_source
+from quayside.streaming.loads import append_new_events, load_stream, watch_source
 from quayside.streaming.monitors import count_arrivals, watch_runs
-from quayside.streaming.sources import csv_stream, replay, session_for_state
-
-log = logging.getLogger(__name__)
+from quayside.streaming.sources import replay, session_for_state
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each transaction file once, although more files land while the stream is stopped."""
-    folder = "landing/transactions"
+    config = csv_source(
+        "transactions",
+        load_type="append",
+        key=("txn_id",),
+        keep_repeats=True,
+        declared_schema=TRANSACTIONS,
+        file_name_column="file_name",
+    )
     warehouse = new_warehouse(spark)
-    table = warehouse.table(Target("transactions"))
-    for landing in land_in_two_waves(spark, data_dir, folder):
-        files = csv_stream(spark, f"{landing.root}/{folder}", TRANSACTIONS)
-        rows = files.withColumnRenamed(FILE, "file_name")
-        query = append_keyed_rows(rows, warehouse.stream_progress(config_id=0), table, "txn_id")
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            log.info("micro-batch %d: %s", progress.batchId, progress.observedMetrics.get("gate"))
-    return read_back(table, f"file_name STRING, {TRANSACTIONS}")
+    for sources in land_in_two_waves(spark, data_dir, config.source_path):
+        watch_source(warehouse, sources, config).awaitTermination()
+    return read_back(warehouse.table(config.target), f"file_name STRING, {TRANSACTIONS}")
 
 
 STREAM_LANDING_FILES_SQL = f"""
@@ -98,7 +95,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_warehouse(spark).table(Target("events"))
 
     def start(deliveries: DataFrame, checkpoint: str) -> StreamingQuery:
-        return append_new_events(deliveries.drop(DAY), checkpoint, table, "event_id")
+        return append_new_events(deliveries.drop(DAY), checkpoint, table, "event_id", "event_time")
 
     replay(feed, start)
     return read_back(table, feed.drop(DAY).schema)

@@ -26,15 +26,19 @@ def beyond(rows: DataFrame, marks: Sequence[Mark], look_back_days: int = 0) -> D
     marks are first moved back by `look_back_days`, to catch rows that land late. The condition
     folds to plain comparisons, which Spark pushes into Parquet and JDBC scans.
     """
-    conditions = []
-    for mark in marks:
-        value = _value(rows.schema, mark)
-        if look_back_days and isinstance(_type(rows.schema, mark), _CALENDAR_TYPES):
-            value -= F.expr(f"INTERVAL '{look_back_days:d}' DAY")
-        conditions.append(value.isNull() | (named(mark.column) > value))
+    starts = ((mark, start_of(rows.schema, mark, look_back_days)) for mark in marks)
+    conditions = [start.isNull() | (named(mark.column) > start) for mark, start in starts]
     return rows.where(reduce(or_, conditions)) if conditions else rows
 
 
+def start_of(schema: T.StructType, mark: Mark, look_back_days: int = 0) -> Column:
+    """The value after which a filtered read begins; null if the mark holds nothing back."""
+    value = _value(schema, mark)
+    if look_back_days and isinstance(_type(schema, mark), _CALENDAR_TYPES):
+        return value - F.expr(f"INTERVAL '{look_back_days:d}' DAY")
+    return value
+
+
 def next_mark(schema: T.StructType, mark: Mark, counts: Column) -> Column:
     """Aggregate: the greatest of the mark and its column where `counts` holds, as text."""
     highest = F.max(F.when(counts, named(mark.column)))

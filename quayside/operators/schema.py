@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.errors import SchemaConflict
-from quayside.functions.columns import named, quoted
+from quayside.errors import ConfigError, SchemaConflict
+from quayside.functions.columns import data_schema, named, quoted
+from quayside.functions.names import distinct_names, spelling
 
 # Each type can be read as any later one in its chain, so widening never rewrites stored files.
 _WIDENINGS = (
@@ -34,7 +35,9 @@ def find_drift(source: T.StructType, target: T.StructType | None) -> Drift:
     """Compare by exact name; column order and nullability do not count. No target, no drift."""
     if target is None:
         return Drift()
-    new, old = ({f.name: f.dataType.simpleString() for f in side} for side in (source, target))
+    new, old = (
+        {spelling(f.name): f.dataType.simpleString() for f in side} for side in (source, target)
+    )
     return Drift(
         added=tuple(sorted(new.keys() - old.keys())),
         removed=tuple(sorted(old.keys() - new.keys())),
@@ -43,8 +46,23 @@ def find_drift(source: T.StructType, target: T.StructType | None) -> Drift:
 
 
 def find_field(schema: T.StructType, name: str) -> T.StructField | None:
-    """The field that Spark would resolve the name to: case does not matter."""
-    return next((field for field in schema if field.name.lower() == name.lower()), None)
+    """The field that a name in the settings means: one spelled so, or else in any letter case."""
+    exact = (field for field in schema if spelling(field.name) == name)
+    return next(exact, None) or next((f for f in schema if f.name.lower() == name.lower()), None)
+
+
+def column_named(rows: DataFrame, name: str) -> str:
+    """The column that a name in the settings means; a ConfigError if there is none."""
+    found = find_field(rows.schema, name)
+    if found is None:
+        raise ConfigError(f"the source has no column {name!r}: {data_schema(rows).names}")
+    return found.name
+
+
+def with_stored_names(rows: DataFrame, stored: T.StructType | None) -> DataFrame:
+    """Rename columns so that only those spelled exactly like a stored one go into it."""
+    names = distinct_names(rows.columns, stored.names if stored else ())
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def widen(stored: T.StructType, incoming: T.StructType) -> T.StructType:
@@ -78,13 +96,14 @@ def retype_empty_columns(rows: DataFrame, stored: T.StructType | None) -> DataFr
 
     The rows are looked at only if such a column would otherwise be refused.
     """
-    retyped = find_drift(rows.schema, stored).retyped
+    retyped = [column_named(rows, name) for name in find_drift(rows.schema, stored).retyped]
     guessed = [name for name in retyped if rows.schema[name].dataType == T.StringType()]
     if not guessed:
         return rows
     counts = rows.agg(*(F.count(named(name)) for name in guessed)).first()
     empty = (name for name, count in zip(guessed, counts) if count == 0)
-    return rows.withColumns({name: F.lit(None).cast(stored[name].dataType) for name in empty})
+    types = {name: find_field(stored, spelling(name)).dataType for name in empty}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
 def convert(
@@ -126,6 +145,10 @@ def _wider(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataType:
             digits = scale + max(side.precision - side.scale for side in (stored, incoming))
             if digits <= 38:
                 return T.DecimalType(digits, scale)
+        case T.DecimalType(), T.IntegerType() | T.LongType():
+            return _wider(name, stored, T.DecimalType(20, 0))
+        case T.IntegerType() | T.LongType(), T.DecimalType():
+            return _wider(name, T.DecimalType(20, 0), incoming)
         case (_, T.NullType()) | (T.DoubleType(), T.LongType()):
             return stored
         case T.StringType(), T.NumericType() | T.BooleanType():

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import partial
 from threading import Thread
 
 from py4j.protocol import Py4JJavaError
@@ -17,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.config import Mark
-from quayside.errors import ConfigError
 from quayside.functions.columns import BOOKKEEPING, FILE, MALFORMED, POSITION, data_schema, quoted
 from quayside.operators.dedupe import keep_last
 from quayside.operators.marks import next_mark
-from quayside.operators.schema import Drift, find_drift, find_field
+from quayside.operators.schema import Drift, column_named, find_drift
 
 _REJECTED = "__rejected"
 _COPIES = "__copies"
@@ -58,10 +58,11 @@ class Validation:
     order: tuple[str, ...]
     marks: tuple[Mark, ...]
     drift: Drift
+    drops_repeats: bool
 
     def kept(self) -> DataFrame:
         """The rows to write."""
-        if not self.key:
+        if not self.drops_repeats:
             return self.accepted().drop(*BOOKKEEPING)
         return keep_last(self.accepted(), self.key, self.order, drop=BOOKKEEPING)
 
@@ -121,7 +122,7 @@ class Validation:
 
     def _tally(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Kept rows and stand-ins for the rejected, each with the number of rows it stands for."""
-        if not self.key:
+        if not self.drops_repeats:
             return rows.withColumns({_REJECTED: F.expr(self._is_rejected), _COPIES: F.lit(1)})
         # All rejected rows lose their key, and so fold into one.
         key = {n: F.expr(f"IF({self._is_rejected}, NULL, {quoted(n)})") for n in self.key}
@@ -160,6 +161,7 @@ def validate(
     rows: DataFrame,
     key: Sequence[str] = (),
     *,
+    keep_repeats: bool = False,
     order_by: Sequence[str] = (),
     marks: Sequence[Mark] = (),
     stored_schema: StructType | None = None,
@@ -169,14 +171,9 @@ def validate(
     Of the rows of one key, the greatest by `order_by` wins, then the one that landed last; rows
     without a declared landing order are taken as they lie in the DataFrame. For each of `marks`
     the metrics give the greatest kept value, or the mark's own value where that is greater.
+    With `keep_repeats`, the key only rejects the rows that lack it.
     """
-
-    def resolve(name: str) -> str:
-        found = find_field(rows.schema, name)
-        if found is None:
-            raise ConfigError(f"the source has no column {name!r}: {data_schema(rows).names}")
-        return found.name
-
+    resolve = partial(column_named, rows)
     if POSITION not in rows.columns:
         place = F.monotonically_increasing_id()
         rows = rows.withColumn(POSITION, F.struct(FILE, place) if FILE in rows.columns else place)
@@ -186,6 +183,7 @@ def validate(
         order=(*map(resolve, order_by), POSITION),
         marks=tuple(Mark(resolve(mark.column), mark.value, mark.slot) for mark in marks),
         drift=find_drift(data_schema(rows), stored_schema),
+        drops_repeats=bool(key) and not keep_repeats,
     )
 
 

@@ -6,13 +6,19 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from quayside.config import Mark, SourceConfig
-from quayside.errors import ConfigError, NothingNew, NothingToLoad, SchemaConflict
+from quayside.errors import NothingNew, NothingToLoad, SchemaConflict
 from quayside.functions.columns import FILE, data_schema, optional_text
 from quayside.operators.marks import beyond
-from quayside.operators.schema import find_drift, find_field, retype_empty_columns
+from quayside.operators.schema import (
+    column_named,
+    find_drift,
+    find_field,
+    retype_empty_columns,
+    with_stored_names,
+)
 from quayside.operators.validation import Metrics, Validation, validate
 from quayside.storage.draft import Draft
 from quayside.storage.quarantine import Quarantine
@@ -24,13 +30,16 @@ log = logging.getLogger(__name__)
 
 def load(rows: DataFrame, table: Table, config: SourceConfig) -> Metrics:
     """Validate the rows and write them. On any error the target stays as it was; see `prepare`."""
-    draft, metrics = prepare(rows, table, config)
+    draft = table.draft()
+    metrics = prepare(rows, table, draft, config)
     draft.publish()
     return metrics
 
 
-def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft, Metrics]:
-    """Validate the rows and write their files; readers see them once the draft is published.
+def prepare(
+    rows: DataFrame, table: Table, draft: Draft, config: SourceConfig, run_id: str | None = None
+) -> Metrics:
+    """Validate the rows and add them to the table's draft; readers see them once it is published.
 
     A batch without an acceptable row raises NothingToLoad before anything is written, or its
     special case NothingNew if the marks hold back all that the source has. A source that does
@@ -39,8 +48,9 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
     config.check()
     if not data_schema(rows).names:
         raise NothingToLoad("the source's files hold no record")
-    draft = table.draft()
     stored_schema = draft.version.schema
+    if config.load_type != "full":
+        rows = with_stored_names(rows, stored_schema)
     if config.block_lost_columns:
         _refuse_lost_columns(rows, config, stored_schema)
 
@@ -49,15 +59,15 @@ def prepare(rows: DataFrame, table: Table, config: SourceConfig) -> tuple[Draft,
         if config.filter_by_mark and checked.source.isEmpty() and not rows.isEmpty():
             raise NothingNew("no row lies beyond the mark")
         if config.quarantine:
-            Quarantine(table).add(checked.rejected())
+            Quarantine(table).add(checked.rejected(), run_id)
         raise NothingToLoad("no row passed validation")
 
     metrics = _add_and_count(checked, draft, config)
     if config.quarantine and metrics.rejected_count:
-        Quarantine(table).add(checked.rejected())
+        Quarantine(table).add(checked.rejected(), run_id)
     level = logging.INFO if metrics.status == "passed" else logging.WARNING
     log.log(level, "wrote %s, %s", config.target, metrics)
-    return draft, metrics
+    return metrics
 
 
 def validate_source(
@@ -68,9 +78,18 @@ def validate_source(
         rows = rows.withColumn(config.file_name_column, optional_text(rows, FILE))
     if config.filter_by_mark:
         rows = beyond(rows, config.marks, config.look_back_days)
+    for field in filter(None, (find_field(rows.schema, name) for name in config.key)):
+        if field.dataType == DoubleType():
+            log.warning(
+                "the key %s of %s is a double, so keys of over 15 digits may be taken for one;"
+                " set wide_types or a type hint",
+                field.name,
+                config.target,
+            )
     return validate(
         rows,
         config.key,
+        keep_repeats=config.keep_repeats,
         order_by=config.order_by,
         marks=_marks_to_advance(rows.schema, config),
         stored_schema=stored_schema,
@@ -80,23 +99,26 @@ def validate_source(
 def write(rows: DataFrame, table: Table, config: SourceConfig) -> Version:
     """Store validated rows: replace the target, append to it, or merge into it by key."""
     config.check()
-    return _add(rows, table.draft(), config).publish()
+    draft = table.draft()
+    if config.load_type != "full":
+        rows = with_stored_names(rows, draft.version.schema)
+    return _add(rows, draft, config).publish()
 
 
 def _add(rows: DataFrame, draft: Draft, config: SourceConfig) -> Draft:
-    partition_by = _partition_by(rows, config)
+    partition_by = config.partition_by and column_named(rows, config.partition_by)
+    key = [column_named(rows, name) for name in config.key]
     if config.load_type == "full":
-        return draft.replace(rows, partition_by, unique_key=config.key)
+        return draft.replace(rows, partition_by, unique_key=key)
     if config.load_type == "append":
         return draft.append(rows, partition_by)
     order_by = config.order_by if config.newer_wins else ()
-    return draft.merge(rows, config.key, order_by=order_by, partition_by=partition_by)
+    return draft.merge(rows, key, order_by=order_by, partition_by=partition_by)
 
 
 def _add_and_count(checked: Validation, draft: Draft, config: SourceConfig) -> Metrics:
     """Count during the write where that is exact, and otherwise in a pass over the key columns."""
-    is_merge = config.load_type == "incremental" and draft.version.parts
-    if (config.partition_by or draft.version.partition_by) and not is_merge:
+    if (config.partition_by or draft.version.partition_by) and config.load_type != "incremental":
         # The rows are shuffled again by date, and a task retried before that would count twice.
         _add(checked.kept(), draft, config)
         return checked.measure()
@@ -129,12 +151,3 @@ def _marks_to_advance(schema: StructType, config: SourceConfig) -> list[Mark]:
         else:
             log.warning("%s has no column %r, so that mark stays", config.target, mark.column)
     return marks
-
-
-def _partition_by(rows: DataFrame, config: SourceConfig) -> str | None:
-    if config.partition_by is None:
-        return None
-    field = find_field(rows.schema, config.partition_by)
-    if field is None:
-        raise ConfigError(f"the source has no column {config.partition_by!r} to partition by")
-    return field.name

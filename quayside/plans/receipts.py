@@ -17,12 +17,12 @@ from quayside.storage.versions import Version
 
 @dataclass(frozen=True)
 class Receipt:
-    """A control row's last load: its batch, its metrics, and where it began and ended reading."""
+    """A control row's last load: its batch, its metrics, its marks and its list of files."""
 
     batch_id: str | None = None
     metrics: Metrics = Metrics()
     marks_before: tuple[Mark, ...] = ()
-    last_file: str | None = None
+    file_list: str | None = None
 
     @classmethod
     def find(cls, version: Version, config: SourceConfig) -> Receipt:
@@ -31,7 +31,7 @@ class Receipt:
         if stored is None:
             return cls()
         marks = tuple(Mark(**mark) for mark in stored["marks_before"])
-        return cls(stored["batch_id"], _metrics(stored["metrics"]), marks, stored["last_file"])
+        return cls(stored["batch_id"], _metrics(stored["metrics"]), marks, stored["file_list"])
 
     def entry(self, config: SourceConfig) -> dict[str, Any]:
         """This receipt in the form that `Draft.publish` takes."""

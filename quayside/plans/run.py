@@ -16,6 +16,7 @@ from quayside.plans.receipts import Receipt
 from quayside.sources.files import SourceFolder
 from quayside.sources.registry import Sources
 from quayside.storage.audit import AuditRecord
+from quayside.storage.loaded_files import LoadedFiles
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
 
@@ -35,7 +36,7 @@ class RunResult:
     def status(self) -> str:
         return "success" if self.error is None else "failed"
 
-    def raise_unless(self, expected: type[Exception]) -> RunResult:
+    def raise_unless(self, *expected: type[Exception]) -> RunResult:
         """Raise the run's error, unless it is of a kind that the caller expects."""
         if self.error is not None and not isinstance(self.error, expected):
             raise self.error
@@ -88,7 +89,7 @@ def finish(
     try:
         config.check()
         table = warehouse.table(config.target)
-        metrics = store_once(source, table, config, started["batch_id"], resuming)
+        metrics = store_once(source, table, config, started, resuming)
         warehouse.control.store_marks(config.config_id, metrics.marks)
     except NothingNew as reason:
         log.info("config %s is up to date: %s", config.config_id, reason)
@@ -102,21 +103,28 @@ def finish(
 
 
 def store_once(
-    source: Sources | DataFrame, table: Table, config: SourceConfig, batch_id: str, resuming: bool
+    source: Sources | DataFrame,
+    table: Table,
+    config: SourceConfig,
+    started: AuditRecord,
+    resuming: bool,
 ) -> Metrics:
     """Write what the target's receipt does not cover yet, together with a new receipt."""
-    stored = table.version()
-    earlier = Receipt.find(stored, config)
+    draft, batch_id = table.draft(), started["batch_id"]
+    earlier = Receipt.find(draft.version, config)
     if resuming and earlier.batch_id == batch_id:
         log.info("config %s was already stored in batch %s", config.config_id, batch_id)
         return earlier.metrics
 
-    last_file = earlier.last_file
+    loaded, unread = LoadedFiles(table, earlier.file_list), frozenset()
     if isinstance(source, Sources):
         if config.new_files_only:
-            unread = SourceFolder(source.spark, source.path(config)).files_after(last_file)
-            source, last_file = replace(source, files=unread), unread.until
-        source = source.read(config, stored.schema)
-    draft, metrics = prepare(source, table, earlier.caught_up(config))
-    draft.publish(Receipt(batch_id, metrics, config.marks, last_file).entry(config))
+            unread = loaded.unread(SourceFolder(source.spark, source.path(config)).names())
+            if earlier.file_list and not unread:
+                raise NothingNew("every file has been loaded")
+            source = replace(source, files=unread)
+        source = source.read(config, draft.version.schema)
+    metrics = prepare(source, table, draft, earlier.caught_up(config), started["run_id"])
+    file_list = loaded.extended(unread) if unread else earlier.file_list
+    draft.publish(Receipt(batch_id, metrics, config.marks, file_list).entry(config))
     return metrics

@@ -50,6 +50,36 @@ def runs(audit: DataFrame) -> DataFrame:
     )
 
 
+def run_findings(audit: DataFrame, findings: DataFrame) -> DataFrame:
+    """Why each closed run got its verdict: its rejected and repeated records, and new columns."""
+    facts = ("validation_status", "source_count", "rejected_records")
+    closed = records(audit, IS_CLOSING, "batch_id", "config_id", *facts, "records_inserted")
+    found = findings.select("run_id", "duplicate_records", "drift_columns").distinct()
+    return closed.join(found, "run_id", "left").select(
+        "batch_id",
+        "config_id",
+        "run_id",
+        *facts,
+        "duplicate_records",
+        "records_inserted",
+        "drift_columns",
+    )
+
+
+def stored_days(audit: DataFrame) -> DataFrame:
+    """Per day of a stored log: its records, runs and rows written, and the files that hold them."""
+    return (
+        audit.withColumn("file", F.input_file_name())
+        .groupBy("batch_date")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("run_id").alias("runs"),
+            F.coalesce(F.sum("records_inserted"), F.lit(0)).alias("rows_written"),
+            F.count_distinct("file").alias("files"),
+        )
+    )
+
+
 def unfinished_runs(audit: DataFrame) -> DataFrame:
     """Hung or crashed runs, and how long before the log's latest start each of them began."""
     started = "IF(status = 'started', struct(batch_id, config_id, target_table, start_time), NULL)"

@@ -20,7 +20,7 @@ def version_changes(
     """The keys that differ between two versions, by default an earlier and the current one.
 
     `change` is 'added', 'removed' or 'changed', and `changed_columns` names the columns that
-    differ, an absent row counting as all null. The key must be unique in both versions. Files
+    differ, an absent row counting as all null. The key must be unique in both versions. Parts
     that they share are not read, so the cost follows the loads in between.
     """
     old, new = table.read_unshared(since, until or table.version().number)

@@ -1,14 +1,14 @@
 """A folder of delimited files as one typed table.
 
 A field in double quotes may hold the delimiter, line breaks and a backslash-escaped quote. An
-empty unquoted field and the text `null` are null; `""` is empty text and spaces are kept. Short
-records are filled with nulls, extra fields are ignored, and an empty line is no record.
+empty unquoted field and the text `null` are null; `""` is empty text, and all other characters are
+kept. A record ends in LF or CR LF. Short records are filled with nulls, extra fields are ignored,
+and an empty line is no record. The same bytes give the same rows at any number and size of files.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,46 +17,17 @@ from pyspark.sql import functions as F
 
 from quayside.frames import empty, union_all
 from quayside.functions.columns import FILE, MALFORMED, POSITION, quoted
-from quayside.paths import literal_glob
+from quayside.functions.names import distinct_names
 from quayside.scratch import materialised
-from quayside.sources.csv_files import Cut, FileGroup, group_files, read_lines
-from quayside.sources.csv_records import RECORD, stitched_records
-from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
+from quayside.sources.csv_files import Cut, FileGroup, group_files, read_records
+from quayside.sources.csv_records import RECORD, column_names
+from quayside.sources.files import FileNames, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 
 _RAGGED = "__ragged"
-_ONLY = "__only"
-# The line end of `from_csv`. Without it, a final quote is doubled if the delimiter is a long one.
+# `from_csv` ends a record at this character, so any in the data pass through it in disguise.
 _END_OF_RECORD = "\uffff"
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def csv_options(delimiter: str, header: bool) -> dict[str, str | bool]:
-    r"""Spark's options for the rules above. A tab may also be written as `\t`."""
-    separator = delimiter.replace(r"\t", "\t")
-    return {"sep": separator, "header": header, "nullValue": "null", "mode": "PERMISSIVE"}
-
-
-def text_schema(names: Iterable[str]) -> str:
-    """DDL that reads these columns as text."""
-    return ", ".join(f"{quoted(name)} STRING" for name in names)
-
-
-def without_stray_crs(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Mend the text of records that end in CR LF, where Spark has taken LF for the line end.
-
-    It does so in a file whose first line ends in LF, and leaves the CR on a record's last field.
-    """
-
-    def mended(field: str) -> str:
-        return rf"""CASE WHEN NOT endswith({field}, '\r') THEN {field}
-                         WHEN {field} NOT IN ('\r', 'null\r') THEN left({field}, len({field}) - 1)
-                    END AS {field}"""
-
-    records = rows.where(rf"{quoted(names[0])} IS DISTINCT FROM '\r'")
-    return records.selectExpr(
-        *(mended(quoted(name)) if name in names else quoted(name) for name in rows.columns)
-    )
+_DISGUISES = (("\ufdd0", "\ufdd0\ufdd1"), (_END_OF_RECORD, "\ufdd0\ufdd2"))
 
 
 def read_csv(
@@ -66,120 +37,102 @@ def read_csv(
     delimiter: str = ",",
     header: bool = True,
     by_position: bool = False,
+    first_columns_only: bool = False,
     types: ColumnTypes = ColumnTypes(),
     strict: bool = False,
-    files: FileRange = ALL_FILES,
+    files: FileNames = None,
 ) -> DataFrame:
-    """Read every file by its own header, with FILE and POSITION.
+    r"""Read every file by its own header, with FILE and POSITION. A tab may be written as `\t`.
 
-    The columns are those that `types` declares, or else those of the first file followed by any
-    that later files add. With `by_position`, or without a header, fields go by their place instead.
+    The columns are those that `types` declares, or else those of the first file followed, unless
+    `first_columns_only`, by any that later files add. Names match exactly. With `by_position`, or
+    without a header, fields go by their place instead.
 
     A value that does not fit its type is null. With `strict`, such a record, or one with too few
-    or too many fields, also has its text in MALFORMED. A file that would hold up the load is
-    shared among tasks, even if its records span lines.
+    or too many fields, also has its text in MALFORMED. A large file is shared among tasks, even if
+    its records span lines.
     """
-    options = csv_options(delimiter, header)
-    declared = types.declared_names
+    separator, declared = delimiter.replace(r"\t", "\t"), types.declared_names
     folder = SourceFolder(spark, path, files)
     by_name = header and not by_position
-    groups = group_files(folder, options["sep"], by_header=by_name)
+    groups = group_files(folder, separator, by_header=by_name)
     if not groups:
         blank = dict.fromkeys([FILE, MALFORMED], F.lit(None).cast("string"))
         rows = empty(spark, types.declared) if declared else spark.range(0).select()
         return rows.withColumns(blank)
 
-    if by_name:
-        headers = [_field_names(spark, group, options) for group in groups]
-        headers = headers if declared else _spelled_alike(headers)
-    else:
-        headers = [declared or _field_names(spark, groups[0], options)] * len(groups)
+    headers = [column_names(group.first_record, separator, header) for group in groups]
+    if not by_name:
+        headers = [declared or headers[0]] * len(groups)
     scans = [
-        _with_plain_line_ends(_scan(folder, group, names, options, strict), group, names)
+        _scan(folder, group, text_slots(names), separator, header, strict)
         for group, names in zip(groups, headers)
     ]
-    names = declared or list(dict.fromkeys(n for scan in scans for n in _source_columns(scan)))
-    text = union_all([_in_slots(scan, names, strict) for scan in scans])
+    offered = [_columns_by_name(scan, names) for scan, names in zip(scans, headers)]
+    naming = offered[:1] if first_columns_only else offered
+    names = declared or list(dict.fromkeys(name for columns in naming for name in columns))
+    text = union_all([_in_slots(*found, names, strict) for found in zip(scans, offered)])
     return _typed(text, names, types, strict)
 
 
-def _field_names(spark: SparkSession, group: FileGroup, options: dict) -> list[str]:
-    """Names from the first record of the group's first file: its header, or _c0, _c1 and so on.
-
-    Spark is only asked where it takes parsing, or where empty and repeated names need mending.
-    """
-    line = (group.first_line or "").removesuffix("\r")
-    if line and not re.search(r'["\\\r]', line):
-        fields = line.split(options["sep"])
-        if not options["header"]:
-            return [f"_c{number}" for number in range(len(fields))]
-        if len({field.lower() for field in fields} - {"", "null"}) == len(fields):
-            return fields
-    reader = spark.read.options(**options, multiLine=True)
-    names = reader.csv(literal_glob(group.paths[0])).columns
-    return [name.removeprefix("\N{BYTE ORDER MARK}") for name in names]
-
-
-def _spelled_alike(headers: Sequence[Sequence[str]]) -> list[list[str]]:
-    """Give names that differ only in case their first spelling; no table could hold both."""
-    first: dict[str, str] = {}
-    return [[first.setdefault(name.lower(), name) for name in names] for names in headers]
-
-
 def _scan(
-    folder: SourceFolder, group: FileGroup, names: Sequence[str], options: dict, keep_text: bool
+    folder: SourceFolder,
+    group: FileGroup,
+    slots: Sequence[str],
+    separator: str,
+    header: bool,
+    keep_text: bool,
 ) -> DataFrame:
     """The fields of a group's records as text; with `keep_text` also RECORD and _RAGGED."""
-    if group.cut is Cut.STITCHED:
-        lines = read_lines(folder, group.paths)
+    options = {"sep": separator, "nullValue": "null", "mode": "PERMISSIVE"}
+    if group.cut is Cut.LINES and not keep_text:
+        reader = folder.spark.read.format("csv").options(**options, header=header)
+        return folder.rows(folder.scan(reader.schema(_text_schema(slots)), group.paths))
+    records = read_records(folder, group.paths, group.cut, separator, header)
+    if group.cut is not Cut.WHOLE:
         # Stitching takes a shuffle, which inference and the load should not each repeat.
-        records = materialised(stitched_records(lines, options["sep"], options["header"]))
-        return _with_fields(records, names, options)
-
-    reader = folder.spark.read.format("csv").options(**options, multiLine=group.cut is Cut.WHOLE)
-    last_name = names[-1]
-    if group.uses_crlf and group.cut is Cut.WHOLE:
-        # Spark would take only CR LF for a line end, and run any records that end in LF together.
-        reader, last_name = reader.option("lineSep", "\n"), f"{last_name}\r"
-    if not keep_text:
-        reader = reader.schema(text_schema([*names[:-1], last_name]))
-        return folder.rows(folder.scan(reader, group.paths)).withColumnRenamed(last_name, names[-1])
-
-    # Spark gives the text only of records that overrun the schema, so declare a single field.
-    # It then logs a harmless warning about each file's header.
-    reader = reader.schema(text_schema([_ONLY, RECORD])).option("columnNameOfCorruptRecord", RECORD)
-    rows = folder.rows(folder.scan(reader, group.paths))
-    alone = F.to_csv(F.struct(_ONLY), {**options, **_KEEP_SPACES})
-    return _with_fields(rows.withColumn(RECORD, F.coalesce(RECORD, alone)), names, options)
-
-
-def _with_fields(records: DataFrame, names: Sequence[str], options: dict) -> DataFrame:
+        records = materialised(records)
+    return _with_fields(records, slots, options)
+
+
+def _with_fields(records: DataFrame, slots: Sequence[str], options: dict[str, str]) -> DataFrame:
     """Cut each RECORD into fields. _RAGGED is null unless it has too few or too many."""
+
+    def replaced(text: str, pairs: Sequence[tuple[str, str]]) -> str:
+        for old, new in pairs:
+            text = f"replace({text}, '{old}', '{new}')"
+        return text
+
+    # A leading field keeps the parser from treating the first character specially.
+    text = F.concat(F.lit(f"0{options['sep']}"), F.expr(replaced(RECORD, _DISGUISES)))
     parsed = F.from_csv(
-        F.concat(RECORD, F.lit(_END_OF_RECORD)),
-        text_schema([*names, _RAGGED]),
+        F.concat(text, F.lit(_END_OF_RECORD)),
+        _text_schema(["__lead", *slots, _RAGGED]),
         {**options, "columnNameOfCorruptRecord": _RAGGED},
     )
+    undone = [(disguise, plain) for plain, disguise in reversed(_DISGUISES)]
+    fields = (f"{replaced(slot, undone)} AS {slot}" for slot in slots)
     # A generator parses each record once; a plain struct would be parsed once per use.
-    return records.drop(*names).select(F.inline(F.array(parsed)), "*")
+    rows = records.select(F.inline(F.array(parsed)), "*")
+    return rows.selectExpr(*fields, _RAGGED, *map(quoted, records.columns))
 
 
-def _with_plain_line_ends(scan: DataFrame, group: FileGroup, names: Sequence[str]) -> DataFrame:
-    """The same values whichever line ends the files have, also for line breaks within fields."""
-    rows = without_stray_crs(scan, names)
-    if not group.uses_crlf:
-        return rows
-    return rows.withColumns({n: F.expr(rf"replace({quoted(n)}, '\r\n', '\n')") for n in names})
+def _text_schema(slots: Sequence[str]) -> str:
+    return ", ".join(f"{slot} STRING" for slot in slots)
 
 
-def _source_columns(scan: DataFrame) -> list[str]:
-    return [name for name in scan.columns if name not in (FILE, POSITION, RECORD, _RAGGED, _ONLY)]
+def _columns_by_name(scan: DataFrame, header: Sequence[str]) -> dict[str, str]:
+    """The scan's column for each name in its header, and for each that folder names give."""
+    own = {*text_slots(header), FILE, POSITION, RECORD, _RAGGED}
+    return dict(zip(header, text_slots(header))) | {n: n for n in scan.columns if n not in own}
 
 
-def _in_slots(scan: DataFrame, names: Sequence[str], keep_text: bool) -> DataFrame:
+def _in_slots(
+    scan: DataFrame, columns: dict[str, str], names: Sequence[str], keep_text: bool
+) -> DataFrame:
     """The text of the named columns in their slots, and null for those that the scan lacks."""
     texts = (
-        f"CAST({quoted(name) if name in scan.columns else 'NULL'} AS STRING) AS {slot}"
+        f"CAST({quoted(columns[name]) if name in columns else 'NULL'} AS STRING) AS {slot}"
         for name, slot in zip(names, text_slots(names))
     )
     return scan.selectExpr(*texts, FILE, POSITION, *([RECORD, _RAGGED] if keep_text else []))
@@ -187,7 +140,8 @@ def _in_slots(scan: DataFrame, names: Sequence[str], keep_text: bool) -> DataFra
 
 def _typed(text: DataFrame, names: Sequence[str], types: ColumnTypes, strict: bool) -> DataFrame:
     values = types.values(text, names, plain_numbers=strict)
-    columns = [*(value.alias(name) for value, name in zip(values, names)), FILE, POSITION]
+    columns = [value.alias(name) for value, name in zip(values, distinct_names(names))]
+    columns += [FILE, POSITION]
     if strict:
         texts = map(F.col, text_slots(names))
         misfits = (written.isNotNull() & value.isNull() for written, value in zip(texts, values))

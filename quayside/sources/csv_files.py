@@ -1,39 +1,33 @@
 """Sorting the files of a CSV folder into groups that one scan can read.
 
-Spark binds all files of a scan to one header by position, so files are grouped by their first
-line. And it cuts either all of them among tasks or none, so they are also grouped by how they
-are best cut.
+A scan binds all its files to one header, and cuts either all of them among tasks or none. So files
+are grouped by their first record and by how they are cut.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum, auto
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import POSITION
+from quayside.functions.columns import FILE, POSITION
 from quayside.paths import Entry, SharedPath
-from quayside.sources.csv_records import is_whole_records, without_cr
+from quayside.sources.csv_records import RECORD, file_records, is_plain_line, stitched_records
 from quayside.sources.files import FEW_FILES, SourceFolder
 
 _PEEK_BYTES = 4096
 _PEEKS_AT_ONCE = 8
+_UNQUOTED_FIRST_LINE = re.compile(rb'(?:\xef\xbb\xbf)?+(?:\r?\n)*+([^"\n]+?)\r?\n')
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
-
-# Cutting a file takes a look at all its lines first, and stitching costs several plain reads. So
-# they pay only for a file that is this many times a core's fair share of the folder.
-_SHARES_TO_CUT = 2
-_SHARES_TO_STITCH = 6
-_SMALLEST_SHARE_BYTES = 8 << 20
-# Whatever the share, no file stays whole beyond this many times `maxPartitionBytes`.
-_MOST_PARTITIONS_PER_TASK = 8
+_USUAL_COMPRESSION = 16
+# A file that is read whole lies in memory several times over.
+_WHOLE_FILES_PER_PARTITION = 8
 
 
 class Cut(Enum):
@@ -46,103 +40,84 @@ class Cut(Enum):
 
 @dataclass(frozen=True)
 class FileGroup:
-    """Files that share a header and can be read in one scan, in name order."""
+    """Files that can be read in one scan, in name order, and how the first of them begins."""
 
     paths: Sequence[str]
     cut: Cut
-    # Whether the files' first lines are known to end in CR LF.
-    uses_crlf: bool
-    # The first line of the first file, where it has been read.
-    first_line: str | None = None
-
-
-def read_lines(folder: SourceFolder, paths: Sequence[str]) -> DataFrame:
-    """The files as plain lines in `value`, with FILE and POSITION."""
-    return folder.rows(folder.scan(folder.spark.read.format("text").option("lineSep", "\n"), paths))
+    first_record: str
 
 
 def group_files(folder: SourceFolder, delimiter: str, by_header: bool) -> list[FileGroup]:
-    """The files that hold anything, grouped; the group of the first file by name comes first.
-
-    A job reads through only the files that are large, or whose header a peek has not given.
-    """
-    files = folder.chosen_files
-    peeked = _peek(folder.spark, files) if len(files) <= FEW_FILES else {}
-    to_cut = _oversized(folder.spark, files, _SHARES_TO_CUT)
-    to_stitch = _oversized(folder.spark, files, _SHARES_TO_STITCH)
-    unknown = {file.path for file in files} - peeked.keys() if by_header else set()
-    hashed, irregular = _read_through(folder, sorted(to_cut | unknown), delimiter)
-
-    def cut_of(path: str) -> Cut:
-        if path in irregular:
-            return Cut.STITCHED if path in to_stitch else Cut.WHOLE
-        return Cut.LINES if path in to_cut else Cut.WHOLE
-
-    first_lines = hashed | peeked
+    """The files that hold a record, grouped; the group of the first file by name comes first."""
+    cuts = _cuts(folder, delimiter)
+    first_records = _first_records(folder, cuts, delimiter)
     groups: dict[tuple, list[str]] = defaultdict(list)
-    for path in (file.path for file in files if first_lines.get(file.path) != ""):
-        line = first_lines.get(path, "")
-        groups[line if by_header else None, cut_of(path), line.endswith("\r")].append(path)
-    return [
-        FileGroup(paths, cut, uses_crlf, peeked.get(paths[0]))
-        for (_, cut, uses_crlf), paths in groups.items()
-    ]
-
-
-def _peek(spark: SparkSession, files: Sequence[Entry]) -> dict[str, str]:
-    """The first line, with any CR, of each file whose first bytes tell it; empty if it is blank."""
-
-    def first_line(file: Entry) -> str | None:
-        if file.name.endswith(_COMPRESSED):
-            return None
-        start = SharedPath(spark, file.path).read_bytes(_PEEK_BYTES)
-        line, line_end, _ = start.lstrip(b"\r\n").partition(b"\n")
-        if not line_end and file.size > _PEEK_BYTES:
-            return None
-        return line.decode("utf-8-sig", "replace")
-
+    for path, record in sorted(first_records.items()):
+        groups[record if by_header else None, cuts[path]].append(path)
+    return [FileGroup(paths, cut, first_records[paths[0]]) for (_, cut), paths in groups.items()]
+
+
+def read_records(
+    folder: SourceFolder, paths: Sequence[str], cut: Cut, delimiter: str, header: bool
+) -> DataFrame:
+    """The text of the files' records as RECORD, with FILE and POSITION."""
+    if cut is Cut.WHOLE:
+        return file_records(_read_text(folder, paths, wholetext=True), delimiter, header)
+    return stitched_records(_read_text(folder, paths, lineSep="\n"), delimiter, header)
+
+
+def _read_text(folder: SourceFolder, paths: Sequence[str], **options: str | bool) -> DataFrame:
+    return folder.rows(folder.scan(folder.spark.read.format("text").options(**options), paths))
+
+
+def _cuts(folder: SourceFolder, delimiter: str) -> dict[str, Cut]:
+    """How each file is cut. That takes one look at all lines of the large ones."""
+    limit = _partition_bytes(folder.spark) / _WHOLE_FILES_PER_PARTITION
+    cuts = {
+        file.path: Cut.LINES if _text_bytes(file) > limit else Cut.WHOLE
+        for file in folder.chosen_files
+    }
+    if large := [path for path, cut in cuts.items() if cut is Cut.LINES]:
+        lines = _read_text(folder, large, lineSep="\n")
+        odd = lines.where(~is_plain_line(F.col("value"), delimiter)).select(FILE).distinct()
+        cuts |= {folder.path_of(name): Cut.STITCHED for (name,) in odd.collect()}
+    return cuts
+
+
+def _first_records(folder: SourceFolder, cuts: Mapping[str, Cut], delimiter: str) -> dict[str, str]:
+    """The first record of each file that has one. A job finds those that a peek does not."""
+    found = _peek(folder.spark, list(cuts)) if len(cuts) <= FEW_FILES else {}
+    for cut in Cut:
+        if paths := [path for path in cuts if cuts[path] is cut and path not in found]:
+            records = _leading_records(folder, paths, cut, delimiter)
+            firsts = records.groupBy(FILE).agg(F.min_by(RECORD, POSITION)).collect()
+            found |= {folder.path_of(name): record for name, record in firsts}
+    return found
+
+
+def _leading_records(
+    folder: SourceFolder, paths: Sequence[str], cut: Cut, delimiter: str
+) -> DataFrame:
+    """Some records of each file, among them its first."""
+    if cut is Cut.LINES:
+        lines = _read_text(folder, paths).where(f"{POSITION}.block = 0 AND value <> ''")
+        return lines.withColumnRenamed("value", RECORD)
+    records = read_records(folder, paths, cut, delimiter, header=False)
+    return records.where(f"{POSITION}.row = 0") if cut is Cut.WHOLE else records
+
+
+def _peek(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    def first_line(path: str) -> re.Match | None:
+        return _UNQUOTED_FIRST_LINE.match(SharedPath(spark, path).read_bytes(_PEEK_BYTES))
+
+    plain = [path for path in paths if not path.endswith(_COMPRESSED)]
     with ThreadPoolExecutor(_PEEKS_AT_ONCE) as pool:
-        lines = zip(files, pool.map(first_line, files))
-        return {file.path: line for file, line in lines if line is not None}
-
-
-def _read_through(
-    folder: SourceFolder, paths: Sequence[str], delimiter: str
-) -> tuple[dict[str, str], set[str]]:
-    """Each file's first line as a hash and any CR; and the files whose lines are not records."""
-    if not paths:
-        return {}, set()
-    line = without_cr(F.col("value"))
-    place = F.when((F.col(POSITION)["block"] == 0) & (line != ""), F.col(POSITION)["row"])
-    short_form = F.concat_ws("", F.xxhash64(line), F.when(F.col("value").endswith("\r"), "\r"))
-    found = (
-        read_lines(folder, paths)
-        .groupBy("_metadata.file_path")
-        .agg(F.min_by(short_form, place), F.bool_or(_is_irregular(line, delimiter)))
-        .collect()
-    )
-    hashed = {unquote(uri): start for uri, start, _ in found if start is not None}
-    return dict.fromkeys(paths, "") | hashed, {unquote(uri) for uri, _, odd in found if odd}
-
-
-def _is_irregular(line: Column, delimiter: str) -> Column:
-    """Whether Spark's line-wise CSV reader would get a line wrong.
-
-    It cannot join lines, it splits at a lone CR, and it drops lines of only blanks. With a
-    delimiter of several characters, it also doubles a final quote.
-    """
-    is_open = ~is_whole_records(F.concat(line, F.lit("\n")), delimiter)
-    is_blanks = (line < "!") & line.rlike(r"^[\x00- ]+\z")
-    doubles_quote = F.lit(len(delimiter) > 1) & line.endswith('"')
-    return is_open | line.contains("\r") | is_blanks | doubles_quote
-
-
-def _oversized(spark: SparkSession, files: Sequence[Entry], shares: int) -> set[str]:
-    """The files that would keep one task busy long after the others have finished."""
-    share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    limit = shares * max(share, _SMALLEST_SHARE_BYTES)
-    limit = min(limit, _MOST_PARTITIONS_PER_TASK * _partition_bytes(spark))
-    return {f.path for f in files if f.size > limit and not f.name.endswith(_COMPRESSED)}
+        lines = zip(plain, pool.map(first_line, plain))
+        return {path: line[1].decode(errors="replace") for path, line in lines if line}
+
+
+def _text_bytes(file: Entry) -> int:
+    return file.size * (_USUAL_COMPRESSION if file.name.endswith(_COMPRESSED) else 1)
 
 
 def _partition_bytes(spark: SparkSession) -> int:

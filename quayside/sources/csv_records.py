@@ -1,7 +1,8 @@
-"""Cutting a large CSV file into records in parallel, although quoted fields span lines.
+"""Where the records of a CSV file end, by one pattern for files of any size.
 
-Spark hands such a file to a single task, because a task that starts in the middle cannot know
-whether it is inside a quoted field. Here the file is read as plain lines instead:
+Spark's multi-line reader knows one line end per file, and hands each file to a single task, because
+a task that starts in the middle cannot know whether it is inside a quoted field. So a small file is
+cut into records here, and a large one is read as plain lines and stitched:
 
 1. Neighbouring lines are joined into chunks.
 2. Each chunk is tried from both states, to see in which state it would end.
@@ -23,15 +24,44 @@ RECORD = "__record"
 
 _CHUNK = ["__chunk", "__block", FILE]
 _LINES_PER_CHUNK_BITS = 12
+_IN_QUOTES = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def file_records(files: DataFrame, delimiter: str, header: bool) -> DataFrame:
+    """Like `stitched_records`, from a text scan with one row for each whole file."""
+    carried = [quoted(name) for name in files.columns if name not in ("value", POSITION)]
+    text = F.expr("IF(startswith(value, '\ufeff'), substring(value, 2), value)")
+    ended = F.concat(text, F.when(F.col("value").endswith("\n"), "").otherwise("\n"))
+    records = files.select(*carried, F.posexplode(_cut(ended, delimiter)).alias("__index", RECORD))
+    place = F.expr(f"struct({FILE} AS file, 0L AS block, BIGINT(__index) AS row)")
+    return records.where(F.col("__index") >= int(header)).select(
+        *carried, _without_line_end(F.col(RECORD)).alias(RECORD), place.alias(POSITION)
+    )
 
 
-def is_whole_records(text: Column, delimiter: str) -> Column:
-    """Whether lines that begin a record, each with its LF, leave no quoted field open."""
-    return ~text.contains('"') | text.rlike(rf"(?s)^(?:{_record_pattern(delimiter)})*+\z")
+def is_plain_line(line: Column, delimiter: str) -> Column:
+    """Whether a line is empty, or one record that Spark's line-wise CSV reader takes as it stands.
+
+    That reader cannot join lines, splits at a lone CR and drops lines of only blanks. With a
+    delimiter of several characters, it also doubles a final quote.
+    """
+    text, separator = _without_line_end(F.concat(line, F.lit("\n"))), re.escape(delimiter)
+    field = rf'(?:{_IN_QUOTES}|(?:(?!{separator})[^"])*+)'
+    well_quoted = text.rlike(rf"(?s)^{field}(?:{separator}{field})*+\z")
+    is_blanks = (text < "!") & text.rlike(r"^[\x00- ]+\z")
+    doubles_quote = F.lit(len(delimiter) > 1) & text.endswith('"')
+    is_odd = text.contains("\r") | text.startswith("\ufeff") | is_blanks | doubles_quote
+    return ~is_odd & (~text.contains('"') | well_quoted)
 
 
-def without_cr(line: Column) -> Column:
-    return F.when(line.endswith("\r"), _without_last_character(line)).otherwise(line)
+def column_names(first_record: str, delimiter: str, header: bool) -> list[str]:
+    """The names in a header; _c0, _c1 and so on where there is none, or one is null or repeated."""
+    separator, names = re.escape(delimiter), []
+    pattern = rf"(?s)({_IN_QUOTES})?(.*?){separator}"
+    for place, (in_quotes, bare) in enumerate(re.findall(pattern, first_record + delimiter)):
+        name = re.sub(r'\\(["\\])', r"\1", in_quotes[1:-1]) + bare
+        names.append(name if header and name not in ("", "null", *names) else f"_c{place}")
+    return names
 
 
 def stitched_records(lines: DataFrame, delimiter: str, header: bool) -> DataFrame:
@@ -47,12 +77,8 @@ def stitched_records(lines: DataFrame, delimiter: str, header: bool) -> DataFram
     cut = _pieces(chunks.where("__starts_inside OR __ends_inside"), delimiter)
     mended = _mend(cut.where("__continues OR __is_open"), carried)
     records = whole.select(RECORD, POSITION, "__is_first", FILE, *carried).unionByName(mended)
-
-    # As when Spark reads a whole file, a record that ends in CR LF has plain line breaks inside.
-    text, cr_lf = F.col(RECORD), F.lit("\r\n")
-    plain = F.when(text.endswith(cr_lf), F.replace(text, cr_lf, F.lit("\n"))).otherwise(text)
     records = records.where("NOT __is_first") if header else records
-    return records.withColumn(RECORD, _without_last_character(plain)).drop("__is_first")
+    return records.withColumn(RECORD, _without_line_end(F.col(RECORD))).drop("__is_first")
 
 
 def _chunks(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -74,8 +100,8 @@ def _states(chunks: DataFrame, delimiter: str) -> DataFrame:
     text = F.col("__text")
     effects = chunks.select(
         *_CHUNK,
-        (~is_whole_records(text, delimiter)).alias("from_outside"),
-        (~is_whole_records(F.concat(F.lit('"'), text), delimiter)).alias("from_inside"),
+        (~_is_whole_records(text, delimiter)).alias("from_outside"),
+        (~_is_whole_records(F.concat(F.lit('"'), text), delimiter)).alias("from_inside"),
         text.rlike(r"^(?:\r?\n)*+\z").alias("is_blank"),
     )
     in_file = Window.partitionBy(FILE).orderBy("__block", "__chunk")
@@ -97,9 +123,8 @@ def _states(chunks: DataFrame, delimiter: str) -> DataFrame:
 def _pieces(chunks: DataFrame, delimiter: str) -> DataFrame:
     """The part of each record that lies in a chunk, and whether the record reaches beyond it."""
     text = F.concat(F.when(F.col("__starts_inside"), '"').otherwise(""), "__text")
-    record_or_rest = rf"(?s)(?:\r?\n)*+({_record_pattern(delimiter)}|.++)"
     return (
-        chunks.withColumn("__pieces", F.regexp_extract_all(text, F.lit(record_or_rest)))
+        chunks.withColumn("__pieces", _cut(text, delimiter))
         .withColumn("__last", F.size("__pieces") - 1)
         .select("*", F.posexplode_outer("__pieces").alias("__index", RECORD))
         .where(F.col(RECORD).isNotNull())
@@ -131,13 +156,23 @@ def _mend(cut: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
+def _cut(lines: Column, delimiter: str) -> Column:
+    """The records in some lines, each with its line end, and any rest that leaves a quote open."""
+    record_or_rest = rf"(?s)\G(?:\r?\n)*+({_record_pattern(delimiter)}|.++)"
+    return F.regexp_extract_all(lines, F.lit(record_or_rest))
+
+
+def _is_whole_records(text: Column, delimiter: str) -> Column:
+    """Whether lines that begin a record, each with its LF, leave no quoted field open."""
+    return ~text.contains('"') | text.rlike(rf"(?s)^(?:{_record_pattern(delimiter)})*+\z")
+
+
 def _record_pattern(delimiter: str) -> str:
     """One record with its LF. A quote opens a field only at the field's start."""
     separator, its_start = re.escape(delimiter), re.escape(delimiter[0])
-    in_quotes = r'"(?:[^"\\]++|\\.)*+"'
     bare = rf"(?:[^{its_start}\n]++|(?!{separator}){its_start})*+"
-    field = rf'(?:{in_quotes}|(?!")){bare}'
-    return rf"{field}(?:{separator}{field})*+\n"
+    field = rf'(?:{_IN_QUOTES}|(?!")){bare}'
+    return rf'(?>[^"\n]*+\n|{field}(?:{separator}{field})*+\n)'
 
 
 def _concatenated(text: Column, order: Column) -> Column:
@@ -146,5 +181,5 @@ def _concatenated(text: Column, order: Column) -> Column:
     return F.array_join(F.sort_array(parts)["text"], "")
 
 
-def _without_last_character(text: Column) -> Column:
-    return F.left(text, F.length(text) - 1)
+def _without_line_end(text: Column) -> Column:
+    return F.left(text, F.length(text) - F.when(text.endswith("\r\n"), 2).otherwise(1))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain, islice
+from typing import Any
+from zipfile import BadZipFile
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -15,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import NothingToLoad
-from quayside.functions.columns import FILE, POSITION
+from quayside.functions.columns import FILE, MALFORMED, POSITION
+from quayside.functions.names import distinct_names
 from quayside.scratch import materialised
 from quayside.sources import workbook
-from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
+from quayside.sources.files import FileNames, SourceFolder
 from quayside.sources.text_types import ColumnTypes, text_slots
 from quayside.sources.workbook import sheet_rows
 
@@ -29,56 +32,71 @@ cloudpickle.register_pickle_by_value(workbook)
 
 
 def read_excel(
-    spark: SparkSession,
-    path: str,
+    spark: SparkSession, path: str, *, files: FileNames = None, **settings: Any
+) -> DataFrame:
+    """The `sheet_records` of the workbooks in a folder."""
+    folder = SourceFolder(spark, path, files)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx")
+    return sheet_records(folder.rows(folder.load(reader)), **settings)
+
+
+def sheet_records(
+    workbooks: DataFrame,
     *,
     sheet_name: str | None = None,
     header: bool = True,
     types: ColumnTypes = ColumnTypes(),
-    files: FileRange = ALL_FILES,
+    set_aside: bool = False,
 ) -> DataFrame:
-    """Read the named sheet, or else the first, with FILE and POSITION.
+    """The named sheet, or else the first, of workbooks (FILE, content), with FILE and POSITION.
 
-    Each workbook is read by its own header row, and types are settled as for CSV. A workbook
-    that lacks the sheet fails the read, since loading the rest would look complete.
+    Each workbook is read by its own header row, and types are settled as for CSV. A workbook that
+    is cut off or lacks the sheet fails the read, since loading the rest would look complete. With
+    `set_aside` it gives one row with MALFORMED instead.
     """
-    folder = SourceFolder(spark, path, files).require_files()
-    workbooks = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(path)
-    rows = materialised(_cell_texts(folder.rows(workbooks), sheet_name, header))
-
+    rows = materialised(_cell_texts(workbooks, sheet_name, header, set_aside))
     names = types.declared_names
     if not names:
         headers = rows.groupBy("header").agg(F.min("file").alias("file")).orderBy("file").collect()
         names = list(dict.fromkeys(name for found in headers for name in found.header))
     if not names:
-        raise NothingToLoad(f"no workbook at {path} has a row")
+        raise NothingToLoad("no workbook has a row")
 
     places = ((F.array_position("header", name) - 1).cast("int") for name in names)
     text = rows.select(
         *(F.get("cells", place).alias(slot) for place, slot in zip(places, text_slots(names))),
         F.col("file").alias(FILE),
         F.struct("file", "row").alias(POSITION),
+        F.col("fault").alias(MALFORMED),
     )
-    values = types.values(text, names)
-    return text.select(*(value.alias(n) for n, value in zip(names, values)), FILE, POSITION)
+    values = zip(types.values(text, names), distinct_names(names))
+    return text.select(*(value.alias(name) for value, name in values), FILE, POSITION, MALFORMED)
 
 
-def _cell_texts(workbooks: DataFrame, sheet_name: str | None, header: bool) -> DataFrame:
+def _cell_texts(
+    workbooks: DataFrame, sheet_name: str | None, header: bool, set_aside: bool
+) -> DataFrame:
     """One row per row of the sheet: its file and place, the column names and the cells."""
 
     def records(file: str, content: bytes) -> Iterator[tuple]:
         rows = sheet_rows(content, sheet_name)
-        first = next(rows, None)
+        try:
+            first = next(rows, None)
+        except (BadZipFile, KeyError) as error:
+            if not set_aside:
+                raise
+            yield file, 0, [], [], str(error)
+            return
         if first is not None:
             names = [cell if header and cell else f"_c{n}" for n, cell in enumerate(first)]
             for place, cells in enumerate(rows if header else chain([first], rows)):
-                yield file, place, names, cells
+                yield file, place, names, cells, None
 
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = chain.from_iterable(map(records, batch[FILE], batch["content"]))
             while some := list(islice(found, _ROWS_PER_BATCH)):
-                yield pd.DataFrame(some, columns=["file", "row", "header", "cells"])
+                yield pd.DataFrame(some, columns=["file", "row", "header", "cells", "fault"])
 
-    columns = "file STRING, row BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>"
+    columns = "file STRING, row BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>, fault STRING"
     return workbooks.select(FILE, "content").mapInPandas(unzip, columns)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 from posixpath import dirname
 from urllib.parse import unquote
@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import NothingNew, SourceNotFound
+from quayside.errors import SourceNotFound
 from quayside.functions.columns import FILE, POSITION
 from quayside.paths import Entry, SharedPath, literal_glob
 
@@ -24,19 +24,8 @@ FEW_FILES = 1000
 # Beyond this many paths, Spark starts a job to look them up.
 _FEW_PATHS = 32
 
-
-@dataclass(frozen=True)
-class FileRange:
-    """The files whose names sort after `after`, up to and with `until`. None is an open end."""
-
-    after: str | None = None
-    until: str | None = None
-
-    def __contains__(self, name: str) -> bool:
-        return name > (self.after or "") and (self.until is None or name <= self.until)
-
-
-ALL_FILES = FileRange()
+# The names of the files to read; None for all.
+FileNames = frozenset[str] | None
 
 
 @dataclass(frozen=True)
@@ -45,7 +34,7 @@ class SourceFolder:
 
     spark: SparkSession = field(repr=False)
     path: str
-    files: FileRange = ALL_FILES
+    files: FileNames = None
 
     def require_files(self) -> SourceFolder:
         """Raise SourceNotFound if the folder is missing or empty."""
@@ -59,22 +48,30 @@ class SourceFolder:
         if len(entries) > FEW_FILES or not all(entry.is_file for entry in entries):
             found = self._listing().select("_metadata.file_path", "length").collect()
             entries = [Entry(unquote(uri), size, is_file=True) for uri, size in found]
-        chosen = (e for e in entries if e.size and self._name_of(e.path) in self.files)
-        return sorted(chosen, key=lambda entry: entry.path)
+        if self.files is not None:
+            entries = [entry for entry in entries if self._name_of(entry.path) in self.files]
+        return sorted((entry for entry in entries if entry.size), key=lambda entry: entry.path)
+
+    def names(self) -> DataFrame:
+        """FILE for every file in the folder that is not empty."""
+        return self.require_files()._listing().select(FILE)
+
+    def path_of(self, name: str) -> str:
+        return unquote(self._root_uri) + name
 
-    def files_after(self, last_read: str | None) -> FileRange:
-        """The files that are there now and sort after the last one read; NothingNew for none."""
-        unread = replace(self.require_files(), files=FileRange(last_read))
-        (newest,) = unread._listing().agg(F.max(FILE)).first()
-        if newest is None and last_read is not None:
-            raise NothingNew(f"no file has landed after {last_read}")
-        return FileRange(last_read, newest)
+    def load(self, reader: DataFrameReader) -> DataFrame:
+        """Load all chosen files; SourceNotFound if there is none."""
+        if self.files is None:
+            return reader.load(self.require_files().path)
+        if not self.chosen_files:
+            raise SourceNotFound(f"none of the chosen files is at {self.path}")
+        return self.scan(reader, [file.path for file in self.chosen_files])
 
     def scan(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
         """Load exactly these of the chosen files, with any columns from column=value folders."""
         # Spark looks up every path that it is given, so the folder stands in for very many. It
         # may have gained a file in the meantime, though.
-        if _FEW_PATHS < len(paths) == len(self.chosen_files) and self.files == ALL_FILES:
+        if _FEW_PATHS < len(paths) == len(self.chosen_files) and self.files is None:
             whole = reader.load(self.path)
             if len(whole.inputFiles()) == len(paths):
                 return whole
@@ -83,16 +80,12 @@ class SourceFolder:
         return reader.load([literal_glob(path) for path in paths])
 
     def rows(self, scan: DataFrame, row: str = "monotonically_increasing_id()") -> DataFrame:
-        """A file scan narrowed to the chosen files, with FILE and POSITION.
+        """A file scan with FILE and POSITION.
 
-        Spark opens no other files. `row` only has to order the rows within one block of a file,
-        so neither file sizes nor the way Spark packs files into tasks decide which row is last.
+        `row` only has to order the rows within one block of a file, so neither file sizes nor the
+        way Spark packs files into tasks decide which row is last.
         """
         name = self._name
-        if self.files.after is not None:
-            scan = scan.where(name > self.files.after)
-        if self.files.until is not None:
-            scan = scan.where(name <= self.files.until)
         place = (F.expr("_metadata.file_block_start AS block"), F.expr(f"{row} AS row"))
         return scan.withColumns({FILE: name, POSITION: F.struct(name.alias("file"), *place)})
 
@@ -111,7 +104,7 @@ class SourceFolder:
         return entries[:limit]
 
     def _listing(self) -> DataFrame:
-        """One row per chosen file. Its content is not read unless it is selected."""
+        """One row per file. Its content is not read unless it is selected."""
         return self.rows(self.spark.read.format("binaryFile").load(self.path), row="0L")
 
     def _name_of(self, file_path: str) -> str:

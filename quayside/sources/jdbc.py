@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
+from quayside.config import Mark
 from quayside.errors import ConfigError
-from quayside.operators.schema import find_field
+from quayside.operators.marks import start_of
+from quayside.operators.schema import column_named, find_field
 
 _DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+_ALWAYS = "1 = 1"
 
 
 def read_jdbc(
@@ -23,6 +27,8 @@ def read_jdbc(
     partition_column: str | None = None,
     num_partitions: int = 1,
     upper_bounds: Sequence[int | datetime] = (),
+    marks: Sequence[Mark] = (),
+    look_back_days: int = 0,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Every row exactly once; filters on the result, such as a mark, run in the database.
@@ -30,21 +36,26 @@ def read_jdbc(
     The span of `partition_column` is cut into `num_partitions` ranges of equal width. For uneven
     keys pass `upper_bounds` instead, as `reports.estimates.read_bounds` finds them. Either way
     the first range also takes the nulls, and the outer ranges are open.
+
+    Give the `marks` that the result will be filtered by. The span is then that of the rows beyond
+    them, so that a small increment still spreads over all ranges.
     """
     options = {**_DEFAULTS, **(properties or {})}
     if partition_column is None or (num_partitions <= 1 and not upper_bounds):
         return spark.read.jdbc(url, table, properties=options)
 
-    field = find_field(spark.read.jdbc(url, table, properties=options).schema, partition_column)
+    whole = spark.read.jdbc(url, table, properties=options)
+    field = find_field(whole.schema, partition_column)
     if field is None:
         raise ConfigError(f"{table} has no column {partition_column!r} to split the read by")
     column = _identifier(url, field.name)
 
     if not upper_bounds:
-        span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) span"
+        new = " OR ".join(_beyond(url, whole, mark, look_back_days) for mark in marks) or _ALWAYS
+        span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table} WHERE {new}) span"
         low, high = spark.read.jdbc(url, span, properties=options).first()
         if low is None:
-            return spark.read.jdbc(url, table, properties=options)
+            return whole
         if field.dataType != TimestampNTZType():
             reader = spark.read.format("jdbc").options(**options, url=url, dbtable=table)
             reader = reader.options(partitionColumn=field.name, numPartitions=num_partitions)
@@ -54,6 +65,21 @@ def read_jdbc(
     return spark.read.jdbc(url, table, predicates=_ranges(column, upper_bounds), properties=options)
 
 
+def _beyond(url: str, rows: DataFrame, mark: Mark, look_back_days: int) -> str:
+    """A mark's condition, in the escape syntax that all JDBC drivers know. Text marks give none."""
+    value = start_of(rows.schema, mark, look_back_days)
+    (start,) = rows.sparkSession.range(1).select(value).first()
+    column = _identifier(url, column_named(rows, mark.column))
+    match start:
+        case datetime():
+            return f"{column} > {{ts '{start}'}}"
+        case date():
+            return f"{column} > {{d '{start}'}}"
+        case int() | Decimal():
+            return f"{column} > {start}"
+    return _ALWAYS
+
+
 def _identifier(url: str, name: str) -> str:
     quote = "`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
     return quote + name.replace(quote, quote * 2) + quote

@@ -5,7 +5,8 @@ sound object, absent fields and values that do not fit their type are null. Spar
 cannot tell these two cases apart, which is why the text is checked before it is parsed.
 
 Dates and zoneless times follow the rules for CSV text. Spark's JSON reader would take "7" for a
-date, and lose a time that ends in Z.
+date, and lose a time that ends in Z. A field declared as text takes only JSON strings; one that is
+inferred as text, because its values differ in kind, takes the JSON text of any value.
 """
 
 from __future__ import annotations
@@ -19,22 +20,24 @@ from quayside.frames import as_schema
 from quayside.functions.columns import FILE, MALFORMED, POSITION, named, quoted
 from quayside.functions.parsing import parse
 from quayside.operators.schema import convert
-from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
+from quayside.sources.files import FileNames, SourceFolder
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MALFORMED}
+_TEXT = "__text"
+_TEXTS = T.ArrayType(T.StringType())
 
 
 def read_json_lines(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
-    files: FileRange = ALL_FILES,
+    files: FileNames = None,
 ) -> DataFrame:
     """One row per line that is not blank, with FILE, POSITION and MALFORMED."""
-    folder = SourceFolder(spark, path, files).require_files()
-    schema = as_schema(schema) if schema else infer_schema(folder, multi_line=False)
-    lines = folder.rows(spark.read.text(path, lineSep="\n"))
-    return _parse(lines.where(F.col("value").rlike(r"\S")), schema)
+    folder = SourceFolder(spark, path, files)
+    lines = folder.rows(folder.load(spark.read.format("text").option("lineSep", "\n")))
+    fields = as_schema(schema) if schema else infer_schema(folder, multi_line=False)
+    return _parse(lines.where(F.col("value").rlike(r"\S")), fields, bool(schema)).drop(_TEXT)
 
 
 def read_json_pages(
@@ -42,46 +45,66 @@ def read_json_pages(
     path: str,
     records_field: str,
     schema: T.StructType | str | None = None,
-    files: FileRange = ALL_FILES,
+    files: FileNames = None,
 ) -> DataFrame:
     """One row per element of each file's `records_field`, beside the file's other fields.
 
-    `schema` describes a whole page. A page that cannot be read gives one row with MALFORMED.
+    `schema` describes a whole page. A page that cannot be read, and an element that is no object,
+    give one row with MALFORMED.
     """
-    folder = SourceFolder(spark, path, files).require_files()
-    schema = as_schema(schema) if schema else infer_schema(folder, multi_line=True)
-    pages = folder.rows(spark.read.text(path, wholetext=True), row="0L")
-    return page_records(pages, records_field, schema)
+    folder = SourceFolder(spark, path, files)
+    pages = folder.rows(folder.load(spark.read.format("text").option("wholetext", True)), row="0L")
+    fields = as_schema(schema) if schema else infer_schema(folder, multi_line=True)
+    return page_records(pages, records_field, fields, declared=bool(schema))
 
 
-def page_records(pages: DataFrame, records_field: str, schema: T.StructType) -> DataFrame:
+def page_records(
+    pages: DataFrame, records_field: str, schema: T.StructType, declared: bool
+) -> DataFrame:
     """The records of pages that are given as text in `value`, with FILE and POSITION."""
     listed = schema[records_field].dataType if records_field in schema.names else None
     if not isinstance(listed, T.ArrayType) or not isinstance(listed.elementType, T.StructType):
         raise NothingToLoad(f"no page has a list of records named {records_field!r}")
-    own = listed.elementType.names
-    shared = [quoted(name) for name in schema.names if name not in (records_field, *own)]
-    records = _parse(pages, schema).select(
+    record_type, as_read = listed.elementType, _as_read(listed.elementType, declared)
+    around = T.StructType([f for f in schema if f.name not in (records_field, *record_type.names)])
+    shared = [quoted(name) for name in around.names]
+    views = {"text": T.StringType(), "any": T.VariantType(), "record": as_read}
+    lists = {name: list_in(F.col(_TEXT), records_field, kind) for name, kind in views.items()}
+    zipped = F.arrays_zip(*(F.coalesce(found, F.array()).alias(n) for n, found in lists.items()))
+    elements = (
+        _parse(pages, around, declared)
+        .select("*", F.posexplode_outer(zipped).alias("__index", "__element"))
+        .where(f"__index IS NOT NULL OR {MALFORMED} IS NOT NULL")
+    )
+    text, any_value, record = (F.col("__element")[name] for name in views)
+    is_object = text.startswith("{") & _as_text(any_value).isNull()
+    # One element that is no object voids the whole list; its neighbours are then parsed one by one.
+    record = F.when(is_object, F.coalesce(record, F.from_json(text, as_read, _OPTIONS)))
+    fault = F.when(is_object, None).otherwise(F.coalesce(MALFORMED, text, F.lit("null")))
+    records = elements.select("*", F.explode(F.array(record)).alias("__record"))
+    return records.select(
+        *(_field(F.col("__record"), as_read, field) for field in record_type),
         *shared,
         FILE,
-        POSITION,
-        MALFORMED,
-        F.posexplode_outer(quoted(records_field)).alias("__index", "__record"),
-    )
-    return records.where(f"__index IS NOT NULL OR {MALFORMED} IS NOT NULL").select(
-        "__record.*", *shared, FILE, F.struct(POSITION, "__index").alias(POSITION), MALFORMED
+        F.struct(POSITION, "__index").alias(POSITION),
+        fault.alias(MALFORMED),
     )
 
 
+def list_in(page: Column, name: str, element: T.DataType = T.StringType()) -> Column:
+    """The list in a field of a JSON object; null if that holds none."""
+    return F.from_json(page, T.StructType().add(name, T.ArrayType(element)), _OPTIONS)[name]
+
+
 def is_one_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object.
 
-    Parsers stop after the first value. So the text is put before a further field, which the parser
-    reaches only if nothing is missing from the object and nothing follows it.
+    Parsers stop after the first value. So the text is put in a list before its own hash, which
+    comes second and last only if nothing is missing from the object and nothing follows it.
     """
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(wrapped, "reached BOOLEAN", _OPTIONS)["reached"]
-    return text.rlike(r"^\s*\{") & reached.isNotNull()
+    seal = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), _TEXTS, _OPTIONS)
+    return text.rlike(r"^\s*\{") & F.slice(listed, 2, 2).eqNullSafe(F.array(seal))
 
 
 def infer_schema(folder: SourceFolder, multi_line: bool) -> T.StructType:
@@ -92,35 +115,49 @@ def infer_schema(folder: SourceFolder, multi_line: bool) -> T.StructType:
     return T.StructType([field for field in found if field.name != MALFORMED])
 
 
-def _parse(texts: DataFrame, schema: T.StructType) -> DataFrame:
-    """The fields of the text in `value`, and those that folders named column=value give."""
+def _parse(texts: DataFrame, schema: T.StructType, declared: bool) -> DataFrame:
+    """The fields of `value`, those that folders named column=value give, and the _TEXT if sound."""
     # Generators evaluate their input once per row, however often its fields are used.
-    checked = texts.select("*", F.explode(F.array(is_one_object(F.col("value")))).alias("__sound"))
-    as_read = _with_times_as_text(schema)
-    parsed = F.from_json(F.when(F.col("__sound"), F.col("value")), as_read, _OPTIONS)
+    sound = F.when(is_one_object(F.col("value")), F.col("value"))
+    checked = texts.select("*", F.explode(F.array(sound)).alias(_TEXT))
+    as_read = _as_read(schema, declared)
     objects = checked.select(
         "*",
-        F.when(~F.col("__sound"), F.col("value")).alias(MALFORMED),
-        F.explode(F.array(parsed)).alias("__object"),
+        F.when(F.col(_TEXT).isNull(), F.col("value")).alias(MALFORMED),
+        F.explode(F.array(F.from_json(_TEXT, as_read, _OPTIONS))).alias("__object"),
     )
     in_folder_names = set(texts.columns) - {"value"}
 
-    def typed(name: str) -> Column:
-        if name in in_folder_names:
-            return named(name).cast(schema[name].dataType)
-        value = F.col("__object")[name]
-        return convert(value, as_read[name].dataType, schema[name].dataType, parse).alias(name)
+    def typed(field: T.StructField) -> Column:
+        if field.name in in_folder_names:
+            return named(field.name).cast(field.dataType)
+        return _field(F.col("__object"), as_read, field)
+
+    return objects.select(*map(typed, schema), FILE, POSITION, MALFORMED, _TEXT)
+
+
+def _field(parsed: Column, as_read: T.StructType, field: T.StructField) -> Column:
+    def from_text(value: Column, data_type: T.DataType) -> Column:
+        return parse(_as_text(value), data_type)
+
+    value, have = parsed[field.name], as_read[field.name].dataType
+    return convert(value, have, field.dataType, from_text).alias(field.name)
+
 
-    return objects.select(*map(typed, schema.names), FILE, POSITION, MALFORMED)
+def _as_text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _with_times_as_text(data_type: T.DataType) -> T.DataType:
+def _as_read(data_type: T.DataType, declared: bool) -> T.DataType:
+    """The type with a variant wherever only a JSON string will do, since that keeps its kind."""
     match data_type:
         case T.DateType() | T.TimestampNTZType():
-            return T.StringType()
+            return T.VariantType()
+        case T.StringType() if declared:
+            return T.VariantType()
         case T.ArrayType():
-            return T.ArrayType(_with_times_as_text(data_type.elementType))
+            return T.ArrayType(_as_read(data_type.elementType, declared))
         case T.StructType():
-            fields = (T.StructField(f.name, _with_times_as_text(f.dataType)) for f in data_type)
+            fields = (T.StructField(f.name, _as_read(f.dataType, declared)) for f in data_type)
             return T.StructType(list(fields))
     return data_type

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.sources.files import ALL_FILES, FileRange, SourceFolder
+from quayside.sources.files import FileNames, SourceFolder
 from quayside.storage.table import Table
 
 
@@ -13,7 +13,7 @@ def read_parquet(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    files: FileRange = ALL_FILES,
+    files: FileNames = None,
 ) -> DataFrame:
     """Read with the columns of all files, matched by name; a column that a file lacks is null.
 
@@ -22,6 +22,6 @@ def read_parquet(
     table = Table(spark, path)
     if table.exists():
         return table.read()
-    folder = SourceFolder(spark, path, files).require_files()
+    folder = SourceFolder(spark, path, files)
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return folder.rows(reader.parquet(path), row="_metadata.row_index")
+    return folder.rows(folder.load(reader.format("parquet")), row="_metadata.row_index")

@@ -14,11 +14,11 @@ from quayside.config import SourceConfig
 from quayside.errors import ConfigError
 from quayside.sources.csv import read_csv
 from quayside.sources.excel import read_excel
-from quayside.sources.files import ALL_FILES, FileRange
+from quayside.sources.files import FileNames
 from quayside.sources.jdbc import read_jdbc
 from quayside.sources.json import read_json_lines, read_json_pages
 from quayside.sources.parquet import read_parquet
-from quayside.sources.rest import Fetch, http_get, read_api
+from quayside.sources.rest import Fetch, api_records, fetch_responses, http_get, recorded_responses
 from quayside.sources.text_types import ColumnTypes
 
 Reader = Callable[["Sources", SourceConfig, StructType | None], DataFrame]
@@ -40,14 +40,16 @@ def reader(source_type: str) -> Callable[[Reader], Reader]:
 class Sources:
     """Where sources are found: relative paths under `root`, credentials in `secrets`.
 
-    `fetch` gets the pages of an API, and `files` narrows every folder to a range of file names.
+    `fetch` gets the pages of an API, unless a `recording` of its responses stands for it. `files`
+    narrows every folder to the files of those names.
     """
 
     spark: SparkSession
     root: str | None = None
     secrets: Mapping[str, str] = field(default_factory=lambda: os.environ, repr=False)
     fetch: Fetch = http_get
-    files: FileRange = ALL_FILES
+    recording: DataFrame | None = None
+    files: FileNames = None
 
     def read(self, config: SourceConfig, stored_schema: StructType | None = None) -> DataFrame:
         """The rows of a source.
@@ -55,6 +57,7 @@ class Sources:
         Inferred types follow the target's `stored_schema` wherever the values fit, unless the load
         replaces the target.
         """
+        config.check_flags()
         if config.source_type not in READERS:
             known = ", ".join(sorted(READERS))
             raise ConfigError(f"source type {config.source_type!r} is not one of {known}")
@@ -68,13 +71,18 @@ class Sources:
         return path if is_absolute or self.root is None else f"{self.root.rstrip('/')}/{path}"
 
     def secret(self, config: SourceConfig, name: str, required: bool = False) -> str | None:
-        """For datasource `crm_db`, the secret `url` is stored as CRM_DB_URL."""
-        key = re.sub(r"\W", "_", f"{config.datasource}_{name}").upper()
+        """A secret of the control row's datasource."""
+        key = secret_name(config.datasource, name)
         if required and key not in self.secrets:
             raise ConfigError(f"the secret {key} is not set")
         return self.secrets.get(key)
 
 
+def secret_name(datasource: str, name: str) -> str:
+    """For datasource `crm_db`, the secret `url` is stored as CRM_DB_URL."""
+    return re.sub(r"\W", "_", f"{datasource}_{name}").upper()
+
+
 @reader("csv")
 def _csv(sources: Sources, config: SourceConfig, stored_schema: StructType | None) -> DataFrame:
     return read_csv(
@@ -83,6 +91,7 @@ def _csv(sources: Sources, config: SourceConfig, stored_schema: StructType | Non
         delimiter=config.delimiter,
         header=config.header,
         by_position=config.match_by_position,
+        first_columns_only=config.first_columns_only,
         types=_column_types(config, stored_schema),
         strict=config.quarantine and config.declared_schema is not None,
         files=sources.files,
@@ -108,6 +117,7 @@ def _excel(sources: Sources, config: SourceConfig, stored_schema: StructType | N
         sources.spark,
         sources.path(config),
         sheet_name=config.sheet_name,
+        set_aside=config.quarantine,
         header=config.header,
         types=_column_types(config, stored_schema),
         files=sources.files,
@@ -123,26 +133,33 @@ def _jdbc(sources: Sources, config: SourceConfig, _: StructType | None) -> DataF
         ".".join(filter(None, (config.source_schema, _required(config, "source_table")))),
         partition_column=config.partition_column,
         num_partitions=config.num_partitions,
+        marks=config.marks if config.filter_by_mark else (),
+        look_back_days=config.look_back_days,
         properties={name: value for name, value in login.items() if value is not None},
     )
 
 
 @reader("api")
 def _api(sources: Sources, config: SourceConfig, _: StructType | None) -> DataFrame:
-    service = sources.secret(config, "url", required=True)
-    return read_api(
-        sources.spark,
-        f"{service.rstrip('/')}/{_required(config, 'source_path').lstrip('/')}",
-        token=sources.secret(config, "token"),
-        records_field=config.records_field or "data",
-        schema=config.declared_schema,
-        connections=max(config.num_partitions, 1),
-        fetch=sources.fetch,
-    )
+    path, records_field = _required(config, "source_path"), config.records_field or "data"
+    token = sources.secret(config, "token", required=sources.recording is not None)
+    if sources.recording is not None:
+        responses = recorded_responses(sources.recording, path, token)
+    else:
+        responses = fetch_responses(
+            sources.spark,
+            f"{sources.secret(config, 'url', required=True).rstrip('/')}/{path.lstrip('/')}",
+            token=token,
+            records_field=records_field,
+            connections=max(config.num_partitions, 1),
+            fetch=sources.fetch,
+        )
+    return api_records(responses, records_field, config.declared_schema)
 
 
 def _column_types(config: SourceConfig, stored_schema: StructType | None) -> ColumnTypes:
-    return ColumnTypes(config.declared_schema, config.type_hints, config.infer_types, stored_schema)
+    given = (config.declared_schema, config.type_hints)
+    return ColumnTypes(*given, config.infer_types, stored_schema, config.wide_types)
 
 
 def _required(config: SourceConfig, setting: str) -> str:

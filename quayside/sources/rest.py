@@ -1,25 +1,26 @@
-"""A REST resource with numbered pages as a source, fetched by the executors."""
+"""A REST resource with numbered pages as a source: fetched by the executors, or as recorded."""
 
 from __future__ import annotations
 
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
+from hashlib import sha256
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import LoadError
 from quayside.frames import as_schema
-from quayside.functions.columns import FILE, POSITION, quoted
+from quayside.functions.columns import FILE, POSITION
 from quayside.scratch import materialised, new_folder
 from quayside.sources.files import SourceFolder
-from quayside.sources.json import infer_schema, is_one_object, page_records
+from quayside.sources.json import infer_schema, is_one_object, list_in, page_records
 
 # Gives the body of a URL, or None where there is no such page.
 Fetch = Callable[[str, Mapping[str, str]], str | None]
@@ -51,21 +52,20 @@ def http_get(url: str, headers: Mapping[str, str]) -> str | None:
     return None
 
 
-def read_api(
+def fetch_responses(
     spark: SparkSession,
     url: str,
     *,
     token: str | None = None,
     records_field: str = "data",
-    schema: StructType | str | None = None,
     connections: int = 1,
     fetch: Fetch = http_get,
 ) -> DataFrame:
-    """The records of `url?page=1`, `2` and so on, up to the first page that is missing or empty.
+    """The responses, for `api_records`, to `url?page=1`, `2` and so on.
 
-    The number of pages is unknown, so they are fetched in waves that double in size, over at
-    most `connections` at a time. Each wave is saved to shared storage: no later step or lost
-    executor asks the service again. A page that is not complete JSON gives a MALFORMED row.
+    The number of pages is unknown, so they are fetched in waves that double in size, over at most
+    `connections` at a time, until a page is missing or unsound or a whole wave holds no record.
+    Each wave is saved to shared storage: no later step or lost executor asks the service again.
     """
     headers = {"Accept": "application/json"}
     if token:
@@ -76,32 +76,65 @@ def read_api(
         for batch in batches:
             for number in batch["id"]:
                 body = fetch(f"{page_url}{number}", headers)
-                yield pd.DataFrame({"number": [number], "value": [body]})
-
-    body, number = F.col("value"), F.col("number")
-    listed = F.from_json(body, f"{quoted(records_field)} ARRAY<STRING>")[records_field]
-    is_end = body.isNull() | (is_one_object(body) & ~(F.array_size(listed) > 0).eqNullSafe(True))
+                yield pd.DataFrame({"page": [number], "body": [body]})
 
+    body, page = F.col("body"), F.col("page")
+    listed = list_in(body, records_field)
     folder = new_folder(spark, "pages")
-    first, count, end = 1, 4 * connections, None
-    while end is None:
+    first, count, last, goes_on = 1, 4 * connections, 0, True
+    while goes_on:
         numbers = spark.range(first, first + count, numPartitions=connections)
-        wave = numbers.mapInPandas(fetch_pages, "number BIGINT, value STRING")
-        end, different = (
+        wave = numbers.mapInPandas(fetch_pages, "page BIGINT, body STRING")
+        highest, all_sound, filled, different = (
             materialised(wave, folder / f"wave={first}")
             .agg(
-                F.min(F.when(is_end, number)),
-                F.count_distinct(F.when(is_one_object(body), F.xxhash64(listed))),
+                F.max(F.when(body.isNotNull(), page)),
+                F.count_if(_is_answer(body, records_field)) == count,
+                F.count_if(F.array_size(listed) > 0),
+                F.count_distinct(F.xxhash64(listed)),
             )
             .first()
         )
-        if end is None and different <= 1 and first > 1:
+        if filled and different == 1 and first > 1:
             raise LoadError(f"{url} gives no new readable page from page {first} on")
+        goes_on, last = all_sound and filled > 0, highest or last
         first, count = first + count, 2 * count
+    saved = spark.read.schema(wave.schema).parquet(folder.pattern)
+    return saved.where(page <= last).select(page, F.lit(1).alias("response_no"), body)
+
+
+def recorded_responses(recording: DataFrame, source_path: str, token: str) -> DataFrame:
+    """The responses, for `api_records`, that a log of requests holds for a path.
+
+    The log has source_path, page, response_no, token, http_status and body. Only a body that came
+    with status 200 for this token counts.
+    """
+    # Hashes are compared, so that the token shows in no plan and no error message.
+    is_ours = F.sha2("token", 256) == sha256(token.encode()).hexdigest()
+    body = F.when(is_ours & (F.col("http_status") == 200), F.col("body")).alias("body")
+    return recording.where(F.col("source_path") == source_path).select("page", "response_no", body)
 
-    pages = spark.read.schema(wave.schema).parquet(folder.pattern).where(number < end)
-    pages = pages.selectExpr("value", f"'page ' || number AS {FILE}", f"number AS {POSITION}")
-    return page_records(pages, records_field, as_schema(schema) if schema else _schema_of(pages))
+
+def api_records(
+    responses: DataFrame, records_field: str = "data", schema: StructType | str | None = None
+) -> DataFrame:
+    """The records in responses (page, response_no, body), with the page's number as FILE.
+
+    A page's answer is its first body that is exactly one JSON object with the list of records. A
+    page without one fails the read, since loading the others would look complete.
+    """
+    turn = F.when(_is_answer(F.col("body"), records_field), F.col("response_no"))
+    answers = materialised(responses.groupBy("page").agg(F.min_by("body", turn).alias("value")))
+    (unanswered,) = answers.where("value IS NULL").agg(F.min("page")).first()
+    if unanswered is not None:
+        raise LoadError(f"page {unanswered} has no answer with a list {records_field!r}")
+    pages = answers.selectExpr("value", f"STRING(page) AS {FILE}", f"page AS {POSITION}")
+    fields = as_schema(schema) if schema else _schema_of(pages)
+    return page_records(pages, records_field, fields, declared=bool(schema))
+
+
+def _is_answer(body: Column, records_field: str) -> Column:
+    return is_one_object(body) & list_in(body, records_field).isNotNull()
 
 
 def _schema_of(pages: DataFrame) -> StructType:

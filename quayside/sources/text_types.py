@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.frames import as_schema
+from quayside.functions.names import spelling
 from quayside.functions.parsing import DATE, DATE_TIME, FLOATING_NUMBER, WHOLE_NUMBER, parse
 
+_LONG_NUMBER = T.DecimalType(38, 0)
 # The types that inference may choose, in order of preference, and how their values are written.
 _FORMS = {
     T.IntegerType(): WHOLE_NUMBER,
@@ -21,12 +23,23 @@ _FORMS = {
     T.DateType(): DATE,
     T.TimestampNTZType(): DATE_TIME,
 }
-_TYPES = [*_FORMS, T.StringType()]
+_WIDE_FORMS = {
+    T.IntegerType(): WHOLE_NUMBER,
+    T.LongType(): WHOLE_NUMBER,
+    _LONG_NUMBER: r"[+-]?\d{1,38}",
+    T.DoubleType(): FLOATING_NUMBER,
+    T.DateType(): DATE,
+    T.TimestampNTZType(): rf"{DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?",
+    T.BooleanType(): "(?i:true|false)",
+}
+_TYPES = [*_WIDE_FORMS, T.StringType()]
 # Each of these also holds the values of those before it.
-_NUMBERS = _TYPES[:3]
+_NUMBERS = _TYPES[:4]
 
 _FIRST_ROWS = 20
 
+Forms = Mapping[T.DataType, str]
+
 
 def text_slots(names: Sequence[str]) -> list[str]:
     """Neutral names for the text of each column, since Spark matches names without their case."""
@@ -41,12 +54,14 @@ class ColumnTypes:
     those in `hints` take the type given there, and the rest are inferred, or stay text if `infer`
     is off. Inference keeps to the `stored` type of a column wherever the values fit it, so that a
     quiet day with only nulls, or only digits in a code column, does not retype the column.
+    `wide` inference also knows booleans, ISO times and whole numbers of up to 38 digits.
     """
 
     declared: T.StructType | str | None = None
     hints: T.StructType | str | None = None
     infer: bool = True
     stored: T.StructType | None = None
+    wide: bool = False
 
     @property
     def declared_names(self) -> list[str]:
@@ -59,7 +74,8 @@ class ColumnTypes:
         given, stored = _by_name(self.declared or self.hints), _by_name(self.stored)
         slots = dict(zip(text_slots(names), names))
         unknown = {slot: stored.get(name) for slot, name in slots.items() if name not in given}
-        inferred = _infer(text, unknown) if self.infer and unknown else {}
+        forms = _WIDE_FORMS if self.wide else _FORMS
+        inferred = _infer(text, unknown, forms) if self.infer and unknown else {}
 
         def value(slot: str) -> Column:
             if slot in unknown:
@@ -70,33 +86,44 @@ class ColumnTypes:
         return [value(slot) for slot in slots]
 
 
-def _infer(text: DataFrame, preferred: Mapping[str, T.DataType | None]) -> dict[str, T.DataType]:
+def _infer(
+    text: DataFrame, preferred: Mapping[str, T.DataType | None], forms: Forms
+) -> dict[str, T.DataType]:
     """For each column, a type that holds every one of its values.
 
     One value of another form rules a type out. So a look at the first rows leaves few types to
     try, and none for plain text; a single aggregate then tries those on all rows.
     """
     first_rows = text.select(*preferred).take(_FIRST_ROWS)
-    possible = {slot: _not_ruled_out([row[slot] for row in first_rows]) for slot in preferred}
+    possible = {slot: _not_ruled_out([r[slot] for r in first_rows], forms) for slot in preferred}
+    tried = {slot: left for slot, left in possible.items() if left}
     types = dict.fromkeys(preferred, T.StringType())
-    places = [_place_of_type(slot, tried) for slot, tried in possible.items() if tried]
-    if places:
-        placed = text.selectExpr(*places)
-        spans = (f"array(min({slot}), max({slot})) AS {slot}" for slot in placed.columns)
-        for slot, (lowest, highest) in placed.selectExpr(*spans).first().asDict().items():
-            types[slot] = _common_type(lowest, highest, preferred[slot])
+    if not tried:
+        return types
+
+    def digits(slot: str) -> str:
+        is_needed = _LONG_NUMBER in tried[slot]
+        return f"octet_length(trim(LEADING '+-0' FROM {slot}))" if is_needed else "0"
+
+    places = (f"{_place_of_type(slot, left)} AS {slot}_place" for slot, left in tried.items())
+    spans = (f"array(min({slot}_place), max({slot}_place), max({digits(slot)}))" for slot in tried)
+    found = text.selectExpr("*", *places).selectExpr(*spans).first()
+    for slot, (lowest, highest, most_digits) in zip(tried, found):
+        common = _common_type(lowest, highest, preferred[slot])
+        types[slot] = T.DecimalType(most_digits or 38, 0) if common == _LONG_NUMBER else common
     return types
 
 
-def _not_ruled_out(values: Sequence[str | None]) -> list[T.DataType]:
+def _not_ruled_out(values: Sequence[str | None], forms: Forms) -> Forms:
     def may_hold(data_type: T.DataType, value: str) -> bool:
-        has_form = re.fullmatch(_FORMS[data_type], value, re.ASCII) is not None
+        has_form = re.fullmatch(forms[data_type], value, re.ASCII) is not None
         return has_form and (data_type != T.IntegerType() or abs(float(value)) <= 2**31)
 
-    return [kind for kind in _FORMS if all(v is None or may_hold(kind, v) for v in values)]
+    filled = [value for value in values if value is not None]
+    return {kind: form for kind, form in forms.items() if all(may_hold(kind, v) for v in filled)}
 
 
-def _place_of_type(slot: str, tried: Sequence[T.DataType]) -> str:
+def _place_of_type(slot: str, tried: Forms) -> str:
     """SQL for the place in _TYPES of the first tried type that holds a value; null for null."""
     # A cast is spared where the length tells enough, and one that fails is slow.
     in_range = {
@@ -108,11 +135,11 @@ def _place_of_type(slot: str, tried: Sequence[T.DataType]) -> str:
 
     def holds(data_type: T.DataType) -> str:
         converts = f"try_cast({slot} AS {data_type.simpleString()}) IS NOT NULL"
-        has_form = rf"{slot} RLIKE r'^(?:{_FORMS[data_type]})\z'"
+        has_form = rf"{slot} RLIKE r'^(?:{tried[data_type]})\z'"
         return f"{has_form} AND ({in_range.get(data_type, converts)})"
 
     cases = " ".join(f"WHEN {holds(kind)} THEN {_TYPES.index(kind)}" for kind in tried)
-    return f"CASE {cases} WHEN {slot} IS NOT NULL THEN {len(_FORMS)} END AS {slot}"
+    return f"CASE {cases} WHEN {slot} IS NOT NULL THEN {_TYPES.index(T.StringType())} END"
 
 
 def _common_type(
@@ -129,4 +156,4 @@ def _common_type(
 
 
 def _by_name(schema: T.StructType | str | None) -> dict[str, T.DataType]:
-    return {field.name: field.dataType for field in as_schema(schema or T.StructType())}
+    return {spelling(field.name): field.dataType for field in as_schema(schema or T.StructType())}

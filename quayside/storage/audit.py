@@ -6,53 +6,53 @@ A run that crashes leaves only its started record, which is how it is found late
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
-from io import BytesIO
+from contextlib import suppress
 from typing import Any
 from uuid import uuid4
 from zlib import crc32
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import SourceConfig
-from quayside.frames import arrow_table, empty
+from quayside.frames import as_schema
 from quayside.functions.times import utc_now
 from quayside.operators.validation import Metrics
 from quayside.paths import SharedPath
 from quayside.schemas import AUDIT_SCHEMA
+from quayside.storage.daily_log import DAY, DailyLog
 
 MAX_ERROR_LENGTH = 500
 
+_FINDINGS = f"run_id STRING, duplicate_records BIGINT, drift_columns ARRAY<STRING>, {DAY} DATE"
+
 AuditRecord = Mapping[str, Any]
 
 
 class AuditLog:
-    """A plain Parquet folder, partitioned by batch_date, with one file per record.
-
-    A record is put in place by a rename, not by a Spark job. So runs can write side by side, a
-    failure is recorded even when the cluster has no executor left, and a stream can follow it.
-    """
+    """The `records`, and beside them the `findings` of each run: its duplicates and new columns."""
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self.records = DailyLog(folder, AUDIT_SCHEMA)
+        self.findings = DailyLog(folder / "_findings", as_schema(_FINDINGS))
 
     def create(self) -> None:
         """Store the schema if the log is absent, so that any tool can query it while empty."""
         if not self.folder.exists():
-            self._store(utc_now().date(), "schema", [])
+            self.records.put(utc_now().date(), "schema", [])
 
     def read(self, batch_id: str | None = None) -> DataFrame:
-        """All records, or those of one batch; the files of other batches are then not opened."""
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return empty(spark, AUDIT_SCHEMA)
-        reader = spark.read.schema(AUDIT_SCHEMA)
+        """All records, or those of one batch; only the days on which it ran are then listed."""
         if batch_id is None:
-            return reader.parquet(self.folder.pattern)
-        records = reader.parquet(self.folder.pattern, pathGlobFilter=f"{_file_tag(batch_id)}-*")
-        return records.where(F.col("batch_id") == batch_id)
+            return self.records.read()
+        days = [entry.name for entry in self._days_of(batch_id).children("[0-9]*")]
+        return self.records.read(days or None).where(F.col("batch_id") == batch_id)
+
+    def fold(self) -> list[str]:
+        """Fold the small files of the closed days together; returns the days that needed it."""
+        self.findings.fold()
+        return self.records.fold()
 
     def started(self, config: SourceConfig, batch_id: str) -> AuditRecord:
         """Record that a run begins."""
@@ -73,34 +73,39 @@ class AuditLog:
 
     def succeeded(self, started: AuditRecord, metrics: Metrics) -> AuditRecord:
         """Close a run with its counts."""
-        return self._close(started, status="success", **_counts(metrics))
+        return self._close(started, metrics, status="success", **_counts(metrics))
 
     def failed(self, started: AuditRecord, error: Exception) -> AuditRecord:
         """Close a run with its error; its counts stay 0."""
         message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
         return self._close(
-            started, status="failed", validation_status="failed", error_message=message
+            started, Metrics(), status="failed", validation_status="failed", error_message=message
         )
 
-    def _close(self, started: AuditRecord, **outcome: Any) -> AuditRecord:
+    def _close(self, started: AuditRecord, metrics: Metrics, **outcome: Any) -> AuditRecord:
         end = max(utc_now(), started["start_time"])
+        found = {
+            "run_id": started["run_id"],
+            "duplicate_records": metrics.duplicate_count,
+            "drift_columns": metrics.drift.added,
+            DAY: end.date(),
+        }
+        self.findings.put(end.date(), started["run_id"], [found])
         seconds = (end - started["start_time"]).total_seconds()
         return self._append(**{**started, **outcome}, end_time=end, execution_seconds=seconds)
 
     def _append(self, **record: Any) -> AuditRecord:
-        record["batch_date"] = utc_now().date()
-        name = f"{_file_tag(record['batch_id'])}-{record['run_id']}-{record['status']}"
-        self._store(record["batch_date"], name, [record])
+        day = record[DAY] = utc_now().date()
+        note = self._days_of(record["batch_id"]) / str(day)
+        if not note.exists():
+            with suppress(FileExistsError):
+                note.create(b"")
+        self.records.put(day, f"{record['run_id']}-{record['status']}", [record])
         return record
 
-    def _store(self, day: date, name: str, records: list[AuditRecord]) -> None:
-        content = BytesIO()
-        pq.write_table(arrow_table(records, AUDIT_SCHEMA).drop_columns("batch_date"), content)
-        (self.folder / f"batch_date={day}/{name}.parquet").create(content.getvalue())
-
-
-def _file_tag(batch_id: str) -> str:
-    return f"{crc32(batch_id.encode()):08x}"
+    def _days_of(self, batch_id: str) -> SharedPath:
+        """A folder with an empty file for every day on which the batch wrote a record."""
+        return self.folder / f"_batches/{crc32(batch_id.encode()):08x}"
 
 
 def _counts(metrics: Metrics) -> dict[str, Any]:

@@ -1,15 +1,12 @@
-"""Reading and writing the Parquet files of a table.
+"""Reading and writing the Parquet folders of a table.
 
-Every write goes to a folder of its own, `__write=<id>/[<date column>=<day>/]`, and no file is
-changed afterwards. A *part* is such a folder, or one file in it.
+Every write goes to a folder of its own, which Spark partitions by a date or by ranges of the key:
+`__write=<id>/<date column>=<day>` or `__write=<id>/__range=<n>`. Such a partition is a *part*, and
+is never changed afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from posixpath import dirname
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +17,8 @@ from quayside.functions.columns import named, quoted
 from quayside.paths import OwnPath, SharedPath
 from quayside.storage.versions import Version
 
-# The column that Spark offers on a file scan for the file of each row.
-FILE_URI = "_metadata.file_path"
+PART = "__part"
+RANGE = "__range"
 
 _WRITE = "__write"
 # What Spark calls the partition folder of null values.
@@ -32,54 +29,39 @@ def scan(data: SharedPath, version: Version) -> DataFrame:
     """The rows of a version. Files written under a narrower schema are read as the current one."""
     if not version.parts:
         return empty(data.spark, version.schema)
-    schema = T.StructType([*version.schema, T.StructField(_WRITE, T.StringType())])
-    reader = data.spark.read.schema(schema).option("basePath", str(data))
-    rows = reader.parquet(*((data / part).pattern for part in version.parts))
-    return rows.selectExpr(*map(quoted, version.schema.names))
+    return _read(data, version).selectExpr(*map(quoted, version.schema.names))
+
 
+def scan_with_parts(data: SharedPath, version: Version) -> DataFrame:
+    """The rows of a version that has any, each with its PART."""
+    column = version.partition_by or RANGE
+    folder = version.parts[0].split("/")[1].rpartition("=")[0]
+    value = F.coalesce(named(column).cast("string"), F.lit(_NO_DAY))
+    part = F.concat(F.lit(f"{_WRITE}="), _WRITE, F.lit(f"/{folder}="), value)
+    return _read(data, version).withColumn(PART, part)
 
-def write(data: SharedPath, rows: DataFrame, version: Version) -> tuple[OwnPath, list[str]]:
-    """Write rows in the layout of a version; returns the new folder and the parts in it."""
-    day = version.partition_by
+
+def write(data: SharedPath, rows: DataFrame, day: str | None) -> tuple[OwnPath, list[str]]:
+    """Write rows by their date, else by any RANGE; returns the new folder and the parts in it."""
     if day and rows.schema[day].dataType != T.DateType():
         raise ConfigError(f"only a date can partition a table, and {day} is none")
-    if version.sorted_by_key:
-        order = [named(name) for name in (day, *version.unique_key) if name]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    elif day:
-        # Rebalancing gathers each day into few files, and still splits a day that is very large.
-        rows = rows.hint("rebalance", named(day))
-
     folder = data.new_child(f"{_WRITE}=")
-    rows.write.parquet(str(folder), partitionBy=day)
-    paths = [entry.path for entry in folder.children("*=*")] if day else [str(folder)]
-    return folder, [_relative(path) for path in paths]
-
-
-def in_files(scanned: DataFrame, uris: Collection[str]) -> DataFrame:
-    """The rows of a scan whose FILE_URI is listed. Spark does not open the other files."""
-    return scanned.where(F.col(FILE_URI).isin(*uris))
-
-
-def files_of(scanned: DataFrame) -> list[str]:
-    """The single files of a scan, as parts."""
-    return sorted(_relative(unquote(uri)) for uri in scanned.inputFiles())
-
-
-def parts_without(parts: Sequence[str], scanned: DataFrame, uris: Collection[str]) -> list[str]:
-    """The parts of a scan less some files. A folder that loses one gives way to its other files."""
-    dropped = {_relative(unquote(uri)) for uri in uris}
-    opened = {dirname(file) for file in dropped}
-    whole = [part for part in parts if part not in opened and dirname(part) not in opened]
-    rest = [file for file in files_of(scanned) if dirname(file) in opened and file not in dropped]
-    return [*whole, *rest]
+    if day or RANGE in rows.columns:
+        rows.write.parquet(str(folder), partitionBy=day or RANGE)
+    else:
+        rows.write.parquet(str(folder / f"{RANGE}=0"))
+    paths = (entry.path for entry in folder.children("*=*"))
+    return folder, [path[path.rindex(f"{_WRITE}=") :] for path in paths]
 
 
 def day_of(part: str) -> str | None:
-    """The date that a part of a partitioned table holds, as text."""
-    day = part.split("/")[1].rpartition("=")[2]
+    """The date that a part of a table partitioned by date holds, as text."""
+    day = part.rpartition("=")[2]
     return None if day == _NO_DAY else day
 
 
-def _relative(path: str) -> str:
-    return path[path.rindex(f"{_WRITE}=") :]
+def _read(data: SharedPath, version: Version) -> DataFrame:
+    own = [_WRITE] if version.partition_by else [_WRITE, RANGE]
+    schema = T.StructType([*version.schema, *(T.StructField(n, T.StringType()) for n in own)])
+    reader = data.spark.read.schema(schema).option("basePath", str(data))
+    return reader.parquet(*((data / part).pattern for part in version.parts))

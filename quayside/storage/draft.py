@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
-from itertools import accumulate
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import ConcurrentWrite, ConfigError
-from quayside.functions.columns import quoted
+from quayside.errors import ConcurrentWrite
+from quayside.functions.columns import named, quoted
 from quayside.functions.times import utc_now
 from quayside.operators.merge import in_key_range, merge_rows, same_key
-from quayside.operators.schema import conform, find_field, widen
+from quayside.operators.schema import conform, widen
 from quayside.paths import OwnPath, SharedPath
-from quayside.scratch import staged
+from quayside.scratch import materialised, new_folder
 from quayside.storage import data_files
 from quayside.storage.versions import Version, read_version, store_version
 
-# Up to this size, rewriting a table costs less than finding the files that a merge touches.
-WHOLE_REWRITE_BYTES = 256 << 20
+# The size of a key range. Smaller tables get smaller ranges, so that merges can spare most of them.
+_RANGE_BYTES = 128 << 20
+_SMALLEST_RANGE_BYTES = 32 << 10
+_FEWEST_RANGES = 16
 
 
 class Draft:
@@ -39,19 +41,23 @@ class Draft:
 
         Naming a `unique_key` makes later merges by it cheaper. It never changes their result.
         """
-        self._set(
-            schema=rows.schema.toNullable(),
-            partition_by=partition_by,
-            unique_key=tuple(unique_key),
-            sorted_by_key=False,
-        )
-        return self._add("replace", rows, kept=())
+        schema = rows.schema.toNullable()
+        self._set(schema=schema, partition_by=partition_by, unique_key=tuple(unique_key))
+        return self._add("replace", self._by_day(rows), kept=())
 
     def append(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
         """Add rows, widening the schema. `partition_by` only matters for a new table."""
         self._widen(rows, partition_by)
-        self._set(unique_key=(), sorted_by_key=False)
-        return self._add("append", conform(rows, self.version.schema), self.version.parts)
+        self._set(unique_key=())
+        added = self._by_day(conform(rows, self.version.schema))
+        return self._add("append", added, self.version.parts)
+
+    def replace_days(self, rows: DataFrame, partition_by: str, days: Collection[str]) -> Draft:
+        """Swap the rows of some dates. Each task writes one file for each of its dates."""
+        self._widen(rows, partition_by)
+        self._set(unique_key=())
+        kept = [part for part in self.version.parts if data_files.day_of(part) not in days]
+        return self._add("replace days", conform(rows, self.version.schema), kept)
 
     def merge(
         self,
@@ -64,52 +70,37 @@ class Draft:
     ) -> Draft:
         """Upsert a batch with one row per key, as `merge_rows` describes; or create the table.
 
-        A small, plain table is rewritten whole. Of any other, the key columns are read to find the
-        files that hold a key of the batch, and only those are rewritten.
+        A table that is not partitioned by date is partitioned by ranges of the key. A semi-join on
+        the key columns finds the parts that hold a key of the batch, and only those are rewritten.
         """
         matches = same_key(key, nulls_match)
         self._widen(batch, partition_by)
-        if not self.version.parts:
-            self._set(unique_key=tuple(key))
-            return self._add("merge", conform(batch, self.version.schema), kept=())
-        if self.version.unique_key != tuple(key):
-            self._set(unique_key=(), sorted_by_key=False)
-
-        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
-            unique = bool(self.version.unique_key)
-            return merge_rows(
-                old, new, key, order_by=order_by, nulls_match=nulls_match, stored_is_unique=unique
-            )
-
-        stored = data_files.scan(self._data, self.version)
-        rewrites_all = self._is_small_and_plain()
-        if rewrites_all and self._joins_in_one_pass(batch):
-            return self._add("merge", merged(stored, batch), kept=())
-        with staged(batch) as new:
-            if rewrites_all:
-                return self._add("merge", merged(stored, new), kept=())
-            touched = self._files_matching(stored, new, key, matches)
-            untouched = data_files.parts_without(self.version.parts, stored, touched)
-            return self._add("merge", merged(data_files.in_files(stored, touched), new), untouched)
+        is_unique = not self.version.parts or self.version.unique_key == tuple(key)
+        self._set(unique_key=tuple(key) if is_unique else ())
+        with new_folder(batch.sparkSession, "batch") as folder:
+            rows = materialised(batch, folder)
+            if touched := self._parts_matching(rows, key, matches):
+                stored = data_files.scan(self._data, replace(self.version, parts=tuple(touched)))
+                settings = {"order_by": order_by, "nulls_match": nulls_match}
+                rows = merge_rows(stored, rows, key, **settings, stored_is_unique=is_unique)
+            kept = [part for part in self.version.parts if part not in touched]
+            fewest = len(touched) if kept else _FEWEST_RANGES
+            size = folder.size() + self._size_of(touched)
+            rows = self._by_key(conform(rows, self.version.schema), key, size, fewest)
+            return self._add("merge", rows, kept)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Draft:
-        """Replace the rows by `change(rows)`, keeping the partitions."""
+        """Replace the rows by `change(rows)`, keeping any partitioning by date."""
         rows = change(self._stored_rows())
-        self._set(schema=rows.schema.toNullable(), unique_key=(), sorted_by_key=False)
-        return self._add(operation, rows, kept=())
-
-    def compact(self, sort_by_key: bool = False) -> Draft:
-        """Rewrite the small files of many loads as evenly sized ones.
-
-        With `sort_by_key`, each file holds one range of the unique key, and merges keep it so.
-        A batch that updates only recent keys then touches only their files.
-        """
-        rows = self._stored_rows()
-        if sort_by_key:
-            if not self.version.unique_key:
-                raise ConfigError("only a table with a unique key can be sorted by it")
-            self._set(sorted_by_key=True)
-        if not self.version.sorted_by_key and not self.version.partition_by:
+        self._set(schema=rows.schema.toNullable(), unique_key=())
+        return self._add(operation, self._by_day(rows), kept=())
+
+    def compact(self) -> Draft:
+        """Rewrite the small files of many loads as evenly sized ones, in even ranges of any key."""
+        rows, key = self._stored_rows(), self.version.unique_key
+        if key or self.version.partition_by:
+            rows = self._by_key(rows, key, self._size_of(self.version.parts), _FEWEST_RANGES)
+        else:
             rows = rows.hint("rebalance")
         return self._add("compact", rows, kept=())
 
@@ -133,7 +124,7 @@ class Draft:
         self.version = replace(self.version, **changes)
 
     def _add(self, operation: str, rows: DataFrame, kept: Sequence[str]) -> Draft:
-        folder, parts = data_files.write(self._data, rows, self.version)
+        folder, parts = data_files.write(self._data, rows, self.version.partition_by)
         self._written.append(folder)
         self._set(operation=operation, parts=(*kept, *parts))
         return self
@@ -149,27 +140,33 @@ class Draft:
         else:
             self._set(schema=widen(self.version.schema, rows.schema))
 
-    def _is_small_and_plain(self) -> bool:
-        if self.version.partition_by or self.version.sorted_by_key:
-            return False
-        sizes = accumulate((self._data / part).size() for part in self.version.parts)
-        return all(size <= WHOLE_REWRITE_BYTES for size in sizes)
-
-    def _joins_in_one_pass(self, batch: DataFrame) -> bool:
-        """Whether a merge reads the batch once, and reuses its shuffle by the key."""
-        key, stored = self.version.unique_key, self.version.schema
-        return bool(key) and all(
-            find_field(batch.schema, name).dataType == find_field(stored, name).dataType
-            for name in key
-        )
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers each day into few files, and still splits a very large day."""
+        day = self.version.partition_by
+        return rows.hint("rebalance", named(day)) if day else rows
+
+    def _by_key(self, rows: DataFrame, key: Sequence[str], size: int, fewest: int) -> DataFrame:
+        """The rows, of about `size` bytes, in ranges of their key unless they go by day."""
+        if self.version.partition_by:
+            return self._by_day(rows)
+        count = max(ceil(size / _RANGE_BYTES), min(fewest, size // _SMALLEST_RANGE_BYTES), 1)
+        order = [named(name) for name in key]
+        if not self.version.unique_key:
+            # Lets the rows of a hot key spread over several ranges.
+            order.append(F.xxhash64(*(named(n) for n, kind in rows.dtypes if "map<" not in kind)))
+        ranged = rows.repartitionByRange(count, *order)
+        return ranged.withColumn(data_files.RANGE, F.spark_partition_id())
+
+    def _size_of(self, parts: Collection[str]) -> int:
+        """Bytes in these parts; not looked up for a table by date, whose layout needs no size."""
+        return 0 if self.version.partition_by else sum((self._data / p).size() for p in parts)
 
-    def _files_matching(
-        self, stored: DataFrame, batch: DataFrame, key: Sequence[str], matches: Column
-    ) -> list[str]:
-        """The files that hold a key of the batch, found by reading the key columns only."""
-        nearby = in_key_range(stored, batch, key[0])
-        places = nearby.select(*map(quoted, key), F.col(data_files.FILE_URI).alias("__uri"))
+    def _parts_matching(self, batch: DataFrame, key: Sequence[str], matches: Column) -> set[str]:
+        if not self.version.parts:
+            return set()
+        nearby = in_key_range(data_files.scan_with_parts(self._data, self.version), batch, key[0])
+        places = nearby.select(*map(quoted, key), data_files.PART)
         if not self.version.unique_key:
             places = places.distinct()
         hits = places.alias("old").join(batch.alias("new"), matches, "left_semi")
-        return [uri for (uri,) in hits.select("__uri").distinct().collect()]
+        return {part for (part,) in hits.select(data_files.PART).distinct().collect()}

@@ -12,7 +12,8 @@ from quayside.functions.times import moment, utc_now
 from quayside.storage.table import Table
 
 _COLUMNS = (
-    "file_name STRING, reason STRING, fields STRING, raw_text STRING, rejected_at TIMESTAMP_NTZ"
+    "file_name STRING, reason STRING, fields STRING, raw_text STRING, rejected_at TIMESTAMP_NTZ,"
+    " run_id STRING"
 )
 
 # JSON would otherwise cut times to milliseconds.
@@ -33,18 +34,21 @@ class Quarantine:
     def __init__(self, target: Table):
         self.table = Table(target.spark, f"{target.path}/_quarantine")
 
-    def add(self, rejected: DataFrame) -> None:
-        """Append the rows that `Validation.rejected` gives."""
+    def add(self, rejected: DataFrame, run_id: str | None = None) -> None:
+        """Append the rows that `Validation.rejected` gives, less those of a file read before."""
         raw_text = optional_text(rejected, MALFORMED)
         records = rejected.select(
             optional_text(rejected, FILE).alias("file_name"),
             F.when(raw_text.isNull(), "null_key").otherwise("malformed").alias("reason"),
             F.to_json(packed(data_schema(rejected).names), _EXACT_TIMES).alias("fields"),
             raw_text.alias("raw_text"),
-            moment(utc_now()).alias("rejected_at"),
         )
+        if self.table.exists():
+            known = self.records().where("file_name IS NOT NULL")
+            records = records.exceptAll(known.select(records.columns))
+        stamp = {"rejected_at": moment(utc_now()), "run_id": F.lit(run_id).cast("string")}
         # Rejects are usually rare; without rebalancing, every task would leave a tiny file.
-        self.table.append(records.hint("rebalance"))
+        self.table.append(records.withColumns(stamp).hint("rebalance"))
 
     def records(self) -> DataFrame:
         """The records as stored; none if nothing was ever rejected."""

@@ -2,9 +2,9 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite loses the old
 rows. So Spark writes every change to a new folder, and a small numbered file then names the
-files that make up the table:
+partitions that make up the table:
 
-    _data/__write=<id>/[<date column>=<day>/]*.parquet
+    _data/__write=<id>/<date column>=<day> or __range=<n>/*.parquet
     _versions/00000007.json
 
 Readers follow the highest number. Nothing published is ever changed or deleted, so an unfinished
@@ -14,7 +14,7 @@ write is invisible and every earlier state can be read or restored.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -56,22 +56,24 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version. Later changes do not affect the DataFrame."""
+    def read(
+        self, number: int | None = None, days: Collection[str | None] | None = None
+    ) -> DataFrame:
+        """The rows of a version, or of some of its `days`. Later changes do not affect them."""
         version = self.version(number)
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return data_files.scan(self._data, version)
+        if days is None:
+            return data_files.scan(self._data, version)
+        if not version.partition_by:
+            raise ConfigError(f"{self.path} is not partitioned by a date")
+        return self._scan(version, [p for p in version.parts if data_files.day_of(p) in days])
 
     def read_unshared(self, first: int, second: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of two versions, leaving out the files that they have in common."""
-        versions = (self.version(first), self.version(second))
-        files = [set(data_files.files_of(data_files.scan(self._data, v))) for v in versions]
-        shared = files[0] & files[1]
-        return tuple(
-            data_files.scan(self._data, replace(version, parts=tuple(sorted(own - shared))))
-            for version, own in zip(versions, files)
-        )
+        """The rows of two versions, leaving out the parts that they have in common."""
+        old, new = self.version(first), self.version(second)
+        shared = set(old.parts) & set(new.parts)
+        return self._scan(old, set(old.parts) - shared), self._scan(new, set(new.parts) - shared)
 
     def draft(self) -> Draft:
         """Begin a change on top of the current version."""
@@ -91,8 +93,8 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Version:
         return self.draft().rewrite(change, operation).publish()
 
-    def compact(self, sort_by_key: bool = False) -> Version:
-        return self.draft().compact(sort_by_key).publish()
+    def compact(self) -> Version:
+        return self.draft().compact().publish()
 
     def append_days(self, rows: DataFrame, day: str) -> list[Version]:
         """Append the rows of many days with one write, as one version per day in date order."""
@@ -120,6 +122,9 @@ class Table:
         used = {part.split("/")[0] for version in self.history(keep) for part in version.parts}
         return [folder.path for folder in self._data.children() if folder.name not in used]
 
+    def _scan(self, version: Version, parts: Collection[str]) -> DataFrame:
+        return data_files.scan(self._data, replace(version, parts=tuple(parts)))
+
     def _numbers(self) -> range:
         return range(1, self.version().number + 1)
 

@@ -1,4 +1,4 @@
-"""The numbered states of a table, each a small JSON file that names its Parquet files."""
+"""The numbered states of a table, each a small JSON file that names its Parquet folders."""
 
 from __future__ import annotations
 
@@ -25,13 +25,12 @@ class Version:
     operation: str = ""
     committed_at: str = ""
     schema: StructType | None = None
-    # Whole folders and single files, relative to the table's data folder.
+    # Partition folders, relative to the table's data folder.
     parts: tuple[str, ...] = ()
     # The date by which the rows are divided into folders.
     partition_by: str | None = None
-    # A key that no two rows share, and whether each file holds one range of it.
+    # A key that no two rows share.
     unique_key: tuple[str, ...] = ()
-    sorted_by_key: bool = False
     # What each writer noted with its last change, so that it never stores the same rows twice.
     receipts: Mapping[str, Any] = field(default_factory=dict)
 

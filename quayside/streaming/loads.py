@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,36 +11,40 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.config import SourceConfig
 from quayside.errors import ConfigError
 from quayside.functions.columns import named
-from quayside.operators.merge import in_key_range, same_key
+from quayside.operators.merge import same_key
 from quayside.plans.run import run
 from quayside.sources.registry import Sources
 from quayside.storage.draft import Draft
 from quayside.storage.table import Table
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.sinks import for_each_batch, write_stream
-from quayside.streaming.sources import csv_stream
+from quayside.streaming.sources import landing_files
+
+EVENT_DAY = "event_date"
+
+_FILE_SOURCES = ("csv", "json", "parquet", "excel")
 
 
 def watch_source(
     warehouse: Warehouse, sources: Sources, config: SourceConfig, every: str | None = None
 ) -> StreamingQuery:
-    """Follow a control row's CSV folder and load each file once, as `load_stream` does.
+    """Follow a control row's folder, and make the new files of each micro-batch an audited run.
 
-    Progress is saved in the warehouse, so a later call carries on where this one stopped.
+    They are read just as in a batch. Progress is saved in the warehouse, so a later call carries
+    on where this one stopped.
     """
     config.check()
-    if config.source_type != "csv" or not config.declared_schema:
-        raise ConfigError("only a csv source with a declared_schema can be watched")
+    if config.source_type not in _FILE_SOURCES or config.new_files_only:
+        raise ConfigError("only a folder can be watched, and its stream finds the new files itself")
     if config.load_type == "full":
         raise ConfigError("a full load of each new file would drop all older rows")
-    files = csv_stream(
-        sources.spark,
-        sources.path(config),
-        config.declared_schema,
-        delimiter=config.delimiter,
-        header=config.header,
-    )
-    return load_stream(files, warehouse.stream_progress(config.config_id), warehouse, config, every)
+
+    def store(files: DataFrame, stream_id: str, number: int) -> None:
+        landed = replace(sources, files=frozenset(name for (name,) in files.collect()))
+        run(warehouse, landed, config, f"{stream_id}-{number}", resuming=True).raise_unless_empty()
+
+    stream = landing_files(sources.spark, sources.path(config))
+    return for_each_batch(stream, warehouse.stream_progress(config.config_id), store, every=every)
 
 
 def load_stream(
@@ -61,41 +67,23 @@ def load_stream(
     return for_each_batch(stream, checkpoint, store, every=every)
 
 
-def append_keyed_rows(
-    stream: DataFrame, checkpoint: str, table: Table, key: str, every: str | None = None
-) -> StreamingQuery:
-    """Append every row that has a key, repeats included.
-
-    Each progress report of the query counts the rows read and rejected, under the name 'gate'.
-    """
-    counted = stream.observe(
-        "gate",
-        F.count("*").alias("source_count"),
-        F.count_if(named(key).isNull()).alias("rejected_count"),
-    )
-
-    def prepare(batch: DataFrame) -> Draft:
-        return table.draft().append(batch)
-
-    accepted = counted.where(named(key).isNotNull())
-    return write_stream(accepted, checkpoint, table, prepare, every=every)
-
-
 def append_new_events(
-    stream: DataFrame, checkpoint: str, table: Table, key: str, every: str | None = None
+    stream: DataFrame, checkpoint: str, table: Table, key: str, time: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct row that has a key once, however far apart its copies arrive.
 
-    The target is the memory, so there is no watermark to lose late rows to and no state that
-    grows beside it. Stored files outside the batch's key range are skipped by their statistics.
+    The target is the memory, so there is no watermark to lose late rows to and no state that grows
+    beside it. It is stored by the EVENT_DAY of `time`, and a batch reads only its own days.
     """
 
     def prepare(batch: DataFrame) -> Draft:
-        draft, events = table.draft(), batch.distinct().alias("new")
+        draft, events = table.draft(), batch.withColumn(EVENT_DAY, F.to_date(named(time)))
+        new = events.distinct().alias("new")
         if draft.version.parts:
-            stored = in_key_range(table.read(), batch, key).alias("old")
-            events = events.join(stored, same_key(batch.columns, nulls_match=True), "left_anti")
-        return draft.append(events)
+            days = events.select(F.col(EVENT_DAY).cast("string")).distinct().collect()
+            stored = table.read(draft.version.number, days={day for (day,) in days}).alias("old")
+            new = new.join(stored, same_key(batch.columns, nulls_match=True), "left_anti")
+        return draft.append(new, EVENT_DAY)
 
     keyed = stream.where(named(key).isNotNull())
     return write_stream(keyed, checkpoint, table, prepare, every=every)

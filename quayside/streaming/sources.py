@@ -7,56 +7,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from quayside.frames import as_schema
-from quayside.functions.columns import FILE, named, quoted
-from quayside.functions.parsing import parse
+from quayside.functions.columns import FILE, quoted
 from quayside.scratch import new_folder
-from quayside.sources.csv import csv_options, text_schema, without_stray_crs
 from quayside.sources.files import SourceFolder
 
+_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def csv_stream(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    *,
-    delimiter: str = ",",
-    header: bool = True,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The files that land in a folder, by the rules of `read_csv`, with FILE.
 
-    A file whose header does not match the schema stops the stream rather than being misread.
-    `files_per_batch` takes a backlog in portions, but by the files' times and not by their names.
-    """
-    schema = as_schema(schema)
-    reader = spark.readStream.schema(text_schema(schema.names))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.options(
-        **csv_options(delimiter, header),
-        multiLine=True,
-        enforceSchema=False,
-        # By default Spark skips a new file whose time stamp is a week older than the newest.
-        maxFileAge="36500d",
-    ).csv(path)
-    values = (parse(named(field.name), field.dataType).alias(field.name) for field in schema)
-    rows = SourceFolder(spark, path).rows(text, row="0L")
-    return without_stray_crs(rows, schema.names).select(*values, FILE)
+def landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """FILE for each file that lands in a folder. Reading them is left to the batch readers."""
+    # By default Spark skips a new file whose time stamp is a week older than the newest.
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", "36500d")
+    return SourceFolder(spark, path).rows(reader.load(path), row="0L").select(FILE)
 
 
 def session_for_state(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose streams keep their state in one partition per core.
+    """A copy of the session whose streams keep their state in RocksDB, one partition per core.
 
-    Spark cannot merge small state partitions as it does other shuffles, and saves every one of
-    them after every micro-batch. A shuffle width chosen for large loads would be far too many.
+    State then lies on disk and not on the heap, and a micro-batch saves only its changes. Spark
+    cannot merge small state partitions, so a shuffle width chosen for large loads is far too many.
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
     return session
 
 

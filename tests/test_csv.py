@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quayside import SourceConfig, Target, watch_source
 from quayside.errors import SourceNotFound
 from quayside.frames import as_schema
 from quayside.functions.columns import FILE, MALFORMED, POSITION, data_schema
 from quayside.sources.csv import read_csv
 from quayside.sources.csv_files import Cut, group_files
-from quayside.sources.files import FileRange, SourceFolder
+from quayside.sources.files import FEW_FILES, SourceFolder
 from quayside.sources.text_types import ColumnTypes
 from tests.compare import in_landing_order, tuples_of
 
@@ -40,14 +41,57 @@ def test_nulls_quotes_and_ragged_records(spark, land, header_end, line_end, stri
     ]
 
 
-def test_line_breaks_within_fields_change_only_with_the_files_own_line_ends(spark, land):
+# Each record's bytes, and the row that they stand for.
+PLAIN_RECORDS = {
+    "1,a,b\n": (1, "a", "b"),
+    '2,"c,\\"",d\r\n': (2, 'c,"', "d"),
+    "3,e￿,﷐﷒￿\n": (3, "e￿", "﷐﷒￿"),
+    '\r\n4,"",null\r\n': (4, "", None),
+}
+ALL_RECORDS = PLAIN_RECORDS | {
+    '5,"\r","f\r"\n': (5, "\r", "f\r"),
+    '6,"g\r\nh","i\n"\r\n': (6, "g\r\nh", "i\n"),
+    "7,j\rk,l": (7, "j\rk", "l"),
+}
+
+
+@pytest.mark.parametrize(
+    ("way", "records"),
+    [
+        *((way, ALL_RECORDS) for way in ("whole", "strict", "cut", "cut strict", "many", "stream")),
+        ("cut", PLAIN_RECORDS),
+        ("cut strict", PLAIN_RECORDS),
+    ],
+)
+def test_the_same_bytes_give_the_same_rows_on_every_path(
+    spark, land, warehouse, sources, set_conf, way, records
+):
+    header, columns = "n,x,y\r\n", "n INT, x STRING, y STRING"
+    others = {f"{number}.csv": header for number in range(FEW_FILES if way == "many" else 0)}
+    path = land("in", {"f.csv": header + "".join(records), **others})
+    if "cut" in way:
+        set_conf("spark.sql.files.maxPartitionBytes", 24)
+        (group,) = group_files(SourceFolder(spark, path), ",", by_header=True)
+        assert group.cut is (Cut.LINES if records is PLAIN_RECORDS else Cut.STITCHED)
+    if way == "stream":
+        settings = {"source_type": "csv", "source_path": path, "declared_schema": columns}
+        config = SourceConfig(Target("t"), load_type="append", **settings)
+        watch_source(warehouse, sources, config).awaitTermination()
+        rows = warehouse.table(config.target).read()
+    else:
+        rows = read_csv(spark, path, types=ColumnTypes(columns), strict="strict" in way)
+    sound = rows.where(f"{MALFORMED} IS NULL") if "strict" in way else rows
+    assert tuples_of(sound, "n", "x", "y") == list(records.values())
+
+
+def test_line_breaks_within_fields_are_kept_whatever_the_line_ends(spark, land):
     files = {
         "1.csv": 'text\n"a\r\nb"\n',
         "2.csv": '"text"\r\n"a\r\nb"\r\n',
         "3.csv.gz": gzip.compress(b'text\r\n"a\r\nb"\nc\n'),
     }
     rows = read_csv(spark, land("in", files))
-    assert in_landing_order(rows) == [("a\r\nb",), ("a\nb",), ("a\nb",), ("c",)]
+    assert in_landing_order(rows) == [*[("a\r\nb",)] * 3, ("c",)]
 
 
 def test_a_column_gets_the_first_type_that_fits_all_its_values(spark, land):
@@ -91,9 +135,13 @@ def test_each_file_is_read_by_its_own_header(spark, land):
     assert in_landing_order(rows) == [(1, "x", None), (2, "y", "n"), (3, None, None)]
 
 
-def test_a_header_in_other_letter_case_names_the_same_column(spark, land):
-    rows = read_csv(spark, land("in", {"1.csv": "id,name\n1,x", "2.csv": "NAME,Id\ny,2"}))
-    assert in_landing_order(rows) == [(1, "x"), (2, "y")]
+def test_a_header_in_other_letter_case_names_another_column(spark, land):
+    path = land("in", {"1.csv": "id,tier\n1,x", "2.csv": "Tier,id,tier\ny,2,z"})
+    rows = read_csv(spark, path)
+    assert data_schema(rows).names == ["id", "tier", "Tier~case1"]
+    assert in_landing_order(rows) == [(1, "x", None), (2, "z", "y")]
+    declared = read_csv(spark, path, types=ColumnTypes("tier STRING, ID INT"))
+    assert in_landing_order(declared) == [("x", None), ("z", None)]
 
 
 def test_by_position_only_the_first_header_counts(spark, land):
@@ -150,9 +198,9 @@ def test_the_path_may_be_a_file_or_a_pattern(spark, land, within, names):
     assert tuples_of(read_csv(spark, f"file://{path}/{within}"), FILE) == [(n,) for n in names]
 
 
-def test_a_range_of_file_names(spark, land):
+def test_chosen_file_names(spark, land):
     path = land("in", {f"{number}.csv": f"n\n{number}\n" for number in range(4)})
-    rows = read_csv(spark, path, files=FileRange("0.csv", "2.csv"))
+    rows = read_csv(spark, path, files=frozenset({"1.csv", "2.csv"}))
     assert in_landing_order(rows) == [(1,), (2,)]
 
 

@@ -5,9 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import PythonException
 
-from quayside.functions.columns import data_schema
+from quayside.functions.columns import FILE, MALFORMED, data_schema
 from quayside.sources.excel import read_excel
-from tests.compare import in_landing_order
+from tests.compare import in_landing_order, tuples_of
 from tests.workbooks import workbook
 
 
@@ -39,3 +39,11 @@ def test_a_workbook_without_the_sheet_fails_the_read(spark, land):
     path = land("in", {"1.xlsx": workbook({"Rows": [["id"], [1]]})})
     with pytest.raises(PythonException, match="no sheet named 'Other'"):
         read_excel(spark, path, sheet_name="Other")
+
+
+def test_unreadable_workbooks_can_be_set_aside(spark, land):
+    sound = workbook({"Rows": [["id"], [1]]})
+    files = {"1.xlsx": sound, "2.xlsx": sound[:99], "3.xlsx": workbook({"Other": [["id"], [3]]})}
+    rows = read_excel(spark, land("in", files), sheet_name="Rows", set_aside=True)
+    assert in_landing_order(rows.where(f"{MALFORMED} IS NULL")) == [(1,)]
+    assert tuples_of(rows.where(f"{MALFORMED} IS NOT NULL"), FILE) == [("2.xlsx",), ("3.xlsx",)]

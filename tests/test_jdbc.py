@@ -64,6 +64,13 @@ def test_the_database_applies_the_mark(spark, url):
     assert "*GreaterThan(changed,2024-03-31T07:00)" in plan_of(rows)
 
 
+def test_a_small_increment_spreads_over_all_ranges(spark, url):
+    marks = [Mark("changed", "2024-03-31 04:00:00")]
+    rows = read_jdbc(spark, url, "items", partition_column="id", num_partitions=3, marks=marks)
+    assert tuples_of(rows) == ROWS
+    assert beyond(rows, marks).select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_a_control_row_pulls_what_is_new_and_stores_the_mark(spark, url, warehouse):
     warehouse.control.add(PULL)
     result = run_source(warehouse, Sources(spark, secrets={"CORE_DB_URL": url}), PULL.config_id)

@@ -13,6 +13,7 @@ from tests.compare import in_landing_order, tuples_of
 def test_only_one_complete_object_is_a_record(spark, land):
     broken = ['{"id": 2, "x"', '{"id": 3} tail', '{"id": 4}{"id": 5}', '[{"id": 6}]', "7"]
     broken += ["{'id': 8}", '{"id": 9}}', '{"id": 10, "inner": {"x": 1}']
+    broken += ['{"id": 11},"tags":["a"]', '{"id": 12},0', '{"id": 13}]', '{"id": 14},0]']
     path = land("in", {"f.json": "\n".join([' {"id": 1}\r', "", "  ", *broken])})
     found = read_json_lines(spark, path, "id BIGINT").orderBy(POSITION).collect()
     assert [(row.id, row[MALFORMED]) for row in found] == [(1, None), *((None, b) for b in broken)]
@@ -24,6 +25,12 @@ def test_a_value_that_does_not_fit_is_null_and_spares_the_other_fields(spark, la
     assert in_landing_order(read_json_lines(spark, path, schema)) == [(1, None, None, None)]
 
 
+def test_only_a_string_fits_a_field_that_is_declared_as_text(spark, land):
+    path = land("in", {"f.json": '{"a": {"x": 1}, "b": [1], "c": 7, "d": "{}", "e": ["x", {}]}'})
+    rows = read_json_lines(spark, path, "a STRING, b STRING, c STRING, d STRING, e ARRAY<STRING>")
+    assert in_landing_order(rows) == [(None, None, None, "{}", ["x", None])]
+
+
 def test_times_are_taken_as_written_and_dates_are_not_guessed(spark, land):
     lines = [
         '{"at": "2024-03-31T02:30:00Z", "inner": [{"day": "2024-02-29"}]}',
@@ -64,6 +71,20 @@ def test_pages_give_their_records_in_order_and_a_cut_page_gives_none(spark, land
     assert tuples_of(rows.where(f"{MALFORMED} IS NOT NULL"), FILE) == [("2.json",)]
 
 
+def test_a_bad_element_is_set_aside_alone_and_text_after_a_page_voids_it(spark, land):
+    pages = {
+        "1.json": '{"data": [{"id": 1}, 7, null, "{\\"id\\": 9}", [], {"id": 2}]}',
+        "2.json": '{"data": [{"id": 3}]},"x":1',
+    }
+    rows = read_json_pages(spark, land("in", pages), "data", "data ARRAY<STRUCT<id: INT>>")
+    assert [(row.id, row[MALFORMED]) for row in rows.orderBy(POSITION).collect()] == [
+        (1, None),
+        *((None, text) for text in ("7", "null", '{"id": 9}', "[]")),
+        (2, None),
+        (None, pages["2.json"]),
+    ]
+
+
 def test_pages_without_the_list_are_refused(spark, land):
     with pytest.raises(NothingToLoad, match="items"):
         read_json_pages(spark, land("in", {"1.json": '{"data": [{"id": 1}]}'}), "items")

@@ -1,7 +1,7 @@
 """Audited runs and batches, from files to targets. Broken rows are made up for the tests."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from threading import Barrier
 
 import pytest
@@ -23,7 +23,8 @@ from quayside import (
 from quayside.errors import ConfigError, NothingToLoad, SchemaConflict
 from quayside.functions.columns import landed_by
 from quayside.plans.backlog import append_backlog, merge_backlog
-from quayside.reports.audit import unfinished_runs
+from quayside.reports.audit import run_findings, unfinished_runs
+from quayside.reports.targets import rejections
 from quayside.sources.registry import READERS
 from tests.compare import tuples_of
 
@@ -90,6 +91,7 @@ def test_a_source_without_good_rows_spares_the_target(warehouse, sources, land,
         {"key": ("absent",)},
         {"partition_by": "absent"},
         {"newer_wins": True},
+        {"keep_repeats": True},
         {"filter_by_mark": True},
         {"new_files_only": True},
         {"look_back": "a while"},
@@ -139,6 +141,54 @@ def test_rejected_rows_are_quarantined_with_their_reason(warehouse, sources, lan
     assert tuples_of(quarantine.rows(columns)) == [(None, date(2024, 4, 2)), (1, None)]
 
 
+def test_a_rerun_quarantines_no_record_again(warehouse, sources, land):
+    config = replace(FULL, quarantine=True)
+    land("in", {"f.csv": "id,n\n1,1\n,2\n,2"})
+    first, _ = (run(warehouse, sources, config) for _ in range(2))
+    table = warehouse.table(config.target)
+    assert tuples_of(rejections(table), "file_name", "records") == [("f.csv", 2)]
+    assert tuples_of(Quarantine(table).records(), "run_id") == [(first.run_id,)] * 2
+
+
+def test_a_name_in_other_letter_case_is_a_new_column_and_is_reported(warehouse, sources, land):
+    for number, content in enumerate(["id,tier\n1,a", "id,Tier\n1,b\n1,c", "Tier,tier,id\nd,e,2"]):
+        land("in", {"f.csv": content})
+        run(warehouse, sources, MERGE, batch_id=str(number))
+    assert stored(warehouse) == [(1, "a", "c"), (2, "e", "d")]
+    found = run_findings(warehouse.audit.read(), warehouse.audit.findings.read())
+    columns = ("batch_id", "validation_status", "duplicate_records", "drift_columns")
+    assert tuples_of(found, *columns) == [
+        ("0", "passed", 0, []),
+        ("1", "warning", 1, ["Tier"]),
+        ("2", "passed", 0, []),
+    ]
+
+
+@pytest.mark.parametrize("flag", ["header_flag", "infer_schema", "quarantine"])
+def test_a_flag_that_is_neither_true_nor_false_fails_its_run(warehouse, sources, land, frame, flag):
+    land("in", {"f.csv": "id\n1"})
+    warehouse.control.add(FULL)
+    warehouse.control.upsert(frame(f"config_id BIGINT, {flag} STRING", (1, "N")))
+    assert flag in str(run_source(warehouse, sources, 1).error)
+
+
+def test_long_keys_merge_only_with_a_warning_and_not_under_wide_types(
+    warehouse, sources, land, caplog
+):
+    keys = [5 * 10**19 + 1, 5 * 10**19 + 2]
+    land("in", {"f.csv": f"id,ok,at\n{keys[0]},TRUE,2024-03-31T02:30:00.5\n{keys[1]},false,"})
+    run(warehouse, sources, FULL)
+    assert "the key id of local.bronze.items is a double" in caplog.text
+
+    run(warehouse, sources, replace(FULL, wide_types=True))
+    land("in", {"f.csv": "id,ok\n7,"})
+    run(warehouse, sources, replace(MERGE, wide_types=True))
+    time = datetime(2024, 3, 31, 2, 30, 0, 500_000)
+    assert stored(warehouse) == [(7, None, None), (keys[0], True, time), (keys[1], False, None)]
+    types = [data_type for _, data_type in warehouse.table(FULL.target).read().dtypes]
+    assert types == ["decimal(20,0)", "boolean", "timestamp_ntz"]
+
+
 def test_a_mark_that_only_records_follows_the_latest_load(warehouse, sources, land):
     warehouse.control.add(replace(MERGE, marks=(Mark("n", "50"),)))
     for content, mark in (("id,n\n1,9", "9"), ("id,n\n2,", "9"), ("id\n3", "9")):
@@ -172,12 +222,12 @@ def test_a_restore_takes_the_mark_back_so_that_undone_rows_load_again(warehouse,
 
 
 @pytest.mark.parametrize("name", ["{}.csv", "day={}/export.csv"])
-def test_new_files_only_reads_each_file_once(warehouse, sources, land, name):
+def test_new_files_only_reads_each_file_once_however_late(warehouse, sources, land, name):
     config = replace(APPEND, new_files_only=True)
-    for id_ in (1, 2, 2):
+    for id_ in (2, 3, 3, 1, 1):
         land("in", {name.format(id_): f"id\n{id_}"})
         assert run(warehouse, sources, config).status == "success"
-    assert [row[0] for row in stored(warehouse)] == [1, 2]
+    assert [row[0] for row in stored(warehouse)] == [1, 2, 3]
 
 
 def test_a_failure_stops_no_other_run_and_is_raised_at_the_end(

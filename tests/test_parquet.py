@@ -3,7 +3,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quayside.sources.files import FileRange
 from quayside.sources.parquet import read_parquet
 from tests.compare import in_landing_order
 
@@ -14,5 +13,5 @@ def test_files_with_different_columns_read_as_one_table_in_landing_order(spark,
 
     rows = read_parquet(spark, str(tmp_path))
     assert in_landing_order(rows) == [(2, "a", None), (1, "b", None), (0, None, [0.5])]
-    newer = read_parquet(spark, str(tmp_path), "id BIGINT", FileRange(after="1.parquet"))
+    newer = read_parquet(spark, str(tmp_path), "id BIGINT", frozenset({"2.parquet"}))
     assert in_landing_order(newer) == [(0,)]

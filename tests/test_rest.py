@@ -8,9 +8,8 @@ import pytest
 
 from quayside import SourceConfig, Sources, Target
 from quayside.errors import LoadError, NothingToLoad
-from quayside.functions.columns import FILE, MALFORMED
 from quayside.sources import rest
-from tests.compare import in_landing_order, tuples_of
+from tests.compare import in_landing_order
 
 URL = "https://desk.example/tickets"
 
@@ -38,22 +37,48 @@ def test_a_control_row_reads_all_pages_in_order_with_its_token(spark):
     assert in_landing_order(rows) == [(number,) for number in range(24)]
 
 
-def test_an_empty_page_ends_the_resource_and_a_cut_one_does_not(spark):
-    fetch = service(page(1), page(2)[:-5], page(3), page(), page(4))
-    rows = rest.read_api(spark, URL, schema="data ARRAY<STRUCT<id: INT>>", fetch=fetch)
-    assert in_landing_order(rows.where(f"{MALFORMED} IS NULL")) == [(1,), (3,)]
-    assert tuples_of(rows.where(f"{MALFORMED} IS NOT NULL"), FILE) == [("page 2",)]
+def read(spark, fetch: rest.Fetch):
+    return rest.api_records(rest.fetch_responses(spark, URL, fetch=fetch))
+
+
+def test_an_empty_page_ends_nothing(spark):
+    fetch = service(page(1), page(), page(3), page(), page(), page(4))
+    assert in_landing_order(read(spark, fetch)) == [(1,), (3,), (4,)]
+
+
+def test_a_service_that_answers_with_empty_pages_for_ever_is_left(spark):
+    full, blank = page(1), page()
+    rows = read(spark, lambda url, headers: full if url.endswith("=1") else blank)
+    assert in_landing_order(rows) == [(1,)]
+
+
+@pytest.mark.parametrize("body", ['{"error": "busy"}', page(2)[:-5], None])
+def test_a_page_without_a_sound_answer_fails_the_read(spark, body):
+    with pytest.raises(LoadError, match="page 2 has no answer"):
+        read(spark, service(page(1), body, page(3)))
+
+
+def test_of_recorded_responses_the_first_sound_one_for_the_token_counts(frame):
+    answers = [("old", 200, page(1)), ("new", 500, page(2)), ("new", 200, page(3) + "x")]
+    answers += [("new", 200, page(4)), ("new", 200, page(5))]
+    recording = frame(
+        "source_path STRING, page INT, response_no INT, token STRING, http_status INT, body STRING",
+        *(("tickets", 1, number, *answer) for number, answer in enumerate(answers)),
+        ("other", 2, 0, "new", 500, ""),
+    )
+    responses = rest.recorded_responses(recording, "tickets", "new")
+    assert in_landing_order(rest.api_records(responses)) == [(4,)]
 
 
 def test_a_resource_without_pages_has_nothing_to_load(spark):
     with pytest.raises(NothingToLoad):
-        rest.read_api(spark, URL, fetch=service())
+        read(spark, service())
 
 
 def test_a_service_that_ignores_the_page_number_is_not_asked_for_ever(spark):
     body = page(1)
     with pytest.raises(LoadError, match="no new readable page"):
-        rest.read_api(spark, URL, fetch=lambda url, headers: body)
+        read(spark, lambda url, headers: body)
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from quayside import SourceConfig, Target, watch_source
 from quayside.errors import ConfigError
 from quayside.storage.draft import Draft
-from quayside.streaming.loads import append_keyed_rows, append_new_events
+from quayside.streaming.loads import append_new_events
 from quayside.streaming.monitors import count_arrivals, watch_runs
 from quayside.streaming.sources import session_for_state
 from tests.compare import tuples_of
@@ -76,35 +77,42 @@ def test_a_watched_file_is_appended_once_although_its_batch_runs_twice(warehouse
     assert tuples_of(warehouse.table(WATCHED.target).read()) == [(1, "a")]
 
 
-def test_a_file_with_other_columns_stops_the_stream_rather_than_being_misread(
-    warehouse, sources, land
-):
+def test_a_watched_file_is_read_by_its_own_header(warehouse, sources, land):
     land("in", {"1.csv": "text,id\n7,1"})
-    with pytest.raises(StreamingQueryException):
-        watch_source(warehouse, sources, WATCHED).awaitTermination()
-    assert not warehouse.table(WATCHED.target).exists()
+    watch_source(warehouse, sources, WATCHED).awaitTermination()
+    assert tuples_of(warehouse.table(WATCHED.target).read()) == [(1, "7")]
 
 
-@pytest.mark.parametrize("settings", [{"declared_schema": None}, {"load_type": "full"}], ids=str)
+@pytest.mark.parametrize("settings", [{"source_type": "jdbc"}, {"load_type": "full"}], ids=str)
 def test_sources_that_cannot_be_watched(warehouse, sources, settings):
     with pytest.raises(ConfigError):
         watch_source(warehouse, sources, replace(WATCHED, **settings))
 
 
 @pytest.mark.usefixtures("stop_after_next_write")
-def test_keyed_rows_are_appended_once_and_the_others_counted(deliver, table):
+def test_keyed_rows_are_appended_once_and_the_others_counted(warehouse, sources, land):
+    config = replace(WATCHED, keep_repeats=True)
+    land("in", {"1.csv": "id,text\n1,a\n1,a"})
     with pytest.raises(StreamingQueryException):
-        deliver(append_keyed_rows, "id INT", (1,), (1,), key="id")
-    query = deliver(append_keyed_rows, "id INT", (2,), (None,), key="id")
-    assert tuples_of(table.read()) == [(1,), (1,), (2,)]
-    assert query.lastProgress.observedMetrics["gate"].rejected_count == 1
+        watch_source(warehouse, sources, config).awaitTermination()
+    land("in", {"2.csv": "id,text\n2,b\n,c"})
+    watch_source(warehouse, sources, config).awaitTermination()
+    assert tuples_of(warehouse.table(config.target).read(), "id") == [(1,), (1,), (2,)]
+    successes = warehouse.audit.read().where("status = 'success'")
+    assert tuples_of(successes, "records_inserted", "rejected_records") == [(1, 1), (2, 0)]
+
 
+def test_an_event_sent_again_is_stored_once_and_other_days_are_not_read(deliver, table):
+    columns, old = "id INT, at TIMESTAMP_NTZ, kind STRING", NOON - timedelta(days=400)
+    first = [(1, None, None), (1, None, None), (2, old, "a"), (9, NOON, "a"), (None, NOON, "a")]
+    deliver(append_new_events, columns, *first, key="id", time="at")
 
-def test_an_event_sent_again_is_stored_once(deliver, table):
-    columns = "id INT, kind STRING"
-    deliver(append_new_events, columns, (1, None), (1, None), (9, "a"), (None, "a"), key="id")
-    deliver(append_new_events, columns, (1, None), (1, ""), key="id")
-    assert tuples_of(table.read()) == [(1, None), (1, ""), (9, "a")]
+    (spared,) = Path(table.path).glob(f"_data/*/*={NOON.date()}/*.parquet")
+    content = spared.read_bytes()
+    spared.write_bytes(b"made unreadable for the test")
+    deliver(append_new_events, columns, *first[1:3], (1, None, ""), key="id", time="at")
+    spared.write_bytes(content)
+    assert tuples_of(table.read(), "id", "kind") == [(1, None), (1, ""), (2, "a"), (9, "a")]
 
 
 @pytest.mark.usefixtures("stop_after_next_write")
@@ -129,11 +137,13 @@ def test_a_run_is_hung_until_its_closing_record_comes(deliver, table):
         assert tuples_of(table.read().where("alert IS NOT NULL"), "run_id", "alert") == alerts
 
 
-def test_a_session_for_state_differs_only_in_its_shuffle_width(spark, set_conf):
+def test_a_session_for_state_differs_only_in_its_store_and_shuffle_width(spark, set_conf):
     width = "spark.sql.shuffle.partitions"
     set_conf(width, 5000)
     set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
     cores = str(spark.sparkContext.defaultParallelism)
-    assert session_for_state(spark).conf.getAll == spark.conf.getAll | {width: cores}
+    changed = dict(session_for_state(spark).conf.getAll.items() - spark.conf.getAll.items())
+    assert changed.pop(width) == cores and all(".stateStore." in name for name in changed)
+    assert "RocksDB" in changed["spark.sql.streaming.stateStore.providerClass"]
     assert spark.conf.get(width) == "5000"
     assert SparkSession.active().conf.get(width) == "5000"

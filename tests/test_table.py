@@ -8,11 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quayside import Table
+from quayside import SourceConfig, Table, Target, load
 from quayside.errors import ConcurrentWrite, ConfigError, SchemaConflict
 from quayside.functions.times import utc_now
 from quayside.reports.targets import version_changes
-from quayside.storage import draft
 from tests.compare import plan_of, tuples_of
 
 PAIR = "id BIGINT, text STRING"
@@ -83,38 +82,30 @@ def test_a_type_that_cannot_widen_is_refused(table, frame):
         table.append(frame("id STRING", ("x",)))
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30])
-def test_merging_gives_the_same_rows_for_small_and_large_tables(
-    table, frame, monkeypatch, small_table_bytes
-):
-    monkeypatch.setattr(draft, "WHOLE_REWRITE_BYTES", small_table_bytes)
+def test_merging_a_batch_twice_gives_the_same_rows(table, frame):
     table.merge(frame("id BIGINT, text STRING, own INT", (1, "a", 1), (2, "b", 2)), ["id"])
     for _ in range(2):
         table.merge(frame("id BIGINT, text STRING, new INT", (2, None, 7), (3, "c", 8)), ["id"])
         assert tuples_of(table.read()) == [(1, "a", 1, None), (2, None, 2, 7), (3, "c", None, 8)]
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30])
-def test_a_merge_updates_every_appended_copy(table, frame, monkeypatch, small_table_bytes):
-    monkeypatch.setattr(draft, "WHOLE_REWRITE_BYTES", small_table_bytes)
+def test_a_merge_updates_every_appended_copy(table, frame):
     for _ in range(2):
         table.append(frame(PAIR, (None, "a"), (1, "a")))
     table.merge(frame(PAIR, (1, "b"), (2, "b")), ["id"])
     assert tuples_of(table.read()) == [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (2, "b")]
 
 
-def test_a_merge_into_a_sorted_table_leaves_other_key_ranges_alone(table, frame, spark, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    table.replace(spark.range(800).withColumn("text", F.lit("old")), unique_key=["id"])
-    table.compact(sort_by_key=True)
-    before = files_of(table)
-    table.merge(frame(PAIR, (799, "new"), (800, "new")), ["id"])
-    assert len(before) == 8 and len(before - files_of(table)) == 1
-    assert tuples_of(table.read().groupBy("text").count()) == [("new", 2), ("old", 799)]
-    assert tuples_of(version_changes(table, ["id"], since=2)) == [
-        (799, "changed", ["text"]),
-        (800, "added", ["text"]),
-    ]
+def test_updating_the_newest_keys_leaves_nine_tenths_of_the_files_alone(table, spark):
+    config = SourceConfig(Target("t"), load_type="incremental", key=("id",))
+    load(spark.range(200_000).withColumn("text", F.lit("old")), table, config)
+    for text in ("new", "newer"):
+        before = files_of(table)
+        load(spark.range(199_800, 200_001).withColumn("text", F.lit(text)), table, config)
+        assert len(before & files_of(table)) >= 0.9 * len(before)
+    assert tuples_of(table.read().groupBy("text").count()) == [("newer", 201), ("old", 199_800)]
+    changes = version_changes(table, ["id"], since=1).groupBy("change").count()
+    assert tuples_of(changes) == [("added", 1), ("changed", 200)]
 
 
 def test_a_merge_moves_rows_between_dates_and_spares_other_dates(table, frame):
@@ -166,8 +157,7 @@ def test_compacting_leaves_few_files_and_frees_the_old_folders(table, spark):
     assert len(unused) == 2 and not any(Path(f).name in min(files_of(table)) for f in unused)
 
 
-def test_paths_with_spaces_and_pattern_signs(spark, tmp_path, frame, monkeypatch):
-    monkeypatch.setattr(draft, "WHOLE_REWRITE_BYTES", 0)
+def test_paths_with_spaces_and_pattern_signs(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path / "odd [name] {1}* %20"))
     table.append(frame(PAIR, (1, "a"), (2, "b")))
     table.merge(frame(PAIR, (2, "c")), ["id"])

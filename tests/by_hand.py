@@ -129,7 +129,11 @@ def active_sources(data_dir: str) -> list[Source]:
         parsed = [csv_records(text, source.setting("delimiter", ",")) for text in files.values()]
         has_header = source.setting("header_flag") != "false"
         names = parsed[0][0] if has_header else [f"_c{n}" for n in range(len(parsed[0][0]))]
-        texts = [dict(zip(names, record)) for file in parsed for record in file[has_header:]]
+        texts = [
+            dict(zip(file[0] if has_header else names, record))
+            for file in parsed
+            for record in file[has_header:]
+        ]
         infers = source.setting("infer_schema") != "false"
         for name in names:
             source.types[name] = inferred_type([t.get(name) for t in texts]) if infers else "string"

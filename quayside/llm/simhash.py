@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quayside.frames import union_all
-from quayside.llm.common.arrays import groups, hash_order, ranges, row_hashes, runs, starts_of
+from quayside.llm.common.arrays import hash_order, ranges, row_hashes, runs, starts_of
 from quayside.llm.common.components import LINK_SCHEMA, component_ids, contracted
 from quayside.llm.common.documents import KEY, KEY_SCHEMA, texts, unwrapped, wrapped
 from quayside.llm.common.words import raw_bytes, split_words, text_slices
@@ -147,25 +147,37 @@ def _emit_variants(
             variants = (origins[start : start + step, None] ^ ball.masks).ravel()
             buckets = (row_hashes(variants) >> 32) * np.uint64(n_buckets) >> 32
             chosen = np.flatnonzero((buckets >= wanted.start) & (buckets < wanted.stop))
-            variants, flips = variants[chosen], (chosen % len(ball.masks)).astype(np.uint16)
-            packed = [
-                {"bucket": bucket, "variants": variants[at].tobytes(), "flips": flips[at].tobytes()}
-                for bucket, at in groups(buckets[chosen])
-            ]
-            if packed:
-                yield pa.RecordBatch.from_pylist(packed)
+            narrow = buckets[chosen].astype(np.min_scalar_type(n_buckets))
+            chosen = chosen[np.argsort(narrow, kind="stable")]
+            starts, _ = runs(buckets[chosen])
+            yield pa.record_batch(
+                {
+                    "bucket": buckets[chosen[starts]].view(np.int64),
+                    "variants": _packed(variants[chosen], starts),
+                    "flips": _packed((chosen % len(ball.masks)).astype(np.uint16), starts),
+                }
+            )
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each start to the next."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _link_buckets(batches: Iterable[pa.RecordBatch], ball: _Ball) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    by_bucket = groupby(rows, key=lambda row: row[0].as_py())
+    parts = (rows.slice(*run) for rows in batches for run in zip(*runs(rows["bucket"].to_numpy())))
+    by_bucket = groupby(parts, key=lambda part: part["bucket"][0].as_py())
     return contracted(_link_bucket(list(blocks), ball) for _, blocks in by_bucket)
 
 
-def _link_bucket(blocks: list[tuple], ball: _Ball) -> pa.RecordBatch:
+def _link_bucket(blocks: list[pa.RecordBatch], ball: _Ball) -> pa.RecordBatch:
     """Link the fingerprints that meet at a variant to the one nearest to it, not to each other."""
-    variants = np.frombuffer(b"".join(block[1].as_py() for block in blocks), np.uint64)
-    flips = np.frombuffer(b"".join(block[2].as_py() for block in blocks), np.uint16)
+    variants, flips = (
+        np.concatenate([raw_bytes(block[name])[0] for block in blocks]).view(kind)
+        for name, kind in (("variants", np.uint64), ("flips", np.uint16))
+    )
     order = hash_order(row_hashes(variants))
     _, sizes = runs(variants[order])
     order = order[np.repeat(sizes > 1, sizes)]

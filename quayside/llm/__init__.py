@@ -2,6 +2,7 @@
 
 Documents are rows with an integer `doc_id` and a `text`. A null text counts as empty, a null id
 is an id like any other, and further columns are ignored or passed through, whatever their names.
+Texts of any length are processed whole, and a table without rows gives a result without rows.
 """
 
 import sys

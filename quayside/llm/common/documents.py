@@ -33,7 +33,7 @@ def uniform(*columns: Column | str, seed: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int, seed: int = 0) -> DataFrame:
-    """At most `limit` rows, drawn evenly by a hash of the columns `by`; all if there are no more."""
+    """At most `limit` rows, drawn by a hash of the columns `by`; all of a smaller table."""
     draw = uniform(*by, seed=seed)
     surplus = 1.1 * limit + 100
     return rows.filter(draw < surplus / max(rows.count(), 1)).orderBy(draw).limit(limit)

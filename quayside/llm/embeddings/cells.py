@@ -57,9 +57,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     count = min(count, len(centres))
     half_norms = (centres**2).sum(axis=1) / 2
     parts = np.array_split(points, 1 + len(points) * len(centres) // _SCORES_AT_ONCE)
-    return np.vstack(
-        [np.argpartition(half_norms - part @ centres.T, count - 1)[:, :count].copy() for part in parts]
-    )
+    ranked = (np.argpartition(half_norms - part @ centres.T, count - 1) for part in parts)
+    return np.vstack([order[:, :count].copy() for order in ranked])
 
 
 def _k_means(points: np.ndarray, k: int, steps: int = 6) -> np.ndarray:

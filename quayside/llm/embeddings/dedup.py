@@ -11,15 +11,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.frames import empty
+from quayside.llm.common.arrays import runs
 from quayside.llm.common.components import component_ids, star_links
 from quayside.llm.common.documents import bounded_sample
 from quayside.llm.common.workspace import Workspace, stored
@@ -61,12 +62,13 @@ def embedding_duplicates(
 
     n_links counts the other rows linked directly, and component_id is the smallest id reachable.
     Equal vectors, and so repeated rows, are always linked. Vectors of different lengths never are,
-    nor any that is null, empty or zero or has a null or non-finite component. A null id is not kept.
+    nor any that is null, empty or zero or has a null or non-finite component. No null id is kept.
     """
     vector = F.col("embedding").cast("array<double>")
-    usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    usable = F.forall(vector, lambda x: F.abs(x) < inf) & F.exists(vector, lambda x: x != 0)
     digest = F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
-    rows = vectors.select(F.col("vec_id").cast("long"), digest.alias("digest"), vector.alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long"), digest, vector)
+    rows = rows.toDF("vec_id", "digest", "vector")
     with Workspace(vectors.sparkSession, "embeddings") as work:
         nodes = work.table(
             rows.filter(F.col("digest").isNotNull())
@@ -104,9 +106,11 @@ def _audited_links(
     sample = bounded_sample(nodes, ["digest"], index.sample_size).select("vector").toArrow()
     truth = work.table(_true_link_counts(nodes, min_cosine, index.audit_size))
     for _ in range(index.attempts):
-        cells = Cells.fit(unit_rows(sample[0]), ceil(2 * index.overlap * n_nodes / index.shard_size))
+        n_cells = ceil(2 * index.overlap * n_nodes / index.shard_size)
+        cells = Cells.fit(unit_rows(sample[0]), n_cells)
         shards = work.table(_shards(nodes, cells, index, work))
-        found = work.table(_search(shards, work.table(_united_graph(shards, index)), min_cosine, index))
+        graph = work.table(_united_graph(shards, index))
+        found = work.table(_search(shards, graph, min_cosine, index.beam))
         if (recall := _recall(truth, found)) >= index.min_recall:
             return found, recall
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
@@ -140,11 +144,12 @@ def _united_graph(shards: DataFrame, index: IndexSettings) -> DataFrame:
         lists = pa.ListArray.from_arrays(bounds, shard["node"].to_numpy()[targets])
         return pa.table({"node": shard["node"], "near": lists})
 
-    built = _spread(shards, "width", "cell", "part").applyInArrow(build, "node long, near array<long>")
-    return built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    by_shard = _spread(shards, "width", "cell", "part")
+    united = F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")
+    return by_shard.applyInArrow(build, "node long, near array<long>").groupBy("node").agg(united)
 
 
-def _search(shards: DataFrame, graph: DataFrame, min_cosine: float, index: IndexSettings) -> DataFrame:
+def _search(shards: DataFrame, graph: DataFrame, min_cosine: float, beam: int) -> DataFrame:
     """Each part of a cell is searched by its own nodes and by those of every earlier part."""
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     visits = (
@@ -153,11 +158,11 @@ def _search(shards: DataFrame, graph: DataFrame, min_cosine: float, index: Index
         .withColumns({"asking": F.least("part", "other"), "asked": F.greatest("part", "other")})
     )
     return _spread(visits, "width", "cell", "asking", "asked").applyInArrow(
-        lambda rows: _search_part(rows, min_cosine, index.beam), _FOUND_SCHEMA
+        lambda rows: _search_part(rows, min_cosine, beam), _FOUND_SCHEMA
     )
 
 
-def _spread(rows: DataFrame, *keys: str):
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     """Groups are small in bytes but costly, so adaptive execution must not merge their tasks."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *keys).groupBy(*keys)
@@ -166,7 +171,22 @@ def _spread(rows: DataFrame, *keys: str):
 def _search_part(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     """For every linked node the rows it is linked to here, and one link to keep them connected."""
     rows = rows.sort_by([("part", "descending"), ("node", "ascending")])
-    nodes, parts, points = rows["node"].to_numpy(), rows["part"].to_numpy(), unit_rows(rows["vector"])
+    nodes, (low, high) = rows["node"].to_numpy(), _verified_pairs(rows, min_cosine, beam)
+    counted = _first_shared_cell(rows, low, high)
+    copies, n_links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+    np.add.at(n_links, low[counted], copies[high[counted]])
+    np.add.at(n_links, high[counted], copies[low[counted]])
+    stars = star_links(low, high)
+    parents = np.arange(len(rows))
+    parents[stars["node"]] = stars["parent"]
+    is_root = parents == np.arange(len(rows))
+    found = {"node": nodes, "n_links": n_links, "parent": pa.array(nodes[parents], mask=is_root)}
+    return pa.table(found).filter((n_links > 0) | ~is_root)
+
+
+def _verified_pairs(rows: pa.Table, min_cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each link once, as its lower and higher row. The rows of the asked part come first."""
+    parts, points = rows["part"].to_numpy(), unit_rows(rows["vector"])
     n_asked = int((parts == rows["asked"][0].as_py()).sum())
     asking = np.flatnonzero(parts == rows["asking"][0].as_py())
     pairs = [np.zeros(0, np.int64)]
@@ -178,19 +198,10 @@ def _search_part(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
             starts = np.column_stack([starts, asking])
         for query, node in graph.range_search(queries, starts, min_cosine - _SLACK):
             low, high = np.minimum(asking[query], node), np.maximum(asking[query], node)
-            verified = (low != high) & (np.einsum("ij,ij->i", points[low], points[high]) >= min_cosine)
-            pairs.append(low[verified] * len(rows) + high[verified])
-    low, high = np.divmod(np.unique(np.concatenate(pairs)), len(rows))
-    counted = _first_shared_cell(rows, low, high)
-    copies, n_links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
-    np.add.at(n_links, low[counted], copies[high[counted]])
-    np.add.at(n_links, high[counted], copies[low[counted]])
-    stars = star_links(low, high)
-    parents = np.arange(len(rows))
-    parents[stars["node"]] = stars["parent"]
-    is_root = parents == np.arange(len(rows))
-    found = {"node": nodes, "n_links": n_links, "parent": pa.array(nodes[parents], mask=is_root)}
-    return pa.table(found).filter((n_links > 0) | ~is_root)
+            cosines = np.einsum("ij,ij->i", points[low], points[high])
+            pairs.append((low * len(rows) + high)[(low != high) & (cosines >= min_cosine)])
+    found = np.sort(np.concatenate(pairs))
+    return np.divmod(found[runs(found)[0]], len(rows))
 
 
 def _neighbours_within(shard: pa.Table) -> np.ndarray:

@@ -91,7 +91,7 @@ class Graph:
                 reached[np.repeat(rows, degrees[nodes]), onward] = True
 
     def pruned(self, nodes: np.ndarray, candidates: np.ndarray, alpha: float) -> np.ndarray:
-        """Keep the nearest candidate, drop those `alpha` times nearer to it than to the node; repeat."""
+        """Keep candidates, nearest first, unless `alpha` times nearer to one already kept."""
         degree = self.neighbours.shape[1]
         result = np.full((len(nodes), degree), NONE)
         for first in range(0, len(nodes), _PRUNED_AT_ONCE):

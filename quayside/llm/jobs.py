@@ -128,9 +128,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, as plain text."""
-    return extract_main_text(table(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_tokens"
-    )
+    extracted = extract_main_text(table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_repeated_tokens")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -139,9 +139,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     """Trained on the documents that `labels` covers, whose stated language counts as checked."""
-    checked = table(spark, data_dir, "labels").select("doc_id")
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.col("lang").alias("domain"))
-    return train_domain_classifier(docs.join(checked, "doc_id", "semi"), list(LANGUAGE_WEIGHTS))
+    docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
+    checked = docs.join(labels, "doc_id", "semi").selectExpr("doc_id", "text", "lang AS domain")
+    return train_domain_classifier(checked, list(LANGUAGE_WEIGHTS))
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 Spark counts the n-grams of the whole corpus into sorted hash arrays in a shared folder. Workers map
-those into memory, so that scoring needs no shuffle. The smoothing is that of Chen and Goodman (1998).
+those into memory, so that scoring needs no shuffle. The smoothing is Chen and Goodman's (1998).
 """
 
 from quayside.llm.language_model.counting import train_language_model

@@ -27,6 +27,7 @@ from quayside.llm.language_model.model import (
     token_stream,
 )
 from quayside.llm.language_model.tallies import (
+    ARROW_BLOCK_SCHEMA,
     BLOCK_SCHEMA,
     ROWS_AT_ONCE,
     Tally,
@@ -58,7 +59,8 @@ def train_language_model(
     (home / "_STARTED").create(b"")
 
     def table(name: str, rows: int, width: int, key_bits: int = 32) -> HashArrays:
-        return HashArrays(f"{home.uri()}/{name}", (rows // shard_rows).bit_length(), width, key_bits)
+        shard_bits = (rows // shard_rows).bit_length()
+        return HashArrays(f"{home.uri()}/{name}", shard_bits, width, key_bits)
 
     n_texts, n_bytes = corpus.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     vocabulary = table("words", (n_bytes or 0) // _TEXT_BYTES_PER_VOCABULARY_ROW, 2, key_bits=64)
@@ -72,7 +74,8 @@ def train_language_model(
         count = partial(_gram_blocks, vocabulary=vocabulary, grams=grams)
         blocks = corpus.mapInArrow(count, BLOCK_SCHEMA)
         for k in reversed(range(order)):
-            blocks = _by_shard(blocks, grams[k], partial(_store_grams, lower=grams[:k]), BLOCK_SCHEMA)
+            store = partial(_store_grams, lower=grams[:k])
+            blocks = _by_shard(blocks, grams[k], store, BLOCK_SCHEMA)
         work.table(blocks)
 
     summaries = _summaries(spark, grams)
@@ -154,7 +157,7 @@ def _store_grams(
     hashes, tally = from_blocks(blocks, n_keys=len(lower) + 1, n_counts=table.width).summed()
     table.write(shard, hashes, tally.counts)
     if not lower:
-        return pa.schema({"shard": pa.int64(), "block": pa.binary()}).empty_table()
+        return ARROW_BLOCK_SCHEMA.empty_table()
     seen = tally.counts[0] > 0
     keys, count = [column[seen] for column in tally.keys], tally.counts[0][seen]
     zero = np.zeros(len(count), np.uint8)

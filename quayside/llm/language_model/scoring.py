@@ -37,14 +37,15 @@ def _score(batches: Iterable[pa.RecordBatch], tables: Tables) -> Iterator[pa.Rec
         words, hashes = hashed_words(batch["text"])
         ids, uses = vocabulary(row_hashes(hashes))
         n_tokens = words.counts + 1
-        smoothed = np.bincount(words.owners(), np.log10(uses + 1)[words.codes], len(batch))
+        of_words = np.bincount(words.owners(), np.log10(uses + 1)[words.codes], len(batch))
+        smoothed = of_words + np.log10(tables.n_texts + 1)
         chances = _probabilities(*token_stream(words, ids, tables.order), grams, tables)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": n_tokens,
                 "n_known": words.total(uses > 0) + (tables.n_texts > 0),
-                "unigram_score": smoothed + np.log10(tables.n_texts + 1) - n_tokens * smoothed_total,
+                "unigram_score": smoothed - n_tokens * smoothed_total,
                 "score": np.add.reduceat(np.log10(chances), starts_of(n_tokens)),
             }
         )

@@ -13,6 +13,7 @@ from quayside.llm.common.arrays import groups, hash_order, row_hashes, runs
 from quayside.llm.language_model.hash_arrays import HashArrays
 
 BLOCK_SCHEMA = "shard long, block binary"
+ARROW_BLOCK_SCHEMA = pa.schema({"shard": pa.int64(), "block": pa.binary()})
 ROWS_AT_ONCE = 1_200_000
 
 
@@ -69,7 +70,7 @@ def to_blocks(tally: Tally, table: HashArrays) -> pa.RecordBatch:
         columns[0] = np.diff(columns[0], prepend=columns[0].dtype.type(0))
         shards.append(shard)
         blocks.append(_packed(columns, compressor))
-    return pa.record_batch({"shard": pa.array(shards, "int64"), "block": pa.array(blocks, "binary")})
+    return pa.record_batch([shards, blocks], ARROW_BLOCK_SCHEMA)
 
 
 def from_blocks(blocks: pa.ChunkedArray, n_keys: int, n_counts: int) -> Tally:

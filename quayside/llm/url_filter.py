@@ -94,7 +94,9 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.filter((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
 
 
-def seed_hosts(hosts: DataFrame, rules: Sequence[UrlRule], blocked_words: Sequence[str]) -> DataFrame:
+def seed_hosts(
+    hosts: DataFrame, rules: Sequence[UrlRule], blocked_words: Sequence[str]
+) -> DataFrame:
     """Distinct (host, trusted). Hosts are seeds by the rule for their front page, or by name.
 
     One of `blocked_words`, between dots or hyphens, makes a host a blocked seed whatever the rules.
@@ -128,8 +130,8 @@ def propagate(
             leaving = work.table(arriving.join(degrees, sender).select(*sender, shared))
             if leaving.isEmpty():
                 break
-            received = ways.join(leaving, sender).groupBy("trusted", F.col("receiver").alias("host"))
-            arriving = work.table(received.agg(F.sum("mass").alias("mass")))
+            received = ways.join(leaving, sender).groupBy("trusted", "receiver").sum("mass")
+            arriving = work.table(received.toDF(*sender, "mass"))
             arrived = arrived.union(arriving)
             work.drop(leaving)
         kept = (1 - damping) * F.col("mass")

@@ -48,7 +48,7 @@ def test_a_mix_without_repeats_shrinks_to_its_scarcest_domain(documents, classif
 
 
 def test_rows_are_repeated_as_drawn_and_an_unwanted_domain_goes(documents, classifier, rows):
-    docs = documents(rows)
+    docs = documents([*rows[:200], rows[9], (None, None)])
     rates = mixing_rates(docs, classifier, {"south": 1, "west": 1})
     mixed, expected = apply_rates(docs, rates), Counter()
     for row in rates.collect():

@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept, and all but the last return documents.
+Each stage takes what the one before it kept, and all but the last return documents with all their
+columns, whatever these are named. A null text counts as empty, and no rows in give no rows out.
 """
 
 from __future__ import annotations
@@ -17,28 +18,28 @@ from quayside.llm.simhash import drop_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, among them all null and empty texts."""
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of exact and near copies, keep the document with the smallest id."""
+    """Of every group of copies, near copies and repeated rows, keep one with the smallest id."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still repeat, dropping documents that hold nothing else."""
+    """Cut out the passages that still repeat, dropping the documents that lose all their text."""
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest mix with the target weights that repeats no document."""
+    """Draw the largest mix with the target weights that repeats no document. Empty ones stay."""
     classifier = jobs.language_classifier(spark, sf_dir)
     return apply_rates(docs, mixing_rates(docs, classifier, jobs.LANGUAGE_WEIGHTS, max_rate=1))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a sequence."""
+    """Give every piece of every row its place in a sequence. An empty text is one end token."""
     return jobs.packing_plan(docs)
 
 

@@ -5,22 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from quayside.llm.common.arrays import ranges
 from quayside.llm.common.documents import texts
-from quayside.llm.common.words import Words, raw_bytes, text_slices
-
-ID_BYTES = 4
-_REMEMBERED_WORDS = 1_300_000
-_ENCODED_AT_ONCE = 2_000
+from quayside.llm.common.words import text_slices
+from quayside.llm.packing.encoding import TextEncoder, WordEncoder
 
 
 def cut_pieces(
@@ -31,56 +25,29 @@ def cut_pieces(
     A document is its ids followed by `end_id`, so a null or empty text is one token. Only those
     longer than `capacity` are cut, into full pieces and a rest. Repeated rows each give pieces.
 
-    Set `by_word` if no token of the tokenizer depends on anything beyond white space. Workers then
-    encode each distinct word once, which is about ten times faster.
+    Set `by_word` if the tokenizer drops white space and starts afresh there, and also between a
+    letter and a punctuation mark. Workers then encode each distinct word once, which is about ten
+    times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {} if by_word else None))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "by_word": by_word})
     task = partial(_cut, shared=shared, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts(docs).select("doc_id", "text").mapInArrow(task, schema)
 
 
-class _Encoder:
-    """A tokenizer and the ids of known words, which as a broadcast value outlive a worker's task."""
-
-    def __init__(self, definition: str, known: dict[bytes, bytes] | None) -> None:
-        self._tokenizer, self._known = Tokenizer.from_str(definition), known
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each has."""
-        if self._known is not None:
-            words = Words(texts)
-            distinct = pa.array(self._remembered(words.distinct_bytes()), pa.large_binary())
-            ids, sizes = distinct.take(words.codes), words.total(pc.binary_length(distinct))
-        else:
-            ids = pa.array(self._ids(texts.cast(pa.large_binary()).to_pylist()), pa.large_binary())
-            sizes = pc.binary_length(ids).to_numpy()
-        return raw_bytes(ids)[0].view("<u4"), sizes // ID_BYTES
-
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        """Frequent words turn up early, so a full memory just takes no more."""
-        found = list(map(self._known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(missing, self._ids([words[i] for i in missing])):
-            found[i] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(ids) <= 16 * ID_BYTES:
-                self._known[words[i]] = ids
-        return found
-
-    def _ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            part = [text.decode(errors="replace") for text in texts[start : start + _ENCODED_AT_ONCE]]
-            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield pack(f"<{len(encoding)}I", *encoding.ids)
+def _encoder(shared: dict) -> TextEncoder:
+    """One for each worker: kept in the broadcast value, it outlives the task that made it."""
+    if "encoder" not in shared:
+        kind = WordEncoder if shared["by_word"] else TextEncoder
+        shared["encoder"] = kind(shared["definition"])
+    return shared["encoder"]
 
 
 def _cut(
     batches: Iterable[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(*shared.value)
+    encoder = _encoder(shared.value)
     for batch in text_slices(batches):
         ids, sizes = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1

@@ -25,6 +25,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MAX_RULES = 12
 # Imagined right and wrong votes of every rule, which steady the fit on few documents.
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD = (9.5, 0.5), (1.0, 1.0)
+# Up to so many rejected keys go to the texts; beyond that, the texts are shuffled.
+_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,8 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
     rejected = stored(judge_quality(docs, **settings).filter(~F.col("kept")).select(KEY).distinct())
+    if rejected.count() <= _BROADCAST_KEYS:
+        rejected = F.broadcast(rejected)
     return unwrapped(wrapped(docs).join(rejected, KEY, "left_anti"))
 
 

@@ -3,6 +3,8 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyarrow import fs
+from pyspark import SparkFiles
 
 from quayside.llm.common.arrays import row_hashes
 from quayside.llm.language_model import LanguageModel, score_texts, train_language_model
@@ -56,6 +58,19 @@ def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path):
     assert (Lookup(table)(hashes) == np.array([numbers, numbers % 3]) * (numbers % 2)).all()
 
 
+def test_a_shard_in_another_store_is_fetched_once(tmp_path, monkeypatch):
+    store, own = tmp_path / "store", tmp_path / "executor"
+    for folder in (store, own):
+        folder.mkdir()
+    remote = fs.SubTreeFileSystem(str(store), fs.LocalFileSystem())
+    monkeypatch.setattr(HashArrays, "_file", lambda _, shard: (remote, f"table-{shard}"))
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(own))
+    table, hashes = HashArrays("table", 0, 1), row_hashes(np.array([7]))
+    table.write(0, hashes, [np.array([3])])
+    assert [Lookup(table)(hashes).tolist() for _ in range(2)] == [[[3]]] * 2
+    assert len(list(own.iterdir())) == 1
+
+
 def test_no_rows(documents):
     model = train_language_model(documents([]))
     assert score_texts(documents([]), model).collect() == []

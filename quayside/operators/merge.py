@@ -49,7 +49,6 @@ def merge_rows(
 
     values = [value(name) for name in schema.names]
     if stored_is_unique:
-        # The batch comes first: the join then runs in its session, where it may be observed.
         return new.alias("new").join(old.alias("old"), matches, "full").selectExpr(*values)
 
     spread, copied = salted(old, new, key)

@@ -209,3 +209,20 @@ def test_watermark_advance(spark, data_dir):
             assert after.pop("incremental_value_1") == str(highest)
             assert began <= after.pop("updated_at") <= utc_now()
         assert after.items() <= before.items()
+
+
+def test_audit_run_findings(spark, data_dir):
+    deliveries, stored, expected = {}, set(), []
+    for name, text in landing_files(data_dir, "landing/accounts").items():
+        header, *records = csv_records(text, ",")
+        columns, keys = deliveries.setdefault(name[:10], (set(), []))
+        columns.update(header)
+        keys += [typed(dict(zip(header, row)).get("account_id"), "bigint") for row in records]
+    for delivery, (columns, keys) in sorted(deliveries.items()):
+        kept, rejected = len(set(keys) - {None}), keys.count(None)
+        new = sorted(columns - stored) if stored else []
+        status, counts = "warning" if rejected or new else "passed", (len(keys), rejected)
+        found = (status, *counts, len(keys) - rejected - kept, kept, new)
+        expected.append((delivery, *(found if kept else ("failed", 0, 0, 0, 0, []))))
+        stored |= columns if kept else set()
+    assert sorted(drift.audit_run_findings(spark, data_dir).drop("run_id").collect()) == expected

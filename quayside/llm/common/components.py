@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common.workspace import Workspace, stored
+from quayside.llm.common.workspace import Workspace, narrowed, stored
 
 LINK_SCHEMA = "node long, parent long"
 _LINKS_AT_ONCE = 1 << 19
@@ -20,15 +20,15 @@ def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `nodes` has one row (node, id) per node, and `links` has LINK_SCHEMA.
     """
+    n_nodes = nodes.count()
     with Workspace(nodes.sparkSession, "components") as work:
-        rooted = work.table(
-            nodes.join(_stars(links, work), "node", "left").select(
-                "node", "id", F.coalesce("parent", "node").alias("root")
-            )
-        )
+        root = F.coalesce("parent", "node").alias("root")
+        rooted = nodes.join(_stars(links, work), "node", "left").select("node", "id", root)
+        rooted = work.table(narrowed(rooted, n_nodes))
+        smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
         # Stored, so that adaptive execution is free to split a giant component in the join.
-        smallest = work.table(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
-        return stored(rooted.join(smallest, "root").select("node", "root", "component_id"))
+        labelled = rooted.join(work.table(narrowed(smallest, n_nodes)), "root")
+        return stored(narrowed(labelled.select("node", "root", "component_id"), n_nodes))
 
 
 def star_links(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
@@ -69,12 +69,12 @@ def _stars(links: DataFrame, work: Workspace) -> DataFrame:
 
     Each pass unites the parents of a node and then skips to grandparents, which halves paths.
     """
-    previous = []
+    previous, n_links = [], links.count()
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
+        by_node = narrowed(links.repartition("node"), n_links).sortWithinPartitions("node")
         forest = work.table(by_node.mapInArrow(contracted, LINK_SCHEMA))
         work.drop(*previous)
-        roles = work.table(
+        roles = (
             forest.unionByName(forest.select(F.col("parent").alias("node")), True)
             .groupBy("node")
             .agg(
@@ -84,6 +84,7 @@ def _stars(links: DataFrame, work: Workspace) -> DataFrame:
             )
             .filter(F.col("parent").isNotNull())
         )
+        roles = work.table(narrowed(roles, n_links))
         if roles.filter(F.col("forks") | F.col("has_children")).isEmpty():
             return roles.select("node", "parent")
         above = roles.filter("has_children").select(

@@ -8,6 +8,12 @@ from quayside.paths import OwnPath, SharedPath
 from quayside.scratch import materialised, new_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_TASK = 50_000
+
+
+def narrowed(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Finish about so many rows in few enough tasks. Writing a file costs more than a tiny task."""
+    return rows.coalesce(1 + n_rows // _ROWS_PER_TASK)
 
 
 def stored(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.llm.common.documents import KEY
-from quayside.llm.common.workspace import Workspace
+from quayside.llm.common.workspace import Workspace, narrowed
+
+# The ranks of so few suffixes take a few megabytes at most.
+_BROADCAST_SUFFIXES = 100_000
 
 
 def first_ranks(phrases: DataFrame, work: Workspace) -> DataFrame:
@@ -19,9 +22,11 @@ def first_ranks(phrases: DataFrame, work: Workspace) -> DataFrame:
 
     The suffixes of repeated rows are folded, and `copies` says how many each stands for.
     """
-    ranked = _rerank(phrases.withColumn("copies", F.lit(1)), ["name"], work).repartition(*KEY)
-    folded = ranked.groupBy(ranked.drop("copies").columns).agg(F.sum("copies").alias("copies"))
-    return work.table(_paired(folded, 1))
+    count = phrases.count()
+    ranked = _rerank(phrases.withColumn("copies", F.lit(1)), ["name"], count, work)
+    alike = ranked.repartition(*KEY).groupBy(ranked.drop("copies").columns)
+    folded = alike.agg(F.sum("copies").alias("copies"))
+    return work.table(narrowed(_paired(folded, 1), count // 4))
 
 
 def double_prefixes(suffixes: DataFrame, length: int, work: Workspace) -> DataFrame:
@@ -31,19 +36,23 @@ def double_prefixes(suffixes: DataFrame, length: int, work: Workspace) -> DataFr
     while True:
         finished.append(suffixes.filter(long_enough).select(*KEY, "start", "stop"))
         growing = suffixes.filter(~long_enough & F.col("tail").isNotNull())
-        if growing.isEmpty():
+        if not (count := growing.count()):
             return _united(union_all(finished))
         doubled = [F.col("tail_stop").alias("stop"), F.col("rank").alias("head"), "tail"]
         pairs = growing.select(*KEY, "number", "copies", "start", *doubled)
         offset *= 2
-        suffixes = work.table(_paired(_rerank(pairs, ["head", "tail"], work).drop("uses"), offset))
+        ranked = _rerank(pairs, ["head", "tail"], count, work).drop("uses")
+        suffixes = work.table(narrowed(_paired(ranked, offset), count))
 
 
-def _rerank(suffixes: DataFrame, by: list[str], work: Workspace) -> DataFrame:
+def _rerank(suffixes: DataFrame, by: list[str], count: int, work: Workspace) -> DataFrame:
     """Replace the columns `by` with their rank in sorted order, dropping the unique suffixes."""
     shared = suffixes.groupBy(by).agg(F.sum("copies").alias("uses")).filter(F.col("uses") > 1)
+    in_order = narrowed(shared.orderBy(by), count // 4)
     # Stored, which fixes the ranks and leaves adaptive execution free to split a hot one.
-    ranks = work.table(shared.orderBy(by).withColumn("rank", F.monotonically_increasing_id()))
+    ranks = work.table(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    if count <= _BROADCAST_SUFFIXES:
+        ranks = F.broadcast(ranks)
     return suffixes.join(ranks, by).drop(*by)
 
 

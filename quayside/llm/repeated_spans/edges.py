@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.llm.common.arrays import covered, groups, hash_order, ranges, row_hashes, runs
 from quayside.llm.common.documents import KEY, KEY_SCHEMA
 from quayside.llm.common.words import raw_bytes, text_slices
-from quayside.llm.common.workspace import Workspace
+from quayside.llm.common.workspace import Workspace, narrowed
 from quayside.llm.repeated_spans.phrases import Geometry, span_hashes
 
 # The windows of a phrase with more uses than this do not meet in one task.
@@ -27,21 +27,27 @@ def exact_spans(
     corpus: DataFrame, phrases: DataFrame, proven: DataFrame, shape: Geometry, work: Workspace
 ) -> DataFrame:
     """The key and all removed `spans` of the texts that may have any."""
-    probes = work.table(_listed(_undecided_windows(phrases, proven, shape, work), "probes"))
+    n_phrases = phrases.count()
+
+    def table(rows: DataFrame) -> DataFrame:
+        return work.table(narrowed(rows, n_phrases))
+
+    proven = table(proven)
+    probes = table(_listed(_undecided_windows(phrases, proven, shape, table), "probes"))
     schema = f"{_RUN_SCHEMA}, rank long, hot boolean, text binary"
     cut = partial(_segments, length=shape.length)
-    segments = work.table(corpus.join(probes, KEY).mapInArrow(cut, schema))
+    segments = table(corpus.join(probes, KEY).mapInArrow(cut, schema))
     findings = (
         _listed(proven, "proven")
         .join(probes, KEY, "full")
-        .join(_listed(work.table(_unique_windows(segments, shape.length)), "unique"), KEY, "left")
+        .join(_listed(table(_unique_windows(segments, shape.length)), "unique"), KEY, "left")
     )
     schema = f"{KEY_SCHEMA}, spans array<struct<start: long, stop: long>>"
-    return findings.mapInArrow(partial(_spans, length=shape.length), schema)
+    return narrowed(findings, n_phrases).mapInArrow(partial(_spans, length=shape.length), schema)
 
 
 def _undecided_windows(
-    phrases: DataFrame, proven: DataFrame, shape: Geometry, work: Workspace
+    phrases: DataFrame, proven: DataFrame, shape: Geometry, table: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The runs (first, count) of windows to compare, with the rank of their phrase.
 
@@ -57,7 +63,7 @@ def _undecided_windows(
     inside = [F.col("start") <= F.col("first"), last_stop <= F.col("stop")]
     same_text = [F.col(f"owned.{name}") == F.col(f"proven.{name}") for name in KEY]
     undecided = owned.join(proven.alias("proven"), same_text + inside, "anti")
-    return owned.join(work.table(undecided.select("rank").distinct()), "rank", "semi")
+    return owned.join(table(undecided.select("rank").distinct()), "rank", "semi")
 
 
 def _unique_windows(segments: DataFrame, length: int) -> DataFrame:
@@ -144,7 +150,8 @@ def _window_blocks(
         windows = _windows(batch, length)
         buckets, rows = zip(*groups((windows["hash"].to_numpy() >> 16) % n_buckets))
         bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(bounds, windows.take(np.concatenate(rows)).to_struct_array())
+        by_bucket = windows.take(np.concatenate(rows)).to_struct_array()
+        lists = pa.ListArray.from_arrays(bounds, by_bucket)
         yield pa.record_batch({"bucket": list(buckets), "windows": lists})
 
 
@@ -152,8 +159,8 @@ def _unique_runs(windows: pa.RecordBatch) -> pa.Table:
     unique = windows.filter(windows["uses"].to_numpy() == 1)
     steps = unique["start"].to_numpy() - np.arange(len(unique))
     starts, counts = runs(row_hashes(*(unique[name].to_numpy() for name in KEY), steps))
-    firsts = unique.take(starts)
-    return pa.table({name: firsts[name] for name in KEY} | {"first": firsts["start"], "count": counts})
+    firsts = unique.select([*KEY, "start"]).take(starts)
+    return pa.table([*firsts.columns, counts], names=[*KEY, "first", "count"])
 
 
 def _spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

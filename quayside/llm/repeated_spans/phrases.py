@@ -24,8 +24,8 @@ class Geometry:
     """How phrases relate to windows of `length` bytes.
 
     Cuts are at most `gap` apart. Two in a row are decided by the bytes from `gap` before the second
-    to `reach` after the first: the extent of their phrase. A window belongs to the phrase that holds
-    its byte number `middle` and contains that extent, so equal windows belong to equal phrases.
+    to `reach` after the first: the extent of their phrase. A window belongs to the phrase with its
+    byte number `middle` and contains that extent, so equal windows belong to equal phrases.
     """
 
     length: int

@@ -40,7 +40,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     text, untouched = F.col("row.text"), F.size("spans") == 0
     to_cut = F.when(~untouched, text.cast("binary"))
     rows = _with_spans(wrapped(docs), docs, min_length)
-    rows = rows.withColumn("kept", F.arrow_udf(_kept_text, "string")(to_cut, "spans"))
+    # Otherwise Spark would run the function twice, for the filter and for the result.
+    cut = F.arrow_udf(_kept_text, "string").asNondeterministic()
+    rows = rows.withColumn("kept", cut(to_cut, "spans"))
     new_text = F.when(untouched, text).otherwise(F.col("kept"))
     left = rows.filter(untouched | (F.col("kept") != ""))
     return unwrapped(left.select(F.col("row").withField("text", new_text).alias("row")))
@@ -52,7 +54,7 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:
         phrases = work.table(cut_phrases(corpus, shape))
         suffixes = first_ranks(phrases, work)
         work.drop(phrases)
-        proven = work.table(double_prefixes(suffixes, min_length, work))
+        proven = double_prefixes(suffixes, min_length, work)
         spans = stored(exact_spans(corpus, suffixes, proven, shape, work))
     return rows.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
 

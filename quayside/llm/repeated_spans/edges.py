@@ -19,7 +19,7 @@ from quayside.llm.repeated_spans.phrases import Geometry, span_hashes
 # The windows of a phrase with more uses than this do not meet in one task.
 HOT_USES = 4096
 _WINDOWS_PER_BUCKET = 1 << 19
-_RUN_SCHEMA = f"{KEY_SCHEMA}, first long, count long"
+_RUN_SCHEMA = f"{KEY_SCHEMA}, unique array<struct<first: long, count: long>>"
 _WINDOW_TYPE = "struct<id_hash: long, text_hash: long, start: long, hash: long, uses: long>"
 
 
@@ -34,14 +34,12 @@ def exact_spans(
 
     proven = table(proven)
     probes = table(_listed(_undecided_windows(phrases, proven, shape, table), "probes"))
-    schema = f"{_RUN_SCHEMA}, rank long, hot boolean, text binary"
+    schema = f"{KEY_SCHEMA}, first long, count long, rank long, hot boolean, text binary"
     cut = partial(_segments, length=shape.length)
     segments = table(corpus.join(probes, KEY).mapInArrow(cut, schema))
-    findings = (
-        _listed(proven, "proven")
-        .join(probes, KEY, "full")
-        .join(_listed(table(_unique_windows(segments, shape.length)), "unique"), KEY, "left")
-    )
+    unique = table(_unique_windows(segments, shape.length))
+    by_text = unique.groupBy(KEY).agg(F.flatten(F.collect_list("unique")).alias("unique"))
+    findings = _listed(proven, "proven").join(probes, KEY, "full").join(by_text, KEY, "left")
     schema = f"{KEY_SCHEMA}, spans array<struct<start: long, stop: long>>"
     return narrowed(findings, n_phrases).mapInArrow(partial(_spans, length=shape.length), schema)
 
@@ -67,7 +65,7 @@ def _undecided_windows(
 
 
 def _unique_windows(segments: DataFrame, length: int) -> DataFrame:
-    """The runs of probed windows that occur once.
+    """The runs of probed windows that occur once, in a list for each text and bucket.
 
     Segments meet by their phrase, which moves a few bytes per window. The windows of hot phrases
     are counted where they lie instead, and meet by their own hashes.
@@ -159,8 +157,12 @@ def _unique_runs(windows: pa.RecordBatch) -> pa.Table:
     unique = windows.filter(windows["uses"].to_numpy() == 1)
     steps = unique["start"].to_numpy() - np.arange(len(unique))
     starts, counts = runs(row_hashes(*(unique[name].to_numpy() for name in KEY), steps))
-    firsts = unique.select([*KEY, "start"]).take(starts)
-    return pa.table([*firsts.columns, counts], names=[*KEY, "first", "count"])
+    owners = row_hashes(*(unique[name].to_numpy()[starts] for name in KEY))
+    order = hash_order(owners)
+    firsts, (bounds, _) = unique.take(starts[order]), runs(owners[order])
+    found = pa.StructArray.from_arrays([firsts["start"], counts[order]], ["first", "count"])
+    lists = pa.ListArray.from_arrays(np.append(bounds, len(found)).astype(np.int32), found)
+    return pa.table({name: firsts[name].take(bounds) for name in KEY} | {"unique": lists})
 
 
 def _spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -8,23 +8,25 @@ markup is then consulted for what repetition cannot show.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common.arrays import covered, ranges, runs, segment_sums, starts_of
-from quayside.llm.common.words import Words
-from quayside.llm.common.workspace import stored
-from quayside.llm.extraction.blocks import ARTICLE, UNMARKED, text_blocks
+from quayside.llm.common.arrays import covered, row_hashes, runs, segment_sums
+from quayside.llm.common.words import Words, text_slices
+from quayside.llm.common.workspace import Workspace, stored
+from quayside.llm.extraction.blocks import ARTICLE
+from quayside.llm.extraction.streams import PageStream, pages_sharing
 
-_SCHEMA = "page_id long, url string, text string, n_repeated_tokens long"
-_FEWEST_PAGES_PER_SHARD = 16
-_BROADCAST_HOSTS = 1_000_000
+_FEWEST_PAGES_PER_SHARD = 32
+# So many hosts, or hashes of runs, take some tens of megabytes at most.
+_BROADCAST_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,128 +44,117 @@ class Repeats:
 
 
 def extract_main_text(
-    pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = 2 << 20
+    pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = 1 << 19
 ) -> DataFrame:
     """For every row (page_id, url, html): page_id, url, its main text and n_repeated_tokens.
 
     Blocks are joined by one space. A host with more than `shard_bytes` of HTML is dealt at random
-    into shards of that size, in each of which its template is as frequent as in the whole host.
-    Pages with the same content count once, so copies and repeated rows keep their text. A null
-    html gives an empty text. Pages whose url has no host share no template.
+    into shards with a suffix array each, whose counts are added up to one template. Pages with the
+    same content count once in a shard, so copies and repeated rows keep their text. A null html
+    gives an empty text. Pages whose url has no host share no template.
     """
-    host = F.nullif(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
+    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     rows = pages.select(
         F.col("page_id").cast("long"),
         "url",
-        F.coalesce("html", F.lit("")).cast("binary").alias("html"),
-        F.when(host.isNotNull(), F.xxhash64(host)).otherwise(0).alias("host"),
+        F.coalesce("html", F.lit("")).cast("binary").alias("text"),
+        F.when(host != "", F.xxhash64(host)).alias("host"),
     )
+    with Workspace(pages.sparkSession, "templates") as work:
+        shards = _sharded(rows.dropna(subset="host"), shard_bytes, work)
+        templates = stored(_templates(shards, repeats, work))
+    if (templates.agg(F.sum(F.size("runs"))).first()[0] or 0) <= _BROADCAST_VALUES:
+        templates = F.broadcast(templates)
+    return rows.join(templates, "host", "left").mapInArrow(
+        partial(_extract, length=repeats.tokens),
+        "page_id long, url string, text string, n_repeated_tokens long",
+    )
+
+
+def _sharded(rows: DataFrame, shard_bytes: int, work: Workspace) -> DataFrame:
     wanted = F.least(
-        F.ceil(F.sum(F.octet_length("html") + 100) / shard_bytes),
+        F.ceil(F.sum(F.octet_length("text") + 100) / shard_bytes),
         F.floor(F.count("*") / _FEWEST_PAGES_PER_SHARD),
     )
-    large = stored(rows.groupBy("host").agg(wanted.alias("shards")).filter(F.col("shards") > 1))
-    if large.count() <= _BROADCAST_HOSTS:
+    large = work.table(rows.groupBy("host").agg(wanted.alias("shards")).filter("shards > 1"))
+    if large.count() <= _BROADCAST_VALUES:
         large = F.broadcast(large)
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    return (
-        rows.join(large, "host", "left")
-        .select(*rows.columns, shard.alias("shard"))
-        .groupBy("host", "shard")
-        .applyInArrow(lambda key, group: _extract(group, repeats, key[0].as_py() != 0), _SCHEMA)
-    )
+    shard = F.pmod(F.xxhash64("page_id", "text"), F.coalesce("shards", F.lit(1)))
+    return rows.join(large, "host", "left").select("host", shard.alias("shard"), "text")
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each position, on how many different pages its next `length` tokens occur."""
-    suffixes, ranks = _sorted_repeats(tokens, length)
-    uses = np.sort(ranks << 32 | pages[suffixes])
-    sharing = np.ones(len(tokens), np.int64)
-    sharing[suffixes] = np.bincount(uses[runs(uses)[0]] >> 32)[ranks]
-    return sharing
-
-
-def _sorted_repeats(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array to `depth` tokens without the unique suffixes, and the ranks of the rest."""
-    suffixes, rank, width = np.arange(len(tokens)), np.append(tokens + 1, np.zeros(depth, int)), 1
-    while True:
-        step = min(width, depth - width)
-        suffixes = suffixes[rank[suffixes + step] > 0]
-        pairs = rank[suffixes] << 32 | rank[suffixes + step]
-        order = np.argsort(pairs)
-        _, sizes = runs(pairs[order])
-        shared = sizes > 1
-        suffixes = suffixes[order[np.repeat(shared, sizes)]]
-        rank[:] = 0
-        rank[suffixes] = np.repeat(np.flatnonzero(shared) + 1, sizes[shared])
-        if (width := width + step) == depth:
-            return suffixes, rank[suffixes]
-
-
-def _extract(group: pa.Table, repeats: Repeats, one_host: bool) -> pa.Table:
-    pages = [text_blocks(html.decode(errors="replace")) for html in group["html"].to_pylist()]
-    n_blocks = np.array([len(page) for page in pages])
-    texts = [text for page in pages for _, text in page]
-    roles = np.array([role for page in pages for role, _ in page], int)
-    best_roles = [max([UNMARKED, *(role for role, _ in page)]) for page in pages]
-    declared = roles == np.repeat(best_roles, n_blocks)
-
-    def joined() -> list[str]:
-        bounds = (slice(start, start + n) for start, n in zip(starts_of(n_blocks), n_blocks))
-        return [" ".join(filter(None, compress(texts[page], declared[page]))) for page in bounds]
-
-    words = Words(pa.array(texts, pa.large_string()))
-    distinct = pa.array(joined() if one_host else [""] * len(pages)).dictionary_encode()
-    sharing = _Sharing(words, n_blocks, distinct, repeats.tokens)
-    template = sharing.words_in_runs(repeats.share, repeats.min_pages)
-    in_article = np.repeat(roles == ARTICLE, words.counts)
-    repeated = sharing.words_in_runs(repeats.article_share, 2 * repeats.min_pages) & in_article
-    page_words = segment_sums(words.counts, n_blocks)
-    is_copy = 2 * segment_sums(repeated, page_words) > segment_sums(in_article, page_words)
-    removed = np.where(in_article, repeated & ~np.repeat(is_copy, page_words), template)
-    removed = _without_overhangs(removed, words, repeats.tokens)
-    _cut_words(texts, removed, words.counts, declared)
-    return (
-        group.select(["page_id", "url"])
-        .append_column("text", pa.array(joined(), pa.string()))
-        .append_column("n_repeated_tokens", pa.array(segment_sums(removed, page_words)))
+def _templates(shards: DataFrame, repeats: Repeats, work: Workspace) -> DataFrame:
+    """For each host the hashes of its template's `runs`, and of its `article_runs`.
+
+    As each lies on a share of the pages, there are at most a mean page's tokens over that share.
+    """
+    counts = work.table(
+        shards.groupBy("host", "shard").applyInArrow(
+            lambda shard: _shared_runs(shard, repeats), "host long, run long, pages long"
+        )
     )
+    totals = counts.filter("run IS NULL").groupBy("host").agg(F.sum("pages").alias("total"))
+    by_run = counts.dropna().groupBy("host", "run").agg(F.sum("pages").alias("pages"))
 
+    def on(share: float, min_pages: int) -> Column:
+        return F.col("pages") >= F.greatest(share * F.col("total"), F.lit(min_pages))
 
-class _Sharing:
-    """The pages' token streams: words, a token after each block, and a unique one after a page."""
+    in_articles = F.when(on(repeats.article_share, 2 * repeats.min_pages), F.col("run"))
+    # Stored, so that adaptive execution is free to split a large host in the join.
+    frequent = by_run.join(work.table(totals), "host").filter(on(repeats.share, repeats.min_pages))
+    lists = (F.collect_list("run").alias("runs"), F.collect_list(in_articles).alias("article_runs"))
+    return work.table(frequent).groupBy("host").agg(*lists)
 
-    def __init__(
-        self, words: Words, n_blocks: np.ndarray, distinct: pa.DictionaryArray, length: int
-    ) -> None:
-        page_numbers = np.arange(len(n_blocks))
-        page_tokens = segment_sums(words.counts + 1, n_blocks) + 1
-        block_starts = starts_of(words.counts + 1) + np.repeat(page_numbers, n_blocks)
-        self._places = ranges(block_starts, words.counts)
-        tokens = np.full(page_tokens.sum(), len(words.distinct))
-        tokens[self._places] = words.codes
-        tokens[np.cumsum(page_tokens) - 1] += 1 + page_numbers
-        pages = np.repeat(distinct.indices.to_numpy(), page_tokens)
-        self._sharing = pages_sharing(tokens, pages, length)
-        self._n_pages, self._length = len(distinct.dictionary), length
 
-    def words_in_runs(self, share: float, min_pages: int) -> np.ndarray:
-        """For each word, whether it lies in a run that is on so many of the distinct pages."""
-        frequent = self._sharing >= max(2, min_pages, share * self._n_pages)
-        return covered(frequent, self._length)[self._places]
+def _shared_runs(shard: pa.Table, repeats: Repeats) -> pa.Table:
+    """On how many distinct pages each frequent run lies; a null run counts all of them.
+
+    Pages are dealt at random, so a run far below its share here is not the host's template.
+    """
+    stream = PageStream(shard["text"])
+    distinct = pa.array(stream.contents()).dictionary_encode()
+    pages, n_pages = distinct.indices.to_numpy()[stream.pages], len(distinct.dictionary)
+    sharing = pages_sharing(stream.tokens, pages, repeats.tokens)
+    frequent = sharing >= max(2, n_pages * repeats.share / 4)
+    found, first = np.unique(stream.run_hashes(repeats.tokens)[frequent], return_index=True)
+    return pa.table(
+        {
+            "host": pa.repeat(shard["host"][0], len(found) + 1),
+            "run": pa.array([None, *found.tolist()], pa.int64()),
+            "pages": np.append(n_pages, sharing[frequent][first]),
+        }
+    )
+
+
+def _extract(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        stream = PageStream(batch["text"])
+        sizes = stream.page_words
+        template, repeated = _covered_words(stream, [batch["runs"], batch["article_runs"]], length)
+        in_article = np.repeat(stream.roles == ARTICLE, stream.words.counts)
+        is_copy = 2 * segment_sums(repeated & in_article, sizes) > segment_sums(in_article, sizes)
+        removed = np.where(in_article, repeated & ~np.repeat(is_copy, sizes), template)
+        removed = _without_overhangs(removed, stream.words, length)
+        yield (
+            batch.select(["page_id", "url"])
+            .append_column("text", pa.array(stream.contents(removed), pa.string()))
+            .append_column("n_repeated_tokens", pa.array(segment_sums(removed, sizes)))
+        )
+
+
+def _covered_words(
+    stream: PageStream, templates: list[pa.ListArray], length: int
+) -> Iterator[np.ndarray]:
+    """For each template, which words lie in one of the runs that it lists for their page."""
+    own = row_hashes(stream.pages, stream.run_hashes(length))
+    for listed in templates:
+        pages = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0).to_numpy())
+        wanted = pa.array(row_hashes(pages, listed.flatten().to_numpy()))
+        yield covered(np.asarray(pc.is_in(own, wanted)), length)[stream.word_places]
 
 
 def _without_overhangs(removed: np.ndarray, words: Words, length: int) -> np.ndarray:
-    """Spare the few words by which a repeat reaches into a block that pages happen to begin alike."""
+    """Spare the few words by which a repeat reaches into blocks that happen to begin alike."""
     owners = words.owners()
     starts, sizes = runs(2 * owners + removed)
     return removed & np.repeat(sizes >= np.minimum(length, words.counts[owners[starts]]), sizes)
-
-
-def _cut_words(
-    texts: list[str], removed: np.ndarray, counts: np.ndarray, wanted: Sequence[bool]
-) -> None:
-    starts = starts_of(counts)
-    for block in np.flatnonzero((segment_sums(removed, counts) > 0) & wanted):
-        kept = ~removed[starts[block] : starts[block] + counts[block]]
-        texts[block] = " ".join(compress(texts[block].split(" "), kept))

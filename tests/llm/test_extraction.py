@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm.extraction import extract_main_text
-from quayside.llm.extraction.boilerplate import pages_sharing
+from quayside.llm.extraction.streams import pages_sharing
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"

@@ -29,8 +29,8 @@ def cut_pieces(
     letter and a punctuation mark. Workers then encode each distinct word once, which is about ten
     times faster.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "by_word": by_word})
+    settings = {"definition": Path(tokenizer_file).read_text(encoding="utf-8"), "by_word": by_word}
+    shared = docs.sparkSession.sparkContext.broadcast(settings)
     task = partial(_cut, shared=shared, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts(docs).select("doc_id", "text").mapInArrow(task, schema)

@@ -276,4 +276,4 @@ def test_records_that_span_lines_survive_any_block_boundary(
     (group,) = group_files(SourceFolder(spark, str(folder)), ",", by_header=True)
     assert group.cut is Cut.STITCHED
     rows = read_csv(spark, str(folder), types=ColumnTypes("n INT, text STRING"))
-    assert in_landing_order(rows) == records
+    assert in_landing_order(rows) == [(n, text.replace("\n", line_end)) for n, text in records]

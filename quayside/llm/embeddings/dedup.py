@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quayside.frames import empty
+from quayside.frames import empty, union_all
 from quayside.llm.common.arrays import runs
 from quayside.llm.common.components import component_ids, star_links
 from quayside.llm.common.documents import bounded_sample
@@ -38,9 +38,10 @@ class IndexSettings:
     """How the graph is built and checked.
 
     Cells are sized for half a shard; a fuller one is split, and all its vectors search each part.
-    They are fitted on at most `sample_size` vectors. The audit takes the vectors whose id is
-    divisible by `audit_every`, at most `audit_size` of them, against all. While recall is below
-    `min_recall`, overlap and beam are doubled; after so many `attempts` the job fails.
+    They are fitted on at most `sample_size` vectors. The audit compares every vector whose id is
+    divisible by `audit_every` with all others, about `audit_block` of them in one scan, so raise
+    `audit_every` for very large tables. While recall is below `min_recall`, overlap and beam are
+    doubled; after so many `attempts` the job fails.
     """
 
     shard_size: int = 1024
@@ -50,7 +51,7 @@ class IndexSettings:
     alpha: float = 1.2
     sample_size: int = 50_000
     audit_every: int = 100
-    audit_size: int = 4096
+    audit_block: int = 4096
     min_recall: float = 0.95
     attempts: int = 4
 
@@ -104,7 +105,7 @@ def _audited_links(
     if not (n_nodes := nodes.count()):
         return empty(nodes.sparkSession, _FOUND_SCHEMA), 1.0
     sample = bounded_sample(nodes, ["digest"], index.sample_size).select("vector").toArrow()
-    truth = work.table(_true_link_counts(nodes, min_cosine, index.audit_size))
+    truth = _true_link_counts(nodes, min_cosine, index.audit_block, work)
     for _ in range(index.attempts):
         n_cells = ceil(2 * index.overlap * n_nodes / index.shard_size)
         cells = Cells.fit(unit_rows(sample[0]), n_cells)
@@ -227,12 +228,21 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _true_link_counts(nodes: DataFrame, min_cosine: float, audit_size: int) -> DataFrame:
+def _true_link_counts(
+    nodes: DataFrame, min_cosine: float, block_size: int, work: Workspace
+) -> DataFrame:
     """node and n_true, by brute force, for the audited nodes that have any link."""
-    asked = bounded_sample(nodes.filter("audited"), ["digest"], audit_size)
-    task = partial(_compare, asked=asked.select("node", "vector").toArrow(), min_cosine=min_cosine)
-    counts = nodes.select("node", "copies", "vector").mapInArrow(task, "node long, n_true long")
-    return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
+    audited, everyone = nodes.filter("audited"), nodes.select("node", "copies", "vector")
+    n_blocks = 1 + audited.count() // block_size
+
+    def counts_of(block: int) -> DataFrame:
+        asked = audited.filter(F.pmod(F.xxhash64("digest"), F.lit(n_blocks)) == block)
+        queries = asked.select("node", "vector").toArrow()
+        compare = partial(_compare, asked=queries, min_cosine=min_cosine)
+        counts = everyone.mapInArrow(compare, "node long, n_true long")
+        return work.table(counts.groupBy("node").agg(F.sum("n_true").alias("n_true")))
+
+    return union_all([counts_of(block) for block in range(n_blocks)])
 
 
 def _compare(

@@ -50,6 +50,17 @@ def test_the_audit_widens_an_index_that_misses_pairs_near_the_threshold(frame):
     assert (n_links <= true).all() and n_links.sum() >= 0.93 * true.sum() > 0
 
 
+def test_the_audit_covers_every_query_however_many_blocks_they_fill(frame):
+    base = scattered(0, 300)
+    points = np.vstack([base, unit(base + 0.47 * scattered(1, 300))])
+    vectors, true = frame(VECTORS, *enumerate(points.tolist())), links_of(points).sum(axis=1)
+    lossy = IndexSettings(shard_size=64, overlap=1, audit_every=3, audit_block=70, min_recall=0)
+    found = sorted(embedding_duplicates(vectors, index=lossy).collect())
+    shares = [row.n_links / links for row, links in zip(found[::3], true[::3]) if links]
+    assert 0 < np.mean(shares) < 1
+    assert found[0].audited_recall == pytest.approx(np.mean(shares))
+
+
 def test_greedy_search_finds_the_nearest_node():
     points, queries = scattered(0, 800), scattered(1, 200).astype(np.float32)
     found = Graph.build(points, 16, 24, 1.2).search(queries, 24)[:, 0]

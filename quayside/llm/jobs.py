@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.common.documents import bounded_sample
 from quayside.llm.embeddings import embedding_duplicates
 from quayside.llm.extraction import extract_main_text
 from quayside.llm.language_model import score_texts, train_language_model
@@ -137,11 +138,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """Trained on the documents that `labels` covers, whose stated language counts as checked."""
+def language_classifier(
+    spark: SparkSession, data_dir: str, max_labelled: int = 20_000
+) -> DomainClassifier:
+    """Trained on documents that `labels` covers, whose stated language counts as checked.
+
+    At most `max_labelled` ids are drawn and sent to the texts, so that no text is shuffled.
+    """
     docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
-    checked = docs.join(labels, "doc_id", "semi").selectExpr("doc_id", "text", "lang AS domain")
-    return train_domain_classifier(checked, list(LANGUAGE_WEIGHTS))
+    ids = bounded_sample(labels.select("doc_id").distinct(), ["doc_id"], max_labelled)
+    checked = docs.join(F.broadcast(ids), "doc_id", "semi")
+    labelled = checked.selectExpr("doc_id", "text", "lang AS domain")
+    return train_domain_classifier(labelled, list(LANGUAGE_WEIGHTS), max_labelled)
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ SALT = "__salt"
 
 # A key that fills this share of the rows is hot.
 _HOT_SHARE = 0.005
+# The smallest share that the sketch is asked to tell apart, which bounds its size.
+_FINEST_SHARE = 1 / 20_000
 _FEWEST_SALTS = 64
 
 
@@ -28,14 +30,20 @@ def frequent_values(name: str, share: float) -> Column:
     return F.expr(f"filter({top}, value -> value.count >= {share} * count(*))")
 
 
-def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def hot_key_condition(
+    rows: DataFrame, key: Sequence[str], many_rows: int = 1_000_000
+) -> Column | None:
     """A condition that holds where `key` is hot in `rows`, or None if no key is.
 
-    This scans the key columns once, right away, and fetches the hashes of 400 keys at most.
+    In a large table a small share can still stall a task, so a key with `many_rows` is hot as soon
+    as it would fill an average shuffle partition. This scans the key columns once, right away, and
+    fetches the hashes of 40,000 keys at most.
     """
     hashed = f"xxhash64({', '.join(map(quoted, key))})"
     hashes = rows.selectExpr(f"{hashed} AS hash")
-    (hot,) = hashes.agg(frequent_values("hash", _HOT_SHARE)["item"]).first()
+    share = min(_HOT_SHARE, max(1 / _shuffle_partitions(rows), _FINEST_SHARE))
+    frequent, total = hashes.agg(frequent_values("hash", share), F.count("*")).first()
+    hot = [item for item, count in frequent if count >= min(_HOT_SHARE * total, many_rows)]
     return F.expr(f"{hashed} IN ({', '.join(map(str, hot))})") if hot else None
 
 
@@ -59,7 +67,7 @@ def salted(
     is_hot = hot_key_condition(rows if like is None else like, key)
     if is_hot is None:
         return rows.withColumn(SALT, F.lit(0)), unique.withColumn(SALT, F.lit(0))
-    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(_FEWEST_SALTS, _shuffle_partitions(rows))
     spread = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     copied = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(SALT, spread), unique.withColumn(SALT, copied)
@@ -73,3 +81,7 @@ def look_up(
     copied = copied.withColumnsRenamed({key: "__key", SALT: "__copy"})
     matches = named(key).eqNullSafe(F.col("__key")) & (F.col(SALT) == F.col("__copy"))
     return spread.join(copied, matches, "left").drop(SALT, "__copy", "__key")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

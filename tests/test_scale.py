@@ -12,7 +12,7 @@ from quayside.errors import ConfigError
 from quayside.jobs import audit, control, quality, watermarks
 from quayside.operators.merge import merge_rows
 from quayside.operators.ordered import slice_hot_keys
-from quayside.operators.skew import SALT, salted
+from quayside.operators.skew import SALT, hot_key_condition, salted
 from quayside.paths import SharedPath
 from quayside.scratch import new_folder, staged
 from tests.compare import plan_of
@@ -85,6 +85,15 @@ def test_only_hot_keys_are_sliced(skewed):
     assert slice_hot_keys(skewed, ["id"], F.expr("id DIV 500")) is None
 
 
+@pytest.mark.parametrize("partitions", [1000, 100_000])
+def test_a_key_with_many_rows_is_hot_even_if_its_share_is_small(spark, set_conf, partitions):
+    set_conf("spark.sql.shuffle.partitions", partitions)
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("IF(id < 90, 0, id) AS key")
+    assert hot_key_condition(rows, ["key"]) is None
+    assert rows.where(hot_key_condition(rows, ["key"], many_rows=60)).count() == 90
+    assert hot_key_condition(rows.where("key < 0"), ["key"]) is None
+
+
 def test_a_mark_reaches_the_scan(spark, given_data):
     plan = plan_of(watermarks.watermark_filter(spark, str(given_data / "sf0.001")))
     assert re.search(r"PushedFilters: .*GreaterThan\(txn_date,2024-03-31\)", plan)

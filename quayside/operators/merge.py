@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
@@ -58,6 +58,37 @@ def merge_rows(
     return updated.selectExpr(*values).union(inserted.drop("__matched"))
 
 
+def merge_in_ranges(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    n_ranges: int,
+    *,
+    order_by: Sequence[str] = (),
+    nulls_match: bool = False,
+) -> DataFrame:
+    """The rows of `merge_rows` in so many ranges of the key, if neither side repeats a key.
+
+    A join would shuffle the rows by hash, and then again by range. Here both sides go straight to
+    their range, where the two versions of a key lie next to each other, the winning one last.
+    """
+    schema, keys, is_new = widen(stored.schema, batch.schema), [*map(named, key)], F.col("__is_new")
+    old = conform(stored, schema).withColumn("__is_new", F.lit(False))
+    new = conform(batch, schema).withColumn("__is_new", F.lit(True))
+    versions = Window.partitionBy(*keys).orderBy(*map(named, order_by), is_new)
+    can_match = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)) | nulls_match
+
+    def value(name: str) -> Column:
+        if find_field(batch.schema, name):
+            return named(name)
+        inherited = F.lag(named(name)).over(versions)
+        return F.when(is_new & can_match, inherited).otherwise(named(name)).alias(name)
+
+    loses = (can_match & F.lead(is_new).over(versions).isNotNull()).alias("__loses")
+    ranged = old.union(new).repartitionByRange(n_ranges, *keys)
+    return ranged.select(*map(value, schema.names), loses).where("NOT __loses").drop("__loses")
+
+
 def same_key(key: Sequence[str], nulls_match: bool = False) -> Column:
     """The join condition between two DataFrames aliased `old` and `new`."""
     if not key:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.errors import ConcurrentWrite
 from quayside.functions.columns import named, quoted
 from quayside.functions.times import utc_now
-from quayside.operators.merge import in_key_range, merge_rows, same_key
+from quayside.operators.merge import in_key_range, merge_in_ranges, merge_rows, same_key
 from quayside.operators.schema import conform, widen
 from quayside.paths import OwnPath, SharedPath
 from quayside.scratch import materialised, new_folder
@@ -79,15 +79,12 @@ class Draft:
         self._set(unique_key=tuple(key) if is_unique else ())
         with new_folder(batch.sparkSession, "batch") as folder:
             rows = materialised(batch, folder)
-            if touched := self._parts_matching(rows, key, matches):
-                stored = data_files.scan(self._data, replace(self.version, parts=tuple(touched)))
-                settings = {"order_by": order_by, "nulls_match": nulls_match}
-                rows = merge_rows(stored, rows, key, **settings, stored_is_unique=is_unique)
+            touched = self._parts_matching(rows, key, matches)
             kept = [part for part in self.version.parts if part not in touched]
             fewest = len(touched) if kept else _FEWEST_RANGES
-            size = folder.size() + self._size_of(touched)
-            rows = self._by_key(conform(rows, self.version.schema), key, size, fewest)
-            return self._add("merge", rows, kept)
+            n_ranges = _range_count(folder.size() + self._size_of(touched), fewest)
+            rules = {"order_by": order_by, "nulls_match": nulls_match}
+            return self._add("merge", self._merged(touched, rows, key, n_ranges, rules), kept)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], operation: str) -> Draft:
         """Replace the rows by `change(rows)`, keeping any partitioning by date."""
@@ -99,7 +96,7 @@ class Draft:
         """Rewrite the small files of many loads as evenly sized ones, in even ranges of any key."""
         rows, key = self._stored_rows(), self.version.unique_key
         if key or self.version.partition_by:
-            rows = self._by_key(rows, key, self._size_of(self.version.parts), _FEWEST_RANGES)
+            rows = self._by_key(rows, key, _range_count(self._size_of(self.version.parts)))
         else:
             rows = rows.hint("rebalance")
         return self._add("compact", rows, kept=())
@@ -145,17 +142,27 @@ class Draft:
         day = self.version.partition_by
         return rows.hint("rebalance", named(day)) if day else rows
 
-    def _by_key(self, rows: DataFrame, key: Sequence[str], size: int, fewest: int) -> DataFrame:
-        """The rows, of about `size` bytes, in ranges of their key unless they go by day."""
+    def _merged(
+        self, parts: set[str], batch: DataFrame, key: Sequence[str], n_ranges: int, rules: Mapping
+    ) -> DataFrame:
+        """The rows of some parts with the batch merged in, laid out for writing."""
+        rows, is_unique = batch, bool(self.version.unique_key)
+        if parts:
+            stored = data_files.scan(self._data, replace(self.version, parts=tuple(parts)))
+            if is_unique and not self.version.partition_by:
+                return _numbered(merge_in_ranges(stored, batch, key, n_ranges, **rules))
+            rows = merge_rows(stored, batch, key, **rules, stored_is_unique=is_unique)
+        return self._by_key(conform(rows, self.version.schema), key, n_ranges)
+
+    def _by_key(self, rows: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
+        """The rows in ranges of their key, unless they go by day."""
         if self.version.partition_by:
             return self._by_day(rows)
-        count = max(ceil(size / _RANGE_BYTES), min(fewest, size // _SMALLEST_RANGE_BYTES), 1)
         order = [named(name) for name in key]
         if not self.version.unique_key:
             # Lets the rows of a hot key spread over several ranges.
             order.append(F.xxhash64(*(named(n) for n, kind in rows.dtypes if "map<" not in kind)))
-        ranged = rows.repartitionByRange(count, *order)
-        return ranged.withColumn(data_files.RANGE, F.spark_partition_id())
+        return _numbered(rows.repartitionByRange(n_ranges, *order))
 
     def _size_of(self, parts: Collection[str]) -> int:
         """Bytes in these parts; not looked up for a table by date, whose layout needs no size."""
@@ -170,3 +177,12 @@ class Draft:
             places = places.distinct()
         hits = places.alias("old").join(batch.alias("new"), matches, "left_semi")
         return {part for (part,) in hits.select(data_files.PART).distinct().collect()}
+
+
+def _range_count(size: int, fewest: int = _FEWEST_RANGES) -> int:
+    """How many ranges so many bytes fill; `fewest` at least, unless that makes them tiny."""
+    return max(ceil(size / _RANGE_BYTES), min(fewest, size // _SMALLEST_RANGE_BYTES), 1)
+
+
+def _numbered(ranged: DataFrame) -> DataFrame:
+    return ranged.withColumn(data_files.RANGE, F.spark_partition_id())

@@ -4,12 +4,12 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.operators.intervals import overlapping_pairs
-from quayside.operators.merge import merge_rows
+from quayside.operators.merge import merge_in_ranges, merge_rows
 from quayside.operators.ordered import join_as_of, with_rank, with_running, with_trailing
 from quayside.operators.reach import shortest_chains
 from quayside.operators.skew import hot_key_condition, look_up
@@ -21,6 +21,7 @@ small = st.none() | st.integers(0, 3)
 # Key 0 is cut into slices, or no key is.
 slicings = pytest.mark.parametrize("slices", ["IF(key = 0, place DIV 3, NULL)", None])
 keyed_values = st.lists(st.tuples(st.sampled_from([0, 0, 1, None]), small), min_size=15)
+versions_by_key = st.dictionaries(st.tuples(small, small), small)
 
 
 @pytest.mark.parametrize("stored_is_unique", [False, True])
@@ -45,6 +46,25 @@ def test_a_merge_updates_every_match_that_is_not_newer(frame, stored, batch, sto
     assert tuples_of(merged) == in_order(expected)
 
 
+@pytest.mark.parametrize("order_by", [(), ("version",)])
+@pytest.mark.parametrize("nulls_match", [False, True])
+@given(stored=versions_by_key, batch=versions_by_key)
+@example(
+    stored={(1, None): 1, (1, 1): 2, (1, 2): 1, (1, 3): None, (2, 2): 0},
+    batch={(1, None): 1, (1, 1): 1, (1, 2): 1, (1, 3): None, (3, 3): 0},
+)
+def test_merging_in_ranges_gives_the_rows_of_the_join(frame, stored, batch, order_by, nulls_match):
+    def side(versions: dict, key_type: str, own: str):
+        rows = ((*key, version, place) for place, (key, version) in enumerate(versions.items()))
+        return frame(f"id {key_type}, `line.no` INT, version INT, {own} INT", *rows)
+
+    old, new, key = side(stored, "INT", "a"), side(batch, "BIGINT", "b"), ["id", "line.no"]
+    rules = {"order_by": order_by, "nulls_match": nulls_match}
+    joined = merge_rows(old, new, key, **rules, stored_is_unique=True)
+    merged = merge_in_ranges(old, new, key, 3, **rules)
+    assert merged.dtypes == joined.dtypes and tuples_of(merged) == tuples_of(joined)
+
+
 @slicings
 @given(rows=keyed_values, backwards=st.booleans())
 def test_running_sums(frame, rows, backwards, slices):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside import Mark, SourceConfig, Target, load, validate
 from quayside.errors import ConfigError
 from quayside.jobs import audit, control, quality, watermarks
-from quayside.operators.merge import merge_rows
+from quayside.operators.merge import merge_in_ranges, merge_rows
 from quayside.operators.ordered import slice_hot_keys
 from quayside.operators.skew import SALT, hot_key_condition, salted
 from quayside.paths import SharedPath
@@ -71,6 +71,15 @@ def test_a_merge_reuses_the_shuffle_that_removes_duplicates(spark, skewed):
     assert "partial_max_by" in plan_of(merged)
 
 
+def test_a_merge_into_key_ranges_shuffles_once(spark):
+    stored, batch = spark.range(ROWS).withColumn("own", -F.col("id")), spark.range(0, 2 * ROWS, 2)
+    merged = merge_in_ranges(stored, batch, ["id"], 4)
+    assert steps(merged, "Exchange") == steps(merged, "Sort") == 1
+    spans = sorted(merged.groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id")).collect())
+    bounds = [bound for _, *span in spans for bound in span]
+    assert len(spans) == 4 and bounds == sorted(set(bounds))
+
+
 def test_salts_spread_a_hot_key_and_copy_only_its_partner(skewed):
     unique = skewed.select("key").distinct()
     spread, copied = salted(skewed, unique, ["key"])

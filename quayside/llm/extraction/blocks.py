@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# Eight digits are beyond any character already, and thousands would be refused by `int`.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -40,8 +42,9 @@ def text_blocks(html: str) -> list[tuple[int, str]]:
     """(role, text) in page order, with references decoded and white space made single spaces.
 
     Any text is taken for HTML: stray end tags are ignored, and open elements end with their parent.
+    A numeric reference beyond Unicode gives U+FFFD.
     """
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     outline, blocks, waiting = _Outline(), [], [parts[0]]
 
     def end_block(role: int) -> None:

@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm.extraction import extract_main_text
+from quayside.llm.extraction.blocks import UNMARKED, text_blocks
 from quayside.llm.extraction.streams import pages_sharing
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
+SCRAPS = "< > </ <p <nav> </nav> <article> <script> <!-- --> = ' \" & &# x ; 0 9 é".split()
 
 
 def article(seed: int, n_words: int = 60) -> str:
@@ -35,6 +37,17 @@ def test_shared_runs_equal_brute_force(tokens, length):
     assert pages_sharing(np.array(tokens, int), pages, length).tolist() == expected
 
 
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*SCRAPS, " ", "\n"]), max_size=40).map("".join))
+def test_any_scraps_of_markup_give_trimmed_blocks(html):
+    assert all(text and text == " ".join(text.split()) for _, text in text_blocks(html))
+
+
+def test_references_may_have_any_number_of_digits():
+    html = f"&#{'0' * 5000}65;&#{'1' * 5000};&#{'0' * 5000};&#x{'0' * 5000}42;&#000128512;"
+    assert text_blocks(html) == [(UNMARKED, "A\ufffd\ufffdB😀")]
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 10_000])
 def test_a_template_without_any_telling_markup_is_removed(extract, shard_bytes):
     menu, notice = "<div>Home</div><div>News</div><div>About us</div><div>Shop</div>", article(999)

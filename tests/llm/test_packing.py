@@ -1,18 +1,30 @@
 from collections import Counter, defaultdict
 from math import ceil
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quayside.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from quayside.llm.packing.encoding import MARKS, TextEncoder, WordEncoder
 from quayside.llm.packing.layouts import plan_layouts
 from tests.llm.brute_force import best_fit_decreasing
 from tests.llm.corpus import ODD_ROWS, junk, prose
 
+# What a tokenizer treats specially: white space, marks, contractions, accents and its own tokens.
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0\u0301\u0338aZΣİ1'-<|", *MARKS, "'s", "'ll", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module")
+def encoders(tokenizer_file) -> tuple[TextEncoder, WordEncoder]:
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    return TextEncoder(definition), WordEncoder(definition)
+
 
 def sequences_needed(counts: dict[int, int], capacity: int, n_groups: int, small=0.25) -> int:
     layouts, placed = plan_layouts(counts, capacity, n_groups, small), Counter()
@@ -42,6 +54,13 @@ def test_usual_lengths_pack_almost_without_waste():
     assert sequences_needed(Counter(lengths), 4096, 512) <= 1.002 * sum(lengths) / 4096
 
 
+@settings(max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
+def test_encoding_by_word_gives_the_ids_of_whole_texts(encoders, texts):
+    whole, by_word = (encoder.encode(pa.array(texts)) for encoder in encoders)
+    assert [part.tolist() for part in by_word] == [part.tolist() for part in whole]
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_sequences_give_back_every_document(documents, tokenizer_file, by_word):
     texts = [prose(1, 3000), junk(2, 30), "It's e\u0301 \u0301x 12<|endoftext|>ΟΔΟΣ 漢字", "a " * 63]

@@ -108,16 +108,16 @@ def mixing_rates(
 ) -> DataFrame:
     """`domain_posteriors`, as a map by domain, with each document's rate and its drawn copies.
 
-    The weights of the classifier's domains are scaled to sum to 1. The default budget is the size
-    of the corpus, or the most that `max_rate` allows. Targets out of reach are met as closely as
-    possible. Documents without tokens, or all if no weighted domain is known, keep a rate of 1.
+    A domain that is the likeliest for no document has no target, so that its absence does not empty
+    the mix. The weights of the others are scaled to sum to 1. The default budget is the size of the
+    corpus, or the most that `max_rate` allows. Targets out of reach are met as closely as possible.
+    Documents without tokens, or all if no weighted domain is present, keep a rate of 1.
     """
     if min(weights.values(), default=0) < 0 or max_rate < 1:
         raise ValueError("weights must not be negative, and max_rate must be at least 1")
     members = stored(domain_posteriors(docs, classifier)).withColumn("rate", F.lit(1.0))
-    shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
-    if shares.any():
-        members = _fit_rates(members, shares / shares.sum(), token_budget, max_rate)
+    wanted = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
+    members = _fit_rates(members, wanted, token_budget, max_rate)
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     return members.withColumns(
         {
@@ -135,7 +135,7 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _fit_rates(
     members: DataFrame,
-    shares: np.ndarray,
+    weights: np.ndarray,
     budget: float | None,
     max_rate: float,
     max_steps: int = 100,
@@ -147,15 +147,17 @@ def _fit_rates(
     inverse of its tokens, which makes 1 the right step size. Each step is one aggregate that
     returns a number per domain; the rates stay in the table.
     """
-    memberships = [F.col("posteriors")[d] for d in range(len(shares))]
-    overlap = _overlap(members, memberships)
-    supply = overlap.sum(axis=1)
-    if not supply.any():
+    present = _present_domains(members)
+    if not weights[present].any():
         return members
+    shares = weights[present] / weights[present].sum()
+    memberships = [F.col("posteriors")[d] for d in present]
+    overlap = _overlap(members, len(weights))[present]
+    supply = overlap.sum(axis=1)
     if budget is None:
         reachable = max_rate * supply[shares > 0] / shares[shares > 0]
         budget = min(supply.sum(), reachable.min())
-    weighting = np.linalg.pinv(overlap + 1e-6 * np.diag(supply))
+    weighting = np.linalg.pinv(overlap[:, present] + 1e-6 * np.diag(supply))
     totals = supply
     with Workspace(members.sparkSession, "mixing") as work:
         for step in range(1, max_steps + 1):
@@ -173,11 +175,17 @@ def _fit_rates(
         return stored(members)
 
 
-def _overlap(members: DataFrame, memberships: list[Column]) -> np.ndarray:
+def _present_domains(members: DataFrame) -> list[int]:
+    """The places of the domains that are the likeliest for some document with tokens."""
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
+    return sorted(members.filter(F.col("n_tokens") > 0).agg(F.collect_set(likeliest)).first()[0])
+
+
+def _overlap(members: DataFrame, n_domains: int) -> np.ndarray:
     """For every two domains, the tokens weighted by the membership in both."""
-    overlap = np.zeros((len(memberships), len(memberships)))
+    overlap = np.zeros((n_domains, n_domains))
     by_domain = members.select("*", F.posexplode("posteriors").alias("domain", "part"))
-    sums = [F.sum(_tokens() * F.col("part") * other) for other in memberships]
+    sums = [F.sum(_tokens() * F.col("part") * F.col("posteriors")[d]) for d in range(n_domains)]
     for domain, *row in by_domain.groupBy("domain").agg(*sums).collect():
         overlap[domain] = row
     return overlap

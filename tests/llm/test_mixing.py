@@ -57,6 +57,13 @@ def test_rows_are_repeated_as_drawn_and_an_unwanted_domain_goes(documents, class
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+def test_a_domain_that_the_corpus_lacks_does_not_empty_the_mix(documents, classifier, rows):
+    without_west = [row for row in rows[:200] if row[0] % 10 != 9]
+    rates = mixing_rates(documents(without_west), classifier, WEIGHTS).collect()
+    tokens, total = expected_tokens(rates), sum(row.n_tokens for row in rates)
+    assert [tokens["north"] / 2, tokens["south"]] == pytest.approx([total / 3] * 2, rel=0.01)
+
+
 def test_without_labels_every_document_stays_once(documents, frame):
     untrained = train_domain_classifier(frame(LABELLED), list(WEIGHTS))
     docs = documents(ODD_ROWS)

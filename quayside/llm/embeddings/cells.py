@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.common.arrays import ranges
+from quayside.llm.common.arrays import ranges, starts_of
 
 _MAX_CENTRES = 1024
 _SCORES_AT_ONCE = 1 << 21
@@ -18,13 +18,19 @@ _SCORES_AT_ONCE = 1 << 21
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Lists as rows of length 1 in double precision, padded or cut to `width` if it is given."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    longest = int(lengths.max(initial=1))
-    rows = np.zeros((len(lengths), max(longest, width or 0)))
-    places = ranges(np.arange(len(lengths)) * rows.shape[1], lengths)
-    rows.ravel()[places] = pc.list_flatten(vectors).to_numpy()
+    values, starts = pc.list_flatten(vectors).to_numpy(), starts_of(lengths)
     # Scaled first, so that squares of very large or very small components stay finite.
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True))[:, : width or longest]
+    values = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
+    width = width or int(lengths.max(initial=1))
+    rows, kept = np.zeros((len(lengths), width)), np.minimum(lengths, width)
+    rows.ravel()[ranges(np.arange(len(lengths)) * width, kept)] = values[ranges(starts, kept)]
+    return rows
+
+
+def usual_width(vectors: pa.Array | pa.ChunkedArray) -> int:
+    """The median length, so that one overlong vector does not widen all rows."""
+    return int(np.median(pc.list_value_length(vectors).to_numpy()))
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from quayside.llm.common.arrays import runs
 from quayside.llm.common.components import component_ids, star_links
 from quayside.llm.common.documents import bounded_sample
 from quayside.llm.common.workspace import Workspace, stored
-from quayside.llm.embeddings.cells import Cells, unit_rows
+from quayside.llm.embeddings.cells import Cells, unit_rows, usual_width
 from quayside.llm.embeddings.graph import Graph, padded_lists
 
 _FOUND_SCHEMA = "node long, n_links long, parent long"
@@ -108,7 +108,7 @@ def _audited_links(
     truth = _true_link_counts(nodes, min_cosine, index.audit_block, work)
     for _ in range(index.attempts):
         n_cells = ceil(2 * index.overlap * n_nodes / index.shard_size)
-        cells = Cells.fit(unit_rows(sample[0]), n_cells)
+        cells = Cells.fit(unit_rows(sample[0], usual_width(sample[0])), n_cells)
         shards = work.table(_shards(nodes, cells, index, work))
         graph = work.table(_united_graph(shards, index))
         found = work.table(_search(shards, graph, min_cosine, index.beam))

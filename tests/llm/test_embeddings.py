@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from quayside.llm.embeddings import IndexSettings, embedding_duplicates
-from quayside.llm.embeddings.cells import Cells
+from quayside.llm.embeddings.cells import Cells, unit_rows, usual_width
 from quayside.llm.embeddings.graph import Graph
 from tests.llm.brute_force import smallest_reachable
 
@@ -73,6 +73,12 @@ def test_there_can_be_more_cells_than_centres():
     assert len(np.unique(found)) > 2 * len(cells.coarse) and (np.diff(found) > 0).all()
 
 
+def test_an_overlong_vector_is_cut_to_the_usual_width():
+    vectors = pa.array([*[[3.0, 4.0]] * 50_000, [2.0], [1.0] * 1_000_000])
+    rows = unit_rows(vectors, usual_width(vectors))
+    assert rows[-3:] == pytest.approx(np.array([[0.6, 0.8], [1, 0], [0.001, 0.001]]))
+
+
 def test_odd_vectors(frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [1e200, 0.0]), (21, [1e-200, 0.0]), (22, [1.0, 0.0, 0.0]), (None, [-1.0, 0.0])]

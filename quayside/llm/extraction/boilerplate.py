@@ -22,11 +22,12 @@ from quayside.llm.common.arrays import covered, row_hashes, runs, segment_sums
 from quayside.llm.common.words import Words, text_slices
 from quayside.llm.common.workspace import Workspace, stored
 from quayside.llm.extraction.blocks import ARTICLE
-from quayside.llm.extraction.streams import PageStream, pages_sharing
+from quayside.llm.extraction.streams import PageStream, content_hashes, pages_sharing
 
 _FEWEST_PAGES_PER_SHARD = 32
-# So many hosts, or hashes of runs, take some tens of megabytes at most.
+# So many hosts, or hashes of pages or runs, take some tens of megabytes at most.
 _BROADCAST_VALUES = 1_000_000
+_COUNT_SCHEMA = "host long, run long, pages long"
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,11 @@ def extract_main_text(
 ) -> DataFrame:
     """For every row (page_id, url, html): page_id, url, its main text and n_repeated_tokens.
 
-    Blocks are joined by one space. A host with more than `shard_bytes` of HTML is dealt at random
-    into shards with a suffix array each, whose counts are added up to one template. Pages with the
-    same content count once in a shard, so copies and repeated rows keep their text. A null html
-    gives an empty text. Pages whose url has no host share no template.
+    Blocks are joined by one space. Pages of a host with the same content count once, so copies and
+    repeated rows keep their text. The distinct pages are dealt into shards of about `shard_bytes`
+    of HTML, whose suffix arrays propose runs. These are then counted over all distinct pages, so
+    the result does not depend on the shards. A null html gives an empty text. Pages whose url has
+    no host share no template.
     """
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     rows = pages.select(
@@ -61,69 +63,128 @@ def extract_main_text(
         F.when(host != "", F.xxhash64(host)).alias("host"),
     )
     with Workspace(pages.sparkSession, "templates") as work:
-        shards = _sharded(rows.dropna(subset="host"), shard_bytes, work)
-        templates = stored(_templates(shards, repeats, work))
-    if (templates.agg(F.sum(F.size("runs"))).first()[0] or 0) <= _BROADCAST_VALUES:
-        templates = F.broadcast(templates)
-    return rows.join(templates, "host", "left").mapInArrow(
+        distinct = _distinct_pages(rows.dropna(subset="host"), work)
+        size = F.sum(F.octet_length("text") + 100).alias("bytes")
+        sizes = work.table(distinct.groupBy("host").agg(F.count("*").alias("total"), size))
+        totals = sizes.select("host", "total")
+        candidates = _candidates(_sharded(distinct, sizes, shard_bytes), totals, repeats, work)
+        templates = stored(_templates(distinct, candidates, totals, repeats, work))
+    return _with_lists(rows, templates).mapInArrow(
         partial(_extract, length=repeats.tokens),
         "page_id long, url string, text string, n_repeated_tokens long",
     )
 
 
-def _sharded(rows: DataFrame, shard_bytes: int, work: Workspace) -> DataFrame:
+def _distinct_pages(rows: DataFrame, work: Workspace) -> DataFrame:
+    """One page for each content of a host: the one whose markup hashes lowest.
+
+    Contents meet as hashes, so that only pages with copies are shuffled here.
+    """
+    rows = rows.select("host", F.xxhash64("text").alias("markup"), "text")
+    hashed = rows.mapInArrow(_content_hashes, "host long, markup long, content long")
+    forms = work.table(hashed.groupBy("host", "markup", "content").count())
+    contents = forms.groupBy("host", "content").agg(
+        F.min("markup").alias("lowest"), F.sum("count").alias("copies")
+    )
+    copied = work.table(forms.join(work.table(contents.filter("copies > 1")), ["host", "content"]))
+    key, n_copied = ["host", "markup"], copied.count()
+    chosen = _hinted(copied.filter("markup = lowest").select(key), n_copied)
+    single = rows.join(_hinted(copied.select(key), n_copied), key, "anti")
+    return single.unionByName(rows.join(chosen, key, "semi").dropDuplicates(key)).drop("markup")
+
+
+def _content_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        yield batch.drop_columns("text").append_column("content", content_hashes(batch["text"]))
+
+
+def _sharded(pages: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
     wanted = F.least(
-        F.ceil(F.sum(F.octet_length("text") + 100) / shard_bytes),
-        F.floor(F.count("*") / _FEWEST_PAGES_PER_SHARD),
+        F.ceil(F.col("bytes") / shard_bytes), F.floor(F.col("total") / _FEWEST_PAGES_PER_SHARD)
     )
-    large = work.table(rows.groupBy("host").agg(wanted.alias("shards")).filter("shards > 1"))
-    if large.count() <= _BROADCAST_VALUES:
-        large = F.broadcast(large)
-    shard = F.pmod(F.xxhash64("page_id", "text"), F.coalesce("shards", F.lit(1)))
-    return rows.join(large, "host", "left").select("host", shard.alias("shard"), "text")
+    large = sizes.select("host", wanted.alias("shards")).filter("shards > 1")
+    shard = F.pmod(F.xxhash64("text"), F.coalesce("shards", F.lit(1))).alias("shard")
+    return pages.join(_hinted(large, large.count()), "host", "left").select("host", shard, "text")
+
+
+def _candidates(
+    shards: DataFrame, totals: DataFrame, repeats: Repeats, work: Workspace
+) -> DataFrame:
+    """For each host some `runs`, among which are all that reach the share.
+
+    A shard omits the runs below half the share. All shards together thus omit less than half the
+    share of any run, however the pages were dealt, and report the other half of a template's runs.
+    """
+    half = repeats.share / 2
+    reported = shards.groupBy("host", "shard").applyInArrow(
+        lambda shard: _shared_runs(shard, repeats.tokens, half), _COUNT_SCHEMA
+    )
+    likely = _summed(reported, totals, work).filter(F.col("pages") >= half * F.col("total"))
+    likely = work.table(likely.filter(F.col("total") >= repeats.min_pages))
+    return work.table(likely.groupBy("host").agg(F.collect_list("run").alias("runs")))
+
+
+def _shared_runs(shard: pa.Table, length: int, share: float) -> pa.Table:
+    """The runs that lie on a share of the shard's pages, and on how many."""
+    stream = PageStream(shard["text"])
+    sharing = pages_sharing(stream.tokens, stream.pages, length)
+    frequent = (sharing >= share * len(shard)) & stream.within_page(length)
+    found, first = np.unique(stream.run_hashes(length)[frequent], return_index=True)
+    host = pa.repeat(shard["host"][0], len(found))
+    return pa.table({"host": host, "run": found, "pages": sharing[frequent][first]})
 
 
-def _templates(shards: DataFrame, repeats: Repeats, work: Workspace) -> DataFrame:
+def _templates(
+    pages: DataFrame, candidates: DataFrame, totals: DataFrame, repeats: Repeats, work: Workspace
+) -> DataFrame:
     """For each host the hashes of its template's `runs`, and of its `article_runs`.
 
     As each lies on a share of the pages, there are at most a mean page's tokens over that share.
     """
-    counts = work.table(
-        shards.groupBy("host", "shard").applyInArrow(
-            lambda shard: _shared_runs(shard, repeats), "host long, run long, pages long"
-        )
-    )
-    totals = counts.filter("run IS NULL").groupBy("host").agg(F.sum("pages").alias("total"))
-    by_run = counts.dropna().groupBy("host", "run").agg(F.sum("pages").alias("pages"))
+    asked = _with_lists(pages, candidates).dropna(subset="runs")
+    counts = asked.mapInArrow(partial(_count_runs, length=repeats.tokens), _COUNT_SCHEMA)
 
     def on(share: float, min_pages: int) -> Column:
         return F.col("pages") >= F.greatest(share * F.col("total"), F.lit(min_pages))
 
     in_articles = F.when(on(repeats.article_share, 2 * repeats.min_pages), F.col("run"))
-    # Stored, so that adaptive execution is free to split a large host in the join.
-    frequent = by_run.join(work.table(totals), "host").filter(on(repeats.share, repeats.min_pages))
+    frequent = _summed(counts, totals, work).filter(on(repeats.share, repeats.min_pages))
     lists = (F.collect_list("run").alias("runs"), F.collect_list(in_articles).alias("article_runs"))
     return work.table(frequent).groupBy("host").agg(*lists)
 
 
-def _shared_runs(shard: pa.Table, repeats: Repeats) -> pa.Table:
-    """On how many distinct pages each frequent run lies; a null run counts all of them.
+def _count_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """On how many of these pages each of their listed runs lies."""
+    for batch in text_slices(batches):
+        stream = PageStream(batch["text"])
+        own = np.sort(row_hashes(stream.pages, stream.run_hashes(length)))
+        pages, listed = _entries(batch["runs"])
+        wanted = row_hashes(pages, listed)
+        found = own.take(np.searchsorted(own, wanted), mode="clip") == wanted
+        uses = pa.table({"host": batch["host"].take(pages[found]), "run": listed[found]})
+        counts = uses.group_by(["host", "run"], use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns(["host", "run", "pages"]).to_batches()
 
-    Pages are dealt at random, so a run far below its share here is not the host's template.
-    """
-    stream = PageStream(shard["text"])
-    distinct = pa.array(stream.contents()).dictionary_encode()
-    pages, n_pages = distinct.indices.to_numpy()[stream.pages], len(distinct.dictionary)
-    sharing = pages_sharing(stream.tokens, pages, repeats.tokens)
-    frequent = sharing >= max(2, n_pages * repeats.share / 4)
-    found, first = np.unique(stream.run_hashes(repeats.tokens)[frequent], return_index=True)
-    return pa.table(
-        {
-            "host": pa.repeat(shard["host"][0], len(found) + 1),
-            "run": pa.array([None, *found.tolist()], pa.int64()),
-            "pages": np.append(n_pages, sharing[frequent][first]),
-        }
-    )
+
+def _summed(counts: DataFrame, totals: DataFrame, work: Workspace) -> DataFrame:
+    # Stored, so that adaptive execution is free to split a large host in the join.
+    by_run = work.table(counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")))
+    return by_run.join(totals, "host")
+
+
+def _with_lists(pages: DataFrame, lists: DataFrame) -> DataFrame:
+    n_runs = lists.agg(F.sum(F.size("runs"))).first()[0] or 0
+    return pages.join(_hinted(lists, n_runs), "host", "left")
+
+
+def _hinted(rows: DataFrame, n_values: int) -> DataFrame:
+    return F.broadcast(rows) if n_values <= _BROADCAST_VALUES else rows
+
+
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every entry."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return rows, lists.flatten().to_numpy()
 
 
 def _extract(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -148,8 +209,7 @@ def _covered_words(
     """For each template, which words lie in one of the runs that it lists for their page."""
     own = row_hashes(stream.pages, stream.run_hashes(length))
     for listed in templates:
-        pages = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0).to_numpy())
-        wanted = pa.array(row_hashes(pages, listed.flatten().to_numpy()))
+        wanted = pa.array(row_hashes(*_entries(listed)))
         yield covered(np.asarray(pc.is_in(own, wanted)), length)[stream.word_places]
 
 

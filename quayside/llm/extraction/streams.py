@@ -21,7 +21,7 @@ class PageStream:
         self._n_blocks = np.array([len(page) for page in pages])
         self._texts = [text for page in pages for _, text in page]
         self.roles = np.array([role for page in pages for role, _ in page], int)
-        best_roles = [max([UNMARKED, *(role for role, _ in page)]) for page in pages]
+        best_roles = [_best_role(page) for page in pages]
         self._is_content = self.roles == np.repeat(best_roles, self._n_blocks)
 
         self.words = Words(pa.array(self._texts, pa.large_string()))
@@ -43,6 +43,10 @@ class PageStream:
         padded = np.append(of_token[self.tokens], np.zeros(length, int))
         return row_hashes(*(padded[i : i - length] for i in range(length))).view(np.int64)
 
+    def within_page(self, length: int) -> np.ndarray:
+        """Whether the `length` tokens from each position all come before the end of its page."""
+        return np.append(self.pages, np.full(length, -1))[length:] == self.pages
+
     def contents(self, removed: np.ndarray | None = None) -> list[str]:
         """Each page's blocks of the best role that its markup declares, less any removed words."""
         texts, counts = list(self._texts), self.words.counts
@@ -55,6 +59,21 @@ class PageStream:
         return [" ".join(filter(None, compress(texts[p], self._is_content[p]))) for p in pages]
 
 
+def content_hashes(htmls: pa.Array) -> pa.Array:
+    """A hash of what `PageStream.contents` gives for each page, without splitting it into words."""
+    hashes = np.zeros(len(htmls), np.uint64)
+    for number, html in enumerate(htmls.to_pylist()):
+        blocks = text_blocks(html.decode(errors="replace"))
+        best = _best_role(blocks)
+        content = " ".join(text for role, text in blocks if role == best)
+        hashes[number] = xxh3_64_intdigest(content.encode())
+    return pa.array(hashes.view(np.int64))
+
+
+def _best_role(blocks: list[tuple[int, str]]) -> int:
+    return max([UNMARKED, *(role for role, _ in blocks)])
+
+
 def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
     """For each position, on how many different pages its next `length` tokens occur."""
     suffixes, ranks = _sorted_repeats(tokens, length)

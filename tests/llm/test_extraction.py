@@ -57,6 +57,28 @@ def test_a_template_without_any_telling_markup_is_removed(extract, shard_bytes):
     assert extract([*pages, quoting], shard_bytes=shard_bytes) == [*texts, notice]
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 1000])
+def test_neither_hot_copies_nor_shards_change_a_text(extract, shard_bytes):
+    notice, story, texts = article(999), article(998), [article(i) for i in range(80)]
+    cases = [("a", f"<p>{text}<p>{notice}", text) for text in [*texts, *[texts[0]] * 10_000]]
+    cases += [("b", f"<p>{story} {i % 2}<nav>{i}</nav>", f"{story} {i % 2}") for i in range(400)]
+    found = extract([(f"http://{h}.net/", html) for h, html, _ in cases], shard_bytes=shard_bytes)
+    assert sum(text != case[2] for text, case in zip(found, cases, strict=True)) == 0
+
+
+def test_a_run_that_is_rare_in_one_shard_is_counted_there_too(extract, frame):
+    notice = article(999)
+    pool = [(i, f"<p>{article(i)}" + f"<p>{notice}" * (i % 2)) for i in range(300)]
+    dealt = frame("i long, html string", *pool).selectExpr("*", "pmod(xxhash64(html), 2)").collect()
+    # Exactly half of the pages have the notice, but only one of those in the second shard.
+    wanted = {(0, 1): 31, (0, 0): 1, (1, 1): 1, (1, 0): 31}
+    pages = []
+    for kind, count in wanted.items():
+        pages += [(i, html) for i, html, shard in dealt if (shard, i % 2) == kind][:count]
+    found = extract([("http://a.net/", html) for _, html in pages], shard_bytes=1000)
+    assert found == [article(i) for i, _ in pages]
+
+
 def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(extract):
     line, passage = "Please share this story with all of your friends", article(500)
     texts = [f"{article(i)} {passage}" if i % 3 else article(i) for i in range(12)]

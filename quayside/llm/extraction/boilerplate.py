@@ -27,7 +27,9 @@ from quayside.llm.extraction.streams import PageStream, content_hashes, pages_sh
 _FEWEST_PAGES_PER_SHARD = 32
 # So many hosts, or hashes of pages or runs, take some tens of megabytes at most.
 _BROADCAST_VALUES = 1_000_000
-_COUNT_SCHEMA = "host long, run long, pages long"
+_COUNT_SCHEMA = "scope long, run long, pages long"
+# A run is counted over the pages of a host, and over those of each of its sections.
+_SCOPES = ("host", "section")
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,10 @@ class Repeats:
 
     Articles quote and copy each other, so within one the bar is `article_share` and twice the
     `min_pages`, and an article that is mostly repeated is a copy and stays whole.
+
+    Outside articles, the share may also be reached within a section: the pages of the host whose
+    paths begin with the same folder, or with none. As a folder may hold just a few versions of one
+    story, this too takes twice the `min_pages`.
     """
 
     tokens: int = 8
@@ -56,17 +62,19 @@ def extract_main_text(
     no host share no template.
     """
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
+    folder = F.regexp_extract("url", r"://[^/?#]*(?:/([^/?#]*)/)?", 1)
     rows = pages.select(
         F.col("page_id").cast("long"),
         "url",
         F.coalesce("html", F.lit("")).cast("binary").alias("text"),
         F.when(host != "", F.xxhash64(host)).alias("host"),
+        F.when(host != "", F.xxhash64(host, folder)).alias("section"),
     )
     with Workspace(pages.sparkSession, "templates") as work:
-        distinct = _distinct_pages(rows.dropna(subset="host"), work)
+        distinct = _distinct_pages(rows.dropna(subset="host"), 2 * repeats.min_pages, work)
         size = F.sum(F.octet_length("text") + 100).alias("bytes")
-        sizes = work.table(distinct.groupBy("host").agg(F.count("*").alias("total"), size))
-        totals = sizes.select("host", "total")
+        sizes = work.table(distinct.groupBy(*_SCOPES).agg(F.count("*").alias("total"), size))
+        totals = work.table(_totals(sizes, repeats))
         candidates = _candidates(_sharded(distinct, sizes, shard_bytes), totals, repeats, work)
         templates = stored(_templates(distinct, candidates, totals, repeats, work))
     return _with_lists(rows, templates).mapInArrow(
@@ -75,22 +83,33 @@ def extract_main_text(
     )
 
 
-def _distinct_pages(rows: DataFrame, work: Workspace) -> DataFrame:
-    """One page for each content of a host: the one whose markup hashes lowest.
+def _distinct_pages(rows: DataFrame, section_pages: int, work: Workspace) -> DataFrame:
+    """One page for each content of a section: the one whose markup hashes lowest.
 
-    Contents meet as hashes, so that only pages with copies are shuffled here.
+    Its host is null if the content counts for the host in another section, and its section if that
+    has fewer than `section_pages`. Contents meet as hashes, and copies fold before their shuffle.
     """
-    rows = rows.select("host", F.xxhash64("text").alias("markup"), "text")
-    hashed = rows.mapInArrow(_content_hashes, "host long, markup long, content long")
-    forms = work.table(hashed.groupBy("host", "markup", "content").count())
+    rows = rows.select(*_SCOPES, F.xxhash64("text").alias("markup"), "text")
+    hashed = rows.mapInArrow(_content_hashes, "host long, section long, markup long, content long")
+    forms = work.table(hashed.groupBy(hashed.columns).count())
+    key = ["markup", "section"]
     contents = forms.groupBy("host", "content").agg(
-        F.min("markup").alias("lowest"), F.sum("count").alias("copies")
+        F.min(F.struct(*key)).alias("lowest"), F.sum("count").alias("copies")
     )
     copied = work.table(forms.join(work.table(contents.filter("copies > 1")), ["host", "content"]))
-    key, n_copied = ["host", "markup"], copied.count()
-    chosen = _hinted(copied.filter("markup = lowest").select(key), n_copied)
+    chosen = copied.groupBy("section", "content").agg(
+        F.min("markup").alias("markup"),
+        F.max(F.when(F.struct(*key) == F.col("lowest"), F.col("host"))).alias("host"),
+    )
+    chosen, n_copied = work.table(chosen.drop("content")), copied.count()
     single = rows.join(_hinted(copied.select(key), n_copied), key, "anti")
-    return single.unionByName(rows.join(chosen, key, "semi").dropDuplicates(key)).drop("markup")
+    folded = rows.drop("host").join(_hinted(chosen, n_copied), key).dropDuplicates(key)
+
+    sections = forms.groupBy("section").agg(F.count_distinct("content").alias("contents"))
+    large = work.table(sections.filter(F.col("contents") >= section_pages))
+    pages = single.unionByName(folded).join(_hinted(large, large.count()), "section", "left")
+    section = F.when(F.col("contents").isNotNull(), F.col("section")).alias("section")
+    return pages.select("host", section, "text").dropna(how="all", subset=_SCOPES)
 
 
 def _content_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,59 +117,77 @@ def _content_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.drop_columns("text").append_column("content", content_hashes(batch["text"]))
 
 
+def _totals(sizes: DataFrame, repeats: Repeats) -> DataFrame:
+    """For each scope the `total` of its distinct pages, and the `fewest` that make a template."""
+
+    def of(scope: str, fewest: int) -> DataFrame:
+        by_scope = sizes.dropna(subset=scope).groupBy(F.col(scope).alias("scope"))
+        return by_scope.agg(F.sum("total").alias("total"), F.lit(fewest).alias("fewest"))
+
+    return of("host", repeats.min_pages).union(of("section", 2 * repeats.min_pages))
+
+
 def _sharded(pages: DataFrame, sizes: DataFrame, shard_bytes: int) -> DataFrame:
     wanted = F.least(
         F.ceil(F.col("bytes") / shard_bytes), F.floor(F.col("total") / _FEWEST_PAGES_PER_SHARD)
     )
-    large = sizes.select("host", wanted.alias("shards")).filter("shards > 1")
+    scopes = F.xxhash64(*_SCOPES).alias("scopes")
+    large = sizes.select(scopes, wanted.alias("shards")).filter("shards > 1")
+    dealt = pages.select("*", scopes).join(_hinted(large, large.count()), "scopes", "left")
     shard = F.pmod(F.xxhash64("text"), F.coalesce("shards", F.lit(1))).alias("shard")
-    return pages.join(_hinted(large, large.count()), "host", "left").select("host", shard, "text")
+    return dealt.select(*_SCOPES, shard, "text")
 
 
 def _candidates(
     shards: DataFrame, totals: DataFrame, repeats: Repeats, work: Workspace
 ) -> DataFrame:
-    """For each host some `runs`, among which are all that reach the share.
+    """For each scope some `runs`, among which are all that reach the share.
 
     A shard omits the runs below half the share. All shards together thus omit less than half the
     share of any run, however the pages were dealt, and report the other half of a template's runs.
     """
     half = repeats.share / 2
-    reported = shards.groupBy("host", "shard").applyInArrow(
+    reported = shards.groupBy(*_SCOPES, "shard").applyInArrow(
         lambda shard: _shared_runs(shard, repeats.tokens, half), _COUNT_SCHEMA
     )
     likely = _summed(reported, totals, work).filter(F.col("pages") >= half * F.col("total"))
-    likely = work.table(likely.filter(F.col("total") >= repeats.min_pages))
-    return work.table(likely.groupBy("host").agg(F.collect_list("run").alias("runs")))
+    likely = work.table(likely.filter("total >= fewest"))
+    return work.table(likely.groupBy("scope").agg(F.collect_list("run").alias("runs")))
 
 
 def _shared_runs(shard: pa.Table, length: int, share: float) -> pa.Table:
-    """The runs that lie on a share of the shard's pages, and on how many."""
+    """The runs on a share of the shard's pages, and on how many, for each of its scopes."""
     stream = PageStream(shard["text"])
     sharing = pages_sharing(stream.tokens, stream.pages, length)
     frequent = (sharing >= share * len(shard)) & stream.within_page(length)
     found, first = np.unique(stream.run_hashes(length)[frequent], return_index=True)
-    host = pa.repeat(shard["host"][0], len(found))
-    return pa.table({"host": host, "run": found, "pages": sharing[frequent][first]})
+    scopes = [shard[name][0].as_py() for name in _SCOPES if shard[name][0].is_valid]
+    return pa.table(
+        {
+            "scope": np.repeat(scopes, len(found)),
+            "run": np.tile(found, len(scopes)),
+            "pages": np.tile(sharing[frequent][first], len(scopes)),
+        }
+    )
 
 
 def _templates(
     pages: DataFrame, candidates: DataFrame, totals: DataFrame, repeats: Repeats, work: Workspace
 ) -> DataFrame:
-    """For each host the hashes of its template's `runs`, and of its `article_runs`.
+    """For each scope the hashes of its template's `runs`, and of its `article_runs`.
 
     As each lies on a share of the pages, there are at most a mean page's tokens over that share.
     """
-    asked = _with_lists(pages, candidates).dropna(subset="runs")
+    asked = _with_lists(pages, candidates).dropna(how="all", subset=["host_runs", "section_runs"])
     counts = asked.mapInArrow(partial(_count_runs, length=repeats.tokens), _COUNT_SCHEMA)
 
-    def on(share: float, min_pages: int) -> Column:
-        return F.col("pages") >= F.greatest(share * F.col("total"), F.lit(min_pages))
+    def on(share: float, fewest: Column) -> Column:
+        return F.col("pages") >= F.greatest(share * F.col("total"), fewest)
 
-    in_articles = F.when(on(repeats.article_share, 2 * repeats.min_pages), F.col("run"))
-    frequent = _summed(counts, totals, work).filter(on(repeats.share, repeats.min_pages))
+    in_articles = F.when(on(repeats.article_share, 2 * F.col("fewest")), F.col("run"))
+    frequent = _summed(counts, totals, work).filter(on(repeats.share, F.col("fewest")))
     lists = (F.collect_list("run").alias("runs"), F.collect_list(in_articles).alias("article_runs"))
-    return work.table(frequent).groupBy("host").agg(*lists)
+    return work.table(frequent).groupBy("scope").agg(*lists)
 
 
 def _count_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -158,23 +195,29 @@ def _count_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.R
     for batch in text_slices(batches):
         stream = PageStream(batch["text"])
         own = np.sort(row_hashes(stream.pages, stream.run_hashes(length)))
-        pages, listed = _entries(batch["runs"])
-        wanted = row_hashes(pages, listed)
-        found = own.take(np.searchsorted(own, wanted), mode="clip") == wanted
-        uses = pa.table({"host": batch["host"].take(pages[found]), "run": listed[found]})
-        counts = uses.group_by(["host", "run"], use_threads=False).aggregate([([], "count_all")])
-        yield from counts.rename_columns(["host", "run", "pages"]).to_batches()
+        for scope in _SCOPES:
+            pages, listed = _entries(batch[f"{scope}_runs"])
+            wanted = row_hashes(pages, listed)
+            found = own.take(np.searchsorted(own, wanted), mode="clip") == wanted
+            uses = pa.table({"scope": batch[scope].take(pages[found]), "run": listed[found]})
+            by_run = uses.group_by(["scope", "run"], use_threads=False)
+            counts = by_run.aggregate([([], "count_all")])
+            yield from counts.rename_columns(["scope", "run", "pages"]).to_batches()
 
 
 def _summed(counts: DataFrame, totals: DataFrame, work: Workspace) -> DataFrame:
     # Stored, so that adaptive execution is free to split a large host in the join.
-    by_run = work.table(counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")))
-    return by_run.join(totals, "host")
+    by_run = work.table(counts.groupBy("scope", "run").agg(F.sum("pages").alias("pages")))
+    return by_run.join(totals, "scope")
 
 
 def _with_lists(pages: DataFrame, lists: DataFrame) -> DataFrame:
+    """The pages with all lists of their host, and with the `runs` of their section."""
     n_runs = lists.agg(F.sum(F.size("runs"))).first()[0] or 0
-    return pages.join(_hinted(lists, n_runs), "host", "left")
+    of_host = lists.withColumnsRenamed({"scope": "host", "runs": "host_runs"})
+    of_section = lists.selectExpr("scope AS section", "runs AS section_runs")
+    pages = pages.join(_hinted(of_host, n_runs), "host", "left")
+    return pages.join(_hinted(of_section, n_runs), "section", "left")
 
 
 def _hinted(rows: DataFrame, n_values: int) -> DataFrame:
@@ -191,10 +234,11 @@ def _extract(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     for batch in text_slices(batches):
         stream = PageStream(batch["text"])
         sizes = stream.page_words
-        template, repeated = _covered_words(stream, [batch["runs"], batch["article_runs"]], length)
+        lists = [batch[name] for name in ("host_runs", "section_runs", "article_runs")]
+        of_host, of_section, repeated = _covered_words(stream, lists, length)
         in_article = np.repeat(stream.roles == ARTICLE, stream.words.counts)
         is_copy = 2 * segment_sums(repeated & in_article, sizes) > segment_sums(in_article, sizes)
-        removed = np.where(in_article, repeated & ~np.repeat(is_copy, sizes), template)
+        removed = np.where(in_article, repeated & ~np.repeat(is_copy, sizes), of_host | of_section)
         removed = _without_overhangs(removed, stream.words, length)
         yield (
             batch.select(["page_id", "url"])

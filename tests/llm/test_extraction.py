@@ -79,6 +79,20 @@ def test_a_run_that_is_rare_in_one_shard_is_counted_there_too(extract, frame):
     assert found == [article(i) for i, _ in pages]
 
 
+def test_each_section_of_a_host_may_have_a_template_of_its_own(extract):
+    cases, story, footer = [], article(800), article(801, 12)
+    for n, folder in enumerate(["", "de/", "fr/"]):
+        notice = article(900 + n)
+        for i in range(10 * n, 10 * n + 10):
+            cases.append((f"{folder}{i}?from=/{i}/", f"<p>{notice}<p>{article(i)}", article(i)))
+        quoting = f"{article(700 + n, 200)} {notice}"
+        cases.append((f"{folder}quote", f"<article>{quoting}</article>", quoting))
+    cases += [(f"mirror/{path}", html, text) for path, html, text in cases if "de/" in path]
+    cases += [(f"story/{i}", f"<p>{story} {i}", f"{story} {i}") for i in range(3)]
+    pages = [(f"http://a.net/{path}", f"{html}<p>{footer}") for path, html, _ in cases]
+    assert sum(text != case[2] for text, case in zip(extract(pages), cases, strict=True)) == 0
+
+
 def test_copies_and_quotations_stay_but_a_line_in_every_article_goes(extract):
     line, passage = "Please share this story with all of your friends", article(500)
     texts = [f"{article(i)} {passage}" if i % 3 else article(i) for i in range(12)]

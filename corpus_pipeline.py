@@ -28,8 +28,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still repeat, dropping the documents that lose all their text."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out the passages that still repeat, dropping the documents that lose all their text.
+
+    A passage goes if it has 400 bytes, or over 50 words.
+    """
+    return remove_repeats(docs, min_words=51).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

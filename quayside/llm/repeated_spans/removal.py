@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from quayside.llm.common.documents import KEY, texts, unwrapped, wrapped
 from quayside.llm.common.workspace import Workspace, stored
 from quayside.llm.repeated_spans.doubling import double_prefixes, first_ranks
 from quayside.llm.repeated_spans.edges import exact_spans
+from quayside.llm.repeated_spans.passages import passage_spans
 from quayside.llm.repeated_spans.phrases import Geometry, cut_phrases
 
 
@@ -31,15 +33,20 @@ def find_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, min_words: int | None = None
+) -> DataFrame:
     """The rows with the spans of `find_repeats` cut out of their texts.
 
     A character that loses any byte goes entirely. Rows that lose all of their text are dropped;
-    those that had none stay as they are.
+    those that had none stay as they are. With `min_words`, so many words in a row that also start
+    anywhere else go too, whatever their bytes and the white space between them.
     """
     text, untouched = F.col("row.text"), F.size("spans") == 0
     to_cut = F.when(~untouched, text.cast("binary"))
     rows = _with_spans(wrapped(docs), docs, min_length)
+    if min_words:
+        rows = _with_passages(rows, docs, min_words)
     # Otherwise Spark would run the function twice, for the filter and for the result.
     cut = F.arrow_udf(_kept_text, "string").asNondeterministic()
     rows = rows.withColumn("kept", cut(to_cut, "spans"))
@@ -59,10 +66,19 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:
     return rows.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _with_passages(rows: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    with Workspace(docs.sparkSession, "passages") as work:
+        passages = stored(passage_spans(texts(docs).select(*KEY, "text"), min_words, work))
+    spans = F.sort_array(F.concat("spans", F.coalesce("passages", F.array())))
+    return rows.join(passages, KEY, "left").withColumn("spans", spans)
+
+
 def _kept_runs(contents: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     for content, removed in zip(contents, spans.to_pylist()):
         text = content.as_py() or b""
         edges = [0, *(span[end] for span in removed for end in ("start", "stop")), len(text)]
+        # Spans may overlap.
+        edges = list(accumulate(edges, max))
         yield [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
 
 

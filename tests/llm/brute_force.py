@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from math import log10
@@ -32,13 +33,26 @@ def simhash(text: str | None, width: int = 4) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple[bytes, int]]:
+def without_repeats(
+    texts: Sequence[str | None], length: int, n_words: int | None = None
+) -> list[tuple[bytes, int]]:
     """For each text the bytes that are left, and the number of runs removed."""
     contents = [(text or "").encode() for text in texts]
     uses = Counter(c[i : i + length] for c in contents for i in range(len(c) - length + 1))
+
+    def passages(content: bytes) -> Iterable[tuple[bytes, int, int]]:
+        words = list(re.finditer(rb"\S+", content))
+        for first, last in zip(words, words[n_words - 1 :] if n_words else []):
+            start, stop = first.start(), last.end()
+            yield b" ".join(content[start:stop].split()), start, stop
+
+    passage_uses = Counter(words for c in contents for words, _, _ in passages(c))
     results = []
     for content in contents:
         removed = bytearray(len(content))
+        for words, start, stop in passages(content):
+            if passage_uses[words] > 1:
+                removed[start:stop] = b"\1" * (stop - start)
         for i in range(len(content) - length + 1):
             if uses[content[i : i + length]] > 1:
                 removed[i : i + length] = b"\1" * length

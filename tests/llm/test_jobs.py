@@ -13,7 +13,7 @@ import corpus_pipeline
 from quayside.llm import jobs
 from quayside.llm.common.workspace import stored
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, words_of
+from tests.llm.corpus import ODD_ROWS, prose, words_of
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, tokenizer_f
     raw, sound, single, cut, mixed = ({r.doc_id: r for r in docs.collect()} for docs in documents)
     assert raw.keys() > sound.keys() > single.keys() >= cut.keys() > mixed.keys()
 
-    left = brute_force.without_repeats([row.text for row in single.values()], 400)
+    left = brute_force.without_repeats([row.text for row in single.values()], 400, 51)
     expected = {i: kept.decode(errors="ignore") for i, (kept, _) in zip(single, left) if kept}
     assert {i: row.text for i, row in cut.items()} == expected
     assert all(row.n_chars == len(row.text) for row in cut.values())
@@ -94,6 +94,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, tokenizer_f
     assert {row.doc_id for row in pieces.collect()} == mixed.keys()
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short(spark, documents):
+    short = [word[0] for word in prose(1, 51).split()]
+    fifty = " ".join(word[:3] for word in prose(2, 50).split())
+    shared = [" ".join(short), "\n".join(short), fifty, fifty]
+    shared += [prose(3, 200), "".join(prose(4, 100).split())] * 2
+    texts = [f"é{i} {passage} {i}é" for i, passage in enumerate(shared)]
+    texts += ["go " + "on " * 52 + "end", "up " * 51]
+    cut = corpus_pipeline.cut_repeats(spark, documents([*enumerate(texts), (99, None)]), "")
+    found = {row.doc_id: row.text for row in cut.collect()}
+    assert (found[0], found[2], found.pop(99)) == ("é0  0é", texts[2], None)
+    left = brute_force.without_repeats(texts, 400, 51)
+    assert found == {i: kept.decode() for i, (kept, _) in enumerate(left)}
+
+
 @pytest.mark.parametrize("n_rows", [0, None])
 def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, cluttered, tokenizer_file, n_rows):
     columns = "doc_id long, text string, lang string, source string, n_chars long"

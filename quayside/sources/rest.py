@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 import time
+import warnings
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from hashlib import sha256
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -27,6 +29,7 @@ Fetch = Callable[[str, Mapping[str, str]], str | None]
 
 _ATTEMPTS = 5
 _TIMEOUT_SECONDS = 60
+_BEYOND_ALL_PAGES = 2**31 - 1
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,8 +67,12 @@ def fetch_responses(
     """The responses, for `api_records`, to `url?page=1`, `2` and so on.
 
     The number of pages is unknown, so they are fetched in waves that double in size, over at most
-    `connections` at a time, until a page is missing or unsound or a whole wave holds no record.
+    `connections` at a time, until a page is missing or unsound.
     Each wave is saved to shared storage: no later step or lost executor asks the service again.
+
+    Some services answer every page past their last with an empty list. They are told by not calling
+    a page beyond all others missing. Only there does a wave without records end the read, with a
+    warning, since their end cannot be told from a gap.
     """
     headers = {"Accept": "application/json"}
     if token:
@@ -78,6 +85,18 @@ def fetch_responses(
                 body = fetch(f"{page_url}{number}", headers)
                 yield pd.DataFrame({"page": [number], "body": [body]})
 
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            try:
+                missing = fetch(f"{page_url}{_BEYOND_ALL_PAGES}", headers) is None
+            except HTTPError:
+                missing = False
+            yield pd.DataFrame({"missing": [missing]})
+
+    @cache
+    def marks_its_end() -> bool:
+        return spark.range(1, numPartitions=1).mapInPandas(probe, "missing BOOLEAN").first()[0]
+
     body, page = F.col("body"), F.col("page")
     listed = list_in(body, records_field)
     folder = new_folder(spark, "pages")
@@ -97,7 +116,9 @@ def fetch_responses(
         )
         if filled and different == 1 and first > 1:
             raise LoadError(f"{url} gives no new readable page from page {first} on")
-        goes_on, last = all_sound and filled > 0, highest or last
+        goes_on, last = all_sound and (filled > 0 or marks_its_end()), highest or last
+        if all_sound and not goes_on:
+            warnings.warn(f"{url} marks no end; left after the empty pages {first} to {last}")
         first, count = first + count, 2 * count
     saved = spark.read.schema(wave.schema).parquet(folder.pattern)
     return saved.where(page <= last).select(page, F.lit(1).alias("response_no"), body)

@@ -46,6 +46,11 @@ def test_an_empty_page_ends_nothing(spark):
     assert in_landing_order(read(spark, fetch)) == [(1,), (3,), (4,)]
 
 
+def test_whole_waves_of_empty_pages_end_nothing(spark):
+    fetch = service(*map(page, range(4)), *[page()] * 24, page(4))
+    assert in_landing_order(read(spark, fetch)) == [(number,) for number in range(5)]
+
+
 def test_a_service_that_answers_with_empty_pages_for_ever_is_left(spark):
     full, blank = page(1), page()
     rows = read(spark, lambda url, headers: full if url.endswith("=1") else blank)

@@ -36,7 +36,7 @@ from quayside.jobs.common.warehouses import (
 from quayside.plans.backlog import append_backlog
 from quayside.plans.run import run
 from quayside.reports import deliveries
-from quayside.storage.data_files import day_of
+from quayside.storage.data_files import RANGE, day_of
 from quayside.storage.table import Table
 
 
@@ -209,7 +209,9 @@ def upsert_sorted_target(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, table = warehouse_with(stored_transactions(spark, data_dir))
     for batch in in_two_runs(read_feed(spark, data_dir)):
         run(warehouse, transactions_of(batch), MERGE_TRANSACTIONS).raise_unless_empty()
-    table.compact()
+    key, n_ranges = MERGE_TRANSACTIONS.key, max(len(table.version().parts), 1)
+    ranged = table.read().repartitionByRange(n_ranges, *key)
+    table.replace(ranged.withColumn(RANGE, F.spark_partition_id()), unique_key=key)
     return table.read()
 
 

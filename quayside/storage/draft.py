@@ -40,8 +40,9 @@ class Draft:
         """Swap all rows, the columns and the layout; `partition_by` must be a date.
 
         Naming a `unique_key` makes later merges by it cheaper. It never changes their result.
+        Rows without a `partition_by` may bring a RANGE column, and are then stored by it.
         """
-        schema = rows.schema.toNullable()
+        schema = rows.drop(data_files.RANGE).schema.toNullable()
         self._set(schema=schema, partition_by=partition_by, unique_key=tuple(unique_key))
         return self._add("replace", self._by_day(rows), kept=())
 

@@ -12,6 +12,7 @@ from quayside import SourceConfig, Table, Target, load
 from quayside.errors import ConcurrentWrite, ConfigError, SchemaConflict
 from quayside.functions.times import utc_now
 from quayside.reports.targets import version_changes
+from quayside.storage.data_files import RANGE
 from tests.compare import plan_of, tuples_of
 
 PAIR = "id BIGINT, text STRING"
@@ -157,6 +158,12 @@ def test_compacting_leaves_few_files_and_frees_the_old_folders(table, spark):
     assert len(unused) == 2 and not any(Path(f).name in min(files_of(table)) for f in unused)
 
 
+def test_rows_can_be_stored_in_ranges_of_the_callers_choice(table, spark):
+    table.replace(spark.range(40).selectExpr("id", f"id DIV 10 AS {RANGE}"), unique_key=["id"])
+    assert len(table.version().parts) == 4
+    assert tuples_of(table.read()) == [(number,) for number in range(40)]
+
+
 def test_paths_with_spaces_and_pattern_signs(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path / "odd [name] {1}* %20"))
     table.append(frame(PAIR, (1, "a"), (2, "b")))

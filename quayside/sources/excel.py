@@ -99,4 +99,6 @@ def _cell_texts(
                 yield pd.DataFrame(some, columns=["file", "row", "header", "cells", "fault"])
 
     columns = "file STRING, row BIGINT, header ARRAY<STRING>, cells ARRAY<STRING>, fault STRING"
-    return workbooks.select(FILE, "content").mapInPandas(unzip, columns)
+    # Workbooks are small in bytes but costly, so adaptive execution must not merge their tasks.
+    tasks = int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return workbooks.select(FILE, "content").repartition(tasks, FILE).mapInPandas(unzip, columns)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from quayside.functions.columns import FILE, MALFORMED, data_schema
-from quayside.sources.excel import read_excel
+from quayside.sources.excel import read_excel, sheet_records
 from tests.compare import in_landing_order, tuples_of
 from tests.workbooks import workbook
 
@@ -35,6 +35,13 @@ def test_without_a_header_cells_go_by_their_column(spark, land):
     assert in_landing_order(rows) == [tuple(wide)]
 
 
+def test_the_workbooks_of_one_split_are_decoded_by_several_tasks(frame):
+    files = [(f"{n}.xlsx", workbook({"Rows": [["id"], [n]]})) for n in range(9)]
+    rows = sheet_records(frame(f"{FILE} STRING, content BINARY", *files).coalesce(1))
+    assert len(rows.inputFiles()) > 2
+    assert in_landing_order(rows) == [(n,) for n in range(9)]
+
+
 def test_a_workbook_without_the_sheet_fails_the_read(spark, land):
     path = land("in", {"1.xlsx": workbook({"Rows": [["id"], [1]]})})
     with pytest.raises(PythonException, match="no sheet named 'Other'"):

@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 
 from quayside.frames import empty, union_all
 from quayside.llm.common.arrays import runs
-from quayside.llm.common.components import component_ids, star_links
+from quayside.llm.common.components import LINK_SCHEMA, component_ids, star_links
 from quayside.llm.common.documents import bounded_sample
 from quayside.llm.common.workspace import Workspace, stored
 from quayside.llm.embeddings.cells import Cells, unit_rows, usual_width
 from quayside.llm.embeddings.graph import Graph, padded_lists
 
-_FOUND_SCHEMA = "node long, n_links long, parent long"
+_COUNT_SCHEMA = "node long, n_links long"
 # Searches also pass through nodes this far out of range, and so cannot be misled by rounding.
 _SLACK = 0.05
+# More than two ways of adding up one cosine can differ by.
+_ROUNDING = 1e-9
 _AUDITED_AT_ONCE = 1024
 
 
@@ -64,6 +66,7 @@ def embedding_duplicates(
     n_links counts the other rows linked directly, and component_id is the smallest id reachable.
     Equal vectors, and so repeated rows, are always linked. Vectors of different lengths never are,
     nor any that is null, empty or zero or has a null or non-finite component. No null id is kept.
+    audited_recall is null if no audited vector has a link to a different one: nothing was measured.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < inf) & F.exists(vector, lambda x: x != 0)
@@ -81,12 +84,11 @@ def embedding_duplicates(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        found, recall = _audited_links(nodes, min_cosine, index, work)
-        components = component_ids(nodes.select("node", "id"), found.drop("n_links").dropna())
+        components, counts, recall = _audited_links(nodes, min_cosine, index, work)
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         by_vector = stored(
             nodes.join(components, "node")
-            .join(_link_counts(found), "node", "left")
+            .join(counts, "node", "left")
             .select("digest", "component_id", n_links.alias("n_links"))
         )
     component = F.coalesce("component_id", "vec_id")
@@ -95,15 +97,17 @@ def embedding_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
 def _audited_links(
     nodes: DataFrame, min_cosine: float, index: IndexSettings, work: Workspace
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, DataFrame, float | None]:
+    """The component of every node, n_links of the linked ones, and the recall."""
     if not (n_nodes := nodes.count()):
-        return empty(nodes.sparkSession, _FOUND_SCHEMA), 1.0
+        spark = nodes.sparkSession
+        return empty(spark, "node long, component_id long"), empty(spark, _COUNT_SCHEMA), None
     sample = bounded_sample(nodes, ["digest"], index.sample_size).select("vector").toArrow()
     truth = _true_link_counts(nodes, min_cosine, index.audit_block, work)
     for _ in range(index.attempts):
@@ -112,8 +116,13 @@ def _audited_links(
         shards = work.table(_shards(nodes, cells, index, work))
         graph = work.table(_united_graph(shards, index))
         found = work.table(_search(shards, graph, min_cosine, index.beam))
-        if (recall := _recall(truth, found)) >= index.min_recall:
-            return found, recall
+        components = component_ids(nodes.select("node", "id"), found)
+        ends = found.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
+        roots = components.join(ends, "node").select("node", "root")
+        counts = work.table(_link_counts(shards.join(roots, "node"), min_cosine))
+        recall = _recall(truth, counts)
+        if recall is None or recall >= index.min_recall:
+            return components, counts, recall
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
     raise RuntimeError(f"recall is {recall:.3f} after {index.attempts} attempts")
 
@@ -152,15 +161,17 @@ def _united_graph(shards: DataFrame, index: IndexSettings) -> DataFrame:
 
 def _search(shards: DataFrame, graph: DataFrame, min_cosine: float, beam: int) -> DataFrame:
     """Each part of a cell is searched by its own nodes and by those of every earlier part."""
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    visits = (
-        shards.join(graph, "node")
-        .select("*", other)
-        .withColumns({"asking": F.least("part", "other"), "asked": F.greatest("part", "other")})
+    return _pairs_of_parts(shards.join(graph, "node")).applyInArrow(
+        lambda rows: _search_part(rows, min_cosine, beam), LINK_SCHEMA
     )
-    return _spread(visits, "width", "cell", "asking", "asked").applyInArrow(
-        lambda rows: _search_part(rows, min_cosine, beam), _FOUND_SCHEMA
+
+
+def _pairs_of_parts(shards: DataFrame) -> GroupedData:
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    visits = shards.select("*", other).withColumns(
+        {"asking": F.least("part", "other"), "asked": F.greatest("part", "other")}
     )
+    return _spread(visits, "width", "cell", "asking", "asked")
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
@@ -170,19 +181,10 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def _search_part(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
-    """For every linked node the rows it is linked to here, and one link to keep them connected."""
+    """The fewest links that connect what the search finds here."""
     rows = rows.sort_by([("part", "descending"), ("node", "ascending")])
-    nodes, (low, high) = rows["node"].to_numpy(), _verified_pairs(rows, min_cosine, beam)
-    counted = _first_shared_cell(rows, low, high)
-    copies, n_links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
-    np.add.at(n_links, low[counted], copies[high[counted]])
-    np.add.at(n_links, high[counted], copies[low[counted]])
-    stars = star_links(low, high)
-    parents = np.arange(len(rows))
-    parents[stars["node"]] = stars["parent"]
-    is_root = parents == np.arange(len(rows))
-    found = {"node": nodes, "n_links": n_links, "parent": pa.array(nodes[parents], mask=is_root)}
-    return pa.table(found).filter((n_links > 0) | ~is_root)
+    nodes, stars = rows["node"].to_numpy(), star_links(*_verified_pairs(rows, min_cosine, beam))
+    return pa.table({name: nodes[places] for name, places in stars.items()})
 
 
 def _verified_pairs(rows: pa.Table, min_cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -224,8 +226,33 @@ def _first_shared_cell(rows: pa.Table, low: np.ndarray, high: np.ndarray) -> np.
     return first
 
 
-def _link_counts(found: DataFrame) -> DataFrame:
-    return found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+def _link_counts(linked: DataFrame, min_cosine: float) -> DataFrame:
+    """node and n_links: all its links within its component to nodes with which it shares a cell.
+
+    The search may miss a link in one cell and find it in another, so counting is a step of its own.
+    """
+    counts = _pairs_of_parts(linked).applyInArrow(
+        lambda rows: _count_part(rows, min_cosine), _COUNT_SCHEMA
+    )
+    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _count_part(rows: pa.Table, min_cosine: float) -> pa.Table:
+    rows = rows.sort_by("part")
+    parts, roots, copies = (rows[name].to_numpy() for name in ("part", "root", "copies"))
+    low, high = (np.flatnonzero(parts == rows[name][0].as_py()) for name in ("asking", "asked"))
+    points = unit_rows(rows["vector"])
+    cosines = points[low] @ points[high].T
+    near = (cosines >= min_cosine - _ROUNDING) & (roots[low, None] == roots[high])
+    left, right = np.nonzero(near & (low[:, None] < high))
+    low, high, linked = low[left], high[right], cosines[left, right] > min_cosine + _ROUNDING
+    # Pairs at the threshold are decided by the same sum as in the search.
+    close = np.flatnonzero(~linked)
+    linked[close] = np.einsum("ij,ij->i", points[low[close]], points[high[close]]) >= min_cosine
+    counted, n_links = linked & _first_shared_cell(rows, low, high), np.zeros(len(rows), np.int64)
+    np.add.at(n_links, low[counted], copies[high[counted]])
+    np.add.at(n_links, high[counted], copies[low[counted]])
+    return pa.table({"node": rows["node"], "n_links": n_links}).filter(n_links > 0)
 
 
 def _true_link_counts(
@@ -261,8 +288,7 @@ def _compare(
     yield pa.record_batch({"node": ids[counts > 0], "n_true": counts[counts > 0]})
 
 
-def _recall(truth: DataFrame, found: DataFrame) -> float:
+def _recall(truth: DataFrame, counts: DataFrame) -> float | None:
     """The mean share of an audited node's links that was found; large groups weigh no more."""
     share = F.coalesce("n_links", F.lit(0)) / F.col("n_true")
-    recall = truth.join(_link_counts(found), "node", "left").agg(F.avg(share)).first()[0]
-    return 1.0 if recall is None else recall
+    return truth.join(counts, "node", "left").agg(F.avg(share)).first()[0]

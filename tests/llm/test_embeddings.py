@@ -61,6 +61,24 @@ def test_the_audit_covers_every_query_however_many_blocks_they_fill(frame):
     assert found[0].audited_recall == pytest.approx(np.mean(shares))
 
 
+def test_a_link_that_any_cell_finds_is_counted_once(frame, monkeypatch):
+    # So few cells are split into parts, between which a weak search misses links.
+    monkeypatch.setattr(Cells, "fit", lambda points, _, fit=Cells.fit: fit(points, 6))
+    base = scattered(0, 600)
+    points = np.vstack([base, unit(base + 0.4 * scattered(1, 600))])
+    weak = IndexSettings(shard_size=128, degree=3, beam=3, min_recall=0)
+    found = embedding_duplicates(frame(VECTORS, *enumerate(points.tolist())), index=weak).collect()
+    sizes = Counter(row.component_id for row in found)
+    assert max(sizes.values()) == 2
+    assert sum(row.n_links != sizes[row.component_id] - 1 for row in found) == 0
+
+
+def test_recall_is_null_without_a_true_link_to_measure(frame):
+    found = embedding_duplicates(frame(VECTORS, (0, [1.0, 0.0]), (1, [0.0, 1.0])))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert [row.audited_recall for row in found.collect()] == [None, None]
+
+
 def test_greedy_search_finds_the_nearest_node():
     points, queries = scattered(0, 800), scattered(1, 200).astype(np.float32)
     found = Graph.build(points, 16, 24, 1.2).search(queries, 24)[:, 0]

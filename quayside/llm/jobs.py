@@ -52,13 +52,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes, and a digest of what it keeps."""
-    return find_repeats(table(spark, data_dir, "documents")).select(
+    """What each document loses to repeats of 400 bytes, and a digest of what it keeps.
+
+    Its repeated passages of over 50 words are counted too, as many of them have fewer bytes.
+    """
+    passage_bytes = F.expr("aggregate(passages, 0L, (n, p) -> n + p.stop - p.start)")
+    return find_repeats(table(spark, data_dir, "documents"), min_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Every window of words is anchored by the lowest hash among its runs of half that length. Equal
 windows have equal anchors and neighbours mostly share one, so there are few anchors to shuffle, and
-only the windows of an anchor that occurs twice are compared.
+only the windows of an anchor that occurs twice are compared. Where they hold the same words at all
+of its uses, as in copies, they go on as one long window.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,15 +32,16 @@ _UNITED = """zip_with(
 def passage_spans(corpus: DataFrame, n_words: int, work: Workspace) -> DataFrame:
     """The key and `passages` (start, stop) of the texts in which `n_words` in a row repeat."""
 
-    def repeated(rows: DataFrame) -> DataFrame:
-        shared = rows.groupBy("hash").count().filter("count > 1").select("hash")
+    def repeated(rows: DataFrame, *facts: Column) -> DataFrame:
+        shared = rows.groupBy("hash").agg(F.count("*").alias("uses"), *facts).filter("uses > 1")
         # Stored, so that adaptive execution is free to split a hot passage in the join.
-        return rows.join(work.table(shared), "hash", "semi")
+        return rows.join(work.table(shared.drop("uses")), "hash", "inner" if facts else "semi")
 
-    schema = f"{KEY_SCHEMA}, hash long, first long, count long"
+    schema = f"{KEY_SCHEMA}, hash long, first long, count long, context long"
     anchors = work.table(corpus.mapInArrow(partial(_anchors, n_words=n_words), schema))
-    listed = F.collect_set(F.struct("first", "count")).alias("probes")
-    probes = work.table(repeated(anchors).groupBy(KEY).agg(listed))
+    alike = (F.min("context") == F.max("context")).alias("alike")
+    listed = F.collect_set(F.struct("first", "count", "alike")).alias("probes")
+    probes = work.table(repeated(anchors, alike).groupBy(KEY).agg(listed))
     work.drop(anchors)
     schema = f"{KEY_SCHEMA}, hash long, start long, stop long"
     windows = corpus.join(probes, KEY).mapInArrow(partial(_windows, n_words=n_words), schema)
@@ -49,7 +51,7 @@ def passage_spans(corpus: DataFrame, n_words: int, work: Workspace) -> DataFrame
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    """Every run (first, count) of a text's windows that share an anchor."""
+    """Every run (first, count) of a text's windows that share an anchor, and its hashed context."""
     half = n_words // 2 + 1
     for batch in text_slices(batches):
         words = Words(batch["text"])
@@ -59,12 +61,15 @@ def _anchors(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.Rec
         whole = np.flatnonzero(owners[: len(lowest)] == owners[n_words - 1 :])
         starts, counts = runs(lowest[whole])
         firsts = whole[starts]
+        # With the anchor, the halves at both ends cover every word of the run.
+        ends = hashes[firsts], hashes[firsts + counts - 1 + n_words - half]
         yield pa.record_batch(
             {name: batch[name].take(owners[firsts]) for name in KEY}
             | {
                 "hash": hashes[lowest[firsts]].view(np.int64),
                 "first": firsts - starts_of(words.counts)[owners[firsts]],
                 "count": counts,
+                "context": row_hashes(*ends, lowest[firsts] - firsts, counts).view(np.int64),
             }
         )
 
@@ -74,8 +79,11 @@ def _windows(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.Rec
     for batch in text_slices(batches):
         words, probes = Words(batch["text"]), batch["probes"].flatten()
         firsts, counts = (probes.field(name).to_numpy() for name in ("first", "count"))
+        folded = (counts - 1) * probes.field("alike").to_numpy(zero_copy_only=False)
+        counts = counts - folded
         owners = np.repeat(np.arange(len(batch)), batch["probes"].value_lengths().to_numpy())
         at = ranges(starts_of(words.counts)[owners] + firsts, counts)
+        last = at + np.repeat(folded, counts) + n_words - 1
         owners = np.repeat(owners, counts)
         content, offsets = raw_bytes(batch["text"])
         letters = np.flatnonzero((content != 32) & ((content < 9) | (content > 13)))
@@ -85,7 +93,7 @@ def _windows(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.Rec
             | {
                 "hash": _run_hashes(words, n_words)[at].view(np.int64),
                 "start": letters[starts_of(sizes)[at]] - offsets[owners],
-                "stop": letters[np.cumsum(sizes)[at + n_words - 1] - 1] + 1 - offsets[owners],
+                "stop": letters[np.cumsum(sizes)[last] - 1] + 1 - offsets[owners],
             }
         )
 

@@ -17,19 +17,26 @@ from quayside.llm.repeated_spans.passages import passage_spans
 from quayside.llm.repeated_spans.phrases import Geometry, cut_phrases
 
 
-def find_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def find_repeats(docs: DataFrame, min_length: int = 400, min_words: int | None = None) -> DataFrame:
     """For every row: doc_id, n_bytes, spans (start, stop) of removed bytes, and the kept bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of `min_length` bytes that also starts
     anywhere else, in the same text or another. No occurrence is spared: copies, and repeated rows,
     lose everything. Null and empty texts have no bytes, and shorter texts are left alone.
+
+    With `min_words`, a column `passages` follows: the bytes (start, stop) covered by so many words
+    in a row that also start anywhere else. They change neither the spans nor what is kept.
     """
     content = F.col("text").cast("binary")
-    return _with_spans(texts(docs), docs, min_length).select(
+    rows = _with_spans(texts(docs), docs, min_length)
+    if min_words:
+        rows = _with_passages(rows, docs, min_words)
+    return rows.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
         F.arrow_udf(_kept_bytes, "binary")(content, "spans").alias("kept"),
+        *(["passages"] if min_words else []),
     )
 
 
@@ -47,6 +54,7 @@ def remove_repeats(
     rows = _with_spans(wrapped(docs), docs, min_length)
     if min_words:
         rows = _with_passages(rows, docs, min_words)
+        rows = rows.withColumn("spans", F.sort_array(F.concat("spans", "passages")))
     # Otherwise Spark would run the function twice, for the filter and for the result.
     cut = F.arrow_udf(_kept_text, "string").asNondeterministic()
     rows = rows.withColumn("kept", cut(to_cut, "spans"))
@@ -69,8 +77,8 @@ def _with_spans(rows: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:
 def _with_passages(rows: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
     with Workspace(docs.sparkSession, "passages") as work:
         passages = stored(passage_spans(texts(docs).select(*KEY, "text"), min_words, work))
-    spans = F.sort_array(F.concat("spans", F.coalesce("passages", F.array())))
-    return rows.join(passages, KEY, "left").withColumn("spans", spans)
+    rows = rows.join(passages, KEY, "left")
+    return rows.withColumn("passages", F.coalesce("passages", F.array()))
 
 
 def _kept_runs(contents: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:

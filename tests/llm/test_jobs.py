@@ -28,9 +28,29 @@ def texts(folder) -> list[str]:
 
 def test_repeat_removal(spark, folder, texts):
     found = sorted(jobs.repeat_removal(spark, folder).collect())
+    sizes = [len(text.encode()) for text in texts]
+    by_bytes = brute_force.without_repeats(texts, 400)
+    by_words = brute_force.without_repeats(texts, max(sizes) + 1, 51)
     assert [row[2:] for row in found] == [
-        (len(text.encode()) - len(kept), n_spans, sha256(kept).hexdigest())
-        for text, (kept, n_spans) in zip(texts, brute_force.without_repeats(texts, 400))
+        (size - len(kept), n_spans, sha256(kept).hexdigest(), size - len(rest), n_passages)
+        for size, (kept, n_spans), (rest, n_passages) in zip(sizes, by_bytes, by_words)
+    ]
+
+
+def test_passages_of_over_fifty_words_are_reported_however_short(spark, documents, tmp_path):
+    short, fifty = (" ".join(word[:3] for word in prose(n, n).split()) for n in (51, 50))
+    shared = [short, short.replace(" ", "\n"), fifty, fifty]
+    texts = [f"é{i} {passage} {i}é" for i, passage in enumerate(shared)]
+    copied = prose(1, 400).split()
+    edited = [*copied[:200], "changed", *copied[201:]]
+    texts += [" ".join(words) for words in (copied, copied, edited, copied[90:141], ["on"] * 52)]
+    texts += [None, ""]
+    documents(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.repeat_removal(spark, str(tmp_path)).collect())
+    assert [row.n_passage_bytes for row in found[:4]] == [len(short), len(short), 0, 0]
+    assert [row.n_removed for row in found[:4]] == [0, 0, 0, 0]
+    assert [(row.n_bytes - row.n_passage_bytes, row.n_passages) for row in found] == [
+        (len(rest), n) for rest, n in brute_force.without_repeats(texts, 10_000, 51)
     ]
 
 

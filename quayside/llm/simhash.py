op8: make SimHash variants after the shuffle

Symptom: Grouping near duplicates shuffled 9.17 times its input.
Evidence: Over 0.51 GB, 4,641 of 4,672 MB came from the four stages that sent all 2,081 variants of every fingerprint.
Fix: A variant's shard now follows from parities of its bits, so a fingerprint goes once to each shard that holds some of its variants, and they are made there, a bucket at a time. The same variants meet, nothing new is broadcast, and the packed binary columns are gone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 604 -> 380 s, shuffle 6.82 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 101 -> 38 MB; at 6 GB of input CPU 3843 -> 1993 s, shuffle 71.81 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 6.49 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 136 -> 101 MB; with hot keys, at 0.6 GB of input CPU 513 -> 335 s, shuffle 5.36 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 134 -> 42 MB.

@@ -1,16 +1,20 @@
 """Near duplicates by SimHash, found by meeting in the middle of the Hamming ball.
 
 Two fingerprints within the radius have a variant in common that lies within half the radius of
-both. So every distinct fingerprint emits those variants, Spark shuffles on them, and fingerprints
-that meet are verified and linked. No variant can be hot: only the fingerprints in its own ball
-reach it, each once.
+both. So all those variants are made for every distinct fingerprint, and fingerprints that meet at
+one are verified and linked. No variant can be hot: only the fingerprints in its own ball reach it,
+each once.
+
+The variants are made after the shuffle. A variant's shard is given by the parities of a few sets of
+its bits, and a flipped bit changes just one of them. So the thousands of variants of a fingerprint
+lie in a few dozen shards, and Spark sends only the fingerprint to each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, groupby
+from itertools import combinations
 from math import ceil
 
 import numpy as np
@@ -31,8 +35,11 @@ BITS = 64
 SEED = 42
 # A ball of radius 3 has 43,745 variants; the next has fifteen times as many.
 MAX_DISTANCE = 6
-_VARIANTS_AT_ONCE = 1 << 21
-_VARIANTS_PER_BUCKET = 1 << 20
+# A shard is the work of one task. The second limit is for balls with few variants.
+_VARIANTS_PER_SHARD = 1 << 24
+_NODES_PER_SHARD = 1 << 16
+# The parities of six arbitrary sets of bits cut a shard into 64 buckets, held one at a time.
+_BUCKET_BITS = row_hashes(np.arange(6))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -52,7 +59,7 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits. Of all that a row reaches, root is
     the smallest fingerprint and component_id the smallest doc_id, null only if all are null. Texts
-    without words form one group. The variants are shuffled in `passes` equal parts, one after the
+    without words form one group. The shards are searched in up to `passes` parts, one after the
     other, which divides the disk they need and does not alter the result.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
@@ -121,63 +128,75 @@ class _Ball:
 
 
 def _links(nodes: DataFrame, ball: _Ball, passes: int) -> Iterator[DataFrame]:
-    n_variants = max(nodes.count(), 1) * len(ball.masks)
-    per_pass = ceil(n_variants / (passes * _VARIANTS_PER_BUCKET))
+    shard_bits = _shard_bits(nodes.count(), ball)
+    n_shards = 1 << len(shard_bits)
+    per_pass = ceil(n_shards / passes)
     # Spark would size tasks by the fingerprints, thousands of times smaller than their variants.
-    spread = nodes.select("node").repartition(ceil(n_variants / (8 * _VARIANTS_AT_ONCE)), "node")
-    for number in range(passes):
-        wanted = range(number * per_pass, (number + 1) * per_pass)
-        emit = partial(_emit_variants, ball=ball, n_buckets=passes * per_pass, wanted=wanted)
-        yield (
-            spread.mapInArrow(emit, "bucket long, variants binary, flips binary")
-            .repartition(ceil(per_pass / 3), "bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_link_buckets, ball=ball), LINK_SCHEMA)
-        )
+    spread = nodes.select("node").repartition(per_pass, "node")
+    sent = _with_shards(spread, ball, shard_bits)
 
+    def link(shard: pa.Table) -> pa.Table:
+        buckets = _variants_by_bucket(shard, ball, shard_bits)
+        return pa.Table.from_batches(contracted(_link_bucket(*found, ball) for found in buckets))
 
-def _emit_variants(
-    batches: Iterable[pa.RecordBatch], ball: _Ball, n_buckets: int, wanted: range
-) -> Iterator[pa.RecordBatch]:
-    """Variants packed by bucket, each with the number of the mask that leads back to its origin."""
-    step = _VARIANTS_AT_ONCE // len(ball.masks)
-    for batch in batches:
-        origins = batch["node"].to_numpy().view(np.uint64)
-        for start in range(0, len(origins), step):
-            variants = (origins[start : start + step, None] ^ ball.masks).ravel()
-            buckets = (row_hashes(variants) >> 32) * np.uint64(n_buckets) >> 32
-            chosen = np.flatnonzero((buckets >= wanted.start) & (buckets < wanted.stop))
-            narrow = buckets[chosen].astype(np.min_scalar_type(n_buckets))
-            chosen = chosen[np.argsort(narrow, kind="stable")]
-            starts, _ = runs(buckets[chosen])
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[chosen[starts]].view(np.int64),
-                    "variants": _packed(variants[chosen], starts),
-                    "flips": _packed((chosen % len(ball.masks)).astype(np.uint16), starts),
-                }
-            )
-
-
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The bytes of the values from each start to the next."""
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-
-
-def _link_buckets(batches: Iterable[pa.RecordBatch], ball: _Ball) -> Iterator[pa.RecordBatch]:
-    parts = (rows.slice(*run) for rows in batches for run in zip(*runs(rows["bucket"].to_numpy())))
-    by_bucket = groupby(parts, key=lambda part: part["bucket"][0].as_py())
-    return contracted(_link_bucket(list(blocks), ball) for _, blocks in by_bucket)
-
-
-def _link_bucket(blocks: list[pa.RecordBatch], ball: _Ball) -> pa.RecordBatch:
-    """Link the fingerprints that meet at a variant to the one nearest to it, not to each other."""
-    variants, flips = (
-        np.concatenate([raw_bytes(block[name])[0] for block in blocks]).view(kind)
-        for name, kind in (("variants", np.uint64), ("flips", np.uint16))
+    for first in range(0, n_shards, per_pass):
+        wanted = sent.filter(F.col("shard").between(first, first + per_pass - 1))
+        shards = wanted.repartitionById(per_pass, "shard").groupBy("shard")
+        yield shards.applyInArrow(link, LINK_SCHEMA)
+
+
+def _shard_bits(n_nodes: int, ball: _Ball) -> np.ndarray:
+    """Masks of disjoint sets of bits, so many that their parities can number the shards needed."""
+    per_shard = min(_VARIANTS_PER_SHARD // len(ball.masks), _NODES_PER_SHARD)
+    count = (n_nodes // per_shard).bit_length()
+    sets = (range(first, BITS, count) for first in range(count))
+    return np.array([sum(1 << bit for bit in bits) for bits in sets], np.uint64)
+
+
+def _parities(values: np.ndarray, bit_sets: np.ndarray) -> np.ndarray:
+    """For each value, the number whose nth bit is its parity in the nth set of bits.
+
+    The number of `a ^ b` is that of `a` xor that of `b`.
+    """
+    numbers = np.zeros(len(values), np.int64)
+    for place, bits in enumerate(bit_sets):
+        numbers |= (np.bitwise_count(values & bits) & 1).astype(np.int64) << place
+    return numbers
+
+
+def _with_shards(nodes: DataFrame, ball: _Ball, shard_bits: np.ndarray) -> DataFrame:
+    """node and shard, for every shard that holds a variant of the node."""
+    own = F.lit(0)
+    for place, bits in enumerate(shard_bits.view(np.int64).tolist()):
+        own += F.shiftleft(F.bit_count(F.col("node").bitwiseAND(bits)) % 2, place)
+    steps = F.lit(np.unique(_parities(ball.masks, shard_bits)).tolist())
+    return (
+        nodes.select("node", own.alias("own"))
+        .withColumn("step", F.explode(steps))
+        .selectExpr("node", "own ^ step AS shard")
     )
+
+
+def _variants_by_bucket(
+    shard: pa.Table, ball: _Ball, shard_bits: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The variants that lie in a shard, each with the number of the mask that leads to its node."""
+    bit_sets = np.concatenate([_BUCKET_BITS, shard_bits])
+    origins = shard["node"].to_numpy().view(np.uint64)
+    own, steps = _parities(origins, bit_sets), _parities(ball.masks, bit_sets)
+    order = np.argsort(own)
+    origins, own = origins[order], own[order]
+    n_buckets = 1 << len(_BUCKET_BITS)
+    first = shard["shard"][0].as_py() * n_buckets
+    for bucket in range(first, first + n_buckets):
+        # Each mask leads into this bucket from exactly one other.
+        starts, stops = (np.searchsorted(own, bucket ^ steps, side) for side in ("left", "right"))
+        flips = np.repeat(np.arange(len(steps)), stops - starts)
+        yield origins[ranges(starts, stops - starts)] ^ ball.masks[flips], flips
+
+
+def _link_bucket(variants: np.ndarray, flips: np.ndarray, ball: _Ball) -> pa.RecordBatch:
+    """Link the fingerprints that meet at a variant to the one nearest to it, not to each other."""
     order = hash_order(row_hashes(variants))
     _, sizes = runs(variants[order])
     order = order[np.repeat(sizes > 1, sizes)]

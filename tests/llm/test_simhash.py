@@ -1,10 +1,15 @@
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 
+from quayside.llm import simhash as search
 from quayside.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tests.compare import plan_of
 from tests.llm.brute_force import simhash, smallest_reachable
 from tests.llm.corpus import ODD_ROWS, prose
 
@@ -36,6 +41,40 @@ def test_groups_equal_brute_force(documents, max_distance, passes):
     )
 
 
+@pytest.mark.parametrize("max_distance, passes", [(4, 3), (6, 1), (1, 1), (0, 1)])
+def test_groups_do_not_depend_on_the_number_of_shards(documents, monkeypatch, max_distance, passes):
+    texts = [text for seed in range(4) for text in drifting_copies(seed, 25)]
+    docs = documents([*enumerate(texts), *ODD_ROWS])
+    in_one = near_duplicate_groups(docs, max_distance=max_distance, passes=1).collect()
+    monkeypatch.setattr(search, "_NODES_PER_SHARD", 8)
+    in_many = near_duplicate_groups(docs, max_distance=max_distance, passes=passes).collect()
+    assert Counter(in_many) == Counter(in_one)
+
+
+def test_near_copies_make_every_variant_once_and_crowd_no_bucket(frame):
+    draw, ball = Random(1), search._Ball(4)
+    prints = [draw.getrandbits(63)]
+    for bit in draw.sample(range(63), 9):
+        prints += [own ^ 1 << bit for own in prints]
+    prints += [own - 2**63 for own in prints]
+    shard_bits = search._shard_bits(100_000, ball)
+    sent = search._with_shards(frame("node BIGINT", *zip(prints)), ball, shard_bits).toArrow()
+    shards = [sent.filter(pc.field("shard") == number) for number in sent["shard"].unique()]
+    buckets = [v for rows in shards for v, _ in search._variants_by_bucket(rows, ball, shard_bits)]
+
+    expected = np.sort((np.array(prints).view(np.uint64)[:, None] ^ ball.masks).ravel())
+    assert np.array_equal(np.sort(np.concatenate(buckets)), expected)
+    assert sum(len(np.unique(bucket)) for bucket in buckets) == len(np.unique(expected))
+    assert max(map(len, buckets)) < 3 * len(expected) / len(buckets)
+
+
+def test_fingerprints_are_shuffled_and_not_their_variants(spark):
+    nodes = spark.range(100_000).selectExpr("xxhash64(id) AS node")
+    (links,) = search._links(nodes, search._Ball(4), passes=1)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(links))
+    assert [re.findall(r"(\w+)#", names) for names in shuffled] == [["node"], ["node", "shard"]]
+
+
 def test_exactly_one_row_of_a_group_stays(documents):
     text = prose(1, 100)
     docs = documents([(None, text), (4, text), (3, text.upper()), *ODD_ROWS])

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from quayside.errors import ConfigError
+from quayside.frames import wait_for
 from quayside.functions.columns import named, quoted
 from quayside.operators.schema import conform, find_field, widen
 from quayside.operators.skew import SALT, salted
 
+_TYPES_WITH_SPAN = (IntegralType, StringType, DateType)
+
 
 def merge_rows(
     stored: DataFrame,
@@ -97,17 +100,33 @@ def same_key(key: Sequence[str], nulls_match: bool = False) -> Column:
     return F.expr(" AND ".join(f"old.{name} {equals} new.{name}" for name in map(quoted, key)))
 
 
-def in_key_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+def observe_span(batch: DataFrame, column: str, span: Observation) -> DataFrame:
+    """The batch; writing it notes in `span` what `in_key_range` needs to know of a key `column`."""
+    has_span = isinstance(find_field(batch.schema, column).dataType, _TYPES_WITH_SPAN)
+    return batch.observe(span, *_span_of(column)) if has_span else batch
+
+
+def in_key_range(
+    stored: DataFrame, batch: DataFrame, column: str, span: Observation | None = None
+) -> DataFrame:
     """Leave out stored rows whose key `column` lies outside the span of the batch's values.
 
     Parquet notes the span of every row group, so Spark skips most such rows without reading them.
+    The batch is read only if there is no `span` from `observe_span`.
     """
     data_type = find_field(batch.schema, column).dataType
-    if not isinstance(data_type, (IntegralType, StringType, DateType)):
+    if not isinstance(data_type, _TYPES_WITH_SPAN):
         return stored
+    ends = (span and wait_for(span)) or batch.agg(*_span_of(column)).first()
+    low, high = (F.lit(ends[name]).cast(data_type) for name in ("low", "high"))
+    key = named(column)
+    return stored.where(key.isNull() | key.between(low, high))
+
+
+def _span_of(column: str) -> list[Column]:
+    """Both ends come as text, so that no time zone shifts a date on its way to Python."""
     key = named(column)
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(key.isNull() | key.between(F.lit(low), F.lit(high)))
+    return [F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high")]
 
 
 def _fields(side: str, names: Sequence[str]) -> str:

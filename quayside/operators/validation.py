@@ -7,17 +7,15 @@ columns are reported. Bad rows never stop good ones: a batch fails only if nothi
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
-from threading import Thread
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.config import Mark
+from quayside.frames import wait_for
 from quayside.functions.columns import BOOKKEEPING, FILE, MALFORMED, POSITION, data_schema, quoted
 from quayside.operators.dedupe import keep_last
 from quayside.operators.marks import next_mark
@@ -25,7 +23,6 @@ from quayside.operators.schema import Drift, column_named, find_drift
 
 _REJECTED = "__rejected"
 _COPIES = "__copies"
-_OBSERVATION_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -108,7 +105,7 @@ class Validation:
         )
 
         def metrics() -> Metrics:
-            values = _wait_for(observation)
+            values = wait_for(observation)
             return self._metrics(values) if values else self.measure()
 
         return rows, metrics
@@ -185,21 +182,3 @@ def validate(
         drift=find_drift(data_schema(rows), stored_schema),
         drops_repeats=bool(key) and not keep_repeats,
     )
-
-
-def _wait_for(observation: Observation) -> dict:
-    """The observed values, or none.
-
-    They come as an event, which a very busy Spark may drop, and a plan that Spark has found to be
-    empty reports none at all.
-    """
-    values: dict = {}
-
-    def fetch() -> None:
-        with suppress(Py4JJavaError):
-            values.update(observation.get)
-
-    waiting = Thread(target=fetch, daemon=True)
-    waiting.start()
-    waiting.join(_OBSERVATION_SECONDS)
-    return values

@@ -7,13 +7,19 @@ from dataclasses import replace
 from math import ceil
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.errors import ConcurrentWrite
 from quayside.functions.columns import named, quoted
 from quayside.functions.times import utc_now
-from quayside.operators.merge import in_key_range, merge_in_ranges, merge_rows, same_key
+from quayside.operators.merge import (
+    in_key_range,
+    merge_in_ranges,
+    merge_rows,
+    observe_span,
+    same_key,
+)
 from quayside.operators.schema import conform, widen
 from quayside.paths import OwnPath, SharedPath
 from quayside.scratch import materialised, new_folder
@@ -78,9 +84,12 @@ class Draft:
         self._widen(batch, partition_by)
         is_unique = not self.version.parts or self.version.unique_key == tuple(key)
         self._set(unique_key=tuple(key) if is_unique else ())
+        span = Observation()
+        if self.version.parts:
+            batch = observe_span(batch, key[0], span)
         with new_folder(batch.sparkSession, "batch") as folder:
             rows = materialised(batch, folder)
-            touched = self._parts_matching(rows, key, matches)
+            touched = self._parts_matching(rows, key, matches, span)
             kept = [part for part in self.version.parts if part not in touched]
             fewest = len(touched) if kept else _FEWEST_RANGES
             n_ranges = _range_count(folder.size() + self._size_of(touched), fewest)
@@ -169,10 +178,13 @@ class Draft:
         """Bytes in these parts; not looked up for a table by date, whose layout needs no size."""
         return 0 if self.version.partition_by else sum((self._data / p).size() for p in parts)
 
-    def _parts_matching(self, batch: DataFrame, key: Sequence[str], matches: Column) -> set[str]:
+    def _parts_matching(
+        self, batch: DataFrame, key: Sequence[str], matches: Column, span: Observation
+    ) -> set[str]:
         if not self.version.parts:
             return set()
-        nearby = in_key_range(data_files.scan_with_parts(self._data, self.version), batch, key[0])
+        stored = data_files.scan_with_parts(self._data, self.version)
+        nearby = in_key_range(stored, batch, key[0], span)
         places = nearby.select(*map(quoted, key), data_files.PART)
         if not self.version.unique_key:
             places = places.distinct()

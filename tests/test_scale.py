@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quayside import Mark, SourceConfig, Target, load, validate
 from quayside.errors import ConfigError
 from quayside.jobs import audit, control, quality, watermarks
-from quayside.operators.merge import merge_in_ranges, merge_rows
+from quayside.operators.merge import in_key_range, merge_in_ranges, merge_rows, observe_span
 from quayside.operators.ordered import slice_hot_keys
 from quayside.operators.skew import SALT, hot_key_condition, salted
 from quayside.paths import SharedPath
@@ -80,6 +81,17 @@ def test_a_merge_into_key_ranges_shuffles_once(spark):
     assert len(spans) == 4 and bounds == sorted(set(bounds))
 
 
+@pytest.mark.parametrize("is_reported", [True, False])
+def test_the_span_of_a_batch_reaches_the_scan(spark, table, monkeypatch, is_reported):
+    if not is_reported:
+        monkeypatch.setattr("quayside.operators.merge.wait_for", lambda _: {})
+    table.replace(spark.range(100))
+    span = Observation()
+    with staged(observe_span(spark.range(9, 21), "id", span)) as batch:
+        nearby = in_key_range(table.read(), batch, "id", span)
+    assert "And(GreaterThanOrEqual(id,9),LessThanOrEqual(id,20))" in plan_of(nearby)
+
+
 def test_salts_spread_a_hot_key_and_copy_only_its_partner(skewed):
     unique = skewed.select("key").distinct()
     spread, copied = salted(skewed, unique, ["key"])

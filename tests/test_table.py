@@ -109,6 +109,36 @@ def test_updating_the_newest_keys_leaves_nine_tenths_of_the_files_alone(table, s
     assert tuples_of(changes) == [("added", 1), ("changed", 200)]
 
 
+@pytest.mark.parametrize(
+    "key_type, keys",
+    [
+        ("BIGINT", [-(2**63), 2**53 + 1, 2**63 - 1]),
+        ("STRING", ["", " a", "\U0001f600"]),
+        ("DATE", [date(1, 1, 1), MONDAY, date(9999, 12, 31)]),
+        ("DOUBLE", [-0.5, 0.1, float("inf")]),
+    ],
+)
+def test_a_merge_finds_its_outermost_keys_without_a_pass_for_them(
+    table, frame, monkeypatch, key_type, keys
+):
+    columns, (low, middle, high) = f"id {key_type}, text STRING", keys
+    table.merge(frame(columns, *((key, "old") for key in [None, *keys])), ["id"])
+    batch = frame(columns, (None, "new"), (low, "new"), (high, "new"))
+    monkeypatch.setattr(type(batch), "agg", lambda *_: pytest.fail("the batch was aggregated"))
+    table.merge(batch, ["id"])
+    merged = [(None, "new"), (None, "old"), (low, "new"), (middle, "old"), (high, "new")]
+    assert tuples_of(table.read()) == merged
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "new")]])
+def test_a_batch_without_any_key_leaves_the_stored_files_alone(table, frame, rows):
+    table.merge(frame(PAIR, (None, "old"), (1, "old")), ["id"])
+    before = files_of(table)
+    table.merge(frame(PAIR, *rows), ["id"])
+    assert tuples_of(table.read()) == [*rows, (None, "old"), (1, "old")]
+    assert before <= files_of(table)
+
+
 def test_a_merge_moves_rows_between_dates_and_spares_other_dates(table, frame):
     table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY), (3, None)), "day", ["id"])
     untouched = files_of(table, "id = 2")

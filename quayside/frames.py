@@ -47,6 +47,14 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without affecting the caller's."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def wait_for(observation: Observation) -> dict:
     """The observed values, or none.
 

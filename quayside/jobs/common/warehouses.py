@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.config import SourceConfig, Target
-from quayside.frames import as_schema, empty, union_all
+from quayside.frames import as_schema, empty, session_copy, union_all
 from quayside.operators.schema import conform, with_stored_names
 from quayside.scratch import new_folder
 from quayside.storage.table import Table
@@ -56,14 +56,26 @@ def labelled_rows(table: Table, **labels: int | str) -> DataFrame:
 
 
 def target_sizes(warehouse: Warehouse, configs: list[SourceConfig], name: str) -> DataFrame:
-    """config_id and the rows that its target holds right now, for the targets that exist."""
-    tables = ((config, warehouse.table(config.target)) for config in configs)
-    rows = [labelled_rows(table, config_id=c.config_id) for c, table in tables if table.exists()]
-    rows = union_all([empty(warehouse.spark, "config_id BIGINT"), *rows])
-    return rows.groupBy("config_id").agg(F.count("*").alias(name))
+    """config_id and the rows that its target holds right now, for the targets that hold any."""
+    counting = Warehouse(_session_for_counts(warehouse.spark), warehouse.root)
+    sizes = [empty(warehouse.spark, "config_id BIGINT, size BIGINT")]
+    for config in configs:
+        if (table := counting.table(config.target)).exists():
+            # Spark hands a count to the scan only if no union or grouping lies between them.
+            size = labelled_rows(table).agg(F.count("*").alias("size"))
+            sizes.append(size.withColumn("config_id", F.lit(config.config_id)))
+    return union_all(sizes).where("size > 0").groupBy("config_id").agg(F.sum("size").alias(name))
 
 
 def with_stored_mark(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `stored_mark`: the first mark of the warehouse's only control row, as of now."""
     mark = warehouse.control.read().select("incremental_value_1")
     return rows.withColumn("stored_mark", mark.scalar())
+
+
+def _session_for_counts(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose Parquet scans answer a count from the footers of the files."""
+    session = session_copy(spark)
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", True)
+    return session

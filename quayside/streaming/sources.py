@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.frames import session_copy
 from quayside.functions.columns import FILE, quoted
 from quayside.scratch import new_folder
 from quayside.sources.files import SourceFolder
@@ -29,9 +30,7 @@ def session_for_state(spark: SparkSession) -> SparkSession:
     State then lies on disk and not on the heap, and a micro-batch saves only its changes. Spark
     cannot merge small state partitions, so a shuffle width chosen for large loads is far too many.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    session = session_copy(spark)
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)

@@ -1,6 +1,7 @@
 """What makes the plans hold on a cluster: few passes, narrow scans, even tasks, shared storage."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from quayside import Mark, SourceConfig, Target, load, validate
 from quayside.errors import ConfigError
 from quayside.jobs import audit, control, quality, watermarks
+from quayside.jobs.common.warehouses import target_sizes
 from quayside.operators.merge import in_key_range, merge_in_ranges, merge_rows, observe_span
 from quayside.operators.ordered import slice_hot_keys
 from quayside.operators.skew import SALT, hot_key_condition, salted
 from quayside.paths import SharedPath
 from quayside.scratch import new_folder, staged
-from tests.compare import plan_of
+from tests.compare import plan_of, tuples_of
 
 ROWS = 30_000
 
@@ -125,6 +127,30 @@ def test_counting_reads_only_the_key_columns(spark, odd_data):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<landed_on:date,txn_id:bigint>"]
 
 
+def test_targets_are_counted_from_the_footers_of_their_files(spark, warehouse):
+    config, settings = SourceConfig(Target("t"), config_id=1), spark.conf.getAll
+    warehouse.table(config.target).replace(spark.range(ROWS))
+    sizes = target_sizes(warehouse, [config], "n")
+    assert "PushedAggregation: [COUNT(*)]" in plan_of(sizes)
+    assert tuples_of(sizes) == [(1, ROWS)] and spark.conf.getAll == settings
+
+
+def test_a_count_covers_null_and_repeated_rows_of_one_version(warehouse, frame):
+    names = [(1, "dated"), (2, "empty"), (3, "absent"), (4, "plain"), (4, "dated")]
+    configs = [SourceConfig(Target(name), config_id=number) for number, name in names]
+    rows = frame("id INT, day DATE", (None, None), *[(1, date(2024, 4, 1))] * 2)
+    dated, plain = warehouse.table(Target("dated")), warehouse.table(Target("plain"))
+    warehouse.table(Target("empty")).replace(rows.limit(0))
+    dated.replace(rows, "day")
+    plain.replace(rows)
+    before = target_sizes(warehouse, configs, "before")
+    dated.append(frame("id BIGINT, day DATE", (2**40, None)))
+    plain.replace(rows.limit(1))
+    plain.append(rows.limit(0))
+    sizes = before.join(target_sizes(warehouse, configs, "after"), "config_id", "full")
+    assert tuples_of(sizes) == [(1, 3, 4), (4, 6, 5)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -54,6 +54,25 @@ def test_a_load_reads_its_source_once(spark, table, skewed, load_type):
     assert metrics.source_count == ROWS <= rows_read.value < 1.1 * ROWS
 
 
+@pytest.mark.parametrize(
+    ("has_key", "is_empty", "splits"),
+    [("true", False, 1), ("id = 79", False, 8), ("id < 0", True, 8)],
+)
+def test_the_look_for_an_acceptable_row_opens_splits_only_as_needed(
+    spark, has_key, is_empty, splits
+):
+    opened = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        opened.add(1)
+        yield from batches
+
+    rows = spark.range(80, numPartitions=8).selectExpr(f"IF({has_key}, id, NULL) AS key")
+    # Sorting runs each opened split to its end, where Python reports the count.
+    rows = rows.mapInArrow(counting, "key BIGINT").sortWithinPartitions("key")
+    assert (validate(rows, ["key"]).is_empty(), opened.value) == (is_empty, splits)
+
+
 @pytest.mark.parametrize(("key", "kept"), [((), ROWS), (("key",), 2 * ROWS // 3 + 1)])
 def test_tasks_that_are_lost_and_run_again_count_and_write_once(table, skewed, key, kept):
     def lost_at_the_end(batches):
